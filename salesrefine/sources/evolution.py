@@ -1,0 +1,28 @@
+"""Giving columns to fields that a feed starts to send."""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesrefine.sources.feeds import column_name
+
+# Junk headers or ids used as keys must not widen a table without end. Fields beyond this many
+# columns are not lost: the readers keep every field without a column in the map ``extra_fields``.
+MAX_COLUMNS = 256
+
+
+def adopt_fields(names: DataFrame, known: Mapping[str, str], stored: Collection[str] = ()) -> dict[str, str]:
+    """The ``known`` fields and their columns, plus those named in the one column of ``names``.
+
+    ``stored`` are the columns that the table has so far. The most frequent names get columns first.
+    """
+    counted = names.toDF("name").groupBy("name").count().orderBy(F.desc("count"), "name")
+    columns = {*stored, *known.values()}
+    adopted = {}
+    for row in counted.limit(MAX_COLUMNS).collect():
+        column = column_name(row.name, known)
+        if column in columns or len(columns) < MAX_COLUMNS:
+            columns.add(column)
+            adopted[row.name] = column
+    return {**known, **dict(sorted(adopted.items()))}

@@ -1,0 +1,227 @@
+"""Publishing Parquet folders as catalog tables, so that a stop at any moment loses nothing.
+
+Rows are always written to a new folder, and the catalog is pointed at it once it is complete. A
+table can therefore be rebuilt from its own rows and checked before anyone sees it, and no file is
+moved, which object stores do slowly. Tables are external: replacing or dropping one removes no file.
+One writer per table at a time is assumed.
+"""
+
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from functools import cached_property
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from salesrefine.operators.profiling import named
+
+LOAD_ID = "load_id"
+
+
+def _identifier(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are completely written but not yet part of a table."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    partition_by: Sequence[str] = ()
+    partitions: Sequence[tuple[str, ...]] = ()
+    metrics: dict[str, Any] = field(default_factory=dict)
+
+    def read(self) -> DataFrame:
+        """The written rows."""
+        return self.spark.read.schema(self.schema).parquet(self.folder)
+
+    def branch(self, value: str) -> "Staged":
+        """The rows whose first partition column is ``value``, so that one write can feed several tables."""
+        column, *rest = self.partition_by
+        return replace(
+            self,
+            folder=f"{self.folder}/{column}={value}",
+            schema=StructType([item for item in self.schema if item.name != column]),
+            partition_by=rest,
+            partitions=[values[1:] for values in self.partitions if values[0] == value],
+            metrics={},
+        )
+
+
+def stage(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **metrics: Column) -> Staged:
+    """Write ``rows`` to a new folder, measuring ``rows_written`` and ``metrics`` in the same pass.
+
+    Partition values must be non-null text that needs no escaping in a path.
+    """
+    metrics = {"rows_written": F.count("*"), **metrics}
+    if partition_by:
+        metrics["_partitions"] = F.collect_set(F.array(*partition_by))
+    observation = Observation()
+    rows.observe(observation, *named(metrics)).write.partitionBy(*partition_by).parquet(folder)
+    measured = observation.get
+    partitions = sorted(map(tuple, measured.pop("_partitions", ())))
+    return Staged(rows.sparkSession, folder, rows.schema, partition_by, partitions, measured)
+
+
+class Schema:
+    """A catalog schema, created on first use; at ``location`` if given, else where the catalog puts it."""
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+        self.spark = spark
+        self.name = name
+        self._location = location
+
+    def create(self) -> None:
+        """Create the schema if it is missing."""
+        place = f" LOCATION {_literal(self._location)}" if self._location else ""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.name)}{place}")
+
+    @cached_property
+    def folder(self) -> str:
+        """The folder that holds the schema's files."""
+        self.create()
+        return self.spark.catalog.getDatabase(self.name).locationUri
+
+    def new_folder(self, name: str) -> str:
+        """A path that does not exist yet, for a new version of the rows called ``name``."""
+        return f"{self.folder}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+class Table:
+    """A table whose rows are replaced as a whole or, if it has a partition column, partition by partition."""
+
+    def __init__(self, schema: Schema, name: str, partition_by: str | None = None):
+        self.spark = schema.spark
+        self.schema = schema
+        self.name = name
+        self.full_name = f"{schema.name}.{name}"
+        self.partition_by = partition_by
+        self._id = _identifier(self.full_name)
+        self._successor = _identifier(f"{self.full_name}__next")
+
+    def exists(self) -> bool:
+        """Whether the table exists. A swap that was stopped half way is completed first."""
+        if self.spark.catalog.tableExists(self._id):
+            return True
+        interrupted = self.spark.catalog.tableExists(self._successor)
+        if interrupted:
+            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self._id}")
+        return interrupted
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        if not self.exists():
+            raise LookupError(f"Table {self.full_name} does not exist; run the job that builds it first.")
+        return self.spark.table(self._id)
+
+    def location(self) -> str:
+        """The folder that the catalog names for the table."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._id}").collect()
+        return [row.data_type for row in details if row.col_name == "Location"][-1]
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column, from the catalog."""
+        return [row.partition.split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self._id}").collect()]
+
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows if it is missing."""
+        if not self.exists():
+            self._define(self.schema.new_folder(self.name), schema)
+
+    def drop(self) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        for name in (self._successor, self._id):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def stage(self, rows: DataFrame, **metrics: Column) -> Staged:
+        """Write rows for this table without changing it yet."""
+        partition_by = [self.partition_by] if self.partition_by else []
+        staged = stage(rows, self.schema.new_folder(self.name), partition_by, **metrics)
+        return replace(staged, spark=self.spark)
+
+    def publish(self, staged: Staged) -> None:
+        """Make the staged rows the whole table, schema included."""
+        self._define(staged.folder, staged.schema, [value for (value,) in staged.partitions])
+
+    def replace(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Replace the table's rows and schema. Returns ``rows_written`` and the given aggregates."""
+        staged = self.stage(rows, **metrics)
+        self.publish(staged)
+        return staged.metrics
+
+    def publish_partitions(self, staged: Staged, replaced: Iterable[str]) -> None:
+        """Switch the staged partitions in, and drop those of ``replaced`` that are left without rows."""
+        written = {value for (value,) in staged.partitions}
+        stored = set(self.partitions())
+        self._add_partitions(self._id, sorted(written - stored), staged.folder)
+        for value in sorted(written & stored):
+            self.spark.sql(f"ALTER TABLE {self._id} {self._spec(value)} SET {self._place(staged.folder, value)}")
+        if emptied := sorted(stored.intersection(replaced) - written):
+            self.spark.sql(f"ALTER TABLE {self._id} DROP {', '.join(map(self._spec, emptied))}")
+
+    def _spec(self, value: str) -> str:
+        return f"PARTITION ({self.partition_by} = {_literal(value)})"
+
+    def _place(self, folder: str, value: str) -> str:
+        return "LOCATION " + _literal(f"{folder}/{self.partition_by}={value}")
+
+    def _add_partitions(self, table: str, values: Sequence[str], folder: str) -> None:
+        if values:
+            clauses = " ".join(f"{self._spec(value)} {self._place(folder, value)}" for value in values)
+            self.spark.sql(f"ALTER TABLE {table} ADD {clauses}")
+
+    def _define(self, folder: str, schema: StructType, partitions: Sequence[str] = ()) -> None:
+        """Build the definition under another name, then give it the table's name."""
+        replacing = self.exists()
+        draft = self._successor if replacing else _identifier(f"{self.full_name}__first")
+        layout = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        columns = schema.toNullable().toDDL()
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        self.spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} LOCATION {_literal(folder)}")
+        self._add_partitions(draft, partitions, folder)
+        if replacing:
+            self.spark.sql(f"DROP TABLE {self._id}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._id}")
+
+
+class AppendTable(Table):
+    """A table that grows by loads. Each load is one partition, so it appears completely or not at all."""
+
+    def __init__(self, schema: Schema, name: str):
+        super().__init__(schema, name, partition_by=LOAD_ID)
+
+    @staticmethod
+    def is_load(load: str) -> Column:
+        """A filter for the rows that the named load added."""
+        return F.col(LOAD_ID).startswith(f"{load}_")
+
+    def append(self, rows: DataFrame, load: str, **metrics: Column) -> dict[str, Any]:
+        """Add rows as the load named ``load``, unless the table already has a load of that name.
+
+        New columns, nested ones too, are added to the table's definition. Older files are not
+        rewritten and read as null there.
+        """
+        load_id = f"{load}_{uuid.uuid4().hex[:12]}"
+        labelled = rows.withColumn(LOAD_ID, F.lit(load_id))
+        self.create(labelled.schema)
+        folder, loads = self.location(), self.partitions()
+        if any(other.startswith(f"{load}_") for other in loads):
+            return {"rows_written": 0}
+        staged = stage(rows, f"{folder}/{LOAD_ID}={load_id}", **metrics)
+        stored = self.read()
+        widened = stored.unionByName(labelled, allowMissingColumns=True).schema
+        if widened.simpleString() != stored.schema.simpleString():
+            self._define(folder, widened, loads)
+        if staged.metrics["rows_written"]:
+            self._add_partitions(self._id, [load_id], folder)
+        return staged.metrics
