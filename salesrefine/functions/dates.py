@@ -66,3 +66,8 @@ def hour_start(instant: Column, offset_minutes: int) -> Column:
 def month_label(day: Column) -> Column:
     """``yyyy-MM`` for a day and ``undated`` for null: a partition value that is never null."""
     return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit(UNDATED))
+
+
+def month_start(day: Column | str) -> Column:
+    """The first day of a day's month."""
+    return F.trunc(day, "month")

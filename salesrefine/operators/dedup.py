@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesrefine.functions.columns import named
 from salesrefine.functions.numbers import sum_or_zero
-
-
-def version_order(columns: Sequence[str], keys: Sequence[str], newest_by: Sequence[str]) -> list[str]:
-    """The columns that rank the rows of a key: ``newest_by``, then all others to break ties."""
-    return [*newest_by, *(name for name in columns if name not in keys and name not in newest_by)]
+from salesrefine.operators.joins import lookup
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], **totals: Column) -> DataFrame:
@@ -18,17 +15,24 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str],
 
     Nulls rank lowest and a null key is a key like any other. The order is total, so retries and
     row order cannot change the result. As an aggregate it is reduced before the shuffle: a hot key
-    sends one row per task. ``totals`` are further aggregates over all rows of the key.
+    sends one row per task. ``totals`` are further aggregates over all rows of the key; each takes
+    the place of the input column of its name, which then plays no part in the ranking.
     """
-    columns = rows.columns
-    latest = F.max(F.struct(*version_order(columns, keys, newest_by))).alias("_latest")
-    chosen = rows.groupBy(*keys).agg(latest, *(total.alias(name) for name, total in totals.items()))
-    return chosen.select(*(name if name in keys else f"_latest.{name}" for name in columns), *totals)
+    columns = [name for name in rows.columns if name not in totals]
+    ranking = [*newest_by, *(name for name in columns if name not in keys and name not in newest_by)]
+    latest = F.expr(f"max(struct({', '.join(f'`{name}`' for name in ranking)})) AS _latest")
+    chosen = rows.groupBy(*keys).agg(latest, *named(totals))
+    return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in columns), *totals)
+
+
+def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per key, null included, with its number of rows in column ``name``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of its ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return count_rows(rows, rows.columns, "copies")
 
 
 def duplicate_summary(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,3 +44,9 @@ def duplicate_summary(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
         sum_or_zero(F.col("copies") - F.col("versions")).alias("exact_duplicates"),
         F.count_if(F.col("copies") > 1).alias("duplicate_keys"),
     )
+
+
+def duplicate_rows(rows: DataFrame, key: str, spread_by: Sequence[Column | str]) -> DataFrame:
+    """Every row whose non-null ``key`` occurs more than once, with that number as ``copies``."""
+    repeated = count_rows(rows, [key], "copies").filter(F.col("copies") > 1)
+    return lookup(rows, repeated, key, spread_by).filter(F.col("copies").isNotNull())

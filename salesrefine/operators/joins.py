@@ -1,22 +1,19 @@
 """Joins from facts to dimensions of any size, with hot keys split over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesrefine.operators.sizing import fits_broadcast
+
 # A key is split once it has more rows than this.
 ROWS_PER_SPLIT = 10_000
 # Only the most frequent keys are split. Any other key has under 1/1000 of the rows and joins unsplit.
 MAX_HOT_KEYS = 1_000
 
 
-def _fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether the dimension passes Spark's own size check, ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys, each with the number of parts to split it into."""
     most_splits = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -46,7 +43,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[
     one is joined by shuffle: the rows of each hot key, null included, are spread by the hash of
     ``spread_by``, and only the dimension rows of those keys are copied to meet them.
     """
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return rows.join(dimension, key, "left")
     return _salted_join(rows, dimension, key, spread_by)
 
@@ -54,8 +51,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[
 def mark_members(
     rows: DataFrame, members: DataFrame, key: str, flag: str, spread_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Add a boolean ``flag`` that says whether ``key`` occurs in ``members``, which may repeat it."""
-    marks = members.select(key).distinct().withColumn(flag, F.lit(True))
+    """Add a boolean ``flag`` that says whether ``key`` occurs in the one column of ``members``."""
+    marks = members.toDF(key).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, marks, key, spread_by).withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -64,3 +61,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, with columns matched by name; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

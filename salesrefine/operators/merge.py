@@ -1,70 +1,82 @@
 """Working out what a batch of new versions changes in a partitioned table of latest versions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from salesrefine.operators.dedup import keep_latest, version_order
+from salesrefine.operators.dedup import keep_latest
 from salesrefine.operators.joins import join_null_safe
 from salesrefine.session import materialize
 
+Partition = tuple[str, ...]
 
-def _in_partitions(partition_by: Sequence[str], partitions: Sequence[Sequence[str]]) -> Column:
+
+def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:
+    """A filter on partition columns alone, so that the files of other partitions are never opened."""
     return F.concat_ws("/", *partition_by).isin(["/".join(values) for values in partitions])
 
 
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
+    """The partitions in which the rows lie."""
+    return sorted(map(tuple, rows.select(*partition_by).distinct().collect()))
+
+
 @dataclass(frozen=True)
 class Merge:
-    """The rows that a batch adds to and removes from a table, and the partitions they lie in."""
+    """The rows that a batch adds to and removes from a table, and all rows of the partitions that change."""
 
-    keys: Sequence[str]
-    partition_by: Sequence[str]
     added: DataFrame
     removed: DataFrame
-    partitions: list[tuple[str, ...]]
+    partitions: list[Partition]
+    rewritten: DataFrame
+
 
-    def survivors(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that stay in the changed partitions. Other partitions are not read."""
-        place = [*self.keys, *self.partition_by]
-        changed = stored.filter(_in_partitions(self.partition_by, self.partitions))
-        return join_null_safe(changed, self.removed.select(*place), place, "left_anti")
+def _rivals(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """The stored rows of the incoming keys. Whole rows are read only from partitions that hold such a key."""
+    found = join_null_safe(stored, incoming.select(*keys), keys, "left_semi")
+    return found.filter(in_partitions(partition_by, partitions_of(found, partition_by)))
 
 
 def plan_merge(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], newest_by: Sequence[str], partition_by: Sequence[str]
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    newest_by: Sequence[str],
+    partition_by: Sequence[str],
+    summed: Sequence[str] = (),
 ) -> Merge:
     """Compare a batch with the stored rows of its keys, ranking versions as ``keep_latest`` does.
 
-    A new version may lie in another partition than the old one, so the key columns of the whole
-    table are searched; whole rows are read only from partitions with a hit. A stale or repeated
-    version changes nothing. If an earlier merge of this batch was stopped between two partitions
-    and left a key in both or in neither, planning it again sets that right.
+    ``summed`` columns add up over all versions; without them a stale or repeated version changes
+    nothing. A new version may lie in another partition than the old one, so the old one is looked
+    for by key, in those Parquet row groups that overlap the batch's range of keys.
     """
-    incoming = materialize(keep_latest(batch, keys, newest_by), reader=stored.sparkSession)
-    rivals = join_null_safe(stored.select(*batch.columns), incoming.select(*keys), keys, "left_semi")
-    holding = rivals.select(*partition_by).distinct().collect()
-    contest = (
-        rivals.filter(_in_partitions(partition_by, holding))
-        .withColumn("_stored", F.lit(True))
-        .unionByName(incoming.withColumn("_stored", F.lit(False)))
-    )
-    newest_first = [F.desc(name) for name in version_order(contest.columns, keys, newest_by)]
-    wins = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first)) == 1
+    columns, first_key = batch.columns, F.col(keys[0])
+    sums = {name: F.sum(name) for name in summed}
+    key_range = Observation()
+    newest = keep_latest(batch, keys, newest_by, **sums)
+    incoming = materialize(newest.observe(key_range, F.min(first_key).alias("low"), F.max(first_key).alias("high")))
+    in_range = first_key.isNull() | first_key.between(key_range.get["low"], key_range.get["high"])
+    rivals = _rivals(stored.select(*columns).filter(in_range), incoming, keys, partition_by)
+
+    contest = rivals.withColumn("_old", F.struct(*columns)).unionByName(incoming, allowMissingColumns=True)
+    winners = keep_latest(contest, keys, newest_by, _old=F.max("_old"), **sums)
+    replaces = F.col("_old").isNotNull()
     touched = Observation()
     changes = materialize(
-        contest.withColumn("_wins", wins)
-        .filter(F.col("_wins") != F.col("_stored"))
-        .observe(touched, F.collect_set(F.array(*partition_by)).alias("partitions"))
-    )
-    return Merge(
-        keys,
-        partition_by,
-        added=changes.filter("_wins").select(*batch.columns),
-        removed=changes.filter("_stored").select(*batch.columns),
-        partitions=sorted(map(tuple, touched.get["partitions"])),
+        winners.filter(~F.struct(*columns).eqNullSafe(F.col("_old"))).observe(
+            touched,
+            F.collect_set(F.array(*partition_by)).alias("new"),
+            F.collect_set(F.when(replaces, F.array(*(f"_old.{name}" for name in partition_by)))).alias("old"),
+        )
     )
+    partitions = sorted({tuple(values) for found in touched.get.values() for values in found})
+    added, removed = changes.select(*columns), changes.filter(replaces).select("_old.*")
+    changing = stored.select(*columns).filter(in_partitions(partition_by, partitions))
+    survivors = join_null_safe(changing, removed.select(*keys), keys, "left_anti")
+    return Merge(added, removed, partitions, rewritten=survivors.unionByName(added))
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

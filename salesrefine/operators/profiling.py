@@ -5,18 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesrefine.functions.columns import labelled_rows
 from salesrefine.functions.numbers import percent_of
 from salesrefine.functions.text import shape_of
-
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns, each aliased to its key."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
-    """A generator that turns one row into one per entry of ``rows``, whose key goes into column ``label``."""
-    return F.inline(F.array(*(F.struct(F.lit(name).alias(label), *named(row)) for name, row in rows.items())))
+from salesrefine.operators.dedup import count_rows
+from salesrefine.operators.joins import union_all
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,7 +24,7 @@ def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and value, null included, the number of rows."""
     values = rows.unpivot([], list(columns), "column_name", "value")
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    return count_rows(values, ["column_name", "value"], "row_count")
 
 
 def shape_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,3 +44,13 @@ def metric_rows(rows: DataFrame, metrics: Mapping[str, Column], value_type: str)
     """``(metric, value)`` for aggregates over the whole table."""
     values = rows.agg(*(metric.cast(value_type).alias(name) for name, metric in metrics.items()))
     return values.unpivot([], list(metrics), "metric", "value")
+
+
+def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all parts, with each part's key in a first column named ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
+def group_size_histogram(rows: DataFrame, keys: Sequence[str], size: str, groups: str) -> DataFrame:
+    """How many keys (column ``groups``) have one row, two rows and so on (column ``size``)."""
+    return count_rows(count_rows(rows, keys, size), [size], groups)

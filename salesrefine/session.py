@@ -1,13 +1,16 @@
 """The Spark session, its shared scratch folder, and running independent jobs side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +31,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def absolute(path: str | os.PathLike) -> str:
+    """The path or URI in a form that does not depend on the working folder or on the catalog's."""
+    path = os.fspath(path)
+    return (path if urlsplit(path).scheme else os.path.abspath(path)).rstrip("/")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, inside the shared folder named by ``spark.checkpoint.dir``.
 
@@ -43,17 +52,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back, through ``reader`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back.
 
     The result survives the loss of any executor, and the planner knows its true size.
     """
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the planner knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at the same time, so that small ones do not leave the cluster idle.
 

@@ -1,7 +1,5 @@
 """Delimited files whose headers differ from file to file."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +14,19 @@ def header_names(header: Column, separator: str) -> Column:
     return split_fields(F.lower(header), separator)
 
 
-def sent_names(blocks: DataFrame, feed: Feed) -> DataFrame:
-    """One row per field name in each distinct header."""
-    return blocks.select("header").distinct().select(F.explode(header_names(F.col("header"), feed.separator)))
-
-
-def _with_layout(blocks: DataFrame, feed: Feed, fields: list[str]) -> DataFrame:
-    """Read each block's header once: its ``width``, where the wanted fields stand and where the others do."""
+def _with_layout(blocks: DataFrame, feed: Feed) -> DataFrame:
+    """Read each block's header once: its ``width``, where the expected fields stand and where the others do."""
     names = F.col("names")
-    bound = F.transform(F.lit(fields), lambda name: (F.array_position(names, name) - 1).cast("int"))
+    bound = F.transform(F.lit(list(feed.fields)), lambda name: (F.array_position(names, name) - 1).cast("int"))
     unbound = F.array_except(F.sequence(F.lit(0), F.size(names) - 1), F.col("bound"))
 
     def unique_name(at: Column) -> Column:
+        """A repeated name gets its position, after a line break, which no header can contain."""
         is_first = F.array_position(names, names[at]) == at + 1
         return F.when(is_first, names[at]).otherwise(F.concat_ws("\n", names[at], at + 1))
 
     return (
-        blocks.filter(F.col("header").isNotNull())
-        .withColumn("names", header_names(F.col("header"), feed.separator))
+        blocks.withColumn("names", header_names(F.col("header"), feed.separator))
         .withColumn("bound", bound)
         .select(
             "source_file",
@@ -46,22 +39,21 @@ def _with_layout(blocks: DataFrame, feed: Feed, fields: list[str]) -> DataFrame:
     )
 
 
-def parse_delimited(blocks: DataFrame, feed: Feed, fields: Mapping[str, str] | None = None) -> DataFrame:
+def parse_delimited(blocks: DataFrame, feed: Feed) -> DataFrame:
     """One row of text columns per non-blank line, bound by the header of the line's own file.
 
-    ``fields`` maps field names to columns and defaults to the feed's expected ones; all other
-    fields go to the map ``extra_fields``. A line that is shorter or longer than its header binds
-    from the left and is also kept whole in ``rescued_data``, with a ``rescue_reason``.
+    Fields that the feed does not expect go to the map ``extra_fields``. A line that is shorter or
+    longer than its header binds from the left and is also kept whole in ``rescued_data``, with a
+    ``rescue_reason``.
     """
-    fields = fields or feed.fields
-    lines = explode_lines(_with_layout(blocks, feed, list(fields)))
+    lines = explode_lines(_with_layout(blocks.filter(F.col("header").isNotNull()), feed))
     values, width = F.col("values"), F.col("width")
     extras = F.transform_values("unbound", lambda _, at: empty_to_null(F.get(values, at)))
     reason = F.when(F.size(values) < width, "TOO_FEW_FIELDS").when(F.size(values) > width, "TOO_MANY_FIELDS")
     return lines.withColumn("values", split_fields(F.col("line"), feed.separator)).select(
-        *(F.expr(f"nullif(get(values, bound[{at}]), '') AS `{column}`") for at, column in enumerate(fields.values())),
+        *(F.expr(f"nullif(get(values, bound[{at}]), '') AS {column}") for at, column in enumerate(feed.columns)),
         F.when(F.size("unbound") > 0, extras).alias("extra_fields"),
-        *(["ingest_date"] if feed.dated else []),
+        *["ingest_date"] * feed.dated,
         "source_file",
         F.when(F.size(values) != width, F.col("line")).alias("rescued_data"),
         reason.alias("rescue_reason"),

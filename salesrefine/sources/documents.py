@@ -1,96 +1,67 @@
-"""JSON feeds: order sends, one object per line, and weather documents, one object per file."""
+"""JSON feeds: order sends, one object per line, and weather documents, one object per file.
 
-from collections.abc import Mapping
+Keys that a feed does not expect go to the map ``extra_fields``. Text that is not one whole object
+gives a row of nulls that keeps it in ``rescued_data``.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesrefine.functions.columns import named
 from salesrefine.functions.records import json_fields
 from salesrefine.functions.text import has_content
 from salesrefine.sources.feeds import OBSERVATION_TYPES, ORDERS, WEATHER
-from salesrefine.sources.landing import decode_text, landing_date
-
-OBSERVATION_FIELDS = {name: name for name in OBSERVATION_TYPES}
-
-
-def order_records(lines: DataFrame) -> DataFrame:
-    """``(source_file, text, record)`` per line. ``record`` maps lower-cased keys to text; null for bad JSON."""
-    line = F.col("line")
-    return lines.select("source_file", line.alias("text"), json_fields(line, lower_keys=True).alias("record"))
-
-
-def weather_records(files: DataFrame) -> DataFrame:
-    """``(source_file, text, record)`` per non-blank file. ``record`` maps keys to text; null for bad JSON."""
-    texts = files.select("source_file", decode_text(F.col("content")).alias("text"))
-    return texts.filter(has_content(F.col("text"))).withColumn("record", json_fields(F.col("text")))
-
-
-def sent_names(records: DataFrame) -> DataFrame:
-    """One row per top-level key of each record."""
-    return records.select(F.explode(F.map_keys("record")))
+from salesrefine.sources.landing import decode_text
 
 
-def _observations() -> Column:
-    """The elements of a weather record's array, each as a map of text."""
-    elements = F.from_json(F.col("record")["observations"], "array<string>")
-    return F.transform(elements, lambda element: F.from_json(element, "map<string,string>"))
-
-
-def sent_observation_names(records: DataFrame) -> DataFrame:
-    """One row per key that some observation of each weather record has."""
-    keys = F.flatten(F.transform(F.array_compact(_observations()), F.map_keys))
-    return records.select(F.explode(F.array_distinct(keys)))
-
-
-def _extra_fields(record: Column, fields: Mapping[str, str]) -> Column:
-    others = F.map_filter(record, lambda key, _: ~key.isin(list(fields)))
+def _extra_fields(record: Column, expected: Iterable[str]) -> Column:
+    others = F.map_filter(record, lambda key, _: ~key.isin(list(expected)))
     return F.when(F.size(others) > 0, others).alias("extra_fields")
 
 
-def _rescue_columns() -> list[Column]:
-    malformed = F.col("record").isNull()
-    return [
-        F.col("source_file"),
-        F.when(malformed, F.col("text")).alias("rescued_data"),
-        F.when(malformed, "BAD_JSON").alias("rescue_reason"),
-    ]
+def _rescue_columns(record: Column, text: Column) -> list[Column]:
+    malformed = record.isNull()
+    return named({"rescued_data": F.when(malformed, text), "rescue_reason": F.when(malformed, "BAD_JSON")})
 
 
-def order_rows(records: DataFrame, fields: Mapping[str, str] = ORDERS.fields) -> DataFrame:
-    """Raw order rows with one text column per field.
+def parse_orders(lines: DataFrame) -> DataFrame:
+    """Raw order rows with one text column per expected key; keys ignore case.
 
     ``sent_keys`` maps each key of the line to whether it had a value, which tells a JSON null from
     an absent key.
     """
-    record = F.col("record")
-    return records.select(
-        *(record[name].alias(column) for name, column in fields.items()),
-        _extra_fields(record, fields),
+    line, record = F.col("line"), F.col("record")
+    return lines.withColumn("record", json_fields(line, lower_keys=True)).select(
+        *(record[name].alias(column) for name, column in ORDERS.fields.items()),
+        _extra_fields(record, ORDERS.fields),
         F.transform_values(record, lambda _, value: value.isNotNull()).alias("sent_keys"),
-        landing_date(F.col("source_file")).alias("ingest_date"),
-        *_rescue_columns(),
+        "ingest_date",
+        "source_file",
+        *_rescue_columns(record, line),
     )
 
 
-def weather_rows(
-    records: DataFrame,
-    fields: Mapping[str, str] = WEATHER.fields,
-    observation_fields: Mapping[str, str] = OBSERVATION_FIELDS,
-) -> DataFrame:
-    """Raw weather rows. The known readings are typed; all other fields, at either level, are text."""
-
-    def reading(observation: Column, name: str) -> Column:
-        data_type = OBSERVATION_TYPES.get(name, "string")
+def _typed_observation(observation: Column) -> Column:
+    def reading(name: str, data_type: str) -> Column:
         text = F.regexp_replace(observation[name], r"\.0$", "") if data_type == "bigint" else observation[name]
-        return text.try_cast(data_type)
-
-    def typed(observation: Column) -> Column:
-        readings = (reading(observation, name).alias(column) for name, column in observation_fields.items())
-        return F.when(observation.isNotNull(), F.struct(*readings, _extra_fields(observation, observation_fields)))
-
-    record = F.col("record")
-    values = {column: record[name] for name, column in fields.items()}
-    values["observations"] = F.transform(_observations(), typed)
-    return records.select(
-        *(value.alias(column) for column, value in values.items()), _extra_fields(record, fields), *_rescue_columns()
+        return text.try_cast(data_type).alias(name)
+
+    readings = (reading(name, data_type) for name, data_type in OBSERVATION_TYPES.items())
+    return F.when(observation.isNotNull(), F.struct(*readings, _extra_fields(observation, OBSERVATION_TYPES)))
+
+
+def parse_weather(files: DataFrame) -> DataFrame:
+    """One raw row per non-blank file. The known readings are typed, each on its own, so a bad one spoils no other."""
+    text, record = F.col("text"), F.col("record")
+    values = {column: record[name] for name, column in WEATHER.fields.items()}
+    elements = F.from_json(values["observations"], "array<string>")
+    observations = F.transform(elements, lambda element: F.from_json(element, "map<string,string>"))
+    values["observations"] = F.transform(observations, _typed_observation)
+    return (
+        files.select("source_file", decode_text(F.col("content")).alias("text"))
+        .filter(has_content(text))
+        .withColumn("record", json_fields(text))
+        .select(*named(values), _extra_fields(record, WEATHER.fields), "source_file", *_rescue_columns(record, text))
     )

@@ -1,46 +1,49 @@
 """The seven feeds: where they land, what their fields are called and which raw table keeps them."""
 
-import hashlib
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-# Columns that the loads add. A landed field of one of these names is stored under another.
-RESERVED_COLUMNS = frozenset(
-    "source_file ingest_date ingest_timestamp batch_id load_id rescued_data rescue_reason extra_fields sent_keys".split()
-)
-
+# Parquet tables of (file_path, file_bytes) into which a landing folder may be packed.
+FEED_ARCHIVE, MASTER_ARCHIVE = "landing_feed_files", "landing_master_files"
 
-def column_name(name: str, known: Mapping[str, str]) -> str:
-    """The column for a landed field, given the columns of the ``known`` fields.
-
-    Catalogs reject some characters and ignore case. Where a name has to change, a digest of the
-    original is appended, so that two fields never share a column and every load picks the same one.
-    """
-    if name in known:
-        return known[name]
-    plain = re.sub(r"[^a-z0-9_]+", "_", name.lower()).strip("_")[:100]
-    if plain and plain == name and plain not in RESERVED_COLUMNS and plain not in known.values():
-        return plain
-    return f"{plain or 'field'}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
+_LINEAGE = "source_file string, ingest_timestamp timestamp_ltz, batch_id string"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed. ``fields`` maps the expected field names, in their usual order, to column names."""
+    """A feed, named like its landing folder.
+
+    ``fields`` maps the expected field names, in their usual order, to columns, which are text unless
+    listed in ``types``. A ``dated`` feed lands in ``ingest_date=`` folders. A load ``appends`` to the
+    raw table or replaces it.
+    """
 
     name: str
     table: str
     fields: Mapping[str, str]
+    archive: str
     separator: str | None = None
     dated: bool = False
+    appends: bool = True
     types: Mapping[str, str] = field(default_factory=dict)
+    lineage: str = _LINEAGE
+    exported_as: str | None = None
 
     @property
     def columns(self) -> list[str]:
         """The columns of the expected fields."""
         return list(self.fields.values())
 
+    @property
+    def raw_schema(self) -> str:
+        """The columns that every raw table of this feed has."""
+        columns = [f"{column} {self.types.get(column, 'string')}" for column in self.columns]
+        return ", ".join([*columns, *["ingest_date date"] * self.dated, self.lineage])
+
+    def export_path(self, folder: str) -> str:
+        """Where a folder of exported raw tables keeps this feed's table."""
+        return f"{folder}/{self.exported_as or self.table}.parquet"
+
 
 def _same_names(names: str) -> dict[str, str]:
     return {name: name for name in names.split()}
@@ -62,8 +65,10 @@ BILLING = Feed(
         "mandt vbeln posnr fkart fkdat erdat aedat kunnr matnr werks vtweg spart lifnr fkimg vrkme "
         "netwr mwsbp waerk zzunitprice zzdiscpct zterm zzordchan zzloyalty_id zzpromo_code"
     ),
+    FEED_ARCHIVE,
     separator="|",
     dated=True,
+    appends=False,
 )
 CUSTOMER = Feed(
     "customer",
@@ -72,6 +77,7 @@ CUSTOMER = Feed(
         "mandt kunnr name1 stras ort01 regio ktokd zztier zzareatype erdat klimk zzcoolers zzexclusive "
         "zzlat zzlon loevm"
     ),
+    FEED_ARCHIVE,
     separator=",",
 )
 MATERIAL = Feed(
@@ -80,12 +86,14 @@ MATERIAL = Feed(
     _same_names(
         "matnr maktx matkl meins zzbrand zzcategory zzabv zzpackml zzpacktype zzunitscase zzlistprice zzlaunchdate"
     ),
+    MASTER_ARCHIVE,
     separator=",",
 )
 CALENDAR = Feed(
     "calendar",
     "holiday_calendar",
     _same_names("cal_date holiday_name public_holiday poya_day liquor_sales_prohibited"),
+    MASTER_ARCHIVE,
     separator=",",
 )
 ORDERS = Feed(
@@ -96,18 +104,24 @@ ORDERS = Feed(
         "lines": "orderlines",
         **_same_names("orderchannel paymentterms syncstatus capturedat syncedat appversion"),
     },
+    FEED_ARCHIVE,
     dated=True,
 )
 WEATHER = Feed(
     "weather",
     "weather_raw",
     {name: name.lower() for name in ("stationId", "station", "retrievedAt", "observations")},
+    FEED_ARCHIVE,
     types={"observations": f"array<struct<{', '.join(map(' '.join, OBSERVATION_TYPES.items()))}>>"},
 )
 DISTRIBUTOR = Feed(
     "distributor",
     "distributor_master_raw",
     {letter: f"col_{position:02d}" for position, letter in enumerate("ABCDEFG")},
+    MASTER_ARCHIVE,
+    appends=False,
+    lineage="source_file string, row_num int, ingest_timestamp timestamp_ltz",
+    exported_as="distributor_sheet",
 )
 
 DELIMITED_FEEDS = (BILLING, CUSTOMER, MATERIAL, CALENDAR)

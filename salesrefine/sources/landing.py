@@ -6,9 +6,9 @@ A file is known by ``source_file``, its path within the landing area, whose firs
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import partial
-from urllib.parse import urlsplit
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -17,29 +17,23 @@ from pyspark.sql import functions as F
 
 from salesrefine.functions.dates import ISO_DATE, parse_date
 from salesrefine.functions.text import has_content
-from salesrefine.operators.joins import lookup
+from salesrefine.operators.joins import lookup, union_all
+from salesrefine.operators.sizing import even_out
+from salesrefine.session import absolute, no_rows
 from salesrefine.sources import unpack
+from salesrefine.sources.exports import StreamOptions, literal_path, stream_parquet
+from salesrefine.sources.feeds import FEED_ARCHIVE, MASTER_ARCHIVE, Feed
 
 # Larger files in a folder are not read into one task; Spark splits them, or streams them if gzipped.
 WHOLE_FILE_BYTES = 128 << 20
 LINES_PER_BLOCK = 4096
+BYTE_ORDER_MARK = "﻿"
 
 _FILES = "source_file string, content binary"
 _ARCHIVE = "file_path string, file_bytes binary"
 _BLOCKS = "source_file string, header string, body string"
 
 
-def literal_path(path: str) -> str:
-    """The path with its glob characters escaped, so that Spark reads exactly this file or folder."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Stream a Parquet folder or a single Parquet file, which the file source accepts only as a glob."""
-    parent, _, name = literal_path(path.rstrip("/")).rpartition("/")
-    return spark.readStream.options(**(options or {})).schema(schema).parquet(f"{parent or '.'}/{{{name}}}")
-
-
 def landing_date(source_file: Column) -> Column:
     """The day of the path's ``ingest_date=`` folder, null without a valid one."""
     return parse_date(F.regexp_extract(source_file, "/ingest_date=([^/]*)/", 1), [ISO_DATE])
@@ -47,7 +41,8 @@ def landing_date(source_file: Column) -> Column:
 
 def decode_text(content: Column) -> Column:
     """UTF-8 bytes as text without a byte order mark. Invalid bytes become the replacement character."""
-    return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("﻿"))
+    text = F.make_valid_utf8(content.cast("string"))
+    return F.substr(text, F.when(content.cast("string").startswith(BYTE_ORDER_MARK), 2).otherwise(1))
 
 
 def _without_carriage_return(line: Column) -> Column:
@@ -60,117 +55,148 @@ def explode_lines(blocks: DataFrame) -> DataFrame:
     return lines.filter(has_content(F.col("line"))).withColumn("line", _without_carriage_return(F.col("line")))
 
 
+def _dated_lines(texts: DataFrame) -> DataFrame:
+    day = landing_date(F.col("source_file")).alias("ingest_date")
+    return explode_lines(texts.select("source_file", day, decode_text(F.col("content")).alias("body")))
+
+
 def _cut_into_blocks(files: DataFrame, with_body: bool) -> DataFrame:
-    return files.mapInArrow(partial(unpack.to_text_blocks, with_body=with_body), _BLOCKS)
+    blocks = files.mapInArrow(partial(unpack.to_text_blocks, with_body=with_body), _BLOCKS)
+    return even_out(blocks, files) if with_body else blocks
+
+
+def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class Landing(ABC):
     """A landing area. ``skip`` is always a DataFrame of ``source_file`` values to leave out."""
 
-    spark: SparkSession
-
     @abstractmethod
     def sizes(self) -> DataFrame:
         """``(source_file, size)`` for all files of all feeds."""
 
     @abstractmethod
-    def files(self, feed: str, skip: DataFrame | None = None) -> DataFrame:
+    def headers(self, feeds: Sequence[Feed]) -> DataFrame:
+        """``(source_file, header)``: the first line of each file, null for an empty or unreadable one."""
+
+    @abstractmethod
+    def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """``(source_file, content)`` for feeds whose files are single documents."""
 
     @abstractmethod
-    def stream_lines(self, feed: str, options: Mapping[str, str] | None = None) -> DataFrame | None:
-        """A stream of ``(source_file, line)``; None if nothing has ever landed for the feed."""
+    def blocks(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
+        """``(source_file, header, body)``: each file's lines after the first, cut into small blocks."""
 
-    def blocks(self, feed: str, skip: DataFrame | None = None, with_body: bool = True) -> DataFrame:
-        """``(source_file, header, body)``: each file's lines after the first, cut into small blocks.
+    @abstractmethod
+    def lines(self, feed: Feed) -> DataFrame:
+        """``(source_file, ingest_date, line)`` for feeds without a header."""
 
-        Every file gives at least one block. The header is null for an empty or unreadable file.
-        """
-        return _cut_into_blocks(self.files(feed, skip), with_body)
+    @abstractmethod
+    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame | None:
+        """The same as a stream; None if nothing has ever landed for the feed."""
 
 
 class LandingArchive(Landing):
-    """Landed files packed into Parquet tables of ``(file_path, file_bytes)``."""
+    """Landed files packed into the Parquet tables of ``(file_path, file_bytes)`` that lie in ``folder``."""
 
-    def __init__(self, spark: SparkSession, *paths: str):
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
-        self.paths = paths
+        self.folder = absolute(folder)
+
+    def _path(self, archive: str) -> str:
+        return f"{self.folder}/{archive}.parquet"
 
-    def _packed(self) -> DataFrame:
-        return self.spark.read.schema(_ARCHIVE).parquet(*map(literal_path, self.paths))
+    def _packed(self, archive: str) -> DataFrame:
+        return self.spark.read.schema(_ARCHIVE).parquet(literal_path(self._path(archive)))
+
+    def _all_packed(self) -> DataFrame:
+        return self._packed(FEED_ARCHIVE).union(self._packed(MASTER_ARCHIVE))
 
     @staticmethod
-    def _of_feed(packed: DataFrame, feed: str) -> DataFrame:
-        return packed.filter(F.col("file_path").startswith(f"{feed}/")).toDF("source_file", "content")
+    def _of_feeds(packed: DataFrame, *feeds: Feed) -> DataFrame:
+        wanted = reduce(or_, (F.col("file_path").startswith(f"{feed.name}/") for feed in feeds))
+        return packed.filter(wanted).toDF("source_file", "content")
+
+    def exists(self) -> bool:
+        """Whether the folder holds either archive."""
+        return any(_if_present(partial(self._packed, name)) is not None for name in (FEED_ARCHIVE, MASTER_ARCHIVE))
 
     def sizes(self) -> DataFrame:
         size = F.octet_length("file_bytes").cast("long")
-        return self._packed().select(F.col("file_path").alias("source_file"), size.alias("size"))
+        return self._all_packed().select(F.col("file_path").alias("source_file"), size.alias("size"))
 
-    def files(self, feed: str, skip: DataFrame | None = None) -> DataFrame:
-        files = self._of_feed(self._packed(), feed)
+    def headers(self, feeds: Sequence[Feed]) -> DataFrame:
+        return _cut_into_blocks(self._of_feeds(self._all_packed(), *feeds), with_body=False).drop("body")
+
+    def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
+        files = self._of_feeds(self._packed(feed.archive), feed)
         return files if skip is None else files.join(skip, "source_file", "left_anti")
 
-    def stream_lines(self, feed: str, options: Mapping[str, str] | None = None) -> DataFrame:
-        packed, *others = [stream_parquet(self.spark, path, _ARCHIVE, options) for path in self.paths]
-        for other in others:
-            packed = packed.union(other)
-        texts = self._of_feed(packed, feed).select("source_file", decode_text(F.col("content")).alias("body"))
-        return explode_lines(texts)
+    def blocks(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
+        return _cut_into_blocks(self.files(feed, skip), with_body=True)
+
+    def lines(self, feed: Feed) -> DataFrame:
+        return _dated_lines(self.files(feed))
+
+    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
+        packed = stream_parquet(self.spark, self._path(feed.archive), _ARCHIVE, options)
+        return _dated_lines(self._of_feeds(packed, feed))
 
 
 class LandingFolder(Landing):
     """Landed files in a folder that Spark can read. Names that start with a dot or underscore are hidden."""
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike, whole_file_bytes: int = WHOLE_FILE_BYTES):
-        folder = os.fspath(folder)
         self.spark = spark
-        self.folder = (folder if urlsplit(folder).scheme else os.path.abspath(folder)).rstrip("/")
+        self.folder = absolute(folder)
         self.whole_file_bytes = whole_file_bytes
 
-    def _source_file(self, uri: Column) -> Column:
+    def _path(self, relative: str) -> str:
+        return literal_path(f"{self.folder}/{relative}")
+
+    def _source_file(self, uri: str = "_metadata.file_path") -> Column:
         """The path within the landing folder, from the escaped URI by which Spark knows a file."""
         authority = "^[^/]*(//[^/]*)?"
         path = F.url_decode(F.replace(F.regexp_replace(uri, authority, ""), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(re.sub(authority, "", self.folder)) + 2)).alias("source_file")
 
-    def _scan(self, feed: str) -> DataFrame | None:
-        try:
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            return reader.load(literal_path(f"{self.folder}/{feed}"))
-        except AnalysisException as error:
-            if not feed or error.getCondition() != "PATH_NOT_FOUND":
-                raise
-        # A feed may be absent, but a mistyped landing folder must not pass for an empty delivery.
-        self._scan("")
-        return None
-
-    def _nothing(self, schema: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)
+    def _scan(self, subfolder: str) -> DataFrame | None:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        scan = _if_present(partial(reader.load, self._path(subfolder)))
+        if scan is None:
+            # A feed may be absent, but a mistyped landing folder must not pass for an empty delivery.
+            reader.load(self._path(""))
+        return scan
 
-    def _listing(self, feed: str, skip: DataFrame | None = None) -> DataFrame:
+    def _listing(self, subfolder: str, skip: DataFrame | None = None) -> DataFrame:
         """``(source_file, size)`` without reading any file. Scans leave out empty files; the index has them."""
-        scan = self._scan(feed)
+        scan = self._scan(subfolder)
         if scan is None:
-            return self._nothing("source_file string, size long")
+            return no_rows(self.spark, "source_file string, size long")
         index = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        filled = scan.select(self._source_file(F.col("_metadata.file_path")), F.col("length").alias("size"))
-        listing = index.select(self._source_file(F.col("uri"))).join(filled, "source_file", "left").fillna(0)
+        filled = scan.select(self._source_file(), F.col("length").alias("size"))
+        listing = index.select(self._source_file("uri")).join(filled, "source_file", "left").fillna(0)
         return listing if skip is None else listing.join(skip, "source_file", "left_anti")
 
     def _paths(self, listing: DataFrame) -> list[str]:
         """Paths to hand to a reader: a part of the listing that Spark's file index already holds."""
-        return [literal_path(f"{self.folder}/{row.source_file}") for row in listing.select("source_file").collect()]
+        return [self._path(row.source_file) for row in listing.select("source_file").collect()]
 
-    def _whole_files(self, feed: str, skip: DataFrame | None, wanted: Column) -> DataFrame:
+    def _whole_files(self, feed: Feed, skip: DataFrame | None, wanted: Column) -> DataFrame:
         if skip is None:
-            scan = self._scan(feed)
+            scan = self._scan(feed.name)
         else:
-            paths = self._paths(self._listing(feed, skip))
+            paths = self._paths(self._listing(feed.name, skip))
             scan = self.spark.read.format("binaryFile").load(paths) if paths else None
         if scan is None:
-            return self._nothing(_FILES)
-        return scan.filter(wanted).select(self._source_file(F.col("_metadata.file_path")), "content")
+            return no_rows(self.spark, _FILES)
+        return scan.filter(wanted).select(self._source_file(), "content")
 
     def _split_files(self, paths: list[str]) -> DataFrame:
         """Blocks of files that many tasks read at once. A block's ``place`` orders it within its file."""
@@ -186,34 +212,51 @@ class LandingFolder(Landing):
         starts = blocks.groupBy("uri").agg(F.min(F.struct("place", first_line.alias("line"))).alias("start"))
         after_header = F.substr(F.col("text"), F.length("start.line") + 2)
         return lookup(blocks, starts, "uri", spread_by=["place"]).select(
-            self._source_file(F.col("uri")),
+            self._source_file("uri"),
             _without_carriage_return(decode_text(F.col("start.line"))).alias("header"),
             F.when(F.col("place") == F.col("start.place"), after_header).otherwise(F.col("text")).alias("body"),
         )
 
+    def _blocks(self, feed: Feed, skip: DataFrame | None, with_body: bool) -> DataFrame:
+        small = self._whole_files(feed, skip, F.col("length") <= self.whole_file_bytes)
+        large = self._paths(self._listing(feed.name, skip).filter(F.col("size") > self.whole_file_bytes))
+        blocks = _cut_into_blocks(small, with_body)
+        return blocks.unionByName(self._split_files(large)) if large else blocks
+
+    def _text(self, reader, feed: Feed) -> DataFrame | None:
+        if self._scan(feed.name) is None:
+            return None
+        lines = reader.text(self._path(feed.name), lineSep="\n", recursiveFileLookup=True)
+        return _dated_lines(lines.select(self._source_file(), F.col("value").alias("content")))
+
     def sizes(self) -> DataFrame:
         return self._listing("")
 
-    def files(self, feed: str, skip: DataFrame | None = None) -> DataFrame:
+    def headers(self, feeds: Sequence[Feed]) -> DataFrame:
+        read = (self._blocks(feed, None, with_body=False) for feed in feeds)
+        listed = (self._listing(feed.name) for feed in feeds)
+        return union_all([*read, *listed]).groupBy("source_file").agg(F.max("header").alias("header"))
+
+    def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         return self._whole_files(feed, skip, F.lit(True))
 
-    def blocks(self, feed: str, skip: DataFrame | None = None, with_body: bool = True) -> DataFrame:
-        listing = self._listing(feed, skip)
-        small = self._whole_files(feed, skip, F.col("length").between(1, self.whole_file_bytes))
-        empty = listing.filter(F.col("size") == 0).select("source_file", F.lit("").alias("body"))
-        blocks = _cut_into_blocks(small, with_body).unionByName(empty, allowMissingColumns=True)
-        large = self._paths(listing.filter(F.col("size") > self.whole_file_bytes))
-        return blocks.unionByName(self._split_files(large)) if large else blocks
+    def blocks(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
+        return self._blocks(feed, skip, with_body=True)
 
-    def stream_lines(self, feed: str, options: Mapping[str, str] | None = None) -> DataFrame | None:
-        if self._scan(feed) is None:
-            return None
-        reader = self.spark.readStream.options(**(options or {}))
-        lines = reader.text(literal_path(f"{self.folder}/{feed}"), lineSep="\n", recursiveFileLookup=True)
-        source_file = self._source_file(F.col("_metadata.file_path"))
-        return explode_lines(lines.select(source_file, decode_text(F.col("value")).alias("body")))
+    def lines(self, feed: Feed) -> DataFrame:
+        lines = self._text(self.spark.read, feed)
+        return _dated_lines(no_rows(self.spark, _FILES)) if lines is None else lines
+
+    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame | None:
+        return self._text(self.spark.readStream.options(**(options or {})), feed)
+
+
+LandingSource = Landing | str | os.PathLike
 
 
-def as_landing(spark: SparkSession, landing: Landing | str | os.PathLike) -> Landing:
-    """The landing area itself, or the one in the named folder."""
-    return landing if isinstance(landing, Landing) else LandingFolder(spark, landing)
+def open_landing(spark: SparkSession, source: LandingSource) -> Landing:
+    """The landing area in a folder, which holds either the feeds' folders or the archives."""
+    if isinstance(source, Landing):
+        return source
+    archive = LandingArchive(spark, source)
+    return archive if archive.exists() else LandingFolder(spark, source)
