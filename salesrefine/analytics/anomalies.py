@@ -11,8 +11,9 @@ from salesrefine.datasets import SalesData, Source, open_data
 from salesrefine.functions.columns import named
 from salesrefine.operators.joins import lookup
 from salesrefine.operators.ranking import with_position
-from salesrefine.plans.billing import LINE_KEY
+from salesrefine.plans.billing import INVOICE, LINE_KEY
 from salesrefine.plans.products import material_traits
+from salesrefine.plans.sales import resolve_customers
 from salesrefine.session import materialize
 
 # The habits of all outlets weigh as much as this many of an outlet's own invoices.
@@ -44,8 +45,9 @@ def _measured_invoices(data: SalesData) -> DataFrame:
         "discount": _most_extreme(discount),
         "entry_lag": _most_extreme(_signed_log(F.datediff("created_date", "billing_date"))),
     }
+    lines = data.lines(INVOICE, through="discount_pct").dropna(subset=["billing_doc"])
     return (
-        lookup(data.resolved_invoices.dropna(subset=["billing_doc"]), list_prices, "material_id", LINE_KEY)
+        lookup(resolve_customers(lines, data.outlets), list_prices, "material_id", LINE_KEY)
         .groupBy("billing_doc")
         .agg(
             F.min("customer_id").alias("outlet_id"),

@@ -10,7 +10,7 @@ from salesrefine.datasets import Source, open_data
 from salesrefine.functions.dates import month_start
 from salesrefine.functions.numbers import percent_of, rounded_ratio, sum_or_zero
 from salesrefine.operators.joins import lookup
-from salesrefine.plans.billing import CREDIT_MEMO, INVOICE, INVOICE_TYPE, LINE_KEY, on_route
+from salesrefine.plans.billing import CREDIT_MEMO, INVOICE, INVOICE_TYPE, LINE_KEY
 from salesrefine.plans.customers import UNKNOWN
 from salesrefine.plans.distributors import current_distributors
 from salesrefine.plans.holidays import with_dry_day
@@ -48,7 +48,7 @@ def outlet_net_sales_after_credits(spark: SparkSession, source: Source) -> DataF
     data = open_data(spark, source)
     is_invoice = F.col("billing_type") == INVOICE_TYPE
     return (
-        resolve_customers(on_route(data.billing_lines, INVOICE, CREDIT_MEMO), data.outlets)
+        resolve_customers(data.lines(INVOICE, CREDIT_MEMO), data.outlets)
         .groupBy(F.col("customer_id").alias("outlet_id"), month_start("billing_date").alias("sales_month"))
         .agg(
             F.count_if(is_invoice).alias("invoice_lines"),

@@ -37,15 +37,14 @@ class SalesData:
         """All billing rows, typed, repeats included."""
         return billing.typed_lines(self.raw(BILLING))
 
-    @cached_property
-    def billing_lines(self) -> DataFrame:
-        """The latest version of every billing line, with its route."""
-        return billing.latest_lines(self.typed_lines)
+    def lines(self, *routes: str, through: str = "net_value") -> DataFrame:
+        """The latest billing lines that take one of ``routes``, with at least the columns up to ``through``."""
+        return billing.on_route(billing.latest_lines(self.typed_lines, through), *routes)
 
     @cached_property
     def invoices(self) -> DataFrame:
         """The invoice lines, with their customers as billed."""
-        return billing.on_route(self.billing_lines, billing.INVOICE)
+        return self.lines(billing.INVOICE)
 
     @cached_property
     def resolved_invoices(self) -> DataFrame:
@@ -104,7 +103,9 @@ class StoredSalesData(SalesData):
         super().__init__(lambda feed: warehouse.raw(feed).read())
         self.warehouse = warehouse
 
-    billing_lines = property(lambda data: data.warehouse.billing_lines.read())
+    def lines(self, *routes: str, through: str = "net_value") -> DataFrame:
+        return billing.on_route(self.warehouse.billing_lines.read(), *routes)
+
     resolved_invoices = _stored("invoices")
     daily_sales = _stored("daily_sales")
     customers = _stored("customers")

@@ -44,12 +44,18 @@ def split_fields(line: Column, separator: str) -> Column:
 
 
 def parse_whole_json(text: Column, data_type: str) -> Column:
-    """The text as a value of ``data_type``; null unless it is exactly one well-formed JSON value."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, corrupt string", _STRICT_JSON)
-    return _let(
-        parsed, lambda it: F.when(it["corrupt"].isNull() & (F.size(it["items"]) == 2), F.get(it["items"], 0))
-    )
+    """The text as a value of ``data_type``; null unless it is exactly one well-formed JSON value.
+
+    The text is parsed inside a wrapper that ends in its hash, which the parser reaches only by reading all of it.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+
+    def only_item(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["items"]) == 1)
+        return F.when(is_whole, F.get(parsed["items"], 0))
+
+    return _let(F.from_json(wrapped, f"items array<{data_type}>, seal long, corrupt string", _STRICT_JSON), only_item)
 
 
 def _values_as_written(text: Column, values: Column) -> Column:

@@ -1,14 +1,18 @@
-"""All three layers in one run."""
+"""From landed files to the published star: by rebuilding all layers, or by applying only what is new."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesrefine.jobs.bronze import run_bronze
+from salesrefine.jobs.bronze import landed_rows, load_feed, run_bronze
 from salesrefine.jobs.gold import run_gold
-from salesrefine.jobs.silver import run_silver
+from salesrefine.jobs.incremental import BillingChanges, merge_billing, release_quarantine, upsert_outlets
+from salesrefine.jobs.silver import run_silver, store_customers
 from salesrefine.sinks.lineage import Run
-from salesrefine.sources.landing import LandingSource
+from salesrefine.sources.feeds import BILLING, CUSTOMER
+from salesrefine.sources.landing import LandingSource, landing_date, open_landing
 from salesrefine.warehouse import Warehouse
 
 
@@ -28,3 +32,27 @@ def run_all_layers(
     run_bronze(warehouse, landing, expected.get("bronze"), run=run)
     run_silver(warehouse, expected.get("silver"), strict, run)
     return run_gold(warehouse, expected.get("gold"), run)
+
+
+def apply_landed_billing(warehouse: Warehouse, source: LandingSource, since: date) -> BillingChanges:
+    """Merge the billing files that landed on or after ``since`` into silver and gold.
+
+    The raw billing table is left to the next full run, which reads all files again.
+    """
+    landing, run = open_landing(warehouse.spark, source), Run()
+    earlier = landing.sizes().select("source_file").filter(landing_date(F.col("source_file")) < since)
+    return merge_billing(warehouse, run.loaded(landed_rows(landing, BILLING, skip=earlier)), run)
+
+
+def apply_landed_customers(warehouse: Warehouse, source: LandingSource) -> DataFrame:
+    """Load new customer extracts, upsert their outlets and return the lines that this releases from quarantine.
+
+    The typed customer table is replaced after the upsert, so its batch ids tell which loads are done.
+    """
+    run = Run()
+    load_feed(warehouse, source, CUSTOMER, run)
+    raw, done = warehouse.raw(CUSTOMER).read(), warehouse.customers.read()
+    waiting = raw.select("batch_id").distinct().exceptAll(done.select("batch_id").distinct()).collect()
+    upsert_outlets(warehouse, raw.filter(F.col("batch_id").isin([row.batch_id for row in waiting])), run)
+    store_customers(warehouse, raw)
+    return release_quarantine(warehouse, run)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from salesrefine.functions.columns import named
 from salesrefine.operators.dedup import keep_latest
-from salesrefine.operators.joins import join_null_safe
+from salesrefine.operators.joins import join_null_safe, union_all
 from salesrefine.session import materialize
 
 Partition = tuple[str, ...]
@@ -33,10 +34,9 @@ class Merge:
     rewritten: DataFrame
 
 
-def _rivals(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-    """The stored rows of the incoming keys. Whole rows are read only from partitions that hold such a key."""
-    found = join_null_safe(stored, incoming.select(*keys), keys, "left_semi")
-    return found.filter(in_partitions(partition_by, partitions_of(found, partition_by)))
+def _materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(metrics))), observation.get
 
 
 def plan_merge(
@@ -51,32 +51,37 @@ def plan_merge(
 
     ``summed`` columns add up over all versions; without them a stale or repeated version changes
     nothing. A new version may lie in another partition than the old one, so the old one is looked
-    for by key, in those Parquet row groups that overlap the batch's range of keys.
+    for in the key columns of all row groups that overlap the batch's range of keys. Whole rows are
+    read only from partitions with a hit.
     """
     columns, first_key = batch.columns, F.col(keys[0])
-    sums = {name: F.sum(name) for name in summed}
-    key_range = Observation()
-    newest = keep_latest(batch, keys, newest_by, **sums)
-    incoming = materialize(newest.observe(key_range, F.min(first_key).alias("low"), F.max(first_key).alias("high")))
-    in_range = first_key.isNull() | first_key.between(key_range.get["low"], key_range.get["high"])
-    rivals = _rivals(stored.select(*columns).filter(in_range), incoming, keys, partition_by)
-
-    contest = rivals.withColumn("_old", F.struct(*columns)).unionByName(incoming, allowMissingColumns=True)
-    winners = keep_latest(contest, keys, newest_by, _old=F.max("_old"), **sums)
-    replaces = F.col("_old").isNotNull()
-    touched = Observation()
-    changes = materialize(
-        winners.filter(~F.struct(*columns).eqNullSafe(F.col("_old"))).observe(
-            touched,
-            F.collect_set(F.array(*partition_by)).alias("new"),
-            F.collect_set(F.when(replaces, F.array(*(f"_old.{name}" for name in partition_by)))).alias("old"),
-        )
+    stored, sums = stored.selectExpr(*columns), {name: F.sum(name) for name in summed}
+    places = F.collect_set(F.array(*partition_by))
+
+    def merge(added: DataFrame, removed: DataFrame, touched: Iterable[Sequence[str]]) -> Merge:
+        partitions = sorted(set(map(tuple, touched)))
+        changing = stored.filter(in_partitions(partition_by, partitions))
+        survivors = join_null_safe(changing, removed.select(*keys), keys, "left_anti")
+        return Merge(added, removed, partitions, rewritten=survivors.unionByName(added))
+
+    incoming, extent = _materialize_measuring(
+        keep_latest(batch, keys, newest_by, **sums), low=F.min(first_key), high=F.max(first_key), places=places
+    )
+    in_range = stored.filter(first_key.isNull() | first_key.between(extent["low"], extent["high"]))
+    rivals = join_null_safe(in_range, incoming.select(*keys), keys, "left_semi")
+    holding = partitions_of(rivals, partition_by)
+    if not holding:
+        return merge(incoming, incoming.limit(0), extent["places"])
+
+    row, old = F.struct(*columns), F.col("_old")
+    contest = union_all([rivals.filter(in_partitions(partition_by, holding)).withColumn("_old", row), incoming])
+    changes, touched = _materialize_measuring(
+        keep_latest(contest, keys, newest_by, _old=F.max(old), **sums).filter(~row.eqNullSafe(old)),
+        gaining=places,
+        losing=F.collect_set(F.when(old.isNotNull(), F.array(*(old[name] for name in partition_by)))),
     )
-    partitions = sorted({tuple(values) for found in touched.get.values() for values in found})
-    added, removed = changes.select(*columns), changes.filter(replaces).select("_old.*")
-    changing = stored.select(*columns).filter(in_partitions(partition_by, partitions))
-    survivors = join_null_safe(changing, removed.select(*keys), keys, "left_anti")
-    return Merge(added, removed, partitions, rewritten=survivors.unionByName(added))
+    removed = changes.filter(old.isNotNull()).select("_old.*")
+    return merge(changes.selectExpr(*columns), removed, touched["gaining"] + touched["losing"])
 
 
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,22 +5,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.functions.columns import labelled_rows
+from salesrefine.functions.columns import labelled_rows, named
 from salesrefine.functions.numbers import percent_of
 from salesrefine.functions.text import shape_of
 from salesrefine.operators.dedup import count_rows
 from salesrefine.operators.joins import union_all
 
 
-def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, how many rows are null and what percentage that is."""
-    filled = rows.agg(F.count("*").alias("total_rows"), *(F.count(name).alias(name) for name in columns))
+def null_profile(rows: DataFrame, columns: Sequence[str], **also: Column) -> DataFrame:
+    """Per column, how many rows are null and what percentage that is. ``also`` are aggregates of the same pass."""
+    filled = rows.agg(F.count("*").alias("total_rows"), *(F.count(name).alias(name) for name in columns), *named(also))
     total = F.col("total_rows")
     nulls = {name: {"total_rows": total, "null_count": total - F.col(name)} for name in columns}
-    counted = filled.select(labelled_rows("column_name", nulls))
+    counted = filled.select(labelled_rows("column_name", nulls), *also)
     return counted.withColumn("null_pct", percent_of(F.col("null_count"), total))
 
 
+def examples(condition: Column, columns: Sequence[str], most: int = 5) -> Column:
+    """An aggregate that picks up to ``most`` of the rows that meet the condition, at least one if any does."""
+    slot, row = F.pmod(F.xxhash64(*columns), F.lit(most)), F.struct(*columns)
+    return F.array_compact(F.array(*(F.min(F.when(condition & (slot == at), row)) for at in range(most))))
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and value, null included, the number of rows."""
     values = rows.unpivot([], list(columns), "column_name", "value")

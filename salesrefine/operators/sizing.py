@@ -1,11 +1,13 @@
 """Choices that depend on how large the planner expects a DataFrame to be. None of them runs a job."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 # Spark reads less Parquet than this in a few tasks only, although it can hold a million rows.
 SMALL_INPUT_BYTES = 16 << 20
 # Less than this is parsed faster than it is shuffled.
 TINY_INPUT_BYTES = 1 << 20
+MOST_SMALL_PARTS = 32
 # With this much input per core, no single file or split can hold up a stage for long.
 BYTES_PER_BUSY_CORE = 512 << 20
 
@@ -21,10 +23,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores ahead of costly parsing. A large one has enough splits as it is."""
-    if not rows.isStreaming and TINY_INPUT_BYTES < estimated_bytes(rows) < SMALL_INPUT_BYTES:
-        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 32))
-    return rows
+    """Share a small input among the cores ahead of costly parsing. A large one has enough splits as it is.
+
+    Rows of Parquet files are dealt out by their row index, which spares the sort that a plain
+    repartition needs to be repeatable.
+    """
+    if rows.isStreaming or not TINY_INPUT_BYTES < estimated_bytes(rows) < SMALL_INPUT_BYTES:
+        return rows
+    parts = min(rows.sparkSession.sparkContext.defaultParallelism, MOST_SMALL_PARTS)
+    try:
+        return rows.repartition(parts, rows.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return rows.repartition(parts)
 
 
 def even_out(unpacked: DataFrame, packed: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ PLACEHOLDERS = {"tax_amount": ("#N/A", "NULL", "-", "n/a")}
 HOME_CURRENCY, HOME_CURRENCY_SYMBOL = "LKR", "RS."
 
 # Where the latest version of a line goes.
-INVOICE, CREDIT_MEMO, OTHER_TYPE, TEST_ROW = "invoice", "credit_memo", "other_type", "test_row"
+INVOICE, CREDIT_MEMO, EXCLUDED = "invoice", "credit_memo", "excluded"
 
 PARSED_COLUMNS = (
     *("billing_date", "created_date", "changed_date"),
@@ -109,20 +109,31 @@ def with_billing_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("billing_month", month_label(F.col("billing_date")))
 
 
-def with_route(lines: DataFrame) -> DataFrame:
-    """Add each line's ``route`` and ``billing_month``.
+def is_test_row() -> Column:
+    """A line is a test row unless its customer or its quantity shows that it is not; nulls show nothing."""
+    return ~((F.col("customer_id") != TEST_CUSTOMER) | (F.col("quantity") != TEST_QUANTITY)).eqNullSafe(True)
 
-    A line is a test row unless its customer or its quantity shows that it is not; nulls show nothing.
-    """
-    is_real = (F.col("customer_id") != TEST_CUSTOMER) | (F.col("quantity") != TEST_QUANTITY)
+
+def with_route(lines: DataFrame) -> DataFrame:
+    """Add each line's ``route`` and ``billing_month``. Test rows and other billing types are excluded."""
     kind = F.col("billing_type")
-    by_type = F.when(kind == INVOICE_TYPE, INVOICE).when(kind == CREDIT_MEMO_TYPE, CREDIT_MEMO).otherwise(OTHER_TYPE)
-    return with_billing_month(lines.withColumn("route", F.when(is_real, by_type).otherwise(TEST_ROW)))
+    route = (
+        F.when(is_test_row(), EXCLUDED)
+        .when(kind == INVOICE_TYPE, INVOICE)
+        .when(kind == CREDIT_MEMO_TYPE, CREDIT_MEMO)
+        .otherwise(EXCLUDED)
+    )
+    return with_billing_month(lines.withColumn("route", route))
+
 
+def latest_lines(typed: DataFrame, through: str = LINE_COLUMNS[-1]) -> DataFrame:
+    """The latest version of every line, with its route. Exact repeats fall away in the same shuffle.
 
-def latest_lines(typed: DataFrame) -> DataFrame:
-    """The latest version of every line, with its route. Exact repeats fall away in the same shuffle."""
-    return with_route(keep_latest(typed, LINE_KEY, NEWEST_BY))
+    Ties are broken by the columns from left to right, so those after ``through`` cannot change the
+    values of those up to it. Leaving them out saves reading, parsing and shuffling them.
+    """
+    needed = dict.fromkeys([*LINE_COLUMNS[: LINE_COLUMNS.index(through) + 1], *NEWEST_BY])
+    return with_route(keep_latest(typed.selectExpr(*needed), LINE_KEY, NEWEST_BY))
 
 
 def counted_latest_lines(typed: DataFrame) -> DataFrame:
@@ -134,18 +145,18 @@ def counted_latest_lines(typed: DataFrame) -> DataFrame:
 
 def funnel_counts() -> dict[str, Column]:
     """Aggregates over ``counted_latest_lines``: the rows left after each cleaning step, and where they go."""
-    route = F.col("route")
+    route, is_real = F.col("route"), ~is_test_row()
     return {
         "raw": sum_or_zero("_copies"),
         "exact_dedup": sum_or_zero("_distinct"),
         "key_dedup": F.count("*"),
-        "test_exclusion": F.count_if(route != TEST_ROW),
+        "test_exclusion": F.count_if(is_real),
         "invoices": F.count_if(route == INVOICE),
         "credit_memos": F.count_if(route == CREDIT_MEMO),
-        "other_types": F.count_if(route == OTHER_TYPE),
+        "other_types": F.count_if(is_real & (route == EXCLUDED)),
     }
 
 
 def on_route(lines: DataFrame, *routes: str) -> DataFrame:
-    """The routed lines that take one of ``routes``, with the columns of a typed line."""
-    return lines.filter(F.col("route").isin(*routes)).selectExpr(*LINE_COLUMNS)
+    """The routed lines that take one of ``routes``, without route and month."""
+    return lines.filter(F.col("route").isin(*routes)).drop("route", "billing_month")

@@ -1,6 +1,8 @@
 """How dirty billing is, and what cleaning does to it."""
 
+from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,7 @@ from salesrefine.functions.columns import labelled_rows, named
 from salesrefine.functions.dates import utc_date
 from salesrefine.functions.numbers import percent_of, sum_or_zero
 from salesrefine.operators.dedup import count_copies, duplicate_summary
-from salesrefine.operators.joins import join_null_safe
-from salesrefine.operators.profiling import group_size_histogram, null_profile, shape_profile, stack
+from salesrefine.operators.profiling import examples, group_size_histogram, null_profile, shape_profile, stack
 from salesrefine.operators.ranking import with_position
 from salesrefine.plans import billing
 from salesrefine.plans.billing import LINE_KEY
@@ -77,10 +78,11 @@ def billing_cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 def billing_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls in the key dates, amounts and codes of the invoice lines. Logs a few lines without a billing date."""
-    invoices = open_data(spark, source).invoices
-    undated = invoices.filter(F.col("billing_date").isNull())
-    show("Invoice lines without a billing date", undated.select(*LINE_KEY, "customer_id", *KEY_MEASURES), most=5)
-    return null_profile(invoices, KEY_MEASURES)
+    invoices = open_data(spark, source).lines(billing.INVOICE, through="currency")
+    undated = examples(F.col("billing_date").isNull(), [*LINE_KEY, "created_date", "customer_id", "net_value"])
+    profile = materialize(null_profile(invoices, KEY_MEASURES, undated=undated))
+    show("Invoice lines without a billing date", profile.limit(1).select(F.inline("undated")))
+    return profile.drop("undated")
 
 
 def billing_duplicate_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,9 +93,12 @@ def billing_duplicate_summary(spark: SparkSession, source: Source) -> DataFrame:
     return stack("stage", {stage: duplicate_summary(rows, LINE_KEY) for stage, rows in stages.items()})
 
 
-def _rows_of_first_line(typed: DataFrame, lines: DataFrame) -> DataFrame:
-    first = lines.orderBy(F.desc("copies"), *LINE_KEY).limit(1).select(*LINE_KEY)
-    return join_null_safe(typed, F.broadcast(first), LINE_KEY, "left_semi")
+def _rows_of_first_line(typed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The key goes into a filter, not a join, so that only the rows that pass it are parsed."""
+    first = repeated.orderBy(F.desc("copies"), *LINE_KEY).first()
+    if first is None:
+        return typed.limit(0)
+    return typed.filter(reduce(and_, (F.col(name).eqNullSafe(first[name]) for name in LINE_KEY)))
 
 
 def billing_most_repeated_line(spark: SparkSession, source: Source) -> DataFrame:

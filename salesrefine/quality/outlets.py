@@ -9,7 +9,7 @@ from salesrefine.functions.numbers import percent_of, sum_or_zero
 from salesrefine.operators.joins import lookup, mark_members
 from salesrefine.operators.profiling import stack
 from salesrefine.operators.reconcile import join_coverage, joined_rows, key_counts, preservation
-from salesrefine.plans.billing import LINE_KEY
+from salesrefine.plans.billing import INVOICE, LINE_KEY
 from salesrefine.plans.customers import UNKNOWN
 from salesrefine.plans.sales import customer_totals, orphan_lines, orphan_reason, resolved_customer
 from salesrefine.sources.feeds import CUSTOMER
@@ -130,7 +130,8 @@ def orphan_outlet_suggestions(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("billing_doc")
         .agg(F.count("*").alias("candidates"), F.min("outlet").alias("outlet"))
     )
-    return lookup(orphan_lines(data.invoices, data.outlets), candidates, "billing_doc", LINE_KEY).select(
+    orphans = orphan_lines(data.lines(INVOICE, through="tax_amount"), data.outlets)
+    return lookup(orphans, candidates, "billing_doc", spread_by=LINE_KEY).select(
         *(*LINE_KEY, "customer_id", "reason", "net_value"),
         F.zeroifnull("candidates").alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("outlet")).alias("suggested_outlet_id"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesrefine.datasets import Source, open_data
 from salesrefine.functions.columns import labelled_rows
 from salesrefine.functions.dates import month_start
+from salesrefine.plans.billing import INVOICE
 from salesrefine.plans.customers import UNKNOWN
 from salesrefine.sources.feeds import BILLING
 
@@ -58,7 +59,8 @@ def approx_net_value_quantiles(spark: SparkSession, source: Source) -> DataFrame
     quantiles = F.percentile_approx("net_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         open_data(spark, source)
-        .invoices.dropna(subset=["net_value"])
+        .lines(INVOICE, through="order_channel")
+        .dropna(subset=["net_value"])
         .groupBy("order_channel")
         .agg(
             F.count("*").alias("line_count"),

@@ -61,7 +61,7 @@ def gold_fact_sales_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the four silver tables that the star is built from, publish the star and summarise it."""
+    """Store what the star needs of the silver layer, publish the star and summarise it."""
     data, run = open_data(spark, folder), Run()
     warehouse = warehouse_over_exports(spark, folder, CALENDAR)
     run_together(

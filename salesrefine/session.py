@@ -25,6 +25,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

@@ -135,6 +135,14 @@ class Table:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._id} {self._spec(partition) if partition else ''}")
         return next(row.data_type for row in details.collect() if row.col_name == "Location")
 
+    def folders(self) -> list[str]:
+        """The folders from which the table's current rows are read."""
+        return [self.location(partition) for partition in (self.partitions() if self.partition_by else [()])]
+
+    def describe(self) -> DataFrame:
+        """The names and types of the table's columns."""
+        return self.spark.sql(f"DESCRIBE TABLE {self._id}")
+
     def properties(self) -> dict[str, str]:
         """The table's properties. They last until the table is dropped."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._id}").collect())
@@ -194,9 +202,7 @@ class Table:
         self._define(staged.folder, staged.columns, locations, properties or {})
         return report(self.full_name, staged.metrics) if staged.metrics else {}
 
-    def replace(
-        self, rows: DataFrame, replacing: Collection[Partition] | None = None, **metrics: Column
-    ) -> Metrics:
+    def replace(self, rows: DataFrame, replacing: Collection[Partition] | None = None, **metrics: Column) -> Metrics:
         """Stage and publish. Returns ``rows_written`` and the given aggregates."""
         return self.publish(self.stage(rows, **metrics), replacing)
 

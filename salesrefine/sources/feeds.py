@@ -9,7 +9,7 @@ FEED_ARCHIVE, MASTER_ARCHIVE = "landing_feed_files", "landing_master_files"
 _LINEAGE = "source_file string, ingest_timestamp timestamp_ltz, batch_id string"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """A feed, named like its landing folder.
 

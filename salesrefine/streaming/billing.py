@@ -39,9 +39,13 @@ def maintain_plant_sales(warehouse: Warehouse, billing: DataFrame) -> None:
     maintain(billing, {totals: _plant_sales(routed).schema, lines: routed.schema}, update)
 
 
-def watch_load_quality(warehouse: Warehouse, billing: DataFrame, outlets: DataFrame) -> None:
-    """Keep, per landing day, the number of rows that are unreadable, undated, without an outlet or late."""
+def watch_load_quality(warehouse: Warehouse, billing: DataFrame, outlets: DataFrame | None = None) -> None:
+    """Keep, per landing day, the number of rows that are unreadable, undated, without an outlet or late.
+
+    Rows are judged against ``outlets``, by default the warehouse's dimension.
+    """
     table = warehouse.load_quality
+    known = (warehouse.dim_outlet.read() if outlets is None else outlets).select("outlet_id")
     counts = {
         "row_count": F.count("*"),
         "flagged_rows": F.count_if("has_data_quality_issues"),
@@ -52,7 +56,7 @@ def watch_load_quality(warehouse: Warehouse, billing: DataFrame, outlets: DataFr
 
     def add(batch: DataFrame, progress: Progress) -> None:
         per_customer = batch.groupBy("ingest_date", "customer_id").agg(*named(counts))
-        marked = mark_members(per_customer, outlets.select("outlet_id"), "customer_id", "is_known", ["ingest_date"])
+        marked = mark_members(per_customer, known, "customer_id", "is_known", spread_by=["ingest_date"])
         new = marked.withColumn("orphan_rows", F.when(F.col("is_known"), 0).otherwise(F.col("row_count")))
         both = table.read().unionByName(new.select("ingest_date", *figures))
         sums = both.groupBy("ingest_date").agg(*(F.sum(name).alias(name) for name in figures))

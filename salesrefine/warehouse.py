@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from salesrefine.session import scratch_folder
 from salesrefine.sinks.tables import AppendTable, Schema, Table
-from salesrefine.sources.feeds import Feed
+from salesrefine.sources.feeds import ALL_FEEDS, Feed
 
 BY_BILLING_MONTH = ("billing_month",)
 BY_CAPTURE_MONTH = ("capture_month",)
@@ -76,3 +76,8 @@ class Warehouse:
     def raw(self, feed: Feed) -> Table:
         """The bronze table of a feed."""
         return AppendTable(self.bronze, feed.table) if feed.appends else Table(self.bronze, feed.table)
+
+    def tables(self) -> list[Table]:
+        """The tables that exist so far."""
+        declared = [*map(self.raw, ALL_FEEDS), *(item for item in vars(self).values() if isinstance(item, Table))]
+        return [table for table in declared if table.exists()]
