@@ -88,7 +88,8 @@ def _weekday_surprise(all_by_weekday: list[int]) -> Column:
     """How rare the weekday is for the outlet, on the scale of a standard deviation; 0 for a usual one."""
     weekday = F.weekday("billing_date")
     shares = F.lit([(count + 1) / (sum(all_by_weekday) + len(WEEKDAYS)) for count in all_by_weekday])
-    share = (F.col("by_weekday")[weekday] - 1 + PRIOR_INVOICES * shares[weekday]) / (F.col("dated") - 1 + PRIOR_INVOICES)
+    others_that_day, all_others = F.col("by_weekday")[weekday] - 1, F.col("dated") - 1
+    share = (others_that_day + PRIOR_INVOICES * shares[weekday]) / (all_others + PRIOR_INVOICES)
     return F.sqrt(F.greatest(-2 * F.log(share * len(WEEKDAYS)), F.lit(0.0)))
 
 

@@ -43,7 +43,7 @@ def _shared_pattern(history: DataFrame) -> dict[tuple[int, bool], float]:
     mean = {(row.weekday, row.is_dry_day): row.mean for row in means}
     overall = mean.get((None, None)) or 1.0
     kinds = [(weekday, dry) for weekday in range(7) for dry in (False, True)]
-    return {(weekday, dry): mean.get((weekday, dry), mean.get((None, dry), overall)) / overall for weekday, dry in kinds}
+    return {(day, dry): mean.get((day, dry), mean.get((None, dry), overall)) / overall for day, dry in kinds}
 
 
 def daily_demand_forecast(

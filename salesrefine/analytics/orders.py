@@ -7,8 +7,8 @@ from salesrefine.datasets import Source, open_data
 from salesrefine.functions.dates import SECONDS_PER_DAY
 from salesrefine.functions.numbers import sum_or_zero
 from salesrefine.operators.joins import join_null_safe, lookup
-from salesrefine.operators.profiling import stack
 from salesrefine.operators.ranking import exact_quantiles
+from salesrefine.operators.unions import stack
 from salesrefine.plans.orders import order_items
 from salesrefine.session import materialize
 

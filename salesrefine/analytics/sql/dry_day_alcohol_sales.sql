@@ -1,5 +1,6 @@
 SELECT
-    billing_date, customer_id AS outlet_id, count(*) AS line_count, count(DISTINCT billing_doc) AS distinct_billing_docs,
+    billing_date, customer_id AS outlet_id, count(*) AS line_count,
+    count(DISTINCT billing_doc) AS distinct_billing_docs,
     sum(quantity)::DECIMAL(25, 3) AS total_units, sum(net_value)::DECIMAL(25, 2) AS total_net_value
 FROM silver_resolve_unknown
 WHERE billing_date IN (SELECT calendar_date FROM gold_dim_date WHERE is_dry_day)

@@ -19,9 +19,10 @@ from salesrefine.sinks.lineage import Run
 from salesrefine.sinks.log import logger
 from salesrefine.sources.exports import stream_export
 from salesrefine.sources.feeds import ALL_FEEDS, BILLING, ORDERS
+from salesrefine.sources.landing import LandingFolder, LandingSource
 from salesrefine.streaming.billing import maintain_plant_sales, watch_load_quality
 from salesrefine.streaming.orders import count_hourly_orders, raise_unbilled_orders, track_order_states
-from salesrefine.streaming.runner import CHECKPOINT
+from salesrefine.streaming.runner import checkpoint_of
 from salesrefine.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
@@ -37,15 +38,19 @@ STREAMS = {
 Arguments = argparse.Namespace
 
 
+def _landing(warehouse: Warehouse, args: Arguments) -> LandingSource:
+    return LandingFolder(warehouse.spark, args.landing, dict(args.feed)) if args.feed else args.landing
+
+
 def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Build all three layers from landed files."""
     expected = {layer: getattr(args, f"expect_{layer}") for layer in LAYERS}
-    return run_all_layers(warehouse, args.landing, expected, args.strict)
+    return run_all_layers(warehouse, _landing(warehouse, args), expected, args.strict)
 
 
 def _bronze(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Load all landed feeds into the raw tables."""
-    return run_bronze(warehouse, args.landing, args.expect_bronze, args.drop)
+    return run_bronze(warehouse, _landing(warehouse, args), args.expect_bronze, args.drop)
 
 
 def _silver(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -63,17 +68,18 @@ def _gold(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _merge_billing(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Merge recently landed billing into the built tables."""
-    return apply_landed_billing(warehouse, args.landing, args.since).invoice_lines.groupBy("change_type").count()
+    changes = apply_landed_billing(warehouse, _landing(warehouse, args), args.since)
+    return changes.invoice_lines.groupBy("change_type").count()
 
 
 def _update_outlets(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Apply new customer extracts and release the quarantined lines that they resolve."""
-    return apply_landed_customers(warehouse, args.landing)
+    return apply_landed_customers(warehouse, _landing(warehouse, args))
 
 
 def _rescue(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Collect the malformed records of the landed files in a table."""
-    store_rescued_records(warehouse, args.landing)
+    store_rescued_records(warehouse, _landing(warehouse, args))
     return warehouse.rescued_records.read().groupBy("feed", "reason").count()
 
 
@@ -93,7 +99,7 @@ def _query(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
 def _tables(warehouse: Warehouse, args: Arguments) -> None:
     """Show each table's columns, first rows and the folders that it still needs."""
     for table in warehouse.tables():
-        print(table.full_name, *table.folders(), table.properties().get(CHECKPOINT, ""), sep="\n  ")
+        print(table.full_name, *table.folders(), checkpoint_of(table) or "", sep="\n  ")
         table.describe().show(1000, truncate=False)
         table.read().show(args.rows)
 
@@ -116,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     merge, update, rescue, stream, _ = map(command, (_merge_billing, _update_outlets, _rescue, _stream, _tables))
     for loading in (run, bronze, merge, update, rescue):
         loading.add_argument("landing", help="the landing folder")
+        loading.add_argument("--feed", nargs=2, action="append", metavar=("NAME", "PATH"), help="where a feed lies")
     for layer, own in zip(LAYERS, (bronze, silver, gold)):
         for building in (run, own):
             building.add_argument(f"--expect-{layer}", type=int, metavar="ROWS", help="fail on any other row count")

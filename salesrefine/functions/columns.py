@@ -14,3 +14,8 @@ def named(columns: Mapping[str, Column | str]) -> list[Column]:
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column | str]]) -> Column:
     """A generator that turns one row into one per entry of ``rows``, whose key goes into column ``label``."""
     return F.inline(F.array(*(F.struct(F.lit(name).alias(label), *named(row)) for name, row in rows.items())))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator of one row, so that later filters cannot be pushed below it and repeat it."""
+    return F.explode(F.array(value))

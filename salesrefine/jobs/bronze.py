@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from salesrefine.expectations import expect_row_count
 from salesrefine.functions.numbers import sum_or_zero
-from salesrefine.operators.joins import union_all
-from salesrefine.operators.profiling import stack
+from salesrefine.operators.unions import stack, union_all
 from salesrefine.session import run_together
 from salesrefine.sinks.evolution import append_evolving
 from salesrefine.sinks.lineage import Run

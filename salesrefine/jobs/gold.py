@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesrefine.expectations import expect_row_count
-from salesrefine.operators.profiling import stack
+from salesrefine.operators.unions import stack
 from salesrefine.plans.billing import with_billing_month
 from salesrefine.plans.customers import business_outlet_dimension, outlet_dimension
 from salesrefine.plans.holidays import date_dimension

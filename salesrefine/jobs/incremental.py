@@ -15,7 +15,7 @@ from salesrefine.jobs.silver import stage_resolution
 from salesrefine.operators.dedup import keep_latest
 from salesrefine.operators.joins import join_null_safe
 from salesrefine.operators.merge import Merge, Partition, partitions_of, plan_merge, row_changes
-from salesrefine.operators.profiling import stack
+from salesrefine.operators.unions import stack
 from salesrefine.plans import billing
 from salesrefine.plans.billing import CREDIT_MEMO, INVOICE, LINE_KEY, on_route, with_billing_month
 from salesrefine.plans.customers import clean_customers, outlet_dimension
@@ -119,7 +119,7 @@ def upsert_outlets(warehouse: Warehouse, raw: DataFrame, run: Run) -> DataFrame:
     """
     key = ["outlet_id"]
     stored = warehouse.dim_outlet.read()
-    incoming = outlet_dimension(clean_customers(raw))
+    incoming = materialize(outlet_dimension(clean_customers(raw)))
     rivals = join_null_safe(stored.select(*incoming.columns), incoming.select(*key), key, "left_semi")
     contest = rivals.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
     winners = keep_latest(contest, key, ["created_date", "is_new"]).drop("is_new")

@@ -1,12 +1,14 @@
 """The cleaned layer: typed, deduplicated tables whose invoice lines all point at an outlet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesrefine.expectations import ExpectationFailed, expect_no_orphans, expect_preserved, expect_row_count
 from salesrefine.functions.numbers import sum_or_zero
 from salesrefine.jobs.gold import publish_outlets
-from salesrefine.operators.profiling import metric_rows, stack
+from salesrefine.operators.profiling import metric_rows
+from salesrefine.operators.sizing import fits_broadcast
+from salesrefine.operators.unions import stack
 from salesrefine.plans import billing
 from salesrefine.plans.customers import clean_customers, is_unknown_member, with_unknown_member
 from salesrefine.plans.distributors import distributor_dimension, sheet_headers
@@ -21,35 +23,41 @@ from salesrefine.sources.feeds import BILLING, CUSTOMER, DISTRIBUTOR, MATERIAL,
 from salesrefine.warehouse import Warehouse
 
 
-def store_billing_lines(warehouse: Warehouse, raw: DataFrame, strict: bool = False) -> Staged:
+def _removed_rows() -> dict[str, Column]:
+    left = billing.funnel_counts()
+    return {
+        "rows_read": left["raw"],
+        "exact_repeats": left["raw"] - left["exact_dedup"],
+        "older_versions": left["exact_dedup"] - left["key_dedup"],
+    }
+
+
+def store_billing_lines(warehouse: Warehouse, raw: DataFrame, itemize: bool = False, strict: bool = False) -> Staged:
     """Clean billing in one pass, and replace the table of latest lines and the credit memo fact.
 
-    The metrics account for every raw row. With ``strict``, a line with an unreadable date or number
-    fails the job before anything is replaced.
+    The metrics say where the lines went. With ``itemize`` they account for every raw row, which
+    takes a second shuffle to tell exact repeats from older versions. With ``strict``, a line with
+    an unreadable date or number fails the job before anything is replaced.
     """
-    left = billing.funnel_counts()
+    typed = billing.typed_lines(raw)
     staged = warehouse.billing_lines.stage(
-        billing.counted_latest_lines(billing.typed_lines(raw)),
-        rows_read=left["raw"],
-        exact_repeats=left["raw"] - left["exact_dedup"],
-        older_versions=left["exact_dedup"] - left["key_dedup"],
-        test_rows=left["key_dedup"] - left["test_exclusion"],
-        other_types=left["other_types"],
-        invoices=left["invoices"],
-        credit_memos=left["credit_memos"],
+        billing.counted_latest_lines(typed) if itemize else billing.latest_lines(typed),
+        **(_removed_rows() if itemize else {}),
+        **billing.route_counts(),
+        test_rows=F.count_if(billing.is_test_row()),
         flagged_lines=F.count_if("has_data_quality_issues"),
     )
     if strict and staged.metrics["flagged_lines"]:
         raise ExpectationFailed(f"{staged.metrics['flagged_lines']} billing lines hold unreadable dates or numbers")
     warehouse.billing_lines.publish(staged)
-    warehouse.credit_memos.publish(staged.branch(billing.CREDIT_MEMO))
+    warehouse.credit_memos.publish(staged.branch(billing.CREDIT_MEMO, rows_written=staged.metrics["credit_memos"]))
     return staged
 
 
-def store_billing(warehouse: Warehouse, raw: DataFrame) -> Metrics:
+def store_billing(warehouse: Warehouse, raw: DataFrame, itemize: bool = False) -> Metrics:
     """Replace the invoice and credit memo facts, with customers as billed."""
-    staged = store_billing_lines(warehouse, raw)
-    warehouse.invoices.publish(staged.branch(billing.INVOICE))
+    staged = store_billing_lines(warehouse, raw, itemize)
+    warehouse.invoices.publish(staged.branch(billing.INVOICE, rows_written=staged.metrics["invoices"]))
     return staged.metrics
 
 
@@ -70,7 +78,7 @@ def store_products(warehouse: Warehouse, raw: DataFrame, run: Run) -> Metrics:
 
 def store_distributors(warehouse: Warehouse, grid: DataFrame, run: Run) -> Metrics:
     """Log the sheets' headers and replace the silver distributor dimension."""
-    show("Distributor sheet headers", sheet_headers(grid), most=1000)
+    show("Distributor sheet headers", sheet_headers(grid))
     return warehouse.distributors.replace(run.transformed(distributor_dimension(grid)))
 
 
@@ -107,13 +115,14 @@ def ensure_unknown_member(warehouse: Warehouse, run: Run) -> None:
 
 
 def stage_resolution(warehouse: Warehouse, lines: DataFrame, run: Run) -> tuple[Staged, Staged]:
-    """Write the quarantine and the resolved rows of some invoice lines, and check the latter as written."""
+    """Write the quarantine and the resolved rows of stored invoice lines, and check the latter as written."""
     ensure_unknown_member(warehouse, run)
     outlets = warehouse.dim_outlet.read()
+    rows = billing.with_billing_month(resolve_customers(lines, outlets))
     quarantine, resolved = run_together(
         warehouse.spark,
         lambda: _stage_quarantine(warehouse, lines, run),
-        lambda: warehouse.invoices.stage(billing.with_billing_month(resolve_customers(lines, outlets))),
+        lambda: warehouse.invoices.stage(rows, rebalance=not fits_broadcast(outlets.select("outlet_id"))),
     )
     written = resolved.read()
     run_together(
@@ -176,7 +185,7 @@ def run_silver(
 
     run_together(
         warehouse.spark,
-        lambda: store_billing_lines(warehouse, warehouse.raw(BILLING).read(), strict),
+        lambda: store_billing_lines(warehouse, warehouse.raw(BILLING).read(), strict=strict),
         build_outlets,
         build_products,
         lambda: store_distributors(warehouse, warehouse.raw(DISTRIBUTOR).read(), run),

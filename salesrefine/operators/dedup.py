@@ -35,9 +35,9 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return count_rows(rows, rows.columns, "copies")
 
 
-def duplicate_summary(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that counts exact repeats and repeated keys, from the result of ``count_copies``."""
-    per_key = counted.groupBy(*keys).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+def duplicate_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that counts exact repeats and repeated keys."""
+    per_key = count_copies(rows).groupBy(*keys).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     return per_key.agg(
         sum_or_zero("copies").alias("total_rows"),
         sum_or_zero("versions").alias("unique_rows"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from salesrefine.functions.columns import named
 from salesrefine.operators.dedup import keep_latest
-from salesrefine.operators.joins import join_null_safe, union_all
+from salesrefine.operators.joins import join_null_safe
+from salesrefine.operators.unions import union_all
 from salesrefine.session import materialize
 
 Partition = tuple[str, ...]

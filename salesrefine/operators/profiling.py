@@ -9,7 +9,6 @@ from salesrefine.functions.columns import labelled_rows, named
 from salesrefine.functions.numbers import percent_of
 from salesrefine.functions.text import shape_of
 from salesrefine.operators.dedup import count_rows
-from salesrefine.operators.joins import union_all
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str], **also: Column) -> DataFrame:
@@ -52,11 +51,6 @@ def metric_rows(rows: DataFrame, metrics: Mapping[str, Column], value_type: str)
     return values.unpivot([], list(metrics), "metric", "value")
 
 
-def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of all parts, with each part's key in a first column named ``label``."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-
-
 def group_size_histogram(rows: DataFrame, keys: Sequence[str], size: str, groups: str) -> DataFrame:
     """How many keys (column ``groups``) have one row, two rows and so on (column ``size``)."""
     return count_rows(count_rows(rows, keys, size), [size], groups)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesrefine.functions.columns import named
 from salesrefine.functions.numbers import percent_of, sum_or_zero
-from salesrefine.operators.profiling import stack
+from salesrefine.operators.unions import stack
 
 PASS, FAIL = "PASS", "FAIL"
 VALUE_TOLERANCE = Decimal("0.01")

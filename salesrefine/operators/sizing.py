@@ -9,7 +9,7 @@ SMALL_INPUT_BYTES = 16 << 20
 TINY_INPUT_BYTES = 1 << 20
 MOST_SMALL_PARTS = 32
 # With this much input per core, no single file or split can hold up a stage for long.
-BYTES_PER_BUSY_CORE = 512 << 20
+BYTES_PER_BUSY_CORE = 256 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -38,6 +38,8 @@ def spread_small_input(rows: DataFrame) -> DataFrame:
 
 
 def even_out(unpacked: DataFrame, packed: DataFrame) -> DataFrame:
-    """Rebalance what was unpacked from files, unless there is so much input that uneven files average out."""
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    return unpacked.hint("rebalance") if estimated_bytes(packed) < cores * BYTES_PER_BUSY_CORE else unpacked
+    """Share what was unpacked from files among the cores, unless there is so much that uneven files average out."""
+    cores, size = packed.sparkSession.sparkContext.defaultParallelism, estimated_bytes(packed)
+    if TINY_INPUT_BYTES < size < cores * BYTES_PER_BUSY_CORE:
+        return unpacked.repartition(min(cores, 4 * size // TINY_INPUT_BYTES))
+    return unpacked

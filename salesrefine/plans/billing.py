@@ -143,17 +143,24 @@ def counted_latest_lines(typed: DataFrame) -> DataFrame:
     return with_route(latest.withColumnRenamed("copies", "_copies"))
 
 
+def route_counts() -> dict[str, Column]:
+    """Aggregates over routed lines: where those that are no test rows go."""
+    route = F.col("route")
+    return {
+        "invoices": F.count_if(route == INVOICE),
+        "credit_memos": F.count_if(route == CREDIT_MEMO),
+        "other_types": F.count_if((route == EXCLUDED) & ~is_test_row()),
+    }
+
+
 def funnel_counts() -> dict[str, Column]:
     """Aggregates over ``counted_latest_lines``: the rows left after each cleaning step, and where they go."""
-    route, is_real = F.col("route"), ~is_test_row()
     return {
         "raw": sum_or_zero("_copies"),
         "exact_dedup": sum_or_zero("_distinct"),
         "key_dedup": F.count("*"),
-        "test_exclusion": F.count_if(is_real),
-        "invoices": F.count_if(route == INVOICE),
-        "credit_memos": F.count_if(route == CREDIT_MEMO),
-        "other_types": F.count_if(is_real & (route == EXCLUDED)),
+        "test_exclusion": F.count_if(~is_test_row()),
+        **route_counts(),
     }
 
 

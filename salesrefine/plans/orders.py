@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.functions.columns import named
+from salesrefine.functions.columns import computed_once, named
 from salesrefine.functions.dates import names_zone, parse_instant
 from salesrefine.functions.records import parse_whole_json
 from salesrefine.functions.text import zero_padded
@@ -47,9 +47,9 @@ def order_items(orders: DataFrame, *columns: str) -> DataFrame:
     array one row without a material. A quantity that is not a JSON number is null.
     """
     items = parse_whole_json(F.col("orderlines"), "array<struct<sku: string, qty: variant>>")
-    well_formed = F.filter(F.array(items), lambda found: F.forall(found, lambda item: item.isNotNull()))
     return (
-        orders.select(*columns, F.explode(well_formed).alias("items"))
+        orders.select(*columns, computed_once(items).alias("items"))
+        .filter(F.forall("items", lambda item: item.isNotNull()))
         .select(*columns, F.inline_outer("items"))
         .select(
             *columns,

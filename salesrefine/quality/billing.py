@@ -12,8 +12,9 @@ from salesrefine.functions.columns import labelled_rows, named
 from salesrefine.functions.dates import utc_date
 from salesrefine.functions.numbers import percent_of, sum_or_zero
 from salesrefine.operators.dedup import count_copies, duplicate_summary
-from salesrefine.operators.profiling import examples, group_size_histogram, null_profile, shape_profile, stack
+from salesrefine.operators.profiling import examples, group_size_histogram, null_profile, shape_profile
 from salesrefine.operators.ranking import with_position
+from salesrefine.operators.unions import stack
 from salesrefine.plans import billing
 from salesrefine.plans.billing import LINE_KEY
 from salesrefine.plans.sales import distinct_documents, sales_totals
@@ -87,9 +88,8 @@ def billing_null_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def billing_duplicate_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Exact repeats and repeated line keys among the typed rows, and again among the invoice lines."""
-    counted = count_copies(open_data(spark, source).typed_lines)
-    invoices = billing.on_route(billing.latest_lines(counted), billing.INVOICE)
-    stages = {"typed": counted, "invoices": count_copies(invoices)}
+    data = open_data(spark, source)
+    stages = {"typed": data.typed_lines, "invoices": data.invoices}
     return stack("stage", {stage: duplicate_summary(rows, LINE_KEY) for stage, rows in stages.items()})
 
 
@@ -110,7 +110,7 @@ def billing_most_repeated_line(spark: SparkSession, source: Source) -> DataFrame
 def billing_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The lines sent more than once, ranked by copies, with the spread of their versions.
 
-    The rows of the first are logged; ``billing_most_repeated_line`` returns them however many they are.
+    All rows of the first one are shown in the log; ``billing_most_repeated_line`` returns them.
     """
     typed = open_data(spark, source).typed_lines
     repeated = (
@@ -125,7 +125,7 @@ def billing_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
         .filter(F.col("copies") > 1)
     )
     ranked = with_position(repeated, [F.desc("copies"), *LINE_KEY])
-    show("Rows of the most repeated billing line", _rows_of_first_line(typed, ranked), most=1000)
+    show("Rows of the most repeated billing line", _rows_of_first_line(typed, ranked))
     return ranked
 
 

@@ -34,7 +34,7 @@ def landing_header_drift(spark: SparkSession, source: LandingSource) -> DataFram
     return (
         open_landing(spark, source)
         .headers(DELIMITED_FEEDS)
-        .groupBy(F.substring_index("source_file", "/", 1).alias("feed"), "header")
+        .groupBy("feed", "header")
         .agg(F.count("*").alias("files"), F.min("source_file").alias("first_file"))
         .withColumns({"sent": sent, "expected": expected})
         .withColumns({name: F.array_join(F.sort_array(F.array_except(*two)), "|") for name, two in differences.items()})

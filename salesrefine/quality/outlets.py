@@ -7,8 +7,8 @@ from salesrefine.datasets import SalesData, Source, open_data
 from salesrefine.expectations import expect_no_orphans
 from salesrefine.functions.numbers import percent_of, sum_or_zero
 from salesrefine.operators.joins import lookup, mark_members
-from salesrefine.operators.profiling import stack
 from salesrefine.operators.reconcile import join_coverage, joined_rows, key_counts, preservation
+from salesrefine.operators.unions import stack
 from salesrefine.plans.billing import INVOICE, LINE_KEY
 from salesrefine.plans.customers import UNKNOWN
 from salesrefine.plans.sales import customer_totals, orphan_lines, orphan_reason, resolved_customer

@@ -39,7 +39,7 @@ def billing_typed_lines(spark: SparkSession, source: Source) -> DataFrame:
 def silver_fact_billing(spark: SparkSession, source: Source) -> DataFrame:
     """Build the invoice fact: the latest version of each line, if it is an invoice and no test row."""
     warehouse = Warehouse.scratch(spark)
-    silver.store_billing(warehouse, open_data(spark, source).raw(BILLING))
+    silver.store_billing(warehouse, open_data(spark, source).raw(BILLING), itemize=True)
     return business_rows(warehouse.invoices)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from salesrefine.operators.profiling import stack
+from salesrefine.operators.unions import stack
 from salesrefine.sinks.log import Metrics
 from salesrefine.sinks.tables import LOAD_ID, AppendTable
 

@@ -59,7 +59,7 @@ class Staged:
             for values in self.partitions
         }
 
-    def branch(self, value: str) -> "Staged":
+    def branch(self, value: str, **metrics: int) -> "Staged":
         """The rows whose first partition column is ``value``, so that one write can feed several tables."""
         column, *rest = self.partition_by
         return replace(
@@ -68,7 +68,7 @@ class Staged:
             columns=StructType([item for item in self.columns if item.name != column]),
             partition_by=rest,
             partitions=[values[1:] for values in self.partitions if values[0] == value],
-            metrics={},
+            metrics=metrics,
         )
 
 
@@ -151,9 +151,14 @@ class Table:
         """Set one property."""
         self.spark.sql(f"ALTER TABLE {self._id} SET TBLPROPERTIES {_assignments([(name, value)])}")
 
+    @property
+    def home(self) -> str:
+        """The folder under which all files of this table lie, those of earlier versions too."""
+        return f"{self.schema.folder}/{self.name}"
+
     def new_folder(self) -> str:
-        """A path that does not exist yet, for files that belong to this table."""
-        return f"{self.schema.folder}/{self.name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        """A path in ``home`` that does not exist yet."""
+        return f"{self.home}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
     def create(self, columns: StructType) -> None:
         """Create the table without rows if it is missing."""
@@ -165,17 +170,18 @@ class Table:
         for name in (self._successor, self._id):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def stage(self, rows: DataFrame, **metrics: Column) -> Staged:
+    def stage(self, rows: DataFrame, rebalance: bool = True, **metrics: Column) -> Staged:
         """Write rows for this table without changing it yet, measuring ``metrics`` in the same pass.
 
         Columns whose names start with an underscore serve the metrics and are not stored.
         Partition values must be non-null text that needs no escaping in a path. Rebalancing gives
-        each partition a few files of even size, however many tasks there are and however hot it is.
+        each partition a few files of even size, however many tasks there are and however hot it is;
+        it is needless for rows that come from a table of the same layout without a shuffle.
         """
         partition_by = [name for name in self.partition_by if name in rows.columns]
         metrics = {"rows_written": F.count("*"), **metrics}
         if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.hint("rebalance", *partition_by) if rebalance else rows
             metrics["partitions"] = F.collect_set(F.array(*partition_by))
         observation, folder = Observation(), self.new_folder()
         stored = rows.observe(observation, *named(metrics)).drop(*(name for name in rows.columns if name[0] == "_"))
@@ -256,7 +262,7 @@ class AppendTable(Table):
         """A load's id ends in the name of its folder, which saves asking the catalog once per load."""
         if not partition:
             return super().location()
-        return f"{self.schema.folder}/{self.name}/{partition[0].rpartition('_')[2]}"
+        return f"{self.home}/{partition[0].rpartition('_')[2]}"
 
     def append(self, staged: Staged, load: str) -> Metrics:
         """Add the staged rows as the load named ``load``.

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesrefine.functions.columns import computed_once
 from salesrefine.functions.records import split_fields
 from salesrefine.functions.text import empty_to_null
 from salesrefine.sources.feeds import Feed
@@ -50,7 +51,7 @@ def parse_delimited(blocks: DataFrame, feed: Feed) -> DataFrame:
     values, width = F.col("values"), F.col("width")
     extras = F.transform_values("unbound", lambda _, at: empty_to_null(F.get(values, at)))
     reason = F.when(F.size(values) < width, "TOO_FEW_FIELDS").when(F.size(values) > width, "TOO_MANY_FIELDS")
-    return lines.withColumn("values", split_fields(F.col("line"), feed.separator)).select(
+    return lines.withColumn("values", computed_once(split_fields(F.col("line"), feed.separator))).select(
         *(F.expr(f"nullif(get(values, bound[{at}]), '') AS {column}") for at, column in enumerate(feed.columns)),
         F.when(F.size("unbound") > 0, extras).alias("extra_fields"),
         *["ingest_date"] * feed.dated,

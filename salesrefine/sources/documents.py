@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.functions.columns import named
+from salesrefine.functions.columns import computed_once, named
 from salesrefine.functions.records import json_fields
 from salesrefine.functions.text import has_content
 from salesrefine.sources.feeds import OBSERVATION_TYPES, ORDERS, WEATHER
@@ -33,7 +33,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     an absent key.
     """
     line, record = F.col("line"), F.col("record")
-    return lines.withColumn("record", json_fields(line, lower_keys=True)).select(
+    return lines.withColumn("record", computed_once(json_fields(line, lower_keys=True))).select(
         *(record[name].alias(column) for name, column in ORDERS.fields.items()),
         _extra_fields(record, ORDERS.fields),
         F.transform_values(record, lambda _, value: value.isNotNull()).alias("sent_keys"),
@@ -62,6 +62,6 @@ def parse_weather(files: DataFrame) -> DataFrame:
     return (
         files.select("source_file", decode_text(F.col("content")).alias("text"))
         .filter(has_content(text))
-        .withColumn("record", json_fields(text))
+        .withColumn("record", computed_once(json_fields(text)))
         .select(*named(values), _extra_fields(record, WEATHER.fields), "source_file", *_rescue_columns(record, text))
     )

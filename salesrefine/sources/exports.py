@@ -4,7 +4,9 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from salesrefine.session import absolute
 from salesrefine.sources.feeds import Feed
 
 StreamOptions = Mapping[str, str] | None
@@ -15,13 +17,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, options: StreamOptions = None) -> DataFrame:
-    """Stream a Parquet folder or a single Parquet file, which the file source accepts only as a glob.
+def stream_reader(spark: SparkSession, options: StreamOptions = None) -> DataStreamReader:
+    """A reader for streams of files. Among the ``options``, ``maxBytesPerTrigger`` sizes the micro-batches.
 
-    ``options`` go to the file source; ``maxBytesPerTrigger``, for one, sizes the micro-batches.
+    By default Spark would skip a file that is a week older than the newest, as a late copy may well be.
     """
-    parent, _, name = literal_path(path.rstrip("/")).rpartition("/")
-    return spark.readStream.options(**(options or {})).schema(schema).parquet(f"{parent or '.'}/{{{name}}}")
+    return spark.readStream.option("maxFileAge", "36500d").options(**(options or {}))
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, options: StreamOptions = None) -> DataFrame:
+    """Stream a Parquet folder or a single Parquet file, which the file source accepts only as a glob."""
+    parent, _, name = literal_path(absolute(path)).rpartition("/")
+    return stream_reader(spark, options).schema(schema).parquet(f"{parent}/{{{name}}}")
 
 
 def read_export(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

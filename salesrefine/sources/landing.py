@@ -1,28 +1,30 @@
 """Where landed files are found: in a folder, or packed into Parquet tables of paths and bytes.
 
-A file is known by ``source_file``, its path within the landing area, whose first folder names the feed.
+A file is known by ``source_file``, its path within the landing area.
 """
 
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from salesrefine.functions.dates import ISO_DATE, parse_date
 from salesrefine.functions.text import has_content
-from salesrefine.operators.joins import lookup, union_all
+from salesrefine.operators.joins import lookup
 from salesrefine.operators.sizing import even_out
+from salesrefine.operators.unions import stack, union_all
 from salesrefine.session import absolute, no_rows
 from salesrefine.sources import unpack
-from salesrefine.sources.exports import StreamOptions, literal_path, stream_parquet
-from salesrefine.sources.feeds import FEED_ARCHIVE, MASTER_ARCHIVE, Feed
+from salesrefine.sources.exports import StreamOptions, literal_path, stream_parquet, stream_reader
+from salesrefine.sources.feeds import ALL_FEEDS, FEED_ARCHIVE, MASTER_ARCHIVE, Feed
 
 # Larger files in a folder are not read into one task; Spark splits them, or streams them if gzipped.
 WHOLE_FILE_BYTES = 128 << 20
@@ -83,7 +85,7 @@ class Landing(ABC):
 
     @abstractmethod
     def headers(self, feeds: Sequence[Feed]) -> DataFrame:
-        """``(source_file, header)``: the first line of each file, null for an empty or unreadable one."""
+        """``(feed, source_file, header)``: the first line of each file, null for an empty or unreadable one."""
 
     @abstractmethod
     def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
@@ -103,7 +105,10 @@ class Landing(ABC):
 
 
 class LandingArchive(Landing):
-    """Landed files packed into the Parquet tables of ``(file_path, file_bytes)`` that lie in ``folder``."""
+    """Landed files packed into the Parquet tables of ``(file_path, file_bytes)`` that lie in ``folder``.
+
+    The first folder of a file's path names its feed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self.spark = spark
@@ -132,7 +137,8 @@ class LandingArchive(Landing):
         return self._all_packed().select(F.col("file_path").alias("source_file"), size.alias("size"))
 
     def headers(self, feeds: Sequence[Feed]) -> DataFrame:
-        return _cut_into_blocks(self._of_feeds(self._all_packed(), *feeds), with_body=False).drop("body")
+        blocks = _cut_into_blocks(self._of_feeds(self._all_packed(), *feeds), with_body=False)
+        return blocks.select(F.substring_index("source_file", "/", 1).alias("feed"), "source_file", "header")
 
     def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         files = self._of_feeds(self._packed(feed.archive), feed)
@@ -150,11 +156,24 @@ class LandingArchive(Landing):
 
 
 class LandingFolder(Landing):
-    """Landed files in a folder that Spark can read. Names that start with a dot or underscore are hidden."""
-
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    """Landed files in a folder that Spark can read. Names that start with a dot or underscore are hidden.
+
+    A feed lies in the subfolder of its name, unless ``places`` maps that name to another subfolder or to a file.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        places: Mapping[str, str] | None = None,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+    ):
+        usual = {feed.name: feed.name for feed in ALL_FEEDS}
+        if unknown := set(places or ()).difference(usual):
+            raise ValueError(f"Not feeds: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = absolute(folder)
+        self.places = usual | dict(places or {})
         self.whole_file_bytes = whole_file_bytes
 
     def _path(self, relative: str) -> str:
@@ -190,9 +209,9 @@ class LandingFolder(Landing):
 
     def _whole_files(self, feed: Feed, skip: DataFrame | None, wanted: Column) -> DataFrame:
         if skip is None:
-            scan = self._scan(feed.name)
+            scan = self._scan(self.places[feed.name])
         else:
-            paths = self._paths(self._listing(feed.name, skip))
+            paths = self._paths(self._listing(self.places[feed.name], skip))
             scan = self.spark.read.format("binaryFile").load(paths) if paths else None
         if scan is None:
             return no_rows(self.spark, _FILES)
@@ -219,23 +238,25 @@ class LandingFolder(Landing):
 
     def _blocks(self, feed: Feed, skip: DataFrame | None, with_body: bool) -> DataFrame:
         small = self._whole_files(feed, skip, F.col("length") <= self.whole_file_bytes)
-        large = self._paths(self._listing(feed.name, skip).filter(F.col("size") > self.whole_file_bytes))
+        large = self._paths(self._listing(self.places[feed.name], skip).filter(F.col("size") > self.whole_file_bytes))
         blocks = _cut_into_blocks(small, with_body)
         return blocks.unionByName(self._split_files(large)) if large else blocks
 
-    def _text(self, reader, feed: Feed) -> DataFrame | None:
-        if self._scan(feed.name) is None:
+    def _text(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame | None:
+        if self._scan(self.places[feed.name]) is None:
             return None
-        lines = reader.text(self._path(feed.name), lineSep="\n", recursiveFileLookup=True)
+        lines = reader.text(self._path(self.places[feed.name]), lineSep="\n", recursiveFileLookup=True)
         return _dated_lines(lines.select(self._source_file(), F.col("value").alias("content")))
 
     def sizes(self) -> DataFrame:
         return self._listing("")
 
     def headers(self, feeds: Sequence[Feed]) -> DataFrame:
-        read = (self._blocks(feed, None, with_body=False) for feed in feeds)
-        listed = (self._listing(feed.name) for feed in feeds)
-        return union_all([*read, *listed]).groupBy("source_file").agg(F.max("header").alias("header"))
+        def read_or_listed(feed: Feed) -> DataFrame:
+            return union_all([self._blocks(feed, None, with_body=False), self._listing(self.places[feed.name])])
+
+        files = stack("feed", {feed.name: read_or_listed(feed) for feed in feeds})
+        return files.groupBy("feed", "source_file").agg(F.max("header").alias("header"))
 
     def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         return self._whole_files(feed, skip, F.lit(True))
@@ -248,7 +269,7 @@ class LandingFolder(Landing):
         return _dated_lines(no_rows(self.spark, _FILES)) if lines is None else lines
 
     def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame | None:
-        return self._text(self.spark.readStream.options(**(options or {})), feed)
+        return self._text(stream_reader(self.spark, options), feed)
 
 
 LandingSource = Landing | str | os.PathLike

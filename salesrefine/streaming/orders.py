@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from salesrefine.functions.dates import hour_start, month_label, utc_date
 from salesrefine.functions.text import upper_code
 from salesrefine.operators.dedup import count_rows
-from salesrefine.operators.joins import lookup, union_all
+from salesrefine.operators.joins import lookup
 from salesrefine.operators.merge import partitions_of, plan_merge
+from salesrefine.operators.unions import union_all
 from salesrefine.plans.billing import INVOICE_TYPE
 from salesrefine.plans.orders import LOCAL_OFFSET_MINUTES, NEWEST_BY, ORDER_KEY, accepted_sends
 from salesrefine.session import materialize

@@ -1,5 +1,6 @@
 """Running a stream so that every micro-batch takes effect exactly once, across stops and restarts."""
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,23 @@ CHECKPOINT, LAST_BATCH = "stream_checkpoint", "stream_last_batch"
 Progress = Mapping[str, str]
 
 
+def checkpoint_of(table: Table) -> str | None:
+    """The checkpoint folder of the stream that keeps a table, if there is one.
+
+    The property holds only the folder's name, because Spark hides values that look like secrets or URLs.
+    """
+    name = table.properties().get(CHECKPOINT)
+    return name and f"{table.home}/{name}"
+
+
 def run_available(stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass each waiting micro-batch and its number to ``apply``. After a stop the last one may come again.
 
-    The checkpoint is named by a property of ``table``, so a dropped table is filled from the start.
+    The checkpoint belongs to ``table``, so a dropped table is filled from the start.
     """
-    checkpoint = table.properties().get(CHECKPOINT)
-    if not checkpoint:
-        checkpoint = table.new_folder()
-        table.set_property(CHECKPOINT, checkpoint)
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if not checkpoint_of(table):
+        table.set_property(CHECKPOINT, f"checkpoint-{uuid.uuid4().hex}")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_of(table))
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -15,6 +15,7 @@ from salesrefine.functions import dates, numbers, records, text
 from salesrefine.plans.billing import is_test_row
 from salesrefine.plans.customers import standard_region
 from salesrefine.plans.sales import orphan_reason
+from tests.support import dicts
 
 MARCH_1 = date(2024, 3, 1)
 MORNING = datetime(2024, 3, 1, 4, 30, tzinfo=UTC)
@@ -102,7 +103,7 @@ CASES = {
 
 def applied(spark, function, texts):
     rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
-    return {row["text"]: row["value"] for row in rows.withColumn("value", function(F.col("text"))).toArrow().to_pylist()}
+    return {row["text"]: row["value"] for row in dicts(rows.withColumn("value", function(F.col("text"))))}
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -66,7 +66,7 @@ def test_a_resumed_run_has_no_duplicates(built, after_landing):
 
 
 def test_one_run_stamps_all_its_tables_alike(built):
-    tables = (built.orders, built.dim_outlet, built.dim_product, built.dim_distributor, built.dim_date, built.daily_sales)
+    tables = [built.orders, *(table for table in built.tables() if table.schema is built.gold)]
     assert len({stamp for table in tables for stamp in values(table.read(), "transform_timestamp", "batch_id")}) == 1
 
 
@@ -108,7 +108,7 @@ def test_loading_again_changes_no_figure_and_dropping_starts_over(warehouse, odd
 def test_cleaning_accounts_for_every_row(spark, warehouse, odd):
     data = open_data(spark, odd)
     funnel = {row["step"]: row for row in stated("billing_cleaning_funnel", odd)}
-    metrics = silver.store_billing(warehouse, data.raw(BILLING))
+    metrics = silver.store_billing(warehouse, data.raw(BILLING), itemize=True)
     removed = {"exact_repeats": "exact_dedup", "older_versions": "key_dedup", "test_rows": "test_exclusion"}
     assert all(metrics[name] == funnel[step]["removed"] > 0 for name, step in removed.items())
     assert all(metrics[step] == funnel[step]["row_count"] for step in ("invoices", "credit_memos", "other_types"))

@@ -177,6 +177,15 @@ def test_fields_beyond_the_column_limit_stay_in_the_map(warehouse, tmp_path, mon
     assert (row.a, sorted(row.extra_fields.values())) == ("1", ["1", "2", "3"])
 
 
+def test_feeds_may_lie_in_other_folders_or_in_single_files(spark, tmp_path):
+    files = {"erp/sales/july/a.csv": b"VBELN\nD1", "erp/shops.csv": b"KUNNR\nC1", "erp/x.csv": b"a\n1"}
+    landing = LandingFolder(spark, land(tmp_path, files), {"billing": "erp/sales", "customer": "erp/shops.csv"})
+    assert values(bronze.bronze_billing_load(spark, landing), "vbeln") == ["D1"]
+    assert values(bronze.bronze_customer_load(spark, landing), "kunnr", "source_file") == [("C1", "erp/shops.csv")]
+    headers = values(landing_header_drift(spark, landing), "feed", "header")
+    assert headers == [("billing", "VBELN"), ("customer", "KUNNR")]
+
+
 def test_a_mistyped_landing_folder_is_no_empty_delivery(warehouse, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_feed(warehouse, tmp_path / "missing", BILLING, Run())

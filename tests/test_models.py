@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
 from statistics import fmean
@@ -79,7 +79,8 @@ def test_the_forecast_keeps_up_with_weekday_means_on_a_held_out_month(spark, fol
         return fmean(demand[plant, other] for other in alike or TRAINING_DAYS)
 
     rows = daily_demand_forecast(spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((plant, day, demand[plant, day]) for plant in plants for day in JUNE)
+    actual = [(plant, day, demand[plant, day]) for plant in sorted(plants) for day in JUNE]
+    assert sorted(row[:3] for row in rows) == actual
     assert all(0 <= row.forecast_invoices < math.inf for row in rows)
     error = sum(abs(row.forecast_invoices - row.actual_invoices) for row in rows)
     assert error <= 1.15 * sum(abs(baseline(*row[:2]) - row.actual_invoices) for row in rows)

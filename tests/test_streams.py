@@ -1,9 +1,12 @@
 """Streams must end at the batch result, however rows arrive and wherever the stream is stopped."""
 
+import os
 import random
+import time
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +20,7 @@ from salesrefine.sources.landing import LandingFolder
 from salesrefine.streaming.billing import maintain_plant_sales, watch_load_quality
 from salesrefine.streaming.ingest import ingest_orders, sent_key_report
 from salesrefine.streaming.orders import count_hourly_orders, raise_unbilled_orders, track_order_states
+from salesrefine.streaming.runner import checkpoint_of
 from tests import odd_data
 from tests.support import Stopped, assert_same_rows, billing_row, land, raw_table, stated, stop_at, values
 
@@ -52,6 +56,8 @@ def test_a_stream_survives_shuffled_batches_and_a_stop(spark, warehouse, odd, tm
         run_with(1)
     run_with(2)
     run_with()
+    (checkpoint,) = filter(None, map(checkpoint_of, warehouse.tables()))
+    assert sorted(path.name for path in Path(urlsplit(checkpoint).path).glob("commits/[0-9]")) == ["0", "1", "2"]
     expected = stated(name, odd)
     assert_same_rows(business_rows(getattr(warehouse, result)).select(*expected[0]), expected)
 
@@ -64,7 +70,7 @@ def test_an_invoice_clears_an_order_within_seven_days_across_months(spark, wareh
     invoices = [billing_row(f" {name}", ingest_date=day) for name, day in landed.items()]
     for lot, (rows, unbilled) in enumerate([([], sorted(landed)), (invoices, ["early", "late"])]):
         deliver(tmp_path, BILLING, lot, rows)
-        raise_unbilled_orders(warehouse, stream_export(spark, tmp_path, ORDERS), stream_export(spark, tmp_path, BILLING))
+        raise_unbilled_orders(warehouse, *(stream_export(spark, tmp_path, feed) for feed in (ORDERS, BILLING)))
         assert values(warehouse.unbilled_orders.read(), "orderid") == unbilled
 
 
@@ -76,6 +82,14 @@ def test_a_dropped_table_is_filled_again_from_the_start(spark, warehouse, tmp_pa
     assert values(warehouse.order_states.read(), "orderid", "sends") == [("O1", 2)]
 
 
+def test_a_file_with_an_old_time_stamp_still_counts(spark, warehouse, tmp_path):
+    for name, age in (("fresh", 0), ("restored from a backup", 400 * 86_400)):
+        deliver(tmp_path, ORDERS, name, [{"orderid": name, "syncstatus": "SYNCED"}])
+        os.utime(f"{ORDERS.export_path(tmp_path)}/{name}.parquet", (0, time.time() - age))
+        track_order_states(warehouse, stream_export(spark, tmp_path, ORDERS))
+    assert warehouse.order_states.read().count() == 2
+
+
 def test_order_files_are_loaded_once_and_new_keys_become_columns(spark, warehouse, tmp_path):
     table, append = warehouse.raw(ORDERS), AppendTable.append
 
