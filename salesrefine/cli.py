@@ -8,15 +8,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from salesrefine.directory import all_queries
+from salesrefine.directory import all_queries, reads_warehouses
 from salesrefine.expectations import ExpectationFailed
-from salesrefine.jobs.bronze import run_bronze, store_rescued_records
+from salesrefine.jobs.bronze import import_history, run_bronze, store_rescued_records
 from salesrefine.jobs.gold import publish_business_outlets, run_gold
 from salesrefine.jobs.refresh import apply_landed_billing, apply_landed_customers, run_all_layers
 from salesrefine.jobs.silver import run_silver
 from salesrefine.session import build_session
 from salesrefine.sinks.lineage import Run
 from salesrefine.sinks.log import logger
+from salesrefine.sinks.tables import MissingTable
 from salesrefine.sources.exports import stream_export
 from salesrefine.sources.feeds import ALL_FEEDS, BILLING, ORDERS
 from salesrefine.sources.landing import LandingFolder, LandingSource
@@ -48,6 +49,11 @@ def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return run_all_layers(warehouse, _landing(warehouse, args), expected, args.strict)
 
 
+def _import_history(warehouse: Warehouse, args: Arguments) -> None:
+    """Start the appending raw tables with rows that were loaded elsewhere."""
+    import_history(warehouse, args.exports)
+
+
 def _bronze(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Load all landed feeds into the raw tables."""
     return run_bronze(warehouse, _landing(warehouse, args), args.expect_bronze, args.drop)
@@ -118,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run, bronze, silver, gold = map(command, (_run, _bronze, _silver, _gold))
+    run, history, bronze, silver, gold = map(command, (_run, _import_history, _bronze, _silver, _gold))
     merge, update, rescue, stream, _ = map(command, (_merge_billing, _update_outlets, _rescue, _stream, _tables))
     for loading in (run, bronze, merge, update, rescue):
         loading.add_argument("landing", help="the landing folder")
@@ -132,7 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     gold.add_argument("--business-names", action="store_true", help="also publish dim_outlet_business")
     merge.add_argument("--since", type=date.fromisoformat, required=True, help="first landing day to merge")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("exports", help="folder of raw tables as Parquet, to which files are added")
+    for reading in (history, stream):
+        reading.add_argument("exports", help="folder of raw tables as Parquet")
     stream.add_argument("--batch-bytes", type=int, help="input per micro-batch; by default all that is waiting")
 
     queries = all_queries()
@@ -145,8 +152,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data fails a check."""
-    args = _parser().parse_args(argv)
+    """Run one command. The exit status is 1 if the data fails a check or is not there."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.action is _query and not args.folder and not reads_warehouses(all_queries()[args.name]):
+        parser.error(f"{args.name} needs a folder")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session()
@@ -154,7 +164,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.warning("This session has no metastore, so its tables are forgotten when the command ends.")
     try:
         result = args.action(Warehouse(spark, args.bronze, args.silver, args.gold, args.location), args)
-    except ExpectationFailed as failure:
+    except (ExpectationFailed, FileNotFoundError, MissingTable) as failure:
         logger.error("%s", failure)
         return 1
     if result is not None:

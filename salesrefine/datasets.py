@@ -39,7 +39,7 @@ class SalesData:
 
     def lines(self, *routes: str, through: str = "net_value") -> DataFrame:
         """The latest billing lines that take one of ``routes``, with at least the columns up to ``through``."""
-        return billing.on_route(billing.latest_lines(self.typed_lines, through), *routes)
+        return billing.on_route(billing.latest_lines(billing.columns_through(self.typed_lines, through)), *routes)
 
     @cached_property
     def invoices(self) -> DataFrame:

@@ -8,6 +8,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from salesrefine import analytics, quality, queries
+from salesrefine.datasets import Source
 
 
 def _is_query(function: Callable) -> bool:
@@ -28,3 +29,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function)
     }
+
+
+def reads_warehouses(query: Callable[..., DataFrame]) -> bool:
+    """Whether a query's source may be a warehouse instead of a folder."""
+    return list(inspect.signature(query).parameters.values())[1].annotation == Source

@@ -17,6 +17,7 @@ from salesrefine.sinks.log import Metrics, report
 from salesrefine.sinks.tables import AppendTable
 from salesrefine.sources.delimited import parse_delimited
 from salesrefine.sources.documents import parse_orders, parse_weather
+from salesrefine.sources.exports import read_export
 from salesrefine.sources.feeds import ALL_FEEDS, BILLING, DISTRIBUTOR, ORDERS, WEATHER, Feed
 from salesrefine.sources.landing import Landing, LandingSource, open_landing
 from salesrefine.sources.workbooks import sheet_grid
@@ -68,11 +69,15 @@ def load_feed(warehouse: Warehouse, source: LandingSource, feed: Feed, run: Run)
     return append_evolving(table, run.loaded(rows), LANDED, rescued_rows=rescued)
 
 
-def import_history(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
-    """Start an appending feed's table with rows that were loaded elsewhere. Only the first call has an effect."""
-    table = warehouse.raw(feed)
-    if not table.has_load(HISTORY):
-        table.append(table.stage(raw), HISTORY)
+def import_history(warehouse: Warehouse, exports: str) -> None:
+    """Start the appending tables with the raw rows in a folder of exports. Only the first call has an effect."""
+
+    def start(feed: Feed) -> None:
+        table = warehouse.raw(feed)
+        if not table.has_load(HISTORY):
+            table.append(table.stage(read_export(warehouse.spark, exports, feed)), HISTORY)
+
+    run_together(warehouse.spark, *(partial(start, feed) for feed in ALL_FEEDS if feed.appends))
 
 
 def store_rescued_records(warehouse: Warehouse, source: LandingSource) -> Metrics:

@@ -14,16 +14,23 @@ from salesrefine.functions.columns import named
 from salesrefine.jobs.silver import stage_resolution
 from salesrefine.operators.dedup import keep_latest
 from salesrefine.operators.joins import join_null_safe
-from salesrefine.operators.merge import Merge, Partition, partitions_of, plan_merge, row_changes
+from salesrefine.operators.merge import Partition, partitions_of, plan_merge, row_changes
 from salesrefine.operators.unions import stack
-from salesrefine.plans import billing
-from salesrefine.plans.billing import CREDIT_MEMO, INVOICE, LINE_KEY, on_route, with_billing_month
+from salesrefine.plans.billing import (
+    CREDIT_MEMO,
+    INVOICE,
+    LINE_KEY,
+    NEWEST_BY,
+    on_route,
+    typed_lines,
+    with_billing_month,
+    with_route,
+)
 from salesrefine.plans.customers import clean_customers, outlet_dimension
 from salesrefine.plans.sales import daily_sales, mark_known, resolve_customers
 from salesrefine.session import materialize
 from salesrefine.sinks.lineage import LOAD_STAMPS, TRANSFORM_STAMPS, Run
-from salesrefine.sinks.tables import Table
-from salesrefine.warehouse import BY_BILLING_MONTH, Warehouse
+from salesrefine.warehouse import BY_BILLING_MONTH, BY_ROUTE_AND_MONTH, Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,20 +41,6 @@ class BillingChanges:
     restated_days: DataFrame | None
 
 
-def plan_billing_merge(lines: Table, raw: DataFrame) -> Merge:
-    """What raw billing rows change in a table of latest lines.
-
-    That table also holds lines that are no longer sales, so a stale resend cannot revive one.
-    """
-    batch = billing.with_route(billing.typed_lines(raw))
-    return plan_merge(lines.read(), batch, LINE_KEY, billing.NEWEST_BY, lines.partition_by)
-
-
-def changed_months(merge: Merge, route: str) -> list[Partition]:
-    """The billing months in which a merge changes lines of the route."""
-    return [(month,) for changed_route, month in merge.partitions if changed_route == route]
-
-
 def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = {"before": before.drop(*TRANSFORM_STAMPS), "after": after.drop(*TRANSFORM_STAMPS)}
     is_in = {side: F.bool_or(F.col("side") == side) for side in sides}
@@ -89,19 +82,21 @@ def restate_days(
 def merge_billing(warehouse: Warehouse, raw: DataFrame, run: Run) -> BillingChanges:
     """Merge new, corrected and resent billing rows into the stored facts, as if these were rebuilt from all rows.
 
-    If the warehouse has a quarantine, the merged invoices are resolved; if it has daily sales, the
-    affected days are restated.
+    Rows are compared with the latest lines of all routes, so a stale resend cannot revive a line that
+    is no longer a sale. If the warehouse has a quarantine, the merged invoices are resolved; if it has
+    daily sales, the affected days are restated.
     """
-    merge = plan_billing_merge(warehouse.billing_lines, raw)
+    batch = with_route(typed_lines(raw))
+    merge = plan_merge(warehouse.billing_lines.read(), batch, LINE_KEY, NEWEST_BY, BY_ROUTE_AND_MONTH)
     staged = warehouse.billing_lines.stage(merge.rewritten)
-    months, invoices = changed_months(merge, INVOICE), staged.branch(INVOICE)
+    months, invoices = merge.partitions_under(INVOICE), staged.branch(INVOICE)
     removed, added = (on_route(rows, INVOICE).drop(*LOAD_STAMPS) for rows in (merge.removed, merge.added))
 
     if is_resolved := warehouse.quarantine.exists():
         quarantine, invoices = stage_resolution(warehouse, invoices.read(), run)
         warehouse.quarantine.publish(quarantine, months)
     warehouse.invoices.publish(invoices, months)
-    warehouse.credit_memos.publish(staged.branch(CREDIT_MEMO), changed_months(merge, CREDIT_MEMO))
+    warehouse.credit_memos.publish(staged.branch(CREDIT_MEMO), merge.partitions_under(CREDIT_MEMO))
     restated_days = None
     if warehouse.daily_sales.exists():
         lines = invoices.read()

@@ -34,6 +34,10 @@ class Merge:
     partitions: list[Partition]
     rewritten: DataFrame
 
+    def partitions_under(self, value: str) -> list[Partition]:
+        """The changed partitions whose first column is ``value``, without that column."""
+        return [values[1:] for values in self.partitions if values[0] == value]
+
 
 def _materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     observation = Observation()

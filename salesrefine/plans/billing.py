@@ -126,14 +126,18 @@ def with_route(lines: DataFrame) -> DataFrame:
     return with_billing_month(lines.withColumn("route", route))
 
 
-def latest_lines(typed: DataFrame, through: str = LINE_COLUMNS[-1]) -> DataFrame:
-    """The latest version of every line, with its route. Exact repeats fall away in the same shuffle.
+def columns_through(typed: DataFrame, last: str) -> DataFrame:
+    """The typed lines with only what it takes to find the latest values of the columns up to ``last``.
 
-    Ties are broken by the columns from left to right, so those after ``through`` cannot change the
-    values of those up to it. Leaving them out saves reading, parsing and shuffling them.
+    Ties are broken by the columns from left to right, so later ones cannot change the values of
+    earlier ones. Leaving them out saves reading, parsing and shuffling them.
     """
-    needed = dict.fromkeys([*LINE_COLUMNS[: LINE_COLUMNS.index(through) + 1], *NEWEST_BY])
-    return with_route(keep_latest(typed.selectExpr(*needed), LINE_KEY, NEWEST_BY))
+    return typed.selectExpr(*dict.fromkeys([*LINE_COLUMNS[: LINE_COLUMNS.index(last) + 1], *NEWEST_BY]))
+
+
+def latest_lines(typed: DataFrame) -> DataFrame:
+    """The latest version of every line, with its route. Exact repeats fall away in the same shuffle."""
+    return with_route(keep_latest(typed, LINE_KEY, NEWEST_BY))
 
 
 def counted_latest_lines(typed: DataFrame) -> DataFrame:

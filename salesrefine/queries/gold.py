@@ -1,7 +1,5 @@
 """The jobs of the serving layer. Each returns the stored rows without partition columns and run stamps."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesrefine.datasets import Source, business_rows, open_data
@@ -12,7 +10,7 @@ from salesrefine.plans.billing import with_billing_month
 from salesrefine.queries.silver import warehouse_over_exports
 from salesrefine.session import run_together
 from salesrefine.sinks.lineage import Run
-from salesrefine.sources.feeds import ALL_FEEDS, CALENDAR, CUSTOMER, DISTRIBUTOR, MATERIAL
+from salesrefine.sources.feeds import CALENDAR, CUSTOMER, DISTRIBUTOR, MATERIAL
 from salesrefine.warehouse import Warehouse
 
 
@@ -76,8 +74,7 @@ def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """Start the appending raw tables from their exports, run all layers on the landed files, and give daily sales."""
-    data, warehouse = open_data(spark, folder), Warehouse.scratch(spark)
-    appending = (feed for feed in ALL_FEEDS if feed.appends)
-    run_together(spark, *(partial(import_history, warehouse, feed, data.raw(feed)) for feed in appending))
+    warehouse = Warehouse.scratch(spark)
+    import_history(warehouse, folder)
     run_all_layers(warehouse, folder)
     return business_rows(warehouse.daily_sales)

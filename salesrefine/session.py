@@ -1,12 +1,10 @@
 """The Spark session, its shared scratch folder, and running independent jobs side by side."""
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +30,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def absolute(path: str | os.PathLike) -> str:
-    """The path or URI in a form that does not depend on the working folder or on the catalog's."""
-    path = os.fspath(path)
-    return (path if urlsplit(path).scheme else os.path.abspath(path)).rstrip("/")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, inside the shared folder named by ``spark.checkpoint.dir``.
 

@@ -17,12 +17,17 @@ from pyspark.sql.types import StructType
 
 from salesrefine.functions.columns import named
 from salesrefine.operators.merge import Partition, in_partitions
-from salesrefine.session import absolute, no_rows
+from salesrefine.paths import absolute, make_folder
+from salesrefine.session import no_rows
 from salesrefine.sinks.log import Metrics, report
 
 LOAD_ID = "load_id"
 
 
+class MissingTable(LookupError):
+    """A table was read before the job that builds it had run."""
+
+
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
@@ -121,7 +126,7 @@ class Table:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
         if not self.exists():
-            raise LookupError(f"Table {self.full_name} does not exist; run the job that builds it first.")
+            raise MissingTable(f"Table {self.full_name} does not exist; run the job that builds it first.")
         rows = self.spark.table(self._id)
         return rows if partitions is None else rows.filter(in_partitions(self.partition_by, partitions))
 
@@ -230,6 +235,7 @@ class Table:
             draft = _identifier(f"{self.full_name}__first") if locations else self._id
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         settings = f"TBLPROPERTIES {_assignments(properties.items())}" if properties else ""
+        make_folder(self.spark, folder)
         if draft != self._id:
             self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
         self.spark.sql(
@@ -273,12 +279,16 @@ class AppendTable(Table):
         load_id = f"{load}_{staged.folder.rpartition('/')[2]}"
         added = {(load_id,): staged.folder} if staged.metrics["rows_written"] else {}
         rows = staged.read().withColumn(LOAD_ID, F.lit(load_id))
-        self.create(rows.schema)
-        stored = self.read()
-        widened = stored.unionByName(rows, allowMissingColumns=True).schema
-        if widened.simpleString() == stored.schema.simpleString():
-            self._add_partitions(self._id, added)
-        else:
+        if not self.exists():
+            self._define(staged.folder, rows.schema, added, {})
+        elif widened := self._widened_for(rows):
             earlier = {partition: self.location(partition) for partition in self.partitions()}
             self._define(staged.folder, widened, earlier | added, {})
+        else:
+            self._add_partitions(self._id, added)
         return report(self.full_name, staged.metrics)
+
+    def _widened_for(self, rows: DataFrame) -> StructType | None:
+        stored = self.read()
+        widened = stored.unionByName(rows, allowMissingColumns=True).schema
+        return None if widened.simpleString() == stored.schema.simpleString() else widened

@@ -1,22 +1,16 @@
 """Raw tables that were loaded elsewhere and exported as Parquet, read as a whole or as a stream."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from salesrefine.session import absolute
+from salesrefine.paths import absolute, literal_path
 from salesrefine.sources.feeds import Feed
 
 StreamOptions = Mapping[str, str] | None
 
 
-def literal_path(path: str) -> str:
-    """The path with its glob characters escaped, so that Spark reads exactly this file or folder."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def stream_reader(spark: SparkSession, options: StreamOptions = None) -> DataStreamReader:
     """A reader for streams of files. Among the ``options``, ``maxBytesPerTrigger`` sizes the micro-batches.
 

@@ -6,12 +6,11 @@ A file is known by ``source_file``, its path within the landing area.
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -21,9 +20,10 @@ from salesrefine.functions.text import has_content
 from salesrefine.operators.joins import lookup
 from salesrefine.operators.sizing import even_out
 from salesrefine.operators.unions import stack, union_all
-from salesrefine.session import absolute, no_rows
+from salesrefine.paths import absolute, literal_path, path_exists
+from salesrefine.session import no_rows
 from salesrefine.sources import unpack
-from salesrefine.sources.exports import StreamOptions, literal_path, stream_parquet, stream_reader
+from salesrefine.sources.exports import StreamOptions, stream_parquet, stream_reader
 from salesrefine.sources.feeds import ALL_FEEDS, FEED_ARCHIVE, MASTER_ARCHIVE, Feed
 
 # Larger files in a folder are not read into one task; Spark splits them, or streams them if gzipped.
@@ -67,15 +67,6 @@ def _cut_into_blocks(files: DataFrame, with_body: bool) -> DataFrame:
     return even_out(blocks, files) if with_body else blocks
 
 
-def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
-    try:
-        return read()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class Landing(ABC):
     """A landing area. ``skip`` is always a DataFrame of ``source_file`` values to leave out."""
 
@@ -130,7 +121,7 @@ class LandingArchive(Landing):
 
     def exists(self) -> bool:
         """Whether the folder holds either archive."""
-        return any(_if_present(partial(self._packed, name)) is not None for name in (FEED_ARCHIVE, MASTER_ARCHIVE))
+        return any(path_exists(self.spark, self._path(name)) for name in (FEED_ARCHIVE, MASTER_ARCHIVE))
 
     def sizes(self) -> DataFrame:
         size = F.octet_length("file_bytes").cast("long")
@@ -186,12 +177,12 @@ class LandingFolder(Landing):
         return F.substr(path, F.lit(len(re.sub(authority, "", self.folder)) + 2)).alias("source_file")
 
     def _scan(self, subfolder: str) -> DataFrame | None:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        scan = _if_present(partial(reader.load, self._path(subfolder)))
-        if scan is None:
-            # A feed may be absent, but a mistyped landing folder must not pass for an empty delivery.
-            reader.load(self._path(""))
-        return scan
+        """None for an absent feed. A mistyped landing folder must not pass for an empty delivery."""
+        if path_exists(self.spark, f"{self.folder}/{subfolder}"):
+            return self.spark.read.load(self._path(subfolder), "binaryFile", recursiveFileLookup=True)
+        if not path_exists(self.spark, self.folder):
+            raise FileNotFoundError(f"The landing folder {self.folder} does not exist.")
+        return None
 
     def _listing(self, subfolder: str, skip: DataFrame | None = None) -> DataFrame:
         """``(source_file, size)`` without reading any file. Scans leave out empty files; the index has them."""

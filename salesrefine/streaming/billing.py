@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesrefine.functions.columns import named
-from salesrefine.jobs.incremental import changed_months, plan_billing_merge
 from salesrefine.operators.joins import mark_members
-from salesrefine.plans.billing import INVOICE, typed_lines, with_route
+from salesrefine.operators.merge import plan_merge
+from salesrefine.plans.billing import INVOICE, LINE_KEY, NEWEST_BY, columns_through, typed_lines, with_route
 from salesrefine.plans.sales import sales_totals
 from salesrefine.streaming.runner import Progress, maintain
 from salesrefine.warehouse import Warehouse
@@ -30,13 +30,13 @@ def maintain_plant_sales(warehouse: Warehouse, billing: DataFrame) -> None:
     lines, totals = warehouse.streamed_billing_lines, warehouse.plant_sales
 
     def update(batch: DataFrame, progress: Progress) -> None:
-        merge = plan_billing_merge(lines, batch)
+        merge = plan_merge(lines.read(), batch, LINE_KEY, NEWEST_BY, lines.partition_by)
         staged = lines.stage(merge.rewritten)
-        totals.replace(_plant_sales(staged.branch(INVOICE).read()), changed_months(merge, INVOICE))
+        totals.replace(_plant_sales(staged.branch(INVOICE).read()), merge.partitions_under(INVOICE))
         lines.publish(staged, merge.partitions, progress)
 
-    routed = with_route(typed_lines(billing))
-    maintain(billing, {totals: _plant_sales(routed).schema, lines: routed.schema}, update)
+    stream = with_route(columns_through(typed_lines(billing), "net_value"))
+    maintain(stream, {totals: _plant_sales(stream).schema, lines: stream.schema}, update)
 
 
 def watch_load_quality(warehouse: Warehouse, billing: DataFrame, outlets: DataFrame | None = None) -> None:

@@ -17,7 +17,7 @@ from salesrefine.quality.outlets import net_value_preservation_check, orphan_out
 from salesrefine.queries.gold import landing_to_gold_run
 from salesrefine.queries.silver import warehouse_with_invoices
 from salesrefine.sinks.lineage import Run
-from salesrefine.sources.feeds import BILLING, CALENDAR, CUSTOMER, DELIMITED_FEEDS, MATERIAL, ORDERS, WEATHER
+from salesrefine.sources.feeds import BILLING, CUSTOMER, DELIMITED_FEEDS, ORDERS, WEATHER
 from salesrefine.warehouse import Warehouse
 from tests import odd_data, plain_readers
 from tests.support import assert_same_rows, billing_row, stated, stop_at, values, write_tables
@@ -36,8 +36,8 @@ def after_landing(tmp_path_factory):
 def built(spark, odd):
     """A warehouse whose build failed a check in bronze, was stopped in silver, and was then run to its end."""
     warehouse = Warehouse.scratch(spark)
-    for feed in (CUSTOMER, CUSTOMER, MATERIAL, ORDERS, WEATHER, CALENDAR):
-        import_history(warehouse, feed, open_data(spark, odd).raw(feed))
+    for _ in range(2):
+        import_history(warehouse, odd)
     with pytest.raises(ExpectationFailed, match="bronze layer: expected 10 rows, found 9, difference -1"):
         run_all_layers(warehouse, odd, {"bronze": 10})
     assert not warehouse.customers.exists()

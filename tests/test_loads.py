@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from salesrefine.jobs.bronze import landed_rows, load_feed
 from salesrefine.quality.landing import landing_header_drift, landing_inventory
@@ -187,6 +186,6 @@ def test_feeds_may_lie_in_other_folders_or_in_single_files(spark, tmp_path):
 
 
 def test_a_mistyped_landing_folder_is_no_empty_delivery(warehouse, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="missing does not exist"):
         load_feed(warehouse, tmp_path / "missing", BILLING, Run())
     assert not warehouse.raw(BILLING).exists()
