@@ -105,7 +105,7 @@ def invoice_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     deviations = {name: _deviation(name, overall[name]) for name in LEAST_SPREAD}
     deviations["timing"] = F.hypot(deviations.pop("entry_lag"), _weekday_surprise(overall.by_weekday))
     scored = lookup(invoices, _outlet_habits(invoices), "outlet_id", spread_by=["billing_doc"]).select(
-        *("billing_doc", "outlet_id", "billing_date", "line_count", "net_value"),
+        "billing_doc", "outlet_id", "billing_date", "line_count", "net_value",
         *(F.round(deviation, 4).alias(f"{name}_score") for name, deviation in deviations.items()),
     )
     scores = {name: F.col(f"{name}_score") for name in deviations}

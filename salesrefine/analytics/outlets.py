@@ -1,4 +1,4 @@
-"""Grouping outlets: those that are one shop, and those that buy alike."""
+"""Outlets over time and in groups: those that are one shop, and those that buy alike."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,17 @@ from salesrefine.operators.dedup import count_rows
 from salesrefine.operators.joins import lookup
 from salesrefine.operators.kmeans import refine_clusters
 from salesrefine.operators.ranking import with_position
-from salesrefine.plans.customers import UNKNOWN
+from salesrefine.plans.customers import UNKNOWN, outlet_versions
 from salesrefine.session import materialize
 
 BUYING_FIGURES = ("recency_days", "invoices", "net_value")
 
 
+def outlet_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The outlet dimension as it stood after each load; the rows without ``valid_to`` are the current ones."""
+    return outlet_versions(open_data(spark, source).customers)
+
+
 def _identities(outlets: DataFrame) -> DataFrame:
     """Each outlet with the ``identities`` under which it may be found again: its name and city, and its position."""
     name, city, latitude, longitude = map(F.col, ("outlet_name", "city", "latitude", "longitude"))

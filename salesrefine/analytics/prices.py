@@ -1,4 +1,4 @@
-"""Invoice lines whose price is off by an order of magnitude, as a misread decimal mark makes it."""
+"""Invoice lines whose amounts were readable but cannot be right, as after a misread decimal mark."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesrefine.datasets import Source, open_data
 from salesrefine.operators.joins import lookup
 from salesrefine.operators.ranking import exact_quantiles
-from salesrefine.plans.billing import LINE_KEY
+from salesrefine.plans.billing import INVOICE, LINE_KEY
 from salesrefine.session import materialize
 
 
@@ -26,3 +26,16 @@ def invoice_price_outliers(spark: SparkSession, source: Source, factor: int = 10
         .select(*lines.columns, median, direction.alias("direction"))
         .dropna(subset=["direction"])
     )
+
+
+def invoice_amount_mismatches(spark: SparkSession, source: Source, tolerance: int = 1) -> DataFrame:
+    """The lines whose net value is more than ``tolerance`` away from quantity times discounted unit price."""
+    share_to_pay = (1 - F.zeroifnull("discount_pct") / 100).cast("decimal(6,4)")
+    priced = (F.col("quantity") * F.col("unit_price") * share_to_pay).cast("decimal(30,2)")
+    return (
+        open_data(spark, source)
+        .lines(INVOICE, through="discount_pct")
+        .select(*LINE_KEY, "material_id", "quantity", "unit_price", "discount_pct", "net_value")
+        .withColumns({"priced_value": priced, "difference": F.col("net_value") - priced})
+        .filter(F.abs("difference") > tolerance)
+    )

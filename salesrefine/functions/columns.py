@@ -1,6 +1,7 @@
 """Building lists of columns from mappings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,19 @@ def named(columns: Mapping[str, Column | str]) -> list[Column]:
     return [(F.col(column) if isinstance(column, str) else column).alias(name) for name, column in columns.items()]
 
 
+class FieldRules:
+    """Typed columns, each given as the raw field it comes from and the function that reads it."""
+
+    def __init__(self, **rules: tuple[str, Callable[[Column], Column]]):
+        self._rules = rules
+        self.fields = {column: field for column, (field, _) in rules.items()}
+
+    @cached_property
+    def columns(self) -> list[Column]:
+        """The expressions. Building them takes hundreds of calls into the JVM, so it is done once."""
+        return [read(F.col(field)).alias(column) for column, (field, read) in self._rules.items()]
+
+
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column | str]]) -> Column:
     """A generator that turns one row into one per entry of ``rows``, whose key goes into column ``label``."""
     return F.inline(F.array(*(F.struct(F.lit(name).alias(label), *named(row)) for name, row in rows.items())))

@@ -30,6 +30,26 @@ def parse_comma_number(text: Column, precision: int, scale: int) -> Column:
     return parse_dot_number(plain, precision, scale)
 
 
+def parse_money(text: Column) -> Column:
+    """An amount as the ERP system writes it."""
+    return parse_comma_number(text, 15, 2)
+
+
+def parse_quantity(text: Column) -> Column:
+    """A quantity as the ERP system writes it."""
+    return parse_comma_number(text, 15, 3)
+
+
+def parse_rate(text: Column) -> Column:
+    """A percentage without its sign, like ``4,5``, as the ERP system writes it."""
+    return parse_comma_number(text, 5, 2)
+
+
+def parse_coordinate(text: Column) -> Column:
+    """A latitude or longitude in degrees."""
+    return parse_dot_number(text, 10, 7)
+
+
 def parse_percent(text: Column) -> Column:
     """A ``decimal(5,4)`` fraction from text like ``94,5%`` or ``94.5``."""
     percent = parse_dot_number(_replace(_replace(text, "%", ""), ",", "."), 5, 2)

@@ -22,6 +22,11 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether the text is null or holds nothing but spaces. Never null."""
+    return text.isNull() | (F.trim(text) == "")
+
+
 def zero_padded(text: Column, width: int = MATERIAL_KEY_WIDTH) -> Column:
     """The trimmed key, left-padded with zeros. Longer keys stay whole, where ``lpad`` would cut them."""
     key = F.trim(text)

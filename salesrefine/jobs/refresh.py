@@ -12,7 +12,8 @@ from salesrefine.jobs.incremental import BillingChanges, merge_billing, release_
 from salesrefine.jobs.silver import run_silver, store_customers
 from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CUSTOMER
-from salesrefine.sources.landing import LandingSource, landing_date, open_landing
+from salesrefine.sources.landing import LandingSource, open_landing
+from salesrefine.sources.lines import landing_date
 from salesrefine.warehouse import Warehouse
 
 

@@ -10,9 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.functions.columns import named
+from salesrefine.functions.columns import FieldRules
 from salesrefine.functions.dates import month_label, parse_date
-from salesrefine.functions.numbers import parse_comma_number, sum_or_zero
+from salesrefine.functions.numbers import parse_money, parse_quantity, parse_rate, sum_or_zero
 from salesrefine.functions.text import empty_to_null, upper_code, zero_padded
 from salesrefine.operators.dedup import count_copies, keep_latest
 from salesrefine.operators.sizing import spread_small_input
@@ -24,20 +24,18 @@ NEWEST_BY = ("changed_date", "ingest_timestamp")
 # Codes of the ERP system: billing types, its test booking, and what it writes for a missing tax amount.
 INVOICE_TYPE, CREDIT_MEMO_TYPE = "F2", "G2"
 TEST_CUSTOMER, TEST_QUANTITY = "ZZTEST0001", 9999
-PLACEHOLDERS = {"tax_amount": ("#N/A", "NULL", "-", "n/a")}
+TAX_PLACEHOLDERS = ("#N/A", "NULL", "-", "n/a")
 HOME_CURRENCY, HOME_CURRENCY_SYMBOL = "LKR", "RS."
 
 # Where the latest version of a line goes.
 INVOICE, CREDIT_MEMO, EXCLUDED = "invoice", "credit_memo", "excluded"
 
-PARSED_COLUMNS = (
-    *("billing_date", "created_date", "changed_date"),
-    *("quantity", "net_value", "tax_amount", "unit_price", "discount_pct"),
-)
+DATE_COLUMNS = ("billing_date", "created_date", "changed_date")
+PARSED_COLUMNS = (*DATE_COLUMNS, "quantity", "net_value", "tax_amount", "unit_price", "discount_pct")
 
 
-def _money(text: Column) -> Column:
-    return parse_comma_number(text, 15, 2)
+def _unit(text: Column) -> Column:
+    return empty_to_null(upper_code(text))
 
 
 def _currency(text: Column) -> Column:
@@ -45,53 +43,41 @@ def _currency(text: Column) -> Column:
     return F.when(code == HOME_CURRENCY_SYMBOL, HOME_CURRENCY).otherwise(code)
 
 
-# Each typed column, the raw field it comes from and the rule that reads it.
-_RULES = {
-    "client": ("mandt", F.trim),
-    "billing_doc": ("vbeln", F.trim),
-    "line_item": ("posnr", F.trim),
-    "billing_type": ("fkart", F.trim),
-    "billing_date": ("fkdat", parse_date),
-    "created_date": ("erdat", parse_date),
-    "changed_date": ("aedat", parse_date),
-    "customer_id": ("kunnr", F.trim),
-    "material_id": ("matnr", zero_padded),
-    "plant": ("werks", F.trim),
-    "distribution_channel": ("vtweg", F.trim),
-    "division": ("spart", F.trim),
-    "vendor_id": ("lifnr", F.trim),
-    "quantity": ("fkimg", lambda text: parse_comma_number(text, 15, 3)),
-    "unit_of_measure": ("vrkme", lambda text: empty_to_null(upper_code(text))),
-    "net_value": ("netwr", _money),
-    "tax_amount": ("mwsbp", _money),
-    "currency": ("waerk", _currency),
-    "unit_price": ("zzunitprice", _money),
-    "discount_pct": ("zzdiscpct", lambda text: parse_comma_number(text, 5, 2)),
-    "payment_terms": ("zterm", F.trim),
-    "order_channel": ("zzordchan", upper_code),
-    "loyalty_id": ("zzloyalty_id", F.trim),
-    "promo_code": ("zzpromo_code", F.trim),
-}
-LINE_COLUMNS = (*_RULES, "has_data_quality_issues", *LOAD_STAMPS)
-
-
-def raw_field(column: str) -> str:
-    """The raw field from which a typed column is read."""
-    return _RULES[column][0]
+RULES = FieldRules(
+    client=("mandt", F.trim),
+    billing_doc=("vbeln", F.trim),
+    line_item=("posnr", F.trim),
+    billing_type=("fkart", F.trim),
+    billing_date=("fkdat", parse_date),
+    created_date=("erdat", parse_date),
+    changed_date=("aedat", parse_date),
+    customer_id=("kunnr", F.trim),
+    material_id=("matnr", zero_padded),
+    plant=("werks", F.trim),
+    distribution_channel=("vtweg", F.trim),
+    division=("spart", F.trim),
+    vendor_id=("lifnr", F.trim),
+    quantity=("fkimg", parse_quantity),
+    unit_of_measure=("vrkme", _unit),
+    net_value=("netwr", parse_money),
+    tax_amount=("mwsbp", parse_money),
+    currency=("waerk", _currency),
+    unit_price=("zzunitprice", parse_money),
+    discount_pct=("zzdiscpct", parse_rate),
+    payment_terms=("zterm", F.trim),
+    order_channel=("zzordchan", upper_code),
+    loyalty_id=("zzloyalty_id", F.trim),
+    promo_code=("zzpromo_code", F.trim),
+)
+LINE_COLUMNS = (*RULES.fields, "has_data_quality_issues", *LOAD_STAMPS)
 
 
+@cache
 def is_unreadable(column: str) -> Column:
     """Whether a parsed column is null although its raw field holds something. Never null."""
-    text = F.col(raw_field(column))
-    written = text.isNotNull() & (F.trim(text) != "") & ~text.isin(list(PLACEHOLDERS.get(column, ())))
-    return F.col(column).isNull() & written
-
-
-@cache
-def _typing() -> tuple[list[Column], Column]:
-    """Building these expressions takes hundreds of calls into the JVM, so it is done once."""
-    columns = named({column: rule(F.col(field)) for column, (field, rule) in _RULES.items()})
-    return columns, reduce(or_, map(is_unreadable, PARSED_COLUMNS))
+    text = F.col(RULES.fields[column])
+    unreadable = F.col(column).isNull() & text.isNotNull() & (F.trim(text) != "")
+    return unreadable & ~text.isin(*TAX_PLACEHOLDERS) if column == "tax_amount" else unreadable
 
 
 def typed_lines(raw: DataFrame, *also: str) -> DataFrame:
@@ -99,9 +85,9 @@ def typed_lines(raw: DataFrame, *also: str) -> DataFrame:
 
     A date or number that cannot be read becomes null and sets ``has_data_quality_issues``.
     """
-    columns, has_issues = _typing()
-    typed = spread_small_input(raw).select("*", *columns).withColumn("has_data_quality_issues", has_issues)
-    return typed.selectExpr(*LINE_COLUMNS, *also)
+    typed = spread_small_input(raw).select("*", *RULES.columns)
+    has_issues = reduce(or_, map(is_unreadable, PARSED_COLUMNS))
+    return typed.withColumn("has_data_quality_issues", has_issues).selectExpr(*LINE_COLUMNS, *also)
 
 
 def with_billing_month(rows: DataFrame) -> DataFrame:

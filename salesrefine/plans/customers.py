@@ -1,12 +1,12 @@
 """From customer extracts to the outlet dimension."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesrefine.functions.columns import named
+from salesrefine.functions.columns import FieldRules, named
 from salesrefine.functions.dates import parse_date
-from salesrefine.functions.numbers import parse_comma_number, parse_dot_number, parse_whole_number
-from salesrefine.functions.text import empty_to_null, match_spelling
+from salesrefine.functions.numbers import parse_coordinate, parse_money, parse_whole_number
+from salesrefine.functions.text import is_blank, match_spelling
 from salesrefine.operators.dedup import keep_latest
 from salesrefine.sinks.lineage import LOAD_STAMPS
 
@@ -33,29 +33,49 @@ REGION_SPELLINGS = {
     "Western": ("WESTERN", "WESTERN PROVINCE", "WESTERN PROV."),
 }
 
+# The names under which business users know the customer columns.
+BUSINESS_NAMES = {
+    "outlet_id": "customer_id",
+    "outlet_name": "customer_name",
+    "address": "street_address",
+    "city": "city",
+    "region": "region",
+    "zone": "account_group",
+    "tier": "customer_tier",
+    "location_type": "area_type",
+    "onboarded_date": "created_date",
+    "credit_limit": "credit_limit",
+    "active_promos_count": "cooler_count",
+    "loyalty_status": "is_exclusive",
+    "latitude": "latitude",
+    "longitude": "longitude",
+    "is_active": "is_active",
+}
+
+RULES = FieldRules(
+    client=("mandt", F.trim),
+    customer_id=("kunnr", F.trim),
+    customer_name=("name1", F.trim),
+    street_address=("stras", F.trim),
+    city=("ort01", F.trim),
+    region=("regio", F.trim),
+    account_group=("ktokd", F.trim),
+    customer_tier=("zztier", F.trim),
+    area_type=("zzareatype", F.trim),
+    created_date=("erdat", parse_date),
+    credit_limit=("klimk", parse_money),
+    cooler_count=("zzcoolers", parse_whole_number),
+    is_exclusive=("zzexclusive", F.trim),
+    latitude=("zzlat", parse_coordinate),
+    longitude=("zzlon", parse_coordinate),
+    is_active=("loevm", is_blank),
+    deletion_flag=("loevm", F.trim),
+)
+
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One typed row per extract row. Any deletion flag makes a customer inactive; only ``X`` deletes it."""
-    columns = {
-        "client": F.trim("mandt"),
-        "customer_id": F.trim("kunnr"),
-        "customer_name": F.trim("name1"),
-        "street_address": F.trim("stras"),
-        "city": F.trim("ort01"),
-        "region": F.trim("regio"),
-        "account_group": F.trim("ktokd"),
-        "customer_tier": F.trim("zztier"),
-        "area_type": F.trim("zzareatype"),
-        "created_date": parse_date(F.col("erdat")),
-        "credit_limit": parse_comma_number(F.col("klimk"), 15, 2),
-        "cooler_count": parse_whole_number(F.col("zzcoolers")),
-        "is_exclusive": F.trim("zzexclusive"),
-        "latitude": parse_dot_number(F.col("zzlat"), 10, 7),
-        "longitude": parse_dot_number(F.col("zzlon"), 10, 7),
-        "is_active": empty_to_null(F.trim("loevm")).isNull(),
-        "deletion_flag": F.trim("loevm"),
-    }
-    return raw.select(*named(columns), *LOAD_STAMPS)
+    return raw.select(*RULES.columns, *LOAD_STAMPS)
 
 
 def known_region(spelling: Column) -> Column:
@@ -68,10 +88,10 @@ def standard_region(spelling: Column) -> Column:
     return F.coalesce(known_region(spelling), F.trim(spelling))
 
 
-def current_customers(customers: DataFrame) -> DataFrame:
-    """The latest undeleted row of each customer. A deleted row hides no other row of its customer."""
+def current_customers(customers: DataFrame, *within: str) -> DataFrame:
+    """The latest undeleted row per customer and value of ``within``. A deleted row hides no other row."""
     undeleted = customers.filter(~F.col("deletion_flag").eqNullSafe(DELETED))
-    return keep_latest(undeleted, ["customer_id"], ["created_date", "ingest_timestamp"])
+    return keep_latest(undeleted, ["customer_id", *within], ["created_date", "ingest_timestamp"])
 
 
 def is_unknown_member() -> Column:
@@ -86,35 +106,37 @@ def with_unknown_member(outlets: DataFrame) -> DataFrame:
     return outlets.filter(~is_unknown_member()).unionByName(member, allowMissingColumns=True)
 
 
+def _outlet_columns() -> list[Column | str]:
+    return [
+        *named({"outlet_id": "customer_id", "outlet_name": "customer_name"}),
+        "street_address", "city", standard_region(F.col("region")).alias("region"),
+        "customer_tier", "area_type", "account_group", "created_date", "credit_limit",
+        "cooler_count", "is_exclusive", "latitude", "longitude",
+    ]
+
+
 def outlet_dimension(customers: DataFrame) -> DataFrame:
     """One row per outlet, with standard regions, and the UNKNOWN member."""
-    outlets = current_customers(customers).select(
-        *named({"outlet_id": "customer_id", "outlet_name": "customer_name"}),
-        *("street_address", "city", standard_region(F.col("region")).alias("region")),
-        *("customer_tier", "area_type", "account_group", "created_date", "credit_limit"),
-        *("cooler_count", "is_exclusive", "latitude", "longitude"),
-    )
-    return with_unknown_member(outlets)
+    return with_unknown_member(current_customers(customers).select(*_outlet_columns()))
 
 
-# The names under which business users know the customer columns.
-BUSINESS_NAMES = {
-    "outlet_id": "customer_id",
-    "outlet_name": "customer_name",
-    "address": "street_address",
-    "city": "city",
-    "region": "region",
-    "zone": "account_group",
-    "tier": "customer_tier",
-    "location_type": "area_type",
-    "onboarded_date": "created_date",
-    "credit_limit": "credit_limit",
-    "active_promos_count": "cooler_count",
-    "loyalty_status": "is_exclusive",
-    "latitude": "latitude",
-    "longitude": "longitude",
-    "is_active": "is_active",
-}
+def outlet_versions(customers: DataFrame) -> DataFrame:
+    """Every row that the outlet dimension has had, from the load that brought it to the one that replaced it.
+
+    Each load is reduced to one row per outlet first, so a window never holds more rows than there are loads.
+    """
+    offers = current_customers(customers, "ingest_timestamp").select(
+        F.struct(*_outlet_columns()).alias("outlet"), "customer_id", F.col("ingest_timestamp").alias("valid_from")
+    )
+    loads, outlet = Window.partitionBy("customer_id").orderBy("valid_from"), F.col("outlet")
+    return (
+        offers.withColumn("wins", outlet["created_date"].eqNullSafe(F.max(outlet["created_date"]).over(loads)))
+        .filter("wins")
+        .withColumn("changes", ~outlet.eqNullSafe(F.lag(outlet).over(loads)))
+        .filter("changes")
+        .select("outlet.*", "valid_from", F.lead("valid_from").over(loads).alias("valid_to"))
+        .filter(~is_unknown_member())
+    )
 
 
 def business_outlet_dimension(customers: DataFrame) -> DataFrame:

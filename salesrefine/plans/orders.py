@@ -28,10 +28,10 @@ def accepted_sends(raw: DataFrame) -> DataFrame:
         "tz_was_assumed": captured.isNotNull() & ~names_zone(captured),
     }
     return raw.filter(F.col("syncstatus") != PENDING).select(
-        *("orderid", "sapbillingdoc", "deviceid", "repid", "outlet", "orderlines"),
-        *("orderchannel", "paymentterms", "syncstatus"),
+        "orderid", "sapbillingdoc", "deviceid", "repid", "outlet", "orderlines",
+        "orderchannel", "paymentterms", "syncstatus",
         *named(times),
-        *("appversion", "ingest_date", "source_file", "ingest_timestamp"),
+        "appversion", "ingest_date", "source_file", "ingest_timestamp",
     )
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.functions.columns import named
+from salesrefine.functions.columns import FieldRules, named
 from salesrefine.functions.dates import parse_date
-from salesrefine.functions.numbers import parse_comma_number, parse_whole_number
+from salesrefine.functions.numbers import parse_money, parse_rate, parse_whole_number
 from salesrefine.functions.text import upper_code, zero_padded
 from salesrefine.sinks.lineage import LOAD_STAMPS
 
@@ -25,24 +25,25 @@ PRODUCT_FIELDS = {
     "launch_date": "zzlaunchdate",
 }
 
+RULES = FieldRules(
+    material_id=("matnr", F.trim),
+    material_description=("maktx", F.trim),
+    material_group=("matkl", F.trim),
+    base_unit_of_measure=("meins", F.trim),
+    brand=("zzbrand", F.trim),
+    category=("zzcategory", F.trim),
+    abv_percentage=("zzabv", parse_rate),
+    pack_ml=("zzpackml", parse_whole_number),
+    pack_type=("zzpacktype", upper_code),
+    units_per_case=("zzunitscase", parse_whole_number),
+    list_price=("zzlistprice", parse_money),
+    launch_date=("zzlaunchdate", parse_date),
+)
+
 
 def clean_materials(raw: DataFrame) -> DataFrame:
     """One typed row per extract row. ``material_id`` is not padded."""
-    columns = {
-        "material_id": F.trim("matnr"),
-        "material_description": F.trim("maktx"),
-        "material_group": F.trim("matkl"),
-        "base_unit_of_measure": F.trim("meins"),
-        "brand": F.trim("zzbrand"),
-        "category": F.trim("zzcategory"),
-        "abv_percentage": parse_comma_number(F.col("zzabv"), 5, 2),
-        "pack_ml": parse_whole_number(F.col("zzpackml")),
-        "pack_type": upper_code(F.col("zzpacktype")),
-        "units_per_case": parse_whole_number(F.col("zzunitscase")),
-        "list_price": parse_comma_number(F.col("zzlistprice"), 15, 2),
-        "launch_date": parse_date(F.col("zzlaunchdate")),
-    }
-    return raw.select(*named(columns), *LOAD_STAMPS)
+    return raw.select(*RULES.columns, *LOAD_STAMPS)
 
 
 def product_dimension(raw: DataFrame) -> DataFrame:

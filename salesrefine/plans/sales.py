@@ -15,8 +15,8 @@ from salesrefine.plans.customers import UNKNOWN, UNKNOWN_OUTLET
 PLACEHOLDER_CUSTOMER, INVALID_CUSTOMER = "0000000000", "#"
 
 QUARANTINE_COLUMNS = (
-    *("billing_doc", "line_item", "billing_date", "customer_id", "material_id", "plant"),
-    *("distribution_channel", "division", "quantity", "net_value", "tax_amount"),
+    "billing_doc", "line_item", "billing_date", "customer_id", "material_id", "plant",
+    "distribution_channel", "division", "quantity", "net_value", "tax_amount",
 )
 
 

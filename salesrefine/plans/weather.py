@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from salesrefine.functions.dates import ISO_DATE, parse_date
 from salesrefine.operators.dedup import keep_latest
 
+OBSERVATION_KEY = ("stationid", "obs_date")
+NEWEST_BY = ("retrievedat", "ingest_timestamp", "place")
 READINGS = ("temp_max_c", "temp_min_c", "rain_mm", "humidity_pct")
 # What a station sends for a reading that it did not take.
 NO_READING = -999
@@ -23,7 +25,6 @@ def daily_observations(raw: DataFrame) -> DataFrame:
         parse_date(F.col("observation.obs_date"), [ISO_DATE]).alias("obs_date"),
         F.trim("station").alias("station"),
         *map(_reading, READINGS),
-        *(newest_by := ("retrievedat", "ingest_timestamp", "place")),
+        *NEWEST_BY,
     )
-    key = ["stationid", "obs_date"]
-    return keep_latest(days.dropna(subset=key), key, newest_by).drop(*newest_by)
+    return keep_latest(days.dropna(subset=OBSERVATION_KEY), OBSERVATION_KEY, NEWEST_BY).drop(*NEWEST_BY)

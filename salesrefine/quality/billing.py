@@ -24,10 +24,7 @@ from salesrefine.sinks.log import show
 from salesrefine.sources.feeds import BILLING
 
 FORMATTED_FIELDS = ("fkdat", "erdat", "aedat", "matnr", "fkimg", "netwr", "mwsbp", "zzunitprice", "zzdiscpct")
-KEY_MEASURES = (
-    *("billing_date", "created_date", "changed_date"),
-    *("quantity", "net_value", "tax_amount", "unit_of_measure", "currency"),
-)
+KEY_MEASURES = (*billing.DATE_COLUMNS, "quantity", "net_value", "tax_amount", "unit_of_measure", "currency")
 REMOVING_STEPS = ("raw", "exact_dedup", "key_dedup", "test_exclusion")
 
 
@@ -57,7 +54,7 @@ def billing_raw_format_profile(spark: SparkSession, source: Source) -> DataFrame
 
 def billing_unreadable_values(spark: SparkSession, source: Source) -> DataFrame:
     """The written forms of the dates and numbers that cleaning cannot read: why lines are flagged."""
-    fields = {column: billing.raw_field(column) for column in billing.PARSED_COLUMNS}
+    fields = {column: billing.RULES.fields[column] for column in billing.PARSED_COLUMNS}
     typed = billing.typed_lines(open_data(spark, source).raw(BILLING), *fields.values())
     texts = {column: F.when(billing.is_unreadable(column), F.col(field)) for column, field in fields.items()}
     return shape_profile(typed.select(*named(texts)), list(fields)).dropna(subset=["shape"])

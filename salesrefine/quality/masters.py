@@ -1,6 +1,6 @@
 """Profiles of the customer master, the calendar, the distributor sheets and the weather feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrefine.datasets import Source, open_data
@@ -48,7 +48,7 @@ def calendar_flag_value_counts(spark: SparkSession, source: Source) -> DataFrame
 def calendar_day_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Dry days, full-moon days and all rows of the date dimension."""
 
-    def days(flag: str, name: str):
+    def days(flag: str, name: str) -> Column:
         return F.sum(F.when(F.col(flag), 1).otherwise(0)).alias(name)
 
     dates = open_data(spark, source).dates

@@ -1,11 +1,12 @@
 """How well invoice lines meet the outlet dimension, and what becomes of those that do not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrefine.datasets import SalesData, Source, open_data
 from salesrefine.expectations import expect_no_orphans
 from salesrefine.functions.numbers import percent_of, sum_or_zero
+from salesrefine.functions.text import empty_to_null
 from salesrefine.operators.joins import lookup, mark_members
 from salesrefine.operators.reconcile import join_coverage, joined_rows, key_counts, preservation
 from salesrefine.operators.unions import stack
@@ -66,7 +67,7 @@ def orphan_customers_top10(spark: SparkSession, source: Source, most: int = 10)
     return leaders.select(F.posexplode("entries"), "*").select(
         (F.col("pos") + 1).alias("position"),
         *("col.customer_id", "col.billing_row_count", "col.total_net_value"),
-        *("total_orphaned_rows", "unique_orphaned_customers"),
+        "total_orphaned_rows", "unique_orphaned_customers",
     )
 
 
@@ -120,6 +121,27 @@ def customer_type_share(spark: SparkSession, source: Source) -> DataFrame:
     return both_types.select(F.inline("types"), "all_rows").withColumn("pct_of_total_rows", share).drop("all_rows")
 
 
+def orphan_key_repairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Unresolved customer ids that differ from exactly one outlet id only in case or leading zeros."""
+
+    def bare(key: str) -> Column:
+        return empty_to_null(F.ltrim(F.upper(key), F.lit("0"))).alias("bare_id")
+
+    data = open_data(spark, source)
+    outlets = (
+        data.outlets.filter(F.col("outlet_id") != UNKNOWN)
+        .groupBy(bare("outlet_id"))
+        .agg(F.min("outlet_id").alias("outlet_id"), F.count("*").alias("outlets"))
+        .filter(F.col("outlets") == 1)
+    )
+    return (
+        _orphan_totals(data)
+        .select("*", bare("customer_id"))
+        .join(outlets, "bare_id")
+        .select("customer_id", "outlet_id", "line_count", F.col("net_value").alias("total_net_value"))
+    )
+
+
 def orphan_outlet_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """For each quarantined line, the outlet that the field orders behind its document name, if they agree."""
     data = open_data(spark, source)
@@ -132,7 +154,7 @@ def orphan_outlet_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     )
     orphans = orphan_lines(data.lines(INVOICE, through="tax_amount"), data.outlets)
     return lookup(orphans, candidates, "billing_doc", spread_by=LINE_KEY).select(
-        *(*LINE_KEY, "customer_id", "reason", "net_value"),
+        *LINE_KEY, "customer_id", "reason", "net_value",
         F.zeroifnull("candidates").alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("outlet")).alias("suggested_outlet_id"),
     )

@@ -1,6 +1,6 @@
 """How well billed materials meet the material master. Lines are added up per material before any join."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrefine.datasets import SalesData, Source, open_data
@@ -47,7 +47,7 @@ def product_sales_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Materials with and without sales under raw and under padded keys, which shows why keys must be padded."""
     billed = F.col("lines") > 0
 
-    def coverage(form: str) -> dict:
+    def coverage(form: str) -> dict[str, Column]:
         in_master = F.col(form) > 0
         return {
             "total_materials": F.count_if(in_master),

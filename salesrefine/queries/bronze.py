@@ -20,7 +20,7 @@ def _loaded_records(spark: SparkSession, landing: LandingSource, feed: feeds.Fee
     """``late_fields`` are those that only newer files send; they are null if no file did."""
     rows = _loaded(spark, landing, feed)
     late = (name if name in rows.columns else F.lit(None).cast("string").alias(name) for name in late_fields)
-    return rows.select(*feed.columns, *late, *["ingest_date"] * feed.dated, "source_file", "rescued_data")
+    return rows.select(*feed.columns, *late, *feed.origin_columns, "rescued_data")
 
 
 def bronze_billing_load(spark: SparkSession, landing: LandingSource) -> DataFrame:
@@ -60,7 +60,7 @@ def bronze_weather_load(spark: SparkSession, landing: LandingSource) -> DataFram
         lambda day: F.when(day.isNotNull(), F.struct(*(day[name].alias(name) for name in feeds.OBSERVATION_TYPES))),
     )
     return _loaded(spark, landing, feeds.WEATHER).select(
-        *("source_file", "stationid", "station", "retrievedat"),
+        "source_file", "stationid", "station", "retrievedat",
         known_readings.alias("observations"),
         F.array_size("observations").alias("observation_count"),
         "rescued_data",

@@ -15,8 +15,8 @@ def orders_stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     track_order_states(warehouse, stream_export(spark, folder, ORDERS))
     return warehouse.order_states.read().select(
-        *("orderid", "sapbillingdoc", "repid", "outlet", "paymentterms", "syncstatus"),
-        *("captured_timestamp", "synced_timestamp", "tz_was_assumed", "sends"),
+        "orderid", "sapbillingdoc", "repid", "outlet", "paymentterms", "syncstatus",
+        "captured_timestamp", "synced_timestamp", "tz_was_assumed", "sends",
     )
 
 

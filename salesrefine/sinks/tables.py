@@ -116,12 +116,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table exists. A switch that was stopped half way is completed first."""
-        if self.spark.catalog.tableExists(self._id):
-            return True
-        interrupted = self.spark.catalog.tableExists(self._successor)
-        if interrupted:
-            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self._id}")
-        return interrupted
+        return self.spark.catalog.tableExists(self._id) or self._complete_switch()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
@@ -217,6 +212,13 @@ class Table:
         """Stage and publish. Returns ``rows_written`` and the given aggregates."""
         return self.publish(self.stage(rows, **metrics), replacing)
 
+    def _complete_switch(self) -> bool:
+        """A successor is built only while the table exists, so one that has outlived the table is complete."""
+        waiting = self.spark.catalog.tableExists(self._successor)
+        if waiting:
+            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self._id}")
+        return waiting
+
     def _spec(self, partition: Partition) -> str:
         return f"PARTITION {_assignments(zip(self.partition_by, partition))}"
 
@@ -245,7 +247,8 @@ class Table:
         self._add_partitions(draft, locations)
         if replacing:
             self.spark.sql(f"DROP TABLE {self._id}")
-        if draft != self._id:
+            self._complete_switch()
+        elif draft != self._id:
             self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._id}")
 
 

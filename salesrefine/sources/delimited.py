@@ -7,7 +7,7 @@ from salesrefine.functions.columns import computed_once
 from salesrefine.functions.records import split_fields
 from salesrefine.functions.text import empty_to_null
 from salesrefine.sources.feeds import Feed
-from salesrefine.sources.landing import explode_lines, landing_date
+from salesrefine.sources.lines import explode_lines, landing_date
 
 
 def header_names(header: Column, separator: str) -> Column:
@@ -54,8 +54,7 @@ def parse_delimited(blocks: DataFrame, feed: Feed) -> DataFrame:
     return lines.withColumn("values", computed_once(split_fields(F.col("line"), feed.separator))).select(
         *(F.expr(f"nullif(get(values, bound[{at}]), '') AS {column}") for at, column in enumerate(feed.columns)),
         F.when(F.size("unbound") > 0, extras).alias("extra_fields"),
-        *["ingest_date"] * feed.dated,
-        "source_file",
+        *feed.origin_columns,
         F.when(F.size(values) != width, F.col("line")).alias("rescued_data"),
         reason.alias("rescue_reason"),
     )

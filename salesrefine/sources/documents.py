@@ -13,7 +13,7 @@ from salesrefine.functions.columns import computed_once, named
 from salesrefine.functions.records import json_fields
 from salesrefine.functions.text import has_content
 from salesrefine.sources.feeds import OBSERVATION_TYPES, ORDERS, WEATHER
-from salesrefine.sources.landing import decode_text
+from salesrefine.sources.lines import decode_text
 
 
 def _extra_fields(record: Column, expected: Iterable[str]) -> Column:

@@ -34,11 +34,18 @@ class Feed:
         """The columns of the expected fields."""
         return list(self.fields.values())
 
+    @property
+    def origin_columns(self) -> list[str]:
+        """The columns that say where a row landed."""
+        return ["ingest_date", "source_file"] if self.dated else ["source_file"]
+
     @property
     def raw_schema(self) -> str:
         """The columns that every raw table of this feed has."""
         columns = [f"{column} {self.types.get(column, 'string')}" for column in self.columns]
-        return ", ".join([*columns, *["ingest_date date"] * self.dated, self.lineage])
+        if self.dated:
+            columns.append("ingest_date date")
+        return ", ".join([*columns, self.lineage])
 
     def export_path(self, folder: str) -> str:
         """Where a folder of exported raw tables keeps this feed's table."""

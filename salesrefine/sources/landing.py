@@ -7,7 +7,7 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 import pyarrow as pa
@@ -15,56 +15,20 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from salesrefine.functions.dates import ISO_DATE, parse_date
-from salesrefine.functions.text import has_content
 from salesrefine.operators.joins import lookup
-from salesrefine.operators.sizing import even_out
 from salesrefine.operators.unions import stack, union_all
 from salesrefine.paths import absolute, literal_path, path_exists
 from salesrefine.session import no_rows
-from salesrefine.sources import unpack
 from salesrefine.sources.exports import StreamOptions, stream_parquet, stream_reader
 from salesrefine.sources.feeds import ALL_FEEDS, FEED_ARCHIVE, MASTER_ARCHIVE, Feed
+from salesrefine.sources.lines import cut_into_blocks, dated_lines, decode_text, without_carriage_return
 
 # Larger files in a folder are not read into one task; Spark splits them, or streams them if gzipped.
 WHOLE_FILE_BYTES = 128 << 20
 LINES_PER_BLOCK = 4096
-BYTE_ORDER_MARK = "﻿"
 
 _FILES = "source_file string, content binary"
 _ARCHIVE = "file_path string, file_bytes binary"
-_BLOCKS = "source_file string, header string, body string"
-
-
-def landing_date(source_file: Column) -> Column:
-    """The day of the path's ``ingest_date=`` folder, null without a valid one."""
-    return parse_date(F.regexp_extract(source_file, "/ingest_date=([^/]*)/", 1), [ISO_DATE])
-
-
-def decode_text(content: Column) -> Column:
-    """UTF-8 bytes as text without a byte order mark. Invalid bytes become the replacement character."""
-    text = F.make_valid_utf8(content.cast("string"))
-    return F.substr(text, F.when(content.cast("string").startswith(BYTE_ORDER_MARK), 2).otherwise(1))
-
-
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def explode_lines(blocks: DataFrame) -> DataFrame:
-    """Replace column ``body`` by one row per non-blank ``line``, without its LF or CRLF ending."""
-    lines = blocks.withColumn("line", F.explode(F.split("body", "\n"))).drop("body")
-    return lines.filter(has_content(F.col("line"))).withColumn("line", _without_carriage_return(F.col("line")))
-
-
-def _dated_lines(texts: DataFrame) -> DataFrame:
-    day = landing_date(F.col("source_file")).alias("ingest_date")
-    return explode_lines(texts.select("source_file", day, decode_text(F.col("content")).alias("body")))
-
-
-def _cut_into_blocks(files: DataFrame, with_body: bool) -> DataFrame:
-    blocks = files.mapInArrow(partial(unpack.to_text_blocks, with_body=with_body), _BLOCKS)
-    return even_out(blocks, files) if with_body else blocks
 
 
 class Landing(ABC):
@@ -128,7 +92,7 @@ class LandingArchive(Landing):
         return self._all_packed().select(F.col("file_path").alias("source_file"), size.alias("size"))
 
     def headers(self, feeds: Sequence[Feed]) -> DataFrame:
-        blocks = _cut_into_blocks(self._of_feeds(self._all_packed(), *feeds), with_body=False)
+        blocks = cut_into_blocks(self._of_feeds(self._all_packed(), *feeds), with_body=False)
         return blocks.select(F.substring_index("source_file", "/", 1).alias("feed"), "source_file", "header")
 
     def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
@@ -136,14 +100,14 @@ class LandingArchive(Landing):
         return files if skip is None else files.join(skip, "source_file", "left_anti")
 
     def blocks(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        return _cut_into_blocks(self.files(feed, skip), with_body=True)
+        return cut_into_blocks(self.files(feed, skip), with_body=True)
 
     def lines(self, feed: Feed) -> DataFrame:
-        return _dated_lines(self.files(feed))
+        return dated_lines(self.files(feed))
 
     def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
         packed = stream_parquet(self.spark, self._path(feed.archive), _ARCHIVE, options)
-        return _dated_lines(self._of_feeds(packed, feed))
+        return dated_lines(self._of_feeds(packed, feed))
 
 
 class LandingFolder(Landing):
@@ -223,21 +187,21 @@ class LandingFolder(Landing):
         after_header = F.substr(F.col("text"), F.length("start.line") + 2)
         return lookup(blocks, starts, "uri", spread_by=["place"]).select(
             self._source_file("uri"),
-            _without_carriage_return(decode_text(F.col("start.line"))).alias("header"),
+            without_carriage_return(decode_text(F.col("start.line"))).alias("header"),
             F.when(F.col("place") == F.col("start.place"), after_header).otherwise(F.col("text")).alias("body"),
         )
 
     def _blocks(self, feed: Feed, skip: DataFrame | None, with_body: bool) -> DataFrame:
         small = self._whole_files(feed, skip, F.col("length") <= self.whole_file_bytes)
         large = self._paths(self._listing(self.places[feed.name], skip).filter(F.col("size") > self.whole_file_bytes))
-        blocks = _cut_into_blocks(small, with_body)
+        blocks = cut_into_blocks(small, with_body)
         return blocks.unionByName(self._split_files(large)) if large else blocks
 
     def _text(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame | None:
         if self._scan(self.places[feed.name]) is None:
             return None
         lines = reader.text(self._path(self.places[feed.name]), lineSep="\n", recursiveFileLookup=True)
-        return _dated_lines(lines.select(self._source_file(), F.col("value").alias("content")))
+        return dated_lines(lines.select(self._source_file(), F.col("value").alias("content")))
 
     def sizes(self) -> DataFrame:
         return self._listing("")
@@ -257,7 +221,7 @@ class LandingFolder(Landing):
 
     def lines(self, feed: Feed) -> DataFrame:
         lines = self._text(self.spark.read, feed)
-        return _dated_lines(no_rows(self.spark, _FILES)) if lines is None else lines
+        return dated_lines(no_rows(self.spark, _FILES)) if lines is None else lines
 
     def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame | None:
         return self._text(stream_reader(self.spark, options), feed)

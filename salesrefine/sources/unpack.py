@@ -95,9 +95,9 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
     return shared[int(value)] if value and cell.get("t") == "s" else value
 
 
-def _column_number(reference: str) -> int:
-    """1 for a cell reference like A7, 27 for AA7; 0 without letters."""
-    letters = reference.rstrip("0123456789").upper()
+def _column_number(address: str) -> int:
+    """1 for a cell address like A7, 27 for AA7; 0 without letters."""
+    letters = address.rstrip("0123456789").upper()
     return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
 
 

@@ -18,6 +18,7 @@ NUMBERS = ["1", "2,5", "12.345,60", "-7,005", "+3", " 4,00 ", "12.50", "0", "0,0
 NUMBERS += ["1e3", "5-", "1,0,0", "tbd", "\t1", "٣", "9" * 14, "9" * 50, "#N/A", " - ", "-", "", " ", None]
 WHOLE_NUMBERS = ["1", " 12 ", "+3", "-4", "0", "1,5", "2.0", "two", "2147483648", "", None]
 DOCUMENTS = [f"D{number}" for number in range(60)] + [" D1", "", None, None]
+DOCUMENTS += ["0000000000", "0000000002", "8999999999", "9000000000", " 9000000001", "9000000005", "900000007"]
 CUSTOMERS = [f"C{number}" for number in range(12)] + [" C1 ", "c1", "UNKNOWN", "", None]
 MATERIALS = ["12", "0012", " 12 ", "7", "0" * 17 + "7", "00A7", "1" * 19, "99", "", None]
 TEXTS = ["a", "A", " a", "b", "é", "\U0001f37a", "～", "", None]
@@ -174,7 +175,7 @@ def files():
         "billing/empty.csv": b"",
         "billing/header.csv": b"VBELN",
         "customer/a.csv": (
-            '﻿KUNNR,NAME1,"Route (old), no.",ERDAT,LOEVM\r\nNEW,"Café ""A"", Ltd",R1,20250701,\r\n'
+            '\ufeffKUNNR,NAME1,"Route (old), no.",ERDAT,LOEVM\r\nNEW,"Café ""A"", Ltd",R1,20250701,\r\n'
             'X1,back\\slash,"",,\r\nC1,5" pipe,R2,99991231,\r\nC2,gone,,99991231,X\r\nC3,"open\r\n'
             "UNKNOWN,impostor,,99991231,\r\n,nameless,,99991231,\r\nX2,a,b,c,,e\r\n"
         ).encode(),

@@ -109,7 +109,7 @@ def test_sample_workbooks_have_their_header_in_row_five(spark, sample):
 
 def test_large_files_are_read_in_splits_with_the_same_result(spark, tmp_path):
     lines = "".join(f"{number}|é{number}\r\n" if number % 50 else "VBELN|NETWR\r\n" for number in range(1, 12_000))
-    files = odd_data.files() | {"billing/large.csv": f"﻿VBELN|NETWR\r\n{lines}short".encode()}
+    files = odd_data.files() | {"billing/large.csv": f"\ufeffVBELN|NETWR\r\n{lines}short".encode()}
     files = {path: content for path, content in files.items() if not path.endswith(("cut.csv.gz", "misnamed.csv.gz"))}
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 70_000)
