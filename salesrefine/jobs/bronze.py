@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesrefine.expectations import expect_row_count
 from salesrefine.functions.numbers import sum_or_zero
-from salesrefine.operators.unions import stack, union_all
+from salesrefine.operators.unions import stack, with_every_label
 from salesrefine.session import run_together
 from salesrefine.sinks.evolution import append_evolving
 from salesrefine.sinks.lineage import Run
@@ -103,9 +103,8 @@ def bronze_summary(warehouse: Warehouse) -> DataFrame:
         .groupBy("table_name", "source_file", "batch_id")
         .agg(F.count("*").alias("rows"), F.count("rescue_reason").alias("rescued"))
     )
-    names = F.explode(F.lit([feed.table for feed in ALL_FEEDS])).alias("table_name")
     return (
-        union_all([files, warehouse.spark.range(1, numPartitions=1).select(names)])
+        with_every_label(files, "table_name", (feed.table for feed in ALL_FEEDS))
         .groupBy("table_name")
         .agg(
             sum_or_zero("rows").alias("row_count"),

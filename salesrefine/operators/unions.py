@@ -15,3 +15,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all parts, with each part's key in a first column named ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
+def with_every_label(rows: DataFrame, label: str, values: Iterable[str]) -> DataFrame:
+    """Add a row of nulls for each value of ``label``, so that grouping by it also gives the empty groups."""
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return union_all([rows, one_row.select(F.explode(F.lit(list(values))).alias(label))])

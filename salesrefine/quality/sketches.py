@@ -1,19 +1,30 @@
-"""Estimates from fixed-size sketches, for loads too large to profile exactly. Only sketches are shuffled."""
+"""Estimates from fixed-size sketches, for loads too large to profile exactly.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Only sketches are shuffled. They are merged in two steps, so that no task receives those of all others.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from salesrefine.datasets import Source, open_data
 from salesrefine.functions.columns import labelled_rows
 from salesrefine.functions.dates import month_start
+from salesrefine.functions.numbers import sum_or_zero
+from salesrefine.operators.sizing import spread_small_input
+from salesrefine.operators.unions import with_every_label
 from salesrefine.plans.billing import INVOICE
 from salesrefine.plans.customers import UNKNOWN
 from salesrefine.sources.feeds import BILLING
 
+TASKS_PER_MERGE = 500
+
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 LOG_REGISTERS = 14
-# A quantile's rank is off by at most the rows divided by this.
-QUANTILE_ACCURACY = 2_000
+
+# A KLL sketch of this size places a quantile within about 0.15% of the rows.
+QUANTILE_SKETCH_SIZE = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 JOIN_KEYS = ("customer_id", "material_id", "vendor_id")
@@ -22,33 +33,44 @@ JOIN_KEYS = ("customer_id", "material_id", "vendor_id")
 TRACKED_KEYS, HEAVY_SHARE, MOST_HEAVY_KEYS = 4_096, 0.0075, 200
 
 
+def _first_step(rows: DataFrame, keys: Sequence[Column | str] = ()) -> GroupedData:
+    """Group by ``keys`` within each lot of ``TASKS_PER_MERGE`` tasks."""
+    return rows.groupBy(*keys, F.expr(f"spark_partition_id() div {TASKS_PER_MERGE}").alias("lot"))
+
+
 def _distinct_sketch(column: str) -> Column:
     """The sketch skips empty text, so it is given hashes."""
     return F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {LOG_REGISTERS})")
 
 
+def _distinct_estimate(sketches: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
+
+
 def approx_billing_cardinalities(spark: SparkSession, source: Source) -> DataFrame:
     """Per raw billing field, its non-null rows and an estimate of its distinct values, in one scan."""
-    fields = {
-        field: {"non_null_rows": F.count(field), "approx_distinct": F.hll_sketch_estimate(_distinct_sketch(field))}
-        for field in BILLING.columns
-    }
-    return open_data(spark, source).raw(BILLING).agg(labelled_rows("column_name", fields))
+    raw = spread_small_input(open_data(spark, source).raw(BILLING))
+    fields = {field: {"rows": F.count(field), "sketch": _distinct_sketch(field)} for field in BILLING.columns}
+    return (
+        with_every_label(_first_step(raw).agg(labelled_rows("column_name", fields)), "column_name", fields)
+        .groupBy("column_name")
+        .agg(sum_or_zero("rows").alias("non_null_rows"), _distinct_estimate("sketch").alias("approx_distinct"))
+    )
 
 
 def approx_active_outlets(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated buying outlets per plant and month, per month and overall; coarser grains merge finer sketches."""
-    lines = open_data(spark, source).resolved_invoices
-    grain = F.element_at(F.lit(["plant_month", "month", "total"]), F.bit_count(F.grouping_id()) + 1)
+    resolved = open_data(spark, source).resolved_invoices
+    lines = resolved.filter((F.col("customer_id") != UNKNOWN) & F.col("billing_date").isNotNull())
+    grain = F.when(F.grouping("sales_month") == 1, "total").when(F.grouping("plant") == 1, "month")
     return (
-        lines.filter((F.col("customer_id") != UNKNOWN) & F.col("billing_date").isNotNull())
-        .groupBy(month_start("billing_date").alias("sales_month"), "plant")
-        .agg(F.count("*").alias("lines"), _distinct_sketch("customer_id").alias("outlets"))
+        _first_step(lines, [month_start("billing_date").alias("sales_month"), "plant"])
+        .agg(F.count("*").alias("lines"), _distinct_sketch("customer_id").alias("sketch"))
         .rollup("sales_month", "plant")
         .agg(
-            grain.alias("grain"),
+            grain.otherwise("plant_month").alias("grain"),
             F.sum("lines").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("outlets", True)).alias("approx_outlets"),
+            _distinct_estimate("sketch").alias("approx_outlets"),
         )
         .select("grain", "sales_month", "plant", "line_count", "approx_outlets")
     )
@@ -56,27 +78,39 @@ def approx_active_outlets(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_net_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Per order channel, the extremes and the estimated median and upper quantiles of invoice line value."""
-    quantiles = F.percentile_approx("net_value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+
+    def quantile(share: float) -> Column:
+        merged = f"kll_merge_agg_bigint(cents, {QUANTILE_SKETCH_SIZE})"
+        return F.expr(f"kll_sketch_get_quantile_bigint({merged}, {share}D) * 0.01").cast("decimal(15,2)")
+
+    lines = open_data(spark, source).lines(INVOICE, through="order_channel").dropna(subset=["net_value"])
     return (
-        open_data(spark, source)
-        .lines(INVOICE, through="order_channel")
-        .dropna(subset=["net_value"])
+        _first_step(lines, ["order_channel"])
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("net_value").alias("least"),
+            F.max("net_value").alias("greatest"),
+            F.expr(f"kll_sketch_agg_bigint(bigint(net_value * 100), {QUANTILE_SKETCH_SIZE})").alias("cents"),
+        )
         .groupBy("order_channel")
         .agg(
-            F.count("*").alias("line_count"),
-            F.min("net_value").alias("min_value"),
-            *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES)),
-            F.max("net_value").alias("max_value"),
+            F.sum("lines").alias("line_count"),
+            F.min("least").alias("min_value"),
+            *(quantile(share).alias(name) for name, share in QUANTILES.items()),
+            F.max("greatest").alias("max_value"),
         )
     )
 
 
 def approx_heavy_join_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The customers, materials and vendors that hold about 1% of billing or more: the keys that skew joins."""
-    leaders = {key: {"leaders": F.expr(f"approx_top_k({key}, {MOST_HEAVY_KEYS}, {TRACKED_KEYS})")} for key in JOIN_KEYS}
+    sketches = {key: {"sketch": F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS})")} for key in JOIN_KEYS}
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {MOST_HEAVY_KEYS})")
     return (
-        open_data(spark, source)
-        .typed_lines.agg(labelled_rows("column_name", leaders), F.count("*").alias("total_rows"))
+        _first_step(open_data(spark, source).typed_lines)
+        .agg(labelled_rows("column_name", sketches), F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
         .select("column_name", F.inline("leaders").alias("key_value", "approx_rows"), "total_rows")
         .filter(F.col("approx_rows") >= HEAVY_SHARE * F.col("total_rows"))
     )

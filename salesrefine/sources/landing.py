@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from salesrefine.operators.joins import lookup
+from salesrefine.operators.sizing import even_out
 from salesrefine.operators.unions import stack, union_all
 from salesrefine.paths import absolute, literal_path, path_exists
 from salesrefine.session import no_rows
@@ -103,7 +104,8 @@ class LandingArchive(Landing):
         return cut_into_blocks(self.files(feed, skip), with_body=True)
 
     def lines(self, feed: Feed) -> DataFrame:
-        return dated_lines(self.files(feed))
+        files = self.files(feed)
+        return even_out(dated_lines(files), files)
 
     def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
         packed = stream_parquet(self.spark, self._path(feed.archive), _ARCHIVE, options)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from salesrefine.operators import sizing
 from salesrefine.quality import sketches
 from salesrefine.sources.feeds import BILLING, CUSTOMER
 from tests.support import billing_row, stated, write_tables
@@ -29,6 +30,13 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_lots(monkeypatch):
+    """Give the second merge step several sketches to merge, as a large input would."""
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
+    monkeypatch.setattr(sizing, "TINY_INPUT_BYTES", 0)
+
+
 def near(exact):
     return pytest.approx(exact, rel=0.05, abs=2 if exact else 0)
 

@@ -1,5 +1,6 @@
 """Publishing tables: all or nothing, whenever the job is stopped."""
 
+from collections import Counter
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -39,6 +40,15 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, wareho
         table.replace(parts(spark, (6, "kept")), replacing=[("changed",)])
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    table = Table(Warehouse.scratch(session).silver, "numbers", ["part"])
+    table.replace(session.range(400_000, numPartitions=16).selectExpr("id", "if(id % 1000 = 0, 'a', 'hot') AS part"))
+    files = Counter(Path(uri).parent.name for uri in table.read().inputFiles())
+    assert files["part=hot"] >= 8 and files["part=a"] == 1
+
+
 @pytest.mark.parametrize("old_rows", [[(1, "a"), (2, "b")], []])
 def test_a_stop_at_any_statement_leaves_all_old_or_all_new_rows(spark, warehouse, old_rows):
     table, new_rows, run_sql = Table(warehouse.silver, "numbers", ["part"]), [(1, "b"), (2, "a")], spark.sql
