@@ -97,9 +97,9 @@ class Schema:
 
     @cached_property
     def folder(self) -> str:
-        """The folder that holds the schema's files."""
+        """The folder that holds the schema's files. A schema that exists keeps the one it has."""
         self.create()
-        return self._location or self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
+        return self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
 
 
 class Table:
@@ -110,7 +110,7 @@ class Table:
         self.schema = schema
         self.name = name
         self.full_name = f"{schema.name}.{name}"
-        self.partition_by = tuple(partition_by)
+        self.partition_by = self._split_files_by = tuple(partition_by)
         self._id = _identifier(self.full_name)
         self._successor = _identifier(f"{self.full_name}__next")
 
@@ -167,8 +167,8 @@ class Table:
 
     def drop(self) -> None:
         """Take the table out of the catalog. Its files stay."""
-        for name in (self._successor, self._id):
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._forget(self._successor)
+        self._forget(self._id)
 
     def stage(self, rows: DataFrame, rebalance: bool = True, **metrics: Column) -> Staged:
         """Write rows for this table without changing it yet, measuring ``metrics`` in the same pass.
@@ -178,7 +178,7 @@ class Table:
         each partition a few files of even size, however many tasks there are and however hot it is;
         it is needless for rows that come from a table of the same layout without a shuffle.
         """
-        partition_by = [name for name in self.partition_by if name in rows.columns]
+        partition_by = self._split_files_by
         metrics = {"rows_written": F.count("*"), **metrics}
         if partition_by:
             rows = rows.hint("rebalance", *partition_by) if rebalance else rows
@@ -212,6 +212,12 @@ class Table:
         """Stage and publish. Returns ``rows_written`` and the given aggregates."""
         return self.publish(self.stage(rows, **metrics), replacing)
 
+    def _forget(self, table: str) -> None:
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table, so dropping it would delete its files.")
+            self.spark.sql(f"DROP TABLE {table}")
+
     def _complete_switch(self) -> bool:
         """A successor is built only while the table exists, so one that has outlived the table is complete."""
         waiting = self.spark.catalog.tableExists(self._successor)
@@ -239,14 +245,14 @@ class Table:
         settings = f"TBLPROPERTIES {_assignments(properties.items())}" if properties else ""
         make_folder(self.spark, folder)
         if draft != self._id:
-            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+            self._forget(draft)
         self.spark.sql(
             f"CREATE TABLE {draft} ({columns.toNullable().toDDL()}) USING parquet "
             f"{layout} LOCATION {_literal(folder)} {settings}"
         )
         self._add_partitions(draft, locations)
         if replacing:
-            self.spark.sql(f"DROP TABLE {self._id}")
+            self._forget(self._id)
             self._complete_switch()
         elif draft != self._id:
             self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._id}")
@@ -257,6 +263,7 @@ class AppendTable(Table):
 
     def __init__(self, schema: Schema, name: str):
         super().__init__(schema, name, partition_by=[LOAD_ID])
+        self._split_files_by = ()
 
     @staticmethod
     def is_load(load: str) -> Column:

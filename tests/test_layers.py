@@ -1,4 +1,4 @@
-"""Whole layers: their results, their checks, and running them again after a stop."""
+"""Whole layers: their results, their checks, and running them again after a stop. Rows written here are made up."""
 
 import logging
 

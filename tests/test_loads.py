@@ -1,4 +1,4 @@
-"""Loading landed files, from archives and from folders."""
+"""Loading landed files, from archives and from folders. File contents written here are made up for the tests."""
 
 from collections import Counter, defaultdict
 

@@ -85,6 +85,16 @@ def test_dropping_or_replacing_removes_no_file(spark, warehouse):
         table.read()
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    table = Table(warehouse.silver, "numbers")
+    warehouse.silver.create()
+    spark.range(3).write.saveAsTable(table.full_name)
+    for action in (lambda: table.replace(spark.range(1)), table.drop):
+        with pytest.raises(ValueError, match="not an external table"):
+            action()
+    assert spark.table(table.full_name).count() == 3
+
+
 def test_a_load_that_was_written_but_not_appended_stays_invisible(spark, warehouse):
     table = AppendTable(warehouse.bronze, "numbers")
     table.append(table.stage(spark.range(1)), "first")
