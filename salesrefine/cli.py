@@ -128,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     merge, update, rescue, stream, _ = map(command, (_merge_billing, _update_outlets, _rescue, _stream, _tables))
     for loading in (run, bronze, merge, update, rescue):
         loading.add_argument("landing", help="the landing folder")
-        loading.add_argument("--feed", nargs=2, action="append", metavar=("NAME", "PATH"), help="where a feed lies")
+        loading.add_argument(
+            "--feed", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="where in it a feed lies"
+        )
     for layer, own in zip(LAYERS, (bronze, silver, gold)):
         for building in (run, own):
             building.add_argument(f"--expect-{layer}", type=int, metavar="ROWS", help="fail on any other row count")
@@ -151,12 +153,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data fails a check or is not there."""
+def _arguments(argv: Sequence[str] | None) -> Arguments:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.action is _query and not args.folder and not reads_warehouses(all_queries()[args.name]):
         parser.error(f"{args.name} needs a folder")
+    if unknown := dict(getattr(args, "feed", ())).keys() - {feed.name for feed in ALL_FEEDS}:
+        parser.error(f"no such feed: {', '.join(sorted(unknown))}")
+    return args
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if the data fails a check or is not there."""
+    args = _arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session()

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also take exponents, tabs and non-ASCII digits, which in these feeds are typing errors.
-_PLAIN_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *+\z"
+_DOT_NUMBER = r"^ *+[+-]?(?=\.?[0-9])[0-9]*+\.?[0-9]*+ *+\z"
+_COMMA_NUMBER = r"^[ .]*+[+-]?(?=[.,]*+[0-9])[0-9.]*+,?[0-9.]*+[ .]*+\z"
 _WHOLE_NUMBER = r"^ *+[+-]?[0-9]++ *+\z"
 
 
@@ -21,13 +22,13 @@ def parse_whole_number(text: Column) -> Column:
 
 def parse_dot_number(text: Column, precision: int, scale: int) -> Column:
     """A decimal from text like ``-6.25``, rounded half up; null if it does not fit."""
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
+    return F.when(text.rlike(_DOT_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_comma_number(text: Column, precision: int, scale: int) -> Column:
     """A decimal from text like ``12.345,60``. Dots only group digits, so ``12.50`` reads as 1250."""
     plain = _replace(_replace(text, ".", ""), ",", ".")
-    return parse_dot_number(plain, precision, scale)
+    return F.when(text.rlike(_COMMA_NUMBER), plain.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_money(text: Column) -> Column:

@@ -4,8 +4,7 @@ The order of the steps matters: the latest version of a line is chosen before te
 and types are told apart, so a line whose latest version is neither kind of sale disappears altogether.
 """
 
-from functools import cache, reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from salesrefine.functions.columns import FieldRules
 from salesrefine.functions.dates import month_label, parse_date
 from salesrefine.functions.numbers import parse_money, parse_quantity, parse_rate, sum_or_zero
-from salesrefine.functions.text import empty_to_null, upper_code, zero_padded
+from salesrefine.functions.text import empty_to_null, is_blank, upper_code, zero_padded
 from salesrefine.operators.dedup import count_copies, keep_latest
 from salesrefine.operators.sizing import spread_small_input
 from salesrefine.sinks.lineage import LOAD_STAMPS
@@ -73,11 +72,10 @@ LINE_COLUMNS = (*RULES.fields, "has_data_quality_issues", *LOAD_STAMPS)
 
 
 @cache
-def is_unreadable(column: str) -> Column:
-    """Whether a parsed column is null although its raw field holds something. Never null."""
-    text = F.col(RULES.fields[column])
-    unreadable = F.col(column).isNull() & text.isNotNull() & (F.trim(text) != "")
-    return unreadable & ~text.isin(*TAX_PLACEHOLDERS) if column == "tax_amount" else unreadable
+def unread_text(column: str) -> Column:
+    """The raw text of a parsed column that came out null, unless that text is a known placeholder."""
+    text, failed = F.col(RULES.fields[column]), F.col(column).isNull()
+    return F.when(failed & ~text.isin(*TAX_PLACEHOLDERS) if column == "tax_amount" else failed, text)
 
 
 def typed_lines(raw: DataFrame, *also: str) -> DataFrame:
@@ -86,7 +84,7 @@ def typed_lines(raw: DataFrame, *also: str) -> DataFrame:
     A date or number that cannot be read becomes null and sets ``has_data_quality_issues``.
     """
     typed = spread_small_input(raw).select("*", *RULES.columns)
-    has_issues = reduce(or_, map(is_unreadable, PARSED_COLUMNS))
+    has_issues = ~is_blank(F.concat_ws("", *map(unread_text, PARSED_COLUMNS)))
     return typed.withColumn("has_data_quality_issues", has_issues).selectExpr(*LINE_COLUMNS, *also)
 
 

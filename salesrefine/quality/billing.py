@@ -11,6 +11,7 @@ from salesrefine.datasets import Source, open_data
 from salesrefine.functions.columns import labelled_rows, named
 from salesrefine.functions.dates import utc_date
 from salesrefine.functions.numbers import percent_of, sum_or_zero
+from salesrefine.functions.text import is_blank
 from salesrefine.operators.dedup import count_copies, duplicate_summary
 from salesrefine.operators.profiling import examples, group_size_histogram, null_profile, shape_profile
 from salesrefine.operators.ranking import with_position
@@ -54,10 +55,10 @@ def billing_raw_format_profile(spark: SparkSession, source: Source) -> DataFrame
 
 def billing_unreadable_values(spark: SparkSession, source: Source) -> DataFrame:
     """The written forms of the dates and numbers that cleaning cannot read: why lines are flagged."""
-    fields = {column: billing.RULES.fields[column] for column in billing.PARSED_COLUMNS}
-    typed = billing.typed_lines(open_data(spark, source).raw(BILLING), *fields.values())
-    texts = {column: F.when(billing.is_unreadable(column), F.col(field)) for column, field in fields.items()}
-    return shape_profile(typed.select(*named(texts)), list(fields)).dropna(subset=["shape"])
+    columns = billing.PARSED_COLUMNS
+    typed = billing.typed_lines(open_data(spark, source).raw(BILLING), *map(billing.RULES.fields.get, columns))
+    texts = typed.select(*(billing.unread_text(column).alias(column) for column in columns))
+    return shape_profile(texts, columns).filter(~is_blank(F.col("example")))
 
 
 def billing_cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,7 +21,7 @@ class Feed:
     name: str
     table: str
     fields: Mapping[str, str]
-    archive: str
+    archive: str = FEED_ARCHIVE
     separator: str | None = None
     dated: bool = False
     appends: bool = True
@@ -72,7 +72,6 @@ BILLING = Feed(
         "mandt vbeln posnr fkart fkdat erdat aedat kunnr matnr werks vtweg spart lifnr fkimg vrkme "
         "netwr mwsbp waerk zzunitprice zzdiscpct zterm zzordchan zzloyalty_id zzpromo_code"
     ),
-    FEED_ARCHIVE,
     separator="|",
     dated=True,
     appends=False,
@@ -84,7 +83,6 @@ CUSTOMER = Feed(
         "mandt kunnr name1 stras ort01 regio ktokd zztier zzareatype erdat klimk zzcoolers zzexclusive "
         "zzlat zzlon loevm"
     ),
-    FEED_ARCHIVE,
     separator=",",
 )
 MATERIAL = Feed(
@@ -93,14 +91,14 @@ MATERIAL = Feed(
     _same_names(
         "matnr maktx matkl meins zzbrand zzcategory zzabv zzpackml zzpacktype zzunitscase zzlistprice zzlaunchdate"
     ),
-    MASTER_ARCHIVE,
+    archive=MASTER_ARCHIVE,
     separator=",",
 )
 CALENDAR = Feed(
     "calendar",
     "holiday_calendar",
     _same_names("cal_date holiday_name public_holiday poya_day liquor_sales_prohibited"),
-    MASTER_ARCHIVE,
+    archive=MASTER_ARCHIVE,
     separator=",",
 )
 ORDERS = Feed(
@@ -111,21 +109,19 @@ ORDERS = Feed(
         "lines": "orderlines",
         **_same_names("orderchannel paymentterms syncstatus capturedat syncedat appversion"),
     },
-    FEED_ARCHIVE,
     dated=True,
 )
 WEATHER = Feed(
     "weather",
     "weather_raw",
     {name: name.lower() for name in ("stationId", "station", "retrievedAt", "observations")},
-    FEED_ARCHIVE,
     types={"observations": f"array<struct<{', '.join(map(' '.join, OBSERVATION_TYPES.items()))}>>"},
 )
 DISTRIBUTOR = Feed(
     "distributor",
     "distributor_master_raw",
     {letter: f"col_{position:02d}" for position, letter in enumerate("ABCDEFG")},
-    MASTER_ARCHIVE,
+    archive=MASTER_ARCHIVE,
     appends=False,
     lineage="source_file string, row_num int, ingest_timestamp timestamp_ltz",
     exported_as="distributor_sheet",

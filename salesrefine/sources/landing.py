@@ -21,7 +21,7 @@ from salesrefine.operators.unions import stack, union_all
 from salesrefine.paths import absolute, literal_path, path_exists
 from salesrefine.session import no_rows
 from salesrefine.sources.exports import StreamOptions, stream_parquet, stream_reader
-from salesrefine.sources.feeds import ALL_FEEDS, FEED_ARCHIVE, MASTER_ARCHIVE, Feed
+from salesrefine.sources.feeds import FEED_ARCHIVE, MASTER_ARCHIVE, Feed
 from salesrefine.sources.lines import cut_into_blocks, dated_lines, decode_text, without_carriage_return
 
 # Larger files in a folder are not read into one task; Spark splits them, or streams them if gzipped.
@@ -125,14 +125,14 @@ class LandingFolder(Landing):
         places: Mapping[str, str] | None = None,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
-        usual = {feed.name: feed.name for feed in ALL_FEEDS}
-        if unknown := set(places or ()).difference(usual):
-            raise ValueError(f"Not feeds: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = absolute(folder)
-        self.places = usual | dict(places or {})
+        self.places = dict(places or {})
         self.whole_file_bytes = whole_file_bytes
 
+    def _place(self, feed: Feed) -> str:
+        return self.places.get(feed.name, feed.name)
+
     def _path(self, relative: str) -> str:
         return literal_path(f"{self.folder}/{relative}")
 
@@ -166,9 +166,9 @@ class LandingFolder(Landing):
 
     def _whole_files(self, feed: Feed, skip: DataFrame | None, wanted: Column) -> DataFrame:
         if skip is None:
-            scan = self._scan(self.places[feed.name])
+            scan = self._scan(self._place(feed))
         else:
-            paths = self._paths(self._listing(self.places[feed.name], skip))
+            paths = self._paths(self._listing(self._place(feed), skip))
             scan = self.spark.read.format("binaryFile").load(paths) if paths else None
         if scan is None:
             return no_rows(self.spark, _FILES)
@@ -195,14 +195,14 @@ class LandingFolder(Landing):
 
     def _blocks(self, feed: Feed, skip: DataFrame | None, with_body: bool) -> DataFrame:
         small = self._whole_files(feed, skip, F.col("length") <= self.whole_file_bytes)
-        large = self._paths(self._listing(self.places[feed.name], skip).filter(F.col("size") > self.whole_file_bytes))
+        large = self._paths(self._listing(self._place(feed), skip).filter(F.col("size") > self.whole_file_bytes))
         blocks = cut_into_blocks(small, with_body)
         return blocks.unionByName(self._split_files(large)) if large else blocks
 
     def _text(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame | None:
-        if self._scan(self.places[feed.name]) is None:
+        if self._scan(self._place(feed)) is None:
             return None
-        lines = reader.text(self._path(self.places[feed.name]), lineSep="\n", recursiveFileLookup=True)
+        lines = reader.text(self._path(self._place(feed)), lineSep="\n", recursiveFileLookup=True)
         return dated_lines(lines.select(self._source_file(), F.col("value").alias("content")))
 
     def sizes(self) -> DataFrame:
@@ -210,7 +210,7 @@ class LandingFolder(Landing):
 
     def headers(self, feeds: Sequence[Feed]) -> DataFrame:
         def read_or_listed(feed: Feed) -> DataFrame:
-            return union_all([self._blocks(feed, None, with_body=False), self._listing(self.places[feed.name])])
+            return union_all([self._blocks(feed, None, with_body=False), self._listing(self._place(feed))])
 
         files = stack("feed", {feed.name: read_or_listed(feed) for feed in feeds})
         return files.groupBy("feed", "source_file").agg(F.max("header").alias("header"))

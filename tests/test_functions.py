@@ -3,7 +3,7 @@
 import csv
 import random
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from fractions import Fraction
 from itertools import product
 
@@ -112,6 +112,17 @@ def test_function_reads_exactly_what_it_should(shuffling_spark, name):
     assert applied(shuffling_spark, function, list(expected)) == expected
 
 
+def test_every_short_comma_number_reads_as_if_its_dots_were_deleted(spark):
+    def expected(written):
+        try:
+            return Decimal(written.replace(".", "").replace(",", ".")).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+
+    texts = ["".join(letters) for length in range(6) for letters in product("5., -", repeat=length)]
+    assert applied(spark, numbers.parse_money, texts) == {written: expected(written) for written in texts}
+
+
 def test_fields_split_as_a_csv_parser_splits_them(spark):
     lines = ["".join(letters) for length in range(1, 8) for letters in product('a,"', repeat=length)]
     lines.append('"' + 'long ""text"", ' * 20_000 + '",end')

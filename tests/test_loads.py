@@ -9,7 +9,7 @@ from salesrefine.quality.landing import landing_header_drift, landing_inventory
 from salesrefine.queries import bronze
 from salesrefine.sinks import evolution
 from salesrefine.sinks.lineage import Run
-from salesrefine.sources.feeds import BILLING, CALENDAR, CUSTOMER, DELIMITED_FEEDS, DISTRIBUTOR, MATERIAL, WEATHER
+from salesrefine.sources.feeds import BILLING, CALENDAR, CUSTOMER, DELIMITED_FEEDS, DISTRIBUTOR, MATERIAL, WEATHER, Feed
 from salesrefine.sources.landing import LandingFolder
 from tests import odd_data, plain_readers
 from tests.support import archived_files, assert_same_rows, dicts, land, values
@@ -185,6 +185,12 @@ def test_feeds_may_lie_in_other_folders_or_in_single_files(spark, tmp_path):
     assert headers == [("billing", "VBELN"), ("customer", "KUNNR")]
 
 
+def test_a_further_delimited_feed_needs_only_its_description(warehouse, tmp_path):
+    returns = Feed("returns", "raw_returns", {"crate id": "crate_id"}, separator=";")
+    load_feed(warehouse, land(tmp_path, {"returns/a.csv": b"Count;Crate ID\n2;K7"}), returns, Run())
+    assert values(warehouse.raw(returns).read(), "crate_id", "count") == [("K7", "2")]
+
+
 def test_a_mistyped_landing_folder_is_no_empty_delivery(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="missing does not exist"):
         load_feed(warehouse, tmp_path / "missing", BILLING, Run())

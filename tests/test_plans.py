@@ -7,7 +7,8 @@ import pytest
 from salesrefine.datasets import open_data
 from salesrefine.directory import all_queries
 from salesrefine.jobs.silver import store_billing
-from salesrefine.plans.billing import INVOICE
+from salesrefine.operators.dedup import keep_latest
+from salesrefine.plans.billing import INVOICE, LINE_KEY, NEWEST_BY, typed_lines, with_route
 from salesrefine.sources.feeds import BILLING
 
 REPORTS = {name: query for name, query in all_queries().items() if ".queries." not in query.__module__}
@@ -40,9 +41,12 @@ def test_outlet_ids_need_only_two_columns_of_the_master(spark, sample, plan):
     assert "ReadSchema: struct<kunnr:string,loevm:string>" in plan(open_data(spark, sample).outlets.select("outlet_id"))
 
 
-def test_typing_generates_no_method_too_large_to_compile(spark, sample, plan):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(open_data(spark, sample).typed_lines, "codegen"))
-    assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+def test_the_longest_stage_generates_no_method_too_large_to_compile(spark, sample, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    recent = open_data(session, sample).raw(BILLING).filter("ingest_date >= '2025-01-01'")
+    batch = keep_latest(with_route(typed_lines(recent)), LINE_KEY, NEWEST_BY)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(batch, "codegen")))) < LARGEST_COMPILED_METHOD
 
 
 def test_reading_some_months_prunes_partitions(spark, warehouse, odd, plan):
