@@ -94,7 +94,7 @@ def _weekday_surprise(all_by_weekday: list[int]) -> Column:
 
 
 def invoice_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per invoice, with scores for quantity, price, discount and timing; ``position`` 1 is the oddest.
+    """One row per numbered invoice, scored on quantity, price, discount and timing; ``position`` 1 is the oddest.
 
     Price compares the billed value with quantity times discounted list price. Timing covers the
     weekday and the days between billing and entry. ``anomaly_score`` is the root of the summed squares.

@@ -1,20 +1,18 @@
 """Forecasting how many invoices each plant will issue per day.
 
 Demand follows the weekday and drops on dry days. Some of these kinds of day are rare, so a plant's own
-history is blended with the pattern of all plants, which counts for less the more invoices the plant has.
+mean is drawn towards the pattern of all plants, as far as chance could explain the gap between them.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesrefine.datasets import Source, open_data
 from salesrefine.plans.holidays import with_dry_day
 from salesrefine.session import materialize
 
-# The shared pattern weighs as much as this many of a plant's own invoices on one kind of day.
-PRIOR_INVOICES = 30.0
 DAY_KIND = ("weekday", "is_dry_day")
 
 
@@ -46,6 +44,12 @@ def _shared_pattern(history: DataFrame) -> dict[tuple[int, bool], float]:
     return {(day, dry): mean.get((day, dry), mean.get((None, dry), overall)) / overall for day, dry in kinds}
 
 
+def _blend(own: Column, squared_error: Column, shared: Column) -> Column:
+    """Between ``own`` and ``shared``, and never more than half a standard error away from ``own``."""
+    squared_gap = (own - shared) ** 2
+    return F.coalesce(F.try_divide(squared_gap * own + squared_error * shared, squared_gap + squared_error), shared)
+
+
 def daily_demand_forecast(
     spark: SparkSession,
     source: Source,
@@ -63,13 +67,15 @@ def daily_demand_forecast(
     pattern = _shared_pattern(demand.filter(is_known))
     plain, dry = (F.lit([pattern[weekday, is_dry] for weekday in range(7)]) for is_dry in (False, True))
     relative_demand = F.when(F.col("is_dry_day"), dry).otherwise(plain)[F.col("weekday")]
-    prior = F.avg(known).over(Window.partitionBy("plant")) * relative_demand
-
     alike = Window.partitionBy("plant", *DAY_KIND)
-    observed, expected = F.zeroifnull(F.sum(known).over(alike)), prior * F.count(known).over(alike)
-    forecast = prior * (observed + PRIOR_INVOICES) / (expected + PRIOR_INVOICES)
+    estimates = {
+        "shared": F.avg(known).over(Window.partitionBy("plant")) * relative_demand,
+        "own": F.avg(known).over(alike),
+        "squared_error": F.try_divide(F.var_pop(known).over(alike), F.count(known).over(alike)),
+    }
     return (
-        demand.withColumn("forecast_invoices", forecast)
+        demand.withColumns(estimates)
+        .withColumn("forecast_invoices", _blend(F.col("own"), F.col("squared_error"), F.col("shared")))
         .filter(~is_known)
         .selectExpr("plant", "date AS forecast_date", "invoices AS actual_invoices", "forecast_invoices")
     )

@@ -75,5 +75,5 @@ def landing_rescued_records(spark: SparkSession, landing: LandingSource) -> Data
 
 
 def bronze_layer_run(spark: SparkSession, landing: LandingSource) -> DataFrame:
-    """Load all seven feeds and summarise their tables."""
+    """Load all seven feeds and summarise their tables. ``run_bronze`` does so in named schemas, with checks."""
     return run_bronze(Warehouse.scratch(spark), landing)

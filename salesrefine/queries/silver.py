@@ -88,5 +88,5 @@ def silver_resolve_unknown(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def silver_layer_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Build all cleaned tables and summarise them."""
+    """Build all cleaned tables and summarise them. ``run_silver`` does so in named schemas, with a row count check."""
     return silver.run_silver(warehouse_over_exports(spark, folder, BILLING, CUSTOMER, MATERIAL, ORDERS, DISTRIBUTOR))

@@ -131,6 +131,14 @@ def test_fields_split_as_a_csv_parser_splits_them(spark):
     assert found == {line: next(csv.reader([line])) for line in lines}
 
 
+def test_very_long_or_deep_json_does_not_stop_the_job(spark):
+    many = 50_000
+    long_text = '{"a": 1.50, "b": "' + '\\"7' * many + '", "c": [' + "2," * many + "2]}"
+    deep_text = '{"a": ' + "[" * many + "]" * many + "}"
+    expected = {long_text: [("a", "1.50"), ("b", '"7' * many), ("c", "[" + "2," * many + "2]")], deep_text: None}
+    assert applied(spark, records.json_fields, list(expected)) == expected
+
+
 def test_ratios_are_rounded_once_and_away_from_zero(spark):
     pick = random.Random(0).randint
     pairs = [(1, 200), (-1, 200), (1, -200), (49_999_999_999, 10**13), (10**20 + 1, 3), (0, 5), (5, 0)]

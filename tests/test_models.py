@@ -100,6 +100,12 @@ def test_the_forecast_learns_dry_days_and_never_sees_the_held_out_month(spark, t
     assert dict(values(blind, "forecast_date", "forecast_invoices")) == expected
 
 
+def test_a_plant_with_a_rhythm_of_its_own_keeps_it(spark, tmp_path):
+    rows = [billing_row(f"{day}/{n}", fkdat=str(day), werks=str(day.weekday())) for day in TRAINING_DAYS for n in "12"]
+    for row in daily_demand_forecast(spark, write_tables(tmp_path, {BILLING: rows})).collect():
+        assert row.forecast_invoices == pytest.approx(2 * (row.forecast_date.weekday() == int(row.plant)))
+
+
 def test_planted_faults_rank_first_with_their_reasons(spark, tmp_path):
     pick = random.Random(0).randint
 
