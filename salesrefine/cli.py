@@ -20,7 +20,8 @@ from salesrefine.sinks.log import logger
 from salesrefine.sinks.tables import MissingTable
 from salesrefine.sources.exports import stream_export
 from salesrefine.sources.feeds import ALL_FEEDS, BILLING, ORDERS
-from salesrefine.sources.landing import LandingFolder, LandingSource
+from salesrefine.sources.landing import Landing, LandingFolder, open_landing
+from salesrefine.sources.rows import arriving_rows
 from salesrefine.streaming.billing import maintain_plant_sales, watch_load_quality
 from salesrefine.streaming.orders import count_hourly_orders, raise_unbilled_orders, track_order_states
 from salesrefine.streaming.runner import checkpoint_of
@@ -39,8 +40,10 @@ STREAMS = {
 Arguments = argparse.Namespace
 
 
-def _landing(warehouse: Warehouse, args: Arguments) -> LandingSource:
-    return LandingFolder(warehouse.spark, args.landing, dict(args.feed)) if args.feed else args.landing
+def _landing(warehouse: Warehouse, args: Arguments) -> Landing:
+    if args.feed:
+        return LandingFolder(warehouse.spark, args.landing, dict(args.feed))
+    return open_landing(warehouse.spark, args.landing)
 
 
 def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -90,10 +93,14 @@ def _rescue(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
-    """Let a stream process the raw rows that have arrived since its last run."""
+    """Let a stream process the files that have arrived since its last run."""
     job, feeds = STREAMS[args.name]
     options = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else None
-    job(warehouse, *(stream_export(warehouse.spark, args.exports, feed, options) for feed in feeds))
+    if args.exports:
+        job(warehouse, *(stream_export(warehouse.spark, args.landing, feed, options) for feed in feeds))
+    else:
+        run, landing = Run(), _landing(warehouse, args)
+        job(warehouse, *(run.loaded(arriving_rows(landing, feed, options)) for feed in feeds))
 
 
 def _query(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
@@ -126,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run, history, bronze, silver, gold = map(command, (_run, _import_history, _bronze, _silver, _gold))
     merge, update, rescue, stream, _ = map(command, (_merge_billing, _update_outlets, _rescue, _stream, _tables))
-    for loading in (run, bronze, merge, update, rescue):
+    stream.add_argument("name", choices=STREAMS)
+    for loading in (run, bronze, merge, update, rescue, stream):
         loading.add_argument("landing", help="the landing folder")
         loading.add_argument(
             "--feed", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="where in it a feed lies"
@@ -139,9 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--drop", nargs="+", default=[], choices=[feed.table for feed in ALL_FEEDS], metavar="TABLE")
     gold.add_argument("--business-names", action="store_true", help="also publish dim_outlet_business")
     merge.add_argument("--since", type=date.fromisoformat, required=True, help="first landing day to merge")
-    stream.add_argument("name", choices=STREAMS)
-    for reading in (history, stream):
-        reading.add_argument("exports", help="folder of raw tables as Parquet")
+    history.add_argument("exports", help="folder of raw tables as Parquet")
+    stream.add_argument("--exports", action="store_true", help="read the folder's raw tables, not landed files")
     stream.add_argument("--batch-bytes", type=int, help="input per micro-batch; by default all that is waiting")
 
     queries = all_queries()

@@ -15,11 +15,10 @@ from salesrefine.sinks.evolution import append_evolving
 from salesrefine.sinks.lineage import Run
 from salesrefine.sinks.log import Metrics, report
 from salesrefine.sinks.tables import AppendTable
-from salesrefine.sources.delimited import parse_delimited
-from salesrefine.sources.documents import parse_orders, parse_weather
 from salesrefine.sources.exports import read_export
-from salesrefine.sources.feeds import ALL_FEEDS, BILLING, DISTRIBUTOR, ORDERS, WEATHER, Feed
+from salesrefine.sources.feeds import ALL_FEEDS, BILLING, DISTRIBUTOR, ORDERS, Feed
 from salesrefine.sources.landing import Landing, LandingSource, open_landing
+from salesrefine.sources.rows import landed_rows
 from salesrefine.sources.workbooks import sheet_grid
 from salesrefine.streaming.ingest import ingest_orders
 from salesrefine.warehouse import Warehouse
@@ -28,15 +27,6 @@ LANDED, HISTORY = "landed", "history"
 TEXT_FEEDS = tuple(feed for feed in ALL_FEEDS if feed is not DISTRIBUTOR)
 
 
-def landed_rows(landing: Landing, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-    """The records of a text feed's files, without load stamps."""
-    if feed is ORDERS:
-        return parse_orders(landing.lines(feed))
-    if feed is WEATHER:
-        return parse_weather(landing.files(feed, skip))
-    return parse_delimited(landing.blocks(feed, skip), feed)
-
-
 def _loaded_files(table: AppendTable) -> DataFrame | None:
     return table.read().filter(table.is_load(LANDED)).select("source_file").distinct() if table.exists() else None
 

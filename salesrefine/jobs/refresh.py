@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.jobs.bronze import landed_rows, load_feed, run_bronze
+from salesrefine.jobs.bronze import load_feed, run_bronze
 from salesrefine.jobs.gold import run_gold
 from salesrefine.jobs.incremental import BillingChanges, merge_billing, release_quarantine, upsert_outlets
 from salesrefine.jobs.silver import run_silver, store_customers
@@ -14,6 +14,7 @@ from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CUSTOMER
 from salesrefine.sources.landing import LandingSource, open_landing
 from salesrefine.sources.lines import landing_date
+from salesrefine.sources.rows import landed_rows
 from salesrefine.warehouse import Warehouse
 
 

@@ -39,6 +39,8 @@ def spread_small_input(rows: DataFrame) -> DataFrame:
 
 def even_out(unpacked: DataFrame, packed: DataFrame) -> DataFrame:
     """Share what was unpacked from files among the cores, unless there is so much that uneven files average out."""
+    if packed.isStreaming:
+        return unpacked
     cores, size = packed.sparkSession.sparkContext.defaultParallelism, estimated_bytes(packed)
     if TINY_INPUT_BYTES < size < cores * BYTES_PER_BUSY_CORE:
         return unpacked.repartition(min(cores, 4 * size // TINY_INPUT_BYTES))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrefine.datasets import Source, open_data
-from salesrefine.jobs.bronze import landed_rows
 from salesrefine.jobs.gold import publish_daily_sales, publish_outlets
 from salesrefine.jobs.incremental import merge_billing, release_quarantine, upsert_outlets
 from salesrefine.jobs.silver import resolve_invoices, store_billing
@@ -16,6 +15,7 @@ from salesrefine.queries.silver import warehouse_with_invoices
 from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CUSTOMER
 from salesrefine.sources.landing import open_landing
+from salesrefine.sources.rows import landed_rows
 from salesrefine.warehouse import Warehouse
 
 # Billing that landed on or after this day is treated as new.

@@ -30,6 +30,7 @@ LINES_PER_BLOCK = 4096
 
 _FILES = "source_file string, content binary"
 _ARCHIVE = "file_path string, file_bytes binary"
+_BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
 class Landing(ABC):
@@ -56,8 +57,16 @@ class Landing(ABC):
         """``(source_file, ingest_date, line)`` for feeds without a header."""
 
     @abstractmethod
-    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame | None:
-        """The same as a stream; None if nothing has ever landed for the feed."""
+    def can_stream(self, feed: Feed) -> bool:
+        """Whether the place that a stream of the feed would watch exists yet."""
+
+    @abstractmethod
+    def stream_files(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
+        """``files`` as a stream."""
+
+    @abstractmethod
+    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
+        """``lines`` as a stream."""
 
 
 class LandingArchive(Landing):
@@ -107,9 +116,14 @@ class LandingArchive(Landing):
         files = self.files(feed)
         return even_out(dated_lines(files), files)
 
+    def can_stream(self, feed: Feed) -> bool:
+        return path_exists(self.spark, self._path(feed.archive))
+
+    def stream_files(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
+        return self._of_feeds(stream_parquet(self.spark, self._path(feed.archive), _ARCHIVE, options), feed)
+
     def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
-        packed = stream_parquet(self.spark, self._path(feed.archive), _ARCHIVE, options)
-        return dated_lines(self._of_feeds(packed, feed))
+        return dated_lines(self.stream_files(feed, options))
 
 
 class LandingFolder(Landing):
@@ -142,13 +156,16 @@ class LandingFolder(Landing):
         path = F.url_decode(F.replace(F.regexp_replace(uri, authority, ""), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(re.sub(authority, "", self.folder)) + 2)).alias("source_file")
 
-    def _scan(self, subfolder: str) -> DataFrame | None:
-        """None for an absent feed. A mistyped landing folder must not pass for an empty delivery."""
-        if path_exists(self.spark, f"{self.folder}/{subfolder}"):
-            return self.spark.read.load(self._path(subfolder), "binaryFile", recursiveFileLookup=True)
+    def _has(self, subfolder: str) -> bool:
+        """A feed may be absent, but a mistyped landing folder must not pass for an empty delivery."""
         if not path_exists(self.spark, self.folder):
             raise FileNotFoundError(f"The landing folder {self.folder} does not exist.")
-        return None
+        return path_exists(self.spark, f"{self.folder}/{subfolder}")
+
+    def _scan(self, subfolder: str) -> DataFrame | None:
+        if not self._has(subfolder):
+            return None
+        return self.spark.read.load(self._path(subfolder), "binaryFile", recursiveFileLookup=True)
 
     def _listing(self, subfolder: str, skip: DataFrame | None = None) -> DataFrame:
         """``(source_file, size)`` without reading any file. Scans leave out empty files; the index has them."""
@@ -199,9 +216,7 @@ class LandingFolder(Landing):
         blocks = cut_into_blocks(small, with_body)
         return blocks.unionByName(self._split_files(large)) if large else blocks
 
-    def _text(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame | None:
-        if self._scan(self._place(feed)) is None:
-            return None
+    def _text(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         lines = reader.text(self._path(self._place(feed)), lineSep="\n", recursiveFileLookup=True)
         return dated_lines(lines.select(self._source_file(), F.col("value").alias("content")))
 
@@ -222,10 +237,19 @@ class LandingFolder(Landing):
         return self._blocks(feed, skip, with_body=True)
 
     def lines(self, feed: Feed) -> DataFrame:
-        lines = self._text(self.spark.read, feed)
-        return dated_lines(no_rows(self.spark, _FILES)) if lines is None else lines
+        if not self._has(self._place(feed)):
+            return dated_lines(no_rows(self.spark, _FILES))
+        return self._text(self.spark.read, feed)
 
-    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame | None:
+    def can_stream(self, feed: Feed) -> bool:
+        return self._has(self._place(feed))
+
+    def stream_files(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
+        reader = stream_reader(self.spark, options).schema(_BINARY_FILES)
+        files = reader.load(self._path(self._place(feed)), "binaryFile", recursiveFileLookup=True)
+        return files.select(self._source_file(), "content")
+
+    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
         return self._text(stream_reader(self.spark, options), feed)
 
 

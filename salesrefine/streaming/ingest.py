@@ -32,9 +32,8 @@ def ingest_orders(table: AppendTable, landing: Landing, run: Run, options: Strea
 
     if not table.exists():
         table.create(run.loaded(parse_orders(landing.lines(ORDERS))).schema.add(LOAD_ID, "string"))
-    stream = landing.stream_lines(ORDERS, options)
-    if stream is not None:
-        run_available(stream, table, append)
+    if landing.can_stream(ORDERS):
+        run_available(landing.stream_lines(ORDERS, options), table, append)
     return totals
 
 

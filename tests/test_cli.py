@@ -30,7 +30,10 @@ def test_a_warehouse_is_built_updated_and_queried(spark, odd, tmp_path, capsys):
     assert run("query", "daily_sales_by_customer", f"--output={tmp_path / 'result'}") == 0
     assert values(spark.read.parquet(str(tmp_path / "result")), "customer_id") == ["NEW", "NEWER", "X1"]
 
-    assert run("stream", "load-quality", odd, "--batch-bytes=1000000") == 0
+    assert run("stream", "load-quality", odd, "--exports", "--batch-bytes=1000000") == 0
+    assert run("stream", "order-states", landing) == run("stream", "plant-sales", landing) == 0
+    assert values(spark.table("cli_silver.order_states"), "orderid", "sends") == [("O0", 2), (None, 1)]
+    assert values(spark.table("cli_gold.plant_sales_daily"), "line_count") == [1, 1, 2]
     assert run("--rows=1", "tables") == 0
     assert "cli_gold.billing_load_quality" in capsys.readouterr().out
 

@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from salesrefine.jobs.bronze import landed_rows, load_feed
+from salesrefine.jobs.bronze import load_feed
 from salesrefine.quality.landing import landing_header_drift, landing_inventory
 from salesrefine.queries import bronze
 from salesrefine.sinks import evolution
 from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CALENDAR, CUSTOMER, DELIMITED_FEEDS, DISTRIBUTOR, MATERIAL, WEATHER, Feed
 from salesrefine.sources.landing import LandingFolder
+from salesrefine.sources.rows import landed_rows
 from tests import odd_data, plain_readers
 from tests.support import archived_files, assert_same_rows, dicts, land, values
 
