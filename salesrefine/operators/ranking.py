@@ -38,7 +38,7 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, percents: Mapping[str
 
     Equal values are counted first and then grouped into bands by their square root. One running
     total over a key's bands finds the band of each position, and a second runs inside that band.
-    Either covers a few times the root of the largest value at most, however many rows the key has.
+    The length of either grows with the root of the largest value, not with the key's rows.
     """
     number = F.col(value).cast("double")
     counts = (

@@ -113,6 +113,7 @@ class Table:
         self.partition_by = self._split_files_by = tuple(partition_by)
         self._id = _identifier(self.full_name)
         self._successor = _identifier(f"{self.full_name}__next")
+        self._last_published: dict[str, dict[Partition, str]] = {}
 
     def exists(self) -> bool:
         """Whether the table exists. A switch that was stopped half way is completed first."""
@@ -204,14 +205,20 @@ class Table:
         kept = set() if replacing is None else set(self.partitions()).difference(replacing)
         if overlap := kept.intersection(staged.partitions):
             raise ValueError(f"{self.full_name} would lose the rows of partitions {sorted(overlap)}.")
-        locations = {partition: self.location(partition) for partition in kept} | staged.locations()
+        locations = self._locations(kept) | staged.locations()
         self._define(staged.folder, staged.columns, locations, properties or {})
+        self._last_published = {staged.folder: locations}
         return report(self.full_name, staged.metrics) if staged.metrics else {}
 
     def replace(self, rows: DataFrame, replacing: Collection[Partition] | None = None, **metrics: Column) -> Metrics:
         """Stage and publish. Returns ``rows_written`` and the given aggregates."""
         return self.publish(self.stage(rows, **metrics), replacing)
 
+    def _locations(self, partitions: Collection[Partition]) -> dict[Partition, str]:
+        """The catalog is asked partition by partition only if someone else has published the table since."""
+        known = self._last_published.get(self.location(), {}) if partitions else {}
+        return {partition: known.get(partition) or self.location(partition) for partition in partitions}
+
     def _forget(self, table: str) -> None:
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":

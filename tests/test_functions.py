@@ -52,6 +52,7 @@ CASES = {
             "5602.68": Decimal(560268),
             " -1.000,505 ": Decimal("-1000.51"),
             "+,5": Decimal("0.5"),
+            "0" * 50 + "1," + "5" * 50: Decimal("1.56"),
             "999999,994": Decimal("999999.99"),
         }
         | unreadable("999999,995", "1,0,0", "5-", "1e3", "- 5", "-", ",", "NaN"),

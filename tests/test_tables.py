@@ -40,6 +40,14 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, wareho
         table.replace(parts(spark, (6, "kept")), replacing=[("changed",)])
 
 
+def test_writers_that_take_turns_keep_each_others_partitions(spark, warehouse):
+    one, other = (Table(warehouse.silver, "numbers", ["part"]) for _ in range(2))
+    one.replace(parts(spark, (1, "a"), (2, "b")))
+    other.replace(parts(spark, (3, "a")), replacing=[("a",)])
+    one.replace(parts(spark, (4, "b")), replacing=[("b",)])
+    assert values(one.read(), "id") == [3, 4]
+
+
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
