@@ -12,7 +12,6 @@ from salesrefine.datasets import Source, open_data
 from salesrefine.functions.columns import labelled_rows
 from salesrefine.functions.dates import month_start
 from salesrefine.functions.numbers import sum_or_zero
-from salesrefine.operators.sizing import spread_small_input
 from salesrefine.operators.unions import with_every_label
 from salesrefine.plans.billing import INVOICE
 from salesrefine.plans.customers import UNKNOWN
@@ -49,7 +48,7 @@ def _distinct_estimate(sketches: str) -> Column:
 
 def approx_billing_cardinalities(spark: SparkSession, source: Source) -> DataFrame:
     """Per raw billing field, its non-null rows and an estimate of its distinct values, in one scan."""
-    raw = spread_small_input(open_data(spark, source).raw(BILLING))
+    raw = open_data(spark, source).raw(BILLING)
     fields = {field: {"rows": F.count(field), "sketch": _distinct_sketch(field)} for field in BILLING.columns}
     return (
         with_every_label(_first_step(raw).agg(labelled_rows("column_name", fields)), "column_name", fields)
