@@ -12,6 +12,7 @@ from salesrefine.directory import all_queries, reads_warehouses
 from salesrefine.expectations import ExpectationFailed
 from salesrefine.jobs.bronze import import_history, run_bronze, store_rescued_records
 from salesrefine.jobs.gold import publish_business_outlets, run_gold
+from salesrefine.jobs.housekeeping import unused_folders
 from salesrefine.jobs.refresh import apply_landed_billing, apply_landed_customers, run_all_layers
 from salesrefine.jobs.silver import run_silver
 from salesrefine.session import build_session
@@ -24,7 +25,6 @@ from salesrefine.sources.landing import Landing, LandingFolder, open_landing
 from salesrefine.sources.rows import arriving_rows
 from salesrefine.streaming.billing import maintain_plant_sales, watch_load_quality
 from salesrefine.streaming.orders import count_hourly_orders, raise_unbilled_orders, track_order_states
-from salesrefine.streaming.runner import checkpoint_of
 from salesrefine.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
@@ -110,13 +110,19 @@ def _query(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
 
 
 def _tables(warehouse: Warehouse, args: Arguments) -> None:
-    """Show each table's columns, first rows and the folders that it still needs."""
+    """Show each table's columns and first rows."""
     for table in warehouse.tables():
-        print(table.full_name, *table.folders(), checkpoint_of(table) or "", sep="\n  ")
+        print(table.full_name)
         table.describe().show(1000, truncate=False)
         table.read().show(args.rows)
 
 
+def _unused_folders(warehouse: Warehouse, args: Arguments) -> None:
+    """List the folders that no table needs any more. Run it only while no job is writing."""
+    for folder in unused_folders(warehouse):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesrefine", description=__doc__)
     for layer in LAYERS:
@@ -132,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run, history, bronze, silver, gold = map(command, (_run, _import_history, _bronze, _silver, _gold))
-    merge, update, rescue, stream, _ = map(command, (_merge_billing, _update_outlets, _rescue, _stream, _tables))
+    merge, update, rescue, stream = map(command, (_merge_billing, _update_outlets, _rescue, _stream))
+    command(_tables)
+    command(_unused_folders)
     stream.add_argument("name", choices=STREAMS)
     for loading in (run, bronze, merge, update, rescue, stream):
         loading.add_argument("landing", help="the landing folder")

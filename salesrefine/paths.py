@@ -33,3 +33,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder if it is missing."""
     file_system, place = _on_file_system(spark, path)
     file_system.mkdirs(place)
+
+
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """The paths directly inside a folder; none if it is missing."""
+    file_system, place = _on_file_system(spark, path)
+    entries = file_system.listStatus(place) if file_system.exists(place) else []
+    return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries)

@@ -77,7 +77,10 @@ class Warehouse:
         """The bronze table of a feed."""
         return AppendTable(self.bronze, feed.table) if feed.appends else Table(self.bronze, feed.table)
 
+    def declared_tables(self) -> list[Table]:
+        """All tables, whether they exist or not."""
+        return [*map(self.raw, ALL_FEEDS), *(item for item in vars(self).values() if isinstance(item, Table))]
+
     def tables(self) -> list[Table]:
         """The tables that exist so far."""
-        declared = [*map(self.raw, ALL_FEEDS), *(item for item in vars(self).values() if isinstance(item, Table))]
-        return [table for table in declared if table.exists()]
+        return [table for table in self.declared_tables() if table.exists()]

@@ -1,8 +1,12 @@
 """The command line, on the tests' session."""
 
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
+
 import pytest
 
 from salesrefine.cli import main
+from salesrefine.warehouse import Warehouse
 from tests import odd_data
 from tests.support import land, values
 
@@ -13,6 +17,7 @@ def test_a_warehouse_is_built_updated_and_queried(spark, odd, tmp_path, capsys):
         return main([*schemas, f"--location={tmp_path / 'ware house'}", *command])
 
     landing = land(tmp_path / "landing", odd_data.files())
+    assert run("unused-folders") == 1
     assert run("run", landing, "--expect-silver=3") == 1
     assert not spark.catalog.tableExists("cli_gold.fact_sales_daily")
     assert run("gold", "--expect-gold=2", "--business-names") == 0
@@ -37,6 +42,13 @@ def test_a_warehouse_is_built_updated_and_queried(spark, odd, tmp_path, capsys):
     assert run("--rows=1", "tables") == 0
     assert "cli_gold.billing_load_quality" in capsys.readouterr().out
 
+    assert run("unused-folders") == 0
+    unused = [Path(urlsplit(line).path) for line in capsys.readouterr().out.splitlines()]
+    tables = Warehouse(spark, "cli_bronze", "cli_silver", "cli_gold").tables()
+    needed = [Path(unquote(urlsplit(uri).path)) for table in tables for uri in table.read().inputFiles()]
+    assert any(folder.parent.name == "dim_outlet" for folder in unused)
+    assert not any("checkpoint" in folder.name or folder in file.parents for folder in unused for file in needed)
+
 
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
