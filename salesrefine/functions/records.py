@@ -15,8 +15,11 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A field's leading part in double quotes. If the closing quote is missing, it runs to the end of the line.
 _QUOTED_PART = r'"([^"]*+(?:""[^"]*+)*+)"?'
+# Everything since the last number, whole strings included, and then the next number.
 _UP_TO_NEXT_JSON_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# How the JSON parser writes numbers whose text it may have changed.
 _RESPELLED_NUMBER = r'^(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
 
 

@@ -66,7 +66,7 @@ def orphan_customers_top10(spark: SparkSession, source: Source, most: int = 10)
     )
     return leaders.select(F.posexplode("entries"), "*").select(
         (F.col("pos") + 1).alias("position"),
-        *("col.customer_id", "col.billing_row_count", "col.total_net_value"),
+        "col.customer_id", "col.billing_row_count", "col.total_net_value",
         "total_orphaned_rows", "unique_orphaned_customers",
     )
 

@@ -128,6 +128,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in uri for uri in rows.inputFiles())
 
 
+def test_a_local_session_without_a_shared_folder_sets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = mock.Mock(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    first, second = (Path(scratch_folder(mock.Mock(conf={}, sparkContext=context), "rows")) for _ in range(2))
+    assert first != second and first.parent == second.parent and tmp_path in first.parents
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(conf={}, sparkContext=mock.Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
