@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -44,6 +46,16 @@ def _materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named(metrics))), observation.get
 
 
+def within_spans_of(rows: DataFrame, key: str) -> Column:
+    """A filter that Parquet statistics can apply, and that passes every value of ``key`` found in ``rows``.
+
+    One span is taken per first byte of the key, so that separate number ranges do not merge into one.
+    """
+    first_byte = F.substring(F.col(key).cast("string").cast("binary"), 1, 1)
+    spans = rows.dropna(subset=[key]).groupBy(first_byte).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in spans), F.col(key).isNull())
+
+
 def plan_merge(
     stored: DataFrame,
     batch: DataFrame,
@@ -56,10 +68,10 @@ def plan_merge(
 
     ``summed`` columns add up over all versions; without them a stale or repeated version changes
     nothing. A new version may lie in another partition than the old one, so the old one is looked
-    for in the key columns of all row groups that overlap the batch's range of keys. Whole rows are
+    for in the key columns of all row groups that overlap the batch's spans of keys. Whole rows are
     read only from partitions with a hit.
     """
-    columns, first_key = batch.columns, F.col(keys[0])
+    columns = batch.columns
     stored, sums = stored.selectExpr(*columns), {name: F.sum(name) for name in summed}
     places = F.collect_set(F.array(*partition_by))
 
@@ -69,11 +81,9 @@ def plan_merge(
         survivors = join_null_safe(changing, removed.select(*keys), keys, "left_anti")
         return Merge(added, removed, partitions, rewritten=survivors.unionByName(added))
 
-    incoming, extent = _materialize_measuring(
-        keep_latest(batch, keys, newest_by, **sums), low=F.min(first_key), high=F.max(first_key), places=places
-    )
-    in_range = stored.filter(first_key.isNull() | first_key.between(extent["low"], extent["high"]))
-    rivals = join_null_safe(in_range, incoming.select(*keys), keys, "left_semi")
+    incoming, extent = _materialize_measuring(keep_latest(batch, keys, newest_by, **sums), places=places)
+    nearby = stored.filter(within_spans_of(incoming, keys[0]))
+    rivals = join_null_safe(nearby, incoming.select(*keys), keys, "left_semi")
     holding = partitions_of(rivals, partition_by)
     if not holding:
         return merge(incoming, incoming.limit(0), extent["places"])

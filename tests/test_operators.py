@@ -13,7 +13,7 @@ from salesrefine.operators import joins
 from salesrefine.operators.components import connected_components
 from salesrefine.operators.dedup import keep_latest
 from salesrefine.operators.kmeans import refine_clusters
-from salesrefine.operators.merge import plan_merge, row_changes
+from salesrefine.operators.merge import plan_merge, row_changes, within_spans_of
 from salesrefine.operators.ranking import exact_quantiles, with_position
 from salesrefine.operators.sizing import spread_small_input
 from salesrefine.session import materialize, no_rows
@@ -111,6 +111,14 @@ def test_a_merge_rewrites_only_partitions_that_change(spark):
     assert values(changes, "key", "change_type") == [("moves", "UPDATE"), ("new", "INSERT"), (None, "UPDATE")]
 
 
+def test_key_spans_skip_the_old_numbers_of_every_range(spark):
+    stored = materialize(spark.range(800, 1_000).selectExpr("nullif(string(id), '800') AS key"))
+    recent = stored.filter("key IN ('897', '899', '998', '999')")
+    assert values(stored.filter(within_spans_of(recent, "key")), "key") == ["897", "898", "899", "998", "999", None]
+    of_every_first_byte = spark.range(2_000).selectExpr("concat(char(id % 256), id) AS key")
+    assert materialize(of_every_first_byte).filter(within_spans_of(of_every_first_byte, "key")).count() == 2_000
+
+
 def test_an_empty_batch_changes_nothing(spark):
     stored = spark.range(3).selectExpr("id AS key", "id AS version", "'a' AS part")
     merge = plan_merge(stored, no_rows(spark, stored.schema), ["key"], ["version"], ["part"])
