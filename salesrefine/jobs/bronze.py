@@ -60,7 +60,10 @@ def load_feed(warehouse: Warehouse, source: LandingSource, feed: Feed, run: Run)
 
 
 def import_history(warehouse: Warehouse, exports: str) -> None:
-    """Start the appending tables with the raw rows in a folder of exports. Only the first call has an effect."""
+    """Start the appending tables with the raw rows in a folder of exports. Only the first call has an effect.
+
+    The files behind these rows do not count as loaded, so they must no longer lie in the landing folder.
+    """
 
     def start(feed: Feed) -> None:
         table = warehouse.raw(feed)

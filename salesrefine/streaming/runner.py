@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from salesrefine.paths import make_folder, path_exists
 from salesrefine.sinks.tables import Table
 
 CHECKPOINT, LAST_BATCH = "stream_checkpoint", "stream_last_batch"
@@ -23,14 +24,24 @@ def checkpoint_of(table: Table) -> str | None:
     return name and f"{table.home}/{name}"
 
 
+def _open_checkpoint(table: Table) -> str:
+    """A lost checkpoint would number new batches like old ones, which would then be skipped."""
+    if folder := checkpoint_of(table):
+        if not path_exists(table.spark, folder):
+            raise FileNotFoundError(f"The checkpoint {folder} is gone; drop {table.full_name} to start over.")
+        return folder
+    name = f"checkpoint-{uuid.uuid4().hex}"
+    make_folder(table.spark, f"{table.home}/{name}")
+    table.set_property(CHECKPOINT, name)
+    return f"{table.home}/{name}"
+
+
 def run_available(stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass each waiting micro-batch and its number to ``apply``. After a stop the last one may come again.
 
     The checkpoint belongs to ``table``, so a dropped table is filled from the start.
     """
-    if not checkpoint_of(table):
-        table.set_property(CHECKPOINT, f"checkpoint-{uuid.uuid4().hex}")
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_of(table))
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", _open_checkpoint(table))
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -54,10 +65,7 @@ def maintain(
             table.create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        applied = int(last.properties().get(LAST_BATCH, -1))
-        if number < applied:
-            raise RuntimeError(f"The checkpoint is behind {last.full_name}; drop the table to start over.")
-        if number > applied:
+        if number > int(last.properties().get(LAST_BATCH, -1)):
             apply(batch, {LAST_BATCH: str(number)})
 
     run_available(stream, last, apply_once)

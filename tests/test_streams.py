@@ -20,7 +20,7 @@ from salesrefine.sources.landing import LandingFolder
 from salesrefine.streaming.billing import maintain_plant_sales, watch_load_quality
 from salesrefine.streaming.ingest import ingest_orders, sent_key_report
 from salesrefine.streaming.orders import count_hourly_orders, raise_unbilled_orders, track_order_states
-from salesrefine.streaming.runner import checkpoint_of
+from salesrefine.streaming.runner import CHECKPOINT, checkpoint_of
 from tests import odd_data
 from tests.support import Stopped, assert_same_rows, billing_row, land, raw_table, stated, stop_at, values
 
@@ -82,6 +82,14 @@ def test_a_dropped_table_is_filled_again_from_the_start(spark, warehouse, tmp_pa
     assert values(warehouse.order_states.read(), "orderid", "sends") == [("O1", 2)]
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, warehouse, tmp_path):
+    deliver(tmp_path, ORDERS, "all", [{"orderid": "O1", "syncstatus": "SYNCED"}])
+    track_order_states(warehouse, stream_export(spark, tmp_path, ORDERS))
+    warehouse.order_states.set_property(CHECKPOINT, "lost")
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        track_order_states(warehouse, stream_export(spark, tmp_path, ORDERS))
+
+
 def test_a_file_with_an_old_time_stamp_still_counts(spark, warehouse, tmp_path):
     for name, age in (("fresh", 0), ("restored from a backup", 400 * 86_400)):
         deliver(tmp_path, ORDERS, name, [{"orderid": name, "syncstatus": "SYNCED"}])
