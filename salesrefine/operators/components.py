@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesrefine.operators.joins import lookup
-from salesrefine.session import materialize
+from salesrefine.session import scratch_folder
 
 
 def _with_parent(edges: DataFrame, end: str) -> DataFrame:
@@ -43,12 +43,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(oriented.filter(F.col("high") != F.col("low")))
+    # Each step writes over the result of the step before last, so two copies of the edges are all that is kept.
+    folders = cycle([scratch_folder(links.sparkSession, "edges") for _ in range(2)])
+
+    def stored(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(folder := next(folders), mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    edges = stored(oriented.filter(F.col("high") != F.col("low")))
     steps = cycle([_large_star, _small_star])
     quiet_steps = 0
     while quiet_steps < 2:
         progress = Observation()
         merged = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges = materialize(merged.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
+        edges = stored(merged.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
         quiet_steps = 0 if progress.get["moved"] else quiet_steps + 1
     return edges.toDF("node", "component")
