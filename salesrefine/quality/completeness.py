@@ -1,5 +1,7 @@
 """Whether billing has arrived in full: the rows that are missing show in no other profile."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,23 +13,21 @@ from salesrefine.plans.billing import LINE_KEY, typed_lines
 from salesrefine.session import materialize
 from salesrefine.sources.feeds import BILLING
 
-# Document numbers have ten digits, of which the first names the number range.
 DOCUMENT_DIGITS = 10
-RANGE_SIZE = 10 ** (DOCUMENT_DIGITS - 1)
-
 ARRIVAL_DAYS = (1, 7, 30)
-# A landing day is compared with the same weekday of this many weeks before it.
+# A landing day is compared with this many earlier days of its weekday on which something landed.
 COMPARED_WEEKS = 4
 
 
-def billing_document_gaps(spark: SparkSession, source: Source) -> DataFrame:
+def billing_document_gaps(spark: SparkSession, source: Source, digits: int = DOCUMENT_DIGITS) -> DataFrame:
     """The stretches of document numbers that never landed, within each number range.
 
+    Document numbers have ``digits`` digits, of which the first names the number range.
     Every number opens at itself and closes at the next. Inside a run of numbers these marks cancel
     out, so only the ends of runs have to be put in order.
     """
-    text, number = F.trim("vbeln"), F.col("number")
-    numbered = open_data(spark, source).raw(BILLING).filter(text.rlike(rf"^[0-9]{{{DOCUMENT_DIGITS}}}\z"))
+    text, number, range_size = F.trim("vbeln"), F.col("number"), 10 ** (digits - 1)
+    numbered = open_data(spark, source).raw(BILLING).filter(text.rlike(rf"^[0-9]{{{digits}}}\z"))
     numbers = numbered.select(text.cast("long").alias("number")).distinct()
     marks = numbers.select(F.explode(F.array(number, number + 1)).alias("mark"))
     run_ends = count_rows(marks, ["mark"], "times").filter(F.col("times") == 1)
@@ -35,7 +35,7 @@ def billing_document_gaps(spark: SparkSession, source: Source) -> DataFrame:
         with_position(run_ends, ["mark"])
         .groupBy(F.expr("position div 2"))
         .agg(F.min("mark").alias("first_missing"), (F.max("mark") - 1).alias("last_missing"))
-        .filter(f"(first_missing - 1) div {RANGE_SIZE} = (last_missing + 1) div {RANGE_SIZE}")
+        .filter(f"(first_missing - 1) div {range_size} = (last_missing + 1) div {range_size}")
         .selectExpr("first_missing", "last_missing", "last_missing - first_missing + 1 AS missing_documents")
         .filter(F.col("missing_documents") > 0)
     )
@@ -61,22 +61,27 @@ def billing_arrival_delays(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def billing_landing_volume_alerts(spark: SparkSession, source: Source, factor: int = 2) -> DataFrame:
-    """Days on which ``factor`` times fewer or more rows landed than on any recent day of the same weekday.
+def billing_landing_volume_alerts(
+    spark: SparkSession, source: Source, factor: int = 2, through: date | None = None
+) -> DataFrame:
+    """The days on which nothing landed, or ``factor`` times fewer or more rows than on any recent such weekday.
 
-    Days on which nothing landed are judged too, as MISSING.
+    An empty day is always MISSING, and never serves for comparison, so an outage of any length silences
+    nothing. Days are judged from the first landing to the last, or up to ``through`` to see an outage that goes on.
     """
     landed = materialize(count_rows(open_data(spark, source).raw(BILLING), ["ingest_date"], "row_count"))
-    day_numbers = F.sequence(F.unix_date(F.min("ingest_date")), F.unix_date(F.max("ingest_date")))
+    last_day = F.greatest(F.max("ingest_date"), F.lit(through).cast("date"))
+    day_numbers = F.sequence(F.unix_date(F.min("ingest_date")), F.unix_date(last_day))
     days = landed.agg(F.explode(F.transform(day_numbers, F.date_from_unix_date)).alias("ingest_date"))
-    recent = Window.partitionBy(F.weekday("ingest_date")).orderBy("ingest_date").rowsBetween(-COMPARED_WEEKS, -1)
     rows, least, most = F.col("row_count"), F.col("recent_least"), F.col("recent_most")
-    too_few = F.when(rows == 0, "MISSING").otherwise("LOW")
-    alert = F.when(rows * factor < least, too_few).when(rows > most * factor, "HIGH")
+    weekdays = Window.partitionBy(F.weekday("ingest_date")).orderBy("ingest_date")
+    earlier = F.collect_list(rows).over(weekdays.rowsBetween(Window.unboundedPreceding, -1))
+    alert = F.when(rows == 0, "MISSING").when(rows * factor < least, "LOW").when(rows > most * factor, "HIGH")
     return (
         days.join(landed, "ingest_date", "left")
+        .withColumn("recent", F.slice(F.reverse(earlier), 1, COMPARED_WEEKS))
         .fillna(0)
-        .withColumns({"recent_least": F.min(rows).over(recent), "recent_most": F.max(rows).over(recent)})
-        .withColumn("alert", F.when(F.count("*").over(recent) == COMPARED_WEEKS, alert))
+        .withColumns({"recent_least": F.array_min("recent"), "recent_most": F.array_max("recent")})
+        .select("ingest_date", rows, least, most, alert.alias("alert"))
         .dropna(subset=["alert"])
     )
