@@ -15,7 +15,13 @@ from salesrefine.plans.customers import UNKNOWN
 from salesrefine.plans.distributors import current_distributors
 from salesrefine.plans.holidays import with_dry_day
 from salesrefine.plans.products import material_traits
-from salesrefine.plans.sales import distinct_documents, resolve_customers, sales_totals, with_outlet
+from salesrefine.plans.sales import (
+    distinct_documents,
+    resolve_customers,
+    sales_totals,
+    under_billing_names,
+    with_outlet,
+)
 from salesrefine.plans.weather import daily_observations
 from salesrefine.sources.feeds import WEATHER
 
@@ -24,8 +30,7 @@ UNKNOWN_BRAND = "Unknown"
 
 def daily_sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """The daily sales fact under the names that billing uses: ``customer_id`` and ``transaction_count``."""
-    names = {"outlet_id": "customer_id", "distinct_billing_docs": "transaction_count"}
-    return open_data(spark, source).daily_sales.withColumnsRenamed(names)
+    return under_billing_names(open_data(spark, source).daily_sales)
 
 
 def monthly_sales_by_region_brand(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,24 +10,35 @@ from pyspark.sql import DataFrame
 
 from salesrefine.directory import all_queries, reads_warehouses
 from salesrefine.expectations import ExpectationFailed
-from salesrefine.jobs.bronze import import_history, run_bronze, store_rescued_records
-from salesrefine.jobs.gold import publish_business_outlets, run_gold
-from salesrefine.jobs.housekeeping import unused_folders
-from salesrefine.jobs.refresh import apply_landed_billing, apply_landed_customers, run_all_layers
+from salesrefine.functions.dates import DAY, GRAINS
+from salesrefine.jobs import refresh
+from salesrefine.jobs.audit import audit_landed_files
+from salesrefine.jobs.bronze import (
+    APPENDING_FEEDS,
+    import_history,
+    load_feed,
+    next_run,
+    run_bronze,
+    store_rescued_records,
+)
+from salesrefine.jobs.gold import run_gold
+from salesrefine.jobs.housekeeping import stored_totals, unused_folders
+from salesrefine.jobs.incremental import BillingChanges, ExpectedRows
 from salesrefine.jobs.silver import run_silver
 from salesrefine.session import build_session
 from salesrefine.sinks.lineage import Run
-from salesrefine.sinks.log import logger
+from salesrefine.sinks.log import logger, report
 from salesrefine.sinks.tables import MissingTable
 from salesrefine.sources.exports import stream_export
 from salesrefine.sources.feeds import ALL_FEEDS, BILLING, ORDERS
 from salesrefine.sources.landing import Landing, LandingFolder, open_landing
-from salesrefine.sources.rows import arriving_rows
+from salesrefine.sources.rows import landed_rows
 from salesrefine.streaming.billing import maintain_plant_sales, watch_load_quality
 from salesrefine.streaming.orders import count_hourly_orders, raise_unbilled_orders, track_order_states
-from salesrefine.warehouse import Warehouse
+from salesrefine.streaming.runner import arrivals_of
+from salesrefine.warehouse import LAYERS, Warehouse
 
-LAYERS = ("bronze", "silver", "gold")
+FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 # Each stream and the feeds it reads.
 STREAMS = {
     "order-states": (track_order_states, [ORDERS]),
@@ -46,15 +57,18 @@ def _landing(warehouse: Warehouse, args: Arguments) -> Landing:
     return open_landing(warehouse.spark, args.landing)
 
 
+def _expected(args: Arguments) -> ExpectedRows:
+    return {layer: getattr(args, f"expect_{layer}") for layer in LAYERS}
+
+
 def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Build all three layers from landed files."""
-    expected = {layer: getattr(args, f"expect_{layer}") for layer in LAYERS}
-    return run_all_layers(warehouse, _landing(warehouse, args), expected, args.strict)
+    return refresh.run_all_layers(warehouse, _landing(warehouse, args), _expected(args), args.strict)
 
 
 def _import_history(warehouse: Warehouse, args: Arguments) -> None:
     """Start the appending raw tables with rows that were loaded elsewhere."""
-    import_history(warehouse, args.exports)
+    import_history(warehouse, args.exports, [*APPENDING_FEEDS, *[BILLING] * args.billing])
 
 
 def _bronze(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -69,21 +83,56 @@ def _silver(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _gold(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Publish the star from the cleaned tables."""
-    run = Run()
-    if args.business_names:
-        publish_business_outlets(warehouse, warehouse.customers.read(), run)
-    return run_gold(warehouse, args.expect_gold, run)
+    return run_gold(warehouse, args.expect_gold, business_names=args.business_names)
 
 
-def _merge_billing(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Merge recently landed billing into the built tables."""
-    changes = apply_landed_billing(warehouse, _landing(warehouse, args), args.since)
+def _counted(changes: BillingChanges) -> DataFrame:
     return changes.invoice_lines.groupBy("change_type").count()
 
 
+def _increment(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Carry newly landed customers and billing through all three layers."""
+    return _counted(refresh.run_increment(warehouse, _landing(warehouse, args), args.since, _expected(args)))
+
+
+def _merge_billing(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Carry newly landed billing alone through all three layers."""
+    return _counted(refresh.apply_landed_billing(warehouse, _landing(warehouse, args), args.since, _expected(args)))
+
+
+def _withdraw(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Remove a billing load from all three layers."""
+    return _counted(refresh.withdraw_billing_batch(warehouse, args.batch_id).changes)
+
+
+def _refresh_masters(warehouse: Warehouse, args: Arguments) -> None:
+    """Load new or changed customer, material and calendar extracts, and rebuild their dimensions."""
+    for feed, figures in refresh.refresh_masters(warehouse, _landing(warehouse, args)).items():
+        report(feed, figures)
+
+
+def _load(warehouse: Warehouse, args: Arguments) -> None:
+    """Load one feed into its raw table. For the orders this resumes their stream."""
+    load_feed(warehouse, _landing(warehouse, args), FEEDS[args.name], next_run(warehouse, FEEDS[args.name]))
+
+
+def _audit(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Reconcile every landed file with the raw tables."""
+    audit_landed_files(warehouse, _landing(warehouse, args), args.enforce)
+    return warehouse.file_audit.read().groupBy("status").count()
+
+
+def _drop(warehouse: Warehouse, args: Arguments) -> None:
+    """Drop a table, for instance to make its stream start over. Its files stay."""
+    tables = {table.full_name: table for table in warehouse.declared_tables()}
+    if args.table not in tables:
+        raise MissingTable(f"{args.table} is none of: {', '.join(tables)}")
+    tables[args.table].drop()
+
+
 def _update_outlets(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Apply new customer extracts and release the quarantined lines that they resolve."""
-    return apply_landed_customers(warehouse, _landing(warehouse, args))
+    return refresh.apply_landed_customers(warehouse, _landing(warehouse, args))
 
 
 def _rescue(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -100,7 +149,8 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
         job(warehouse, *(stream_export(warehouse.spark, args.landing, feed, options) for feed in feeds))
     else:
         run, landing = Run(), _landing(warehouse, args)
-        job(warehouse, *(run.loaded(arriving_rows(landing, feed, options)) for feed in feeds))
+        files = {feed: landing.arriving(feed, arrivals_of(warehouse.raw(feed)), options) for feed in feeds}
+        job(warehouse, *(run.loaded(landed_rows(files[feed], feed)) for feed in feeds))
 
 
 def _query(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
@@ -109,12 +159,13 @@ def _query(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
-def _tables(warehouse: Warehouse, args: Arguments) -> None:
-    """Show each table's columns and first rows."""
+def _tables(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Show each table's columns, first rows and totals."""
     for table in warehouse.tables():
         print(table.full_name)
         table.describe().show(1000, truncate=False)
         table.read().show(args.rows)
+    return stored_totals(warehouse)
 
 
 def _unused_folders(warehouse: Warehouse, args: Arguments) -> None:
@@ -128,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     for layer in LAYERS:
         parser.add_argument(f"--{layer}", default=layer, metavar="SCHEMA", help=f"schema of the {layer} layer")
     parser.add_argument("--location", help="folder for the schemas' files; by default the catalog chooses")
+    parser.add_argument("--grain", choices=GRAINS, default=DAY, help="by what the facts are partitioned")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -139,22 +191,29 @@ def _parser() -> argparse.ArgumentParser:
 
     run, history, bronze, silver, gold = map(command, (_run, _import_history, _bronze, _silver, _gold))
     merge, update, rescue, stream = map(command, (_merge_billing, _update_outlets, _rescue, _stream))
+    increment, masters, load, audit = map(command, (_increment, _refresh_masters, _load, _audit))
+    command(_withdraw).add_argument("batch_id", help="the batch id of the load's raw rows")
+    command(_drop).add_argument("table", metavar="SCHEMA.TABLE")
     command(_tables)
     command(_unused_folders)
     stream.add_argument("name", choices=STREAMS)
-    for loading in (run, bronze, merge, update, rescue, stream):
+    load.add_argument("name", choices=FEEDS)
+    for loading in (run, bronze, load, increment, merge, update, masters, audit, rescue, stream):
         loading.add_argument("landing", help="the landing folder")
         loading.add_argument(
             "--feed", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="where in it a feed lies"
         )
     for layer, own in zip(LAYERS, (bronze, silver, gold)):
-        for building in (run, own):
+        for building in (run, increment, merge, own):
             building.add_argument(f"--expect-{layer}", type=int, metavar="ROWS", help="fail on any other row count")
     for cleaning in (run, silver):
         cleaning.add_argument("--strict", action="store_true", help="fail on unreadable billing dates or numbers")
     bronze.add_argument("--drop", nargs="+", default=[], choices=[feed.table for feed in ALL_FEEDS], metavar="TABLE")
-    gold.add_argument("--business-names", action="store_true", help="also publish dim_outlet_business")
-    merge.add_argument("--since", type=date.fromisoformat, required=True, help="first landing day to merge")
+    gold.add_argument("--business-names", action="store_true", help="also publish the tables with business names")
+    for merging in (increment, merge):
+        merging.add_argument("--since", type=date.fromisoformat, help="look at no billing of earlier landing days")
+    audit.add_argument("--enforce", action="store_true", help="fail if a file differs from its raw rows")
+    history.add_argument("--billing", action="store_true", help="billing too, to go on with increments")
     history.add_argument("exports", help="folder of raw tables as Parquet")
     stream.add_argument("--exports", action="store_true", help="read the folder's raw tables, not landed files")
     stream.add_argument("--batch-bytes", type=int, help="input per micro-batch; by default all that is waiting")
@@ -173,7 +232,7 @@ def _arguments(argv: Sequence[str] | None) -> Arguments:
     args = parser.parse_args(argv)
     if args.action is _query and not args.folder and not reads_warehouses(all_queries()[args.name]):
         parser.error(f"{args.name} needs a folder")
-    if unknown := dict(getattr(args, "feed", ())).keys() - {feed.name for feed in ALL_FEEDS}:
+    if unknown := dict(getattr(args, "feed", ())).keys() - FEEDS.keys():
         parser.error(f"no such feed: {', '.join(sorted(unknown))}")
     return args
 
@@ -183,11 +242,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = build_session()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("This session has no metastore, so its tables are forgotten when the command ends.")
+    warehouse = Warehouse(build_session(), args.bronze, args.silver, args.gold, args.location, args.grain)
     try:
-        result = args.action(Warehouse(spark, args.bronze, args.silver, args.gold, args.location), args)
+        result = args.action(warehouse, args)
     except (ExpectationFailed, FileNotFoundError, MissingTable) as failure:
         logger.error("%s", failure)
         return 1

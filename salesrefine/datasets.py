@@ -12,6 +12,8 @@ from salesrefine.plans.distributors import distributor_dimension
 from salesrefine.plans.holidays import date_dimension
 from salesrefine.plans.orders import clean_orders
 from salesrefine.plans.products import clean_materials, product_dimension
+from salesrefine.sinks.catalog import Schema
+from salesrefine.sinks.findings import findings_schema
 from salesrefine.sinks.lineage import TRANSFORM_STAMPS
 from salesrefine.sinks.tables import Table
 from salesrefine.sources.exports import read_export
@@ -27,10 +29,13 @@ def business_rows(table: Table) -> DataFrame:
 
 
 class SalesData:
-    """Every dataset as a lazy plan over the raw tables, which ``raw`` gives feed by feed."""
+    """Every dataset as a lazy plan over the raw tables, which ``raw`` gives feed by feed.
 
-    def __init__(self, raw: Callable[[Feed], DataFrame]):
-        self.raw = raw
+    Reports show the rows behind their figures in tables of the schema ``findings``.
+    """
+
+    def __init__(self, raw: Callable[[Feed], DataFrame], findings: Schema):
+        self.raw, self.findings = raw, findings
 
     @cached_property
     def typed_lines(self) -> DataFrame:
@@ -100,7 +105,7 @@ class StoredSalesData(SalesData):
     """The same datasets, read from the tables of a warehouse instead of being cleaned again."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(lambda feed: warehouse.raw(feed).read())
+        super().__init__(lambda feed: warehouse.raw(feed).read(), warehouse.silver)
         self.warehouse = warehouse
 
     def lines(self, *routes: str, through: str = "net_value") -> DataFrame:
@@ -126,4 +131,4 @@ def open_data(spark: SparkSession, source: Source) -> SalesData:
         return source
     if isinstance(source, Warehouse):
         return StoredSalesData(source)
-    return SalesData(partial(read_export, spark, os.fspath(source)))
+    return SalesData(partial(read_export, spark, os.fspath(source)), findings_schema(spark))

@@ -1,8 +1,15 @@
 """Checks that stop a run, so that wrong figures never reach the next layer."""
 
+from collections.abc import Collection
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesrefine.operators.reconcile import PASS, join_coverage, preservation
+from salesrefine.functions.numbers import sum_or_zero
+from salesrefine.operators.merge import Partition
+from salesrefine.operators.reconcile import PASS, VALUE_TOLERANCE, join_coverage, preservation
+from salesrefine.sinks.tables import Staged, Table
 
 
 class ExpectationFailed(Exception):
@@ -17,6 +24,14 @@ def expect_row_count(layer: str, expected: int | None, actual: int) -> None:
         )
 
 
+def expect_rows_after(
+    layer: str, expected: int | None, table: Table, staged: Staged, replacing: Collection[Partition] | None = None
+) -> None:
+    """``expect_row_count`` for a table as it would be with the staged rows, so that a failure leaves it as it is."""
+    if expected is not None:
+        expect_row_count(layer, expected, table.rows_after(staged, replacing))
+
+
 def expect_preserved(before: DataFrame, after: DataFrame, measure: str) -> None:
     """Fail if a step changed the number of rows or the total of ``measure``."""
     result = preservation(before, after, measure).first()
@@ -31,3 +46,15 @@ def expect_no_orphans(fact_keys: DataFrame, dimension_keys: DataFrame) -> None:
     result = join_coverage(fact_keys, dimension_keys).first()
     if result.validation_status != PASS:
         raise ExpectationFailed(f"{result.orphaned_rows} of {result.total_fact_rows} fact rows are orphans")
+
+
+def expect_resolved(totals: DataFrame, rows_before: int, value_before: Decimal | None) -> None:
+    """Fail unless the ``customer_totals`` of resolved lines have the earlier rows and net value, and no orphans."""
+    unknown = F.when(~F.col("is_known"), F.col("line_count"))
+    rows, value, orphans = totals.agg(*map(sum_or_zero, ("line_count", "net_value", unknown))).first()
+    if rows != rows_before or abs(value - (value_before or 0)) >= VALUE_TOLERANCE:
+        raise ExpectationFailed(
+            f"net_value changed by {value - (value_before or 0)} and the row count by {rows - rows_before}"
+        )
+    if orphans:
+        raise ExpectationFailed(f"{orphans} of {rows} fact rows are orphans")

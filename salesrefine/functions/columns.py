@@ -33,3 +33,8 @@ def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column | str]]) ->
 def computed_once(value: Column) -> Column:
     """A costly value as a generator of one row, so that later filters cannot be pushed below it and repeat it."""
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Otherwise an array function may recompute it for every element."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

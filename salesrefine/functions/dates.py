@@ -12,6 +12,7 @@ SLASH_DATE = "dd/MM/yyyy"
 ERP_DATES = ("yyyyMMdd", "dd.MM.yyyy", ISO_DATE)
 
 UNDATED = "undated"
+GRAINS = DAY, MONTH = "day", "month"
 SECONDS_PER_DAY = 86_400
 
 _YEAR = "(?!0000)[0-9]{4}"
@@ -63,9 +64,10 @@ def hour_start(instant: Column, offset_minutes: int) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds + offset_minutes * 60, F.lit(3600)))
 
 
-def month_label(day: Column) -> Column:
-    """``yyyy-MM`` for a day and ``undated`` for null: a partition value that is never null."""
-    return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit(UNDATED))
+def period_label(day: Column, grain: str) -> Column:
+    """``yyyy-MM-dd`` or ``yyyy-MM`` for a day and ``undated`` for null: a partition value that is never null."""
+    text = day.cast("string")
+    return F.coalesce(F.substring(text, 1, 7) if grain == MONTH else text, F.lit(UNDATED))
 
 
 def month_start(day: Column | str) -> Column:

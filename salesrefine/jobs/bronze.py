@@ -2,83 +2,125 @@
 
 import logging
 from collections.abc import Collection
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from salesrefine.expectations import expect_row_count
+from salesrefine.expectations import expect_rows_after
 from salesrefine.functions.numbers import sum_or_zero
+from salesrefine.operators.joins import lookup
 from salesrefine.operators.unions import stack, with_every_label
 from salesrefine.session import run_together
-from salesrefine.sinks.evolution import append_evolving
+from salesrefine.sinks.evolution import stage_evolving
 from salesrefine.sinks.lineage import Run
+from salesrefine.sinks.loaded_files import Delivery, loaded_files
 from salesrefine.sinks.log import Metrics, report
-from salesrefine.sinks.tables import AppendTable
+from salesrefine.sinks.tables import Staged, Table
 from salesrefine.sources.exports import read_export
 from salesrefine.sources.feeds import ALL_FEEDS, BILLING, DISTRIBUTOR, ORDERS, Feed
-from salesrefine.sources.landing import Landing, LandingSource, open_landing
+from salesrefine.sources.files import Files
+from salesrefine.sources.landing import LandingSource, open_landing
 from salesrefine.sources.rows import landed_rows
-from salesrefine.sources.workbooks import sheet_grid
+from salesrefine.sources.workbooks import sheet_grid, workbooks_among
 from salesrefine.streaming.ingest import ingest_orders
 from salesrefine.warehouse import Warehouse
 
 LANDED, HISTORY = "landed", "history"
+# The table property that holds the latest ``ingest_timestamp`` of a raw table.
+LAST_LOAD = "last_load"
+APPENDING_FEEDS = tuple(feed for feed in ALL_FEEDS if feed.appends)
 TEXT_FEEDS = tuple(feed for feed in ALL_FEEDS if feed is not DISTRIBUTOR)
 
 
-def _loaded_files(table: AppendTable) -> DataFrame | None:
-    return table.read().filter(table.is_load(LANDED)).select("source_file").distinct() if table.exists() else None
+def next_run(warehouse: Warehouse, *feeds: Feed) -> Run:
+    """A run that starts after every earlier load of the feeds, whatever the clocks said, so that its rows win ties."""
+    loads = filter(None, (warehouse.raw(feed).properties().get(LAST_LOAD) for feed in feeds))
+    return Run.after(map(datetime.fromisoformat, loads))
 
 
-def _load_workbooks(warehouse: Warehouse, landing: Landing, run: Run) -> Metrics:
-    table, readable, damage = warehouse.raw(DISTRIBUTOR), F.col("row_num").isNotNull(), Observation()
+def _load_workbooks(table: Table, files: Files, run: Run) -> Metrics:
+    readable, damage = F.col("row_num").isNotNull(), Observation()
     unreadable = F.sort_array(F.collect_set(F.when(~readable, F.col("source_file")))).alias("unreadable_workbooks")
-    grid = sheet_grid(landing.files(DISTRIBUTOR)).observe(damage, unreadable).filter(readable)
+    grid = sheet_grid(workbooks_among(files)).observe(damage, unreadable).filter(readable)
     metrics = table.replace(run.loaded(grid).drop("batch_id"))
     if damage.get["unreadable_workbooks"]:
         report(table.full_name, damage.get, logging.WARNING)
     return metrics | damage.get
 
 
-def load_feed(warehouse: Warehouse, source: LandingSource, feed: Feed, run: Run) -> Metrics:
+def _load_text(table: Table, files: Files, feed: Feed, run: Run, expected_rows: int | None) -> Metrics:
+    def compare() -> Delivery:
+        return Delivery.compare(table, files.digests(), run, forget_others=not feed.appends)
+
+    def stage(rows: DataFrame) -> Staged:
+        rescued = {"rescued_rows": F.count("rescued_data")}
+        return stage_evolving(table, rows, **rescued) if feed.appends else table.stage(rows, **rescued)
+
+    if loaded_files(table) is None:
+        delivery, staged = run_together(table.spark, compare, lambda: stage(run.loaded(landed_rows(files, feed))))
+    elif feed.appends:
+        delivery = compare()
+        staged = stage(run.loaded(landed_rows(files.among(delivery.fresh()), feed)))
+    else:
+        delivery, rows = compare(), run.loaded(landed_rows(files, feed))
+        first_loads = delivery.record.read().select("source_file", "ingest_timestamp")
+        dated = lookup(rows.drop("ingest_timestamp"), first_loads, "source_file", spread_by=feed.columns)
+        staged = stage(dated.selectExpr(*rows.columns))
+
+    properties = delivery.properties | {LAST_LOAD: run.started.isoformat()}
+    staged.metrics["files_loaded"] = delivery.record.metrics["fresh" if feed.appends else "rows_written"]
+    expect_rows_after("bronze", expected_rows, table, staged, () if feed.appends and table.exists() else None)
+    return table.append(staged, LANDED, properties) if feed.appends else table.publish(staged, properties=properties)
+
+
+def load_feed(
+    warehouse: Warehouse, source: LandingSource, feed: Feed, run: Run, expected_rows: int | None = None
+) -> Metrics:
     """Load one feed into its raw table and report ``rows_written``.
 
-    Billing and the workbooks replace their tables. The other feeds append the files that they have
-    not loaded before; orders do so as a stream.
+    Billing and the workbooks replace their tables. A billing file that was loaded before, and has not
+    changed, keeps its ``ingest_timestamp``, so that loading everything again overturns no merged correction.
+    Orders are streamed. The other feeds append the files whose path is new or whose content has changed.
+    A table of delimited or weather files that would not have ``expected_rows`` stays as it was.
     """
     landing, table = open_landing(warehouse.spark, source), warehouse.raw(feed)
-    if feed is DISTRIBUTOR:
-        return _load_workbooks(warehouse, landing, run)
     if feed is ORDERS:
         return ingest_orders(table, landing, run)
-    rescued = F.count("rescued_data")
-    if not feed.appends:
-        return table.replace(run.loaded(landed_rows(landing, feed)), rescued_rows=rescued)
-    rows = landed_rows(landing, feed, skip=_loaded_files(table))
-    return append_evolving(table, run.loaded(rows), LANDED, rescued_rows=rescued)
+    if feed is DISTRIBUTOR:
+        return _load_workbooks(table, landing.files(feed), run)
+    return _load_text(table, landing.files(feed), feed, run, expected_rows)
 
 
-def import_history(warehouse: Warehouse, exports: str) -> None:
-    """Start the appending tables with the raw rows in a folder of exports. Only the first call has an effect.
+def import_history(warehouse: Warehouse, exports: str, feeds: Collection[Feed] = APPENDING_FEEDS) -> None:
+    """Start the raw tables of some feeds with the rows in a folder of exports. Only the first call has an effect.
 
     The files behind these rows do not count as loaded, so they must no longer lie in the landing folder.
+    Billing keeps its history through increments, but a full load replaces it by the landed files.
     """
 
     def start(feed: Feed) -> None:
         table = warehouse.raw(feed)
-        if not table.has_load(HISTORY):
-            table.append(table.stage(read_export(warehouse.spark, exports, feed)), HISTORY)
+        if table.has_load(HISTORY) if feed.appends else table.exists():
+            return
+        staged = table.stage(read_export(warehouse.spark, exports, feed), last=F.max(F.unix_micros("ingest_timestamp")))
+        last_load = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=staged.metrics.pop("last") or 0)
+        if feed.appends:
+            table.append(staged, HISTORY, {LAST_LOAD: last_load.isoformat()})
+        else:
+            table.publish(staged, properties={LAST_LOAD: last_load.isoformat()})
 
-    run_together(warehouse.spark, *(partial(start, feed) for feed in ALL_FEEDS if feed.appends))
+    run_together(warehouse.spark, *(partial(start, feed) for feed in feeds))
 
 
 def store_rescued_records(warehouse: Warehouse, source: LandingSource) -> Metrics:
     """Collect the malformed records of all text feeds in one table, with file and reason, for repair."""
     landing = open_landing(warehouse.spark, source)
+    files = landing.files()
 
     def malformed(feed: Feed) -> DataFrame:
-        rows = landed_rows(landing, feed).filter(F.col("rescue_reason").isNotNull())
+        rows = landed_rows(files.where(landing.holds(feed)), feed).filter(F.col("rescue_reason").isNotNull())
         return rows.select("source_file", F.col("rescue_reason").alias("reason"), "rescued_data")
 
     return warehouse.rescued_records.replace(stack("feed", {feed.name: malformed(feed) for feed in TEXT_FEEDS}))
@@ -118,11 +160,11 @@ def run_bronze(
     """Create the schemas, load all feeds and return ``bronze_summary``.
 
     The raw tables named in ``drop`` are dropped first, so their feeds are loaded from the start.
-    The run fails if billing does not have ``expected_rows``.
+    The run fails, and billing stays as it was, if it would not have ``expected_rows``.
     """
     if unknown := set(drop).difference(feed.table for feed in ALL_FEEDS):
         raise ValueError(f"Not raw tables: {', '.join(sorted(unknown))}")
-    landing, run = open_landing(warehouse.spark, source), run or Run()
+    landing, run = open_landing(warehouse.spark, source), run or next_run(warehouse, *ALL_FEEDS)
     for schema in warehouse.schemas:
         schema.create()
 
@@ -130,10 +172,8 @@ def run_bronze(
         table = warehouse.raw(feed)
         if feed.table in drop:
             table.drop()
-        metrics = load_feed(warehouse, landing, feed, run)
+        load_feed(warehouse, landing, feed, run, expected_rows if feed is BILLING else None)
         report(table.full_name, {"schema": table.read().schema.simpleString()})
-        if feed is BILLING:
-            expect_row_count("bronze", expected_rows, metrics["rows_written"])
 
     run_together(warehouse.spark, *(partial(load, feed) for feed in ALL_FEEDS))
     return bronze_summary(warehouse)

@@ -1,26 +1,32 @@
 """The serving layer: a star of four dimensions around the daily sales fact."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.expectations import expect_row_count
+from salesrefine.expectations import expect_rows_after
+from salesrefine.operators.merge import Partition
 from salesrefine.operators.unions import stack
-from salesrefine.plans.billing import with_billing_month
 from salesrefine.plans.customers import business_outlet_dimension, outlet_dimension
 from salesrefine.plans.holidays import date_dimension
-from salesrefine.plans.sales import daily_sales
+from salesrefine.plans.sales import daily_sales, under_billing_names
 from salesrefine.session import run_together
 from salesrefine.sinks.lineage import Run
 from salesrefine.sinks.log import Metrics
-from salesrefine.sinks.tables import Table
+from salesrefine.sinks.tables import Staged, Table
 from salesrefine.sources.feeds import CALENDAR
 from salesrefine.warehouse import Warehouse
 
+# The table property that holds the batch id of the run which last built a table as a whole.
+BUILT_BY = "built_by"
+
 
 def publish_outlets(warehouse: Warehouse, customers: DataFrame, run: Run) -> Metrics:
-    """Replace the outlet dimension. Its ids are unique, so counting them gives the distinct outlets."""
-    outlets = run.transformed(outlet_dimension(customers))
-    return warehouse.dim_outlet.replace(outlets, distinct_outlets=F.count("outlet_id"))
+    """Replace the outlet dimension, reporting its rows and its distinct ids, of which null is one."""
+    staged = warehouse.dim_outlet.stage(run.transformed(outlet_dimension(customers)))
+    staged.metrics["distinct_outlets"] = staged.read().select("outlet_id").distinct().count()
+    return warehouse.dim_outlet.publish(staged, properties={BUILT_BY: run.batch_id})
 
 
 def publish_business_outlets(warehouse: Warehouse, customers: DataFrame, run: Run) -> Metrics:
@@ -38,9 +44,27 @@ def promote(silver: Table, gold: Table, run: Run) -> Metrics:
     return gold.replace(run.transformed(silver.read()))
 
 
-def publish_daily_sales(warehouse: Warehouse, resolved: DataFrame, run: Run) -> Metrics:
-    """Replace the daily sales fact."""
-    return warehouse.daily_sales.replace(with_billing_month(run.transformed(daily_sales(resolved))))
+def publish_staged_sales(
+    warehouse: Warehouse,
+    staged: Staged,
+    replacing: Collection[Partition] | None = None,
+    expected_rows: int | None = None,
+    by_customer: bool = False,
+) -> Metrics:
+    """Check and publish daily sales. Their copy under billing's names follows if it exists or is asked for."""
+    expect_rows_after("gold", expected_rows, warehouse.daily_sales, staged, replacing)
+    if by_customer or warehouse.daily_sales_by_customer.exists():
+        renamed = warehouse.daily_sales_by_customer.stage(under_billing_names(staged.read()), rebalance=False)
+        warehouse.daily_sales_by_customer.publish(renamed, replacing)
+    return warehouse.daily_sales.publish(staged, replacing)
+
+
+def publish_daily_sales(
+    warehouse: Warehouse, resolved: DataFrame, run: Run, expected_rows: int | None = None, by_customer: bool = False
+) -> Metrics:
+    """Replace the daily sales fact, unless it would not have ``expected_rows``."""
+    staged = warehouse.daily_sales.stage(run.transformed(daily_sales(resolved)))
+    return publish_staged_sales(warehouse, staged, None, expected_rows, by_customer)
 
 
 def gold_summary(warehouse: Warehouse) -> DataFrame:
@@ -52,19 +76,25 @@ def gold_summary(warehouse: Warehouse) -> DataFrame:
     return stack("table_name", {table.name: table.read().agg(rows) for table in dimensions} | fact)
 
 
-def run_gold(warehouse: Warehouse, expected_rows: int | None = None, run: Run | None = None) -> DataFrame:
+def run_gold(
+    warehouse: Warehouse, expected_rows: int | None = None, run: Run | None = None, business_names: bool = False
+) -> DataFrame:
     """Publish the star from the stored silver tables and the raw calendar, and return ``gold_summary``.
 
-    The run fails if the daily sales fact does not have ``expected_rows``.
+    The run fails, and the daily sales fact stays as it was, if that would not have ``expected_rows``.
+    With ``business_names``, or once they exist, the outlets and the fact are also stored under the names
+    that the business and billing use. Outlets that this run has built for silver are not built again.
     """
-    run = run or Run()
-    fact, *_ = run_together(
-        warehouse.spark,
-        lambda: publish_daily_sales(warehouse, warehouse.invoices.read(), run),
-        lambda: publish_outlets(warehouse, warehouse.customers.read(), run),
+    run, invoices, customers = run or Run(), warehouse.invoices.read(), warehouse.customers.read()
+    jobs = [
+        lambda: publish_daily_sales(warehouse, invoices, run, expected_rows, business_names),
         lambda: promote(warehouse.products, warehouse.dim_product, run),
         lambda: promote(warehouse.distributors, warehouse.dim_distributor, run),
         lambda: publish_dates(warehouse, warehouse.raw(CALENDAR).read(), run),
-    )
-    expect_row_count("gold", expected_rows, fact["rows_written"])
+    ]
+    if warehouse.dim_outlet.properties().get(BUILT_BY) != run.batch_id:
+        jobs.append(lambda: publish_outlets(warehouse, customers, run))
+    if business_names or warehouse.dim_outlet_business.exists():
+        jobs.append(lambda: publish_business_outlets(warehouse, customers, run))
+    run_together(warehouse.spark, *jobs)
     return gold_summary(warehouse)

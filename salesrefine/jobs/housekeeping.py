@@ -1,9 +1,29 @@
-"""Finding the folders that replaced tables and stopped jobs have left behind. Nothing is deleted here."""
+"""What a warehouse holds, and what replaced tables and stopped jobs have left behind. Nothing is deleted here."""
 
-from salesrefine.paths import folder_entries
-from salesrefine.sinks.tables import MissingTable
-from salesrefine.streaming.runner import checkpoint_of
-from salesrefine.warehouse import Warehouse
+from pyspark.sql import DataFrame
+
+from salesrefine.operators.unions import stack
+from salesrefine.paths import SmallFiles
+from salesrefine.sinks.tables import LAYOUT_FOLDER, MissingTable, Table
+from salesrefine.streaming.runner import ARRIVALS_FOLDER
+from salesrefine.warehouse import LAYERS, Warehouse
+
+
+def stored_totals(warehouse: Warehouse) -> DataFrame:
+    """``(layer, table_name, row_count, total_net_value)`` for every table: the figures to compare after a move."""
+
+    def totals(table: Table) -> DataFrame:
+        rows = table.read()
+        value = next((name for name in ("net_value", "total_net_value") if name in rows.columns), "NULL")
+        total = f"CAST(sum(TRY_CAST({value} AS decimal(25,2))) AS decimal(35,2))"
+        return rows.selectExpr("count(*) AS row_count", f"{total} AS total_net_value")
+
+    layers: dict[str, dict[str, DataFrame]] = {}
+    for table in warehouse.tables():
+        layers.setdefault(LAYERS[warehouse.schemas.index(table.schema)], {})[table.name] = totals(table)
+    if not layers:
+        raise MissingTable("This warehouse has no table.")
+    return stack("layer", {layer: stack("table_name", tables) for layer, tables in layers.items()})
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
@@ -13,10 +33,15 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     """
     used = set()
     for table in warehouse.tables():
-        for path in filter(None, [table.location(), checkpoint_of(table), *table.folders()]):
+        named = (f"{table.home}/{name}" for name in table.properties().values())
+        for path in (table.location(), *table.folders(), *named):
             parts = path.split("/")
             used.update("/".join(parts[: depth + 1]) for depth in range(len(parts)))
     if not used:
-        raise MissingTable("The catalog has no table of this warehouse, so it cannot tell which folders are in use.")
-    written = (entry for table in warehouse.declared_tables() for entry in folder_entries(warehouse.spark, table.home))
-    return [folder for folder in written if folder not in used]
+        raise MissingTable("This warehouse has no table, so it cannot tell which folders are in use.")
+    return [
+        f"{table.home}/{name}"
+        for table in warehouse.declared_tables()
+        for name in SmallFiles(warehouse.spark, table.home).names()
+        if name not in (LAYOUT_FOLDER, ARRIVALS_FOLDER) and f"{table.home}/{name}" not in used
+    ]

@@ -1,41 +1,43 @@
-"""Keeping built tables up to date by rewriting only the months that new rows touch.
+"""Keeping built tables up to date by rewriting only the partitions that new or withdrawn rows touch.
 
-A job that changes several tables publishes last the one from which it works out what to do. After
-a stop it therefore finds the same work again, and redoing the finished part changes nothing.
+A job that changes several tables writes and checks them all before it publishes any, and publishes last the
+ones from which it works out what to do. After a stop it therefore finds the same work again, and redoing the
+finished part changes nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesrefine.expectations import expect_rows_after
 from salesrefine.functions.columns import named
+from salesrefine.jobs.gold import publish_staged_sales
 from salesrefine.jobs.silver import stage_resolution
 from salesrefine.operators.dedup import keep_latest
 from salesrefine.operators.joins import join_null_safe
-from salesrefine.operators.merge import Partition, partitions_of, plan_merge, row_changes
-from salesrefine.operators.unions import stack
-from salesrefine.plans.billing import (
-    CREDIT_MEMO,
-    INVOICE,
-    LINE_KEY,
-    NEWEST_BY,
-    on_route,
-    typed_lines,
-    with_billing_month,
-    with_route,
-)
+from salesrefine.operators.merge import Merge, Partition, plan_merge, plan_replacement, row_changes
+from salesrefine.operators.unions import stack, union_all
+from salesrefine.plans import billing
+from salesrefine.plans.billing import CREDIT_MEMO, INVOICE, LINE_KEY, NEWEST_BY, on_route, typed_lines
 from salesrefine.plans.customers import clean_customers, outlet_dimension
 from salesrefine.plans.sales import daily_sales, mark_known, resolve_customers
 from salesrefine.session import materialize
 from salesrefine.sinks.lineage import LOAD_STAMPS, TRANSFORM_STAMPS, Run
-from salesrefine.warehouse import BY_BILLING_MONTH, BY_ROUTE_AND_MONTH, Warehouse
+from salesrefine.sinks.tables import Staged
+from salesrefine.warehouse import Warehouse
+
+# The rows that the main table of a layer (``bronze``, ``silver`` or ``gold``) must have after a job.
+ExpectedRows = Mapping[str, int | None] | None
 
 
 @dataclass(frozen=True)
 class BillingChanges:
-    """What a merge changed: invoice lines as ``row_changes`` gives them, and days as ``restate_days`` does."""
+    """What an update changed: invoice lines as ``row_changes`` gives them, and the days whose sales differ.
+
+    The latter have their rows and net value before and after; a warehouse without daily sales has none.
+    """
 
     invoice_lines: DataFrame
     restated_days: DataFrame | None
@@ -57,55 +59,106 @@ def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def restate_days(
-    warehouse: Warehouse, resolved: DataFrame, changed: DataFrame, months: Collection[Partition], run: Run
-) -> DataFrame:
-    """Add up again the days on which ``changed`` lines lie, given all ``resolved`` lines of their ``months``.
+def _stage_restatement(
+    warehouse: Warehouse, resolved: DataFrame, changed: DataFrame, periods: Collection[Partition], run: Run
+) -> tuple[Staged, DataFrame]:
+    """Add up again the days on which ``changed`` lines lie, given all ``resolved`` lines of their ``periods``.
 
-    Other days keep their rows and stamps. Returns rows and net value, before and after, of each day that differs.
+    Other days keep their rows and stamps. Also returns the days that differ.
     """
     day = ["billing_date"]
-    # At most 31 dates for each of the months.
+    # At most 31 dates for each of the periods.
     days = F.broadcast(changed.select(*day).distinct())
 
     def on_days(rows: DataFrame) -> DataFrame:
         return join_null_safe(rows, days, day, "left_semi")
 
-    stored = warehouse.daily_sales.read(months)
-    restated = with_billing_month(run.transformed(daily_sales(on_days(resolved))))
-    staged = warehouse.daily_sales.stage(join_null_safe(stored, days, day, "left_anti").unionByName(restated))
-    differences = materialize(_changed_days(on_days(stored), on_days(staged.read())))
-    warehouse.daily_sales.publish(staged, months)
-    return differences
+    stored = warehouse.daily_sales.read(periods)
+    restated = run.transformed(daily_sales(on_days(resolved)))
+    staged = warehouse.daily_sales.stage(union_all([join_null_safe(stored, days, day, "left_anti"), restated]))
+    return staged, materialize(_changed_days(on_days(stored), on_days(staged.read())))
 
 
-def merge_billing(warehouse: Warehouse, raw: DataFrame, run: Run) -> BillingChanges:
-    """Merge new, corrected and resent billing rows into the stored facts, as if these were rebuilt from all rows.
+def _releasable(warehouse: Warehouse) -> DataFrame:
+    """The quarantined lines whose customer has become an outlet."""
+    marked = mark_known(warehouse.quarantine.read(), warehouse.dim_outlet.read())
+    return materialize(marked.filter("is_known").drop("is_known"))
 
-    Rows are compared with the latest lines of all routes, so a stale resend cannot revive a line that
-    is no longer a sale. If the warehouse has a quarantine, the merged invoices are resolved; if it has
-    daily sales, the affected days are restated.
-    """
-    batch = with_route(typed_lines(raw))
-    merge = plan_merge(warehouse.billing_lines.read(), batch, LINE_KEY, NEWEST_BY, BY_ROUTE_AND_MONTH)
-    staged = warehouse.billing_lines.stage(merge.rewritten)
-    months, invoices = merge.partitions_under(INVOICE), staged.branch(INVOICE)
-    removed, added = (on_route(rows, INVOICE).drop(*LOAD_STAMPS) for rows in (merge.removed, merge.added))
 
-    if is_resolved := warehouse.quarantine.exists():
-        quarantine, invoices = stage_resolution(warehouse, invoices.read(), run)
-        warehouse.quarantine.publish(quarantine, months)
-    warehouse.invoices.publish(invoices, months)
-    warehouse.credit_memos.publish(staged.branch(CREDIT_MEMO), merge.partitions_under(CREDIT_MEMO))
+def _billed_during(warehouse: Warehouse, periods: Collection[Partition]) -> DataFrame:
+    return on_route(warehouse.billing_lines.during(periods), INVOICE)
+
+
+def _publish_invoices(
+    warehouse: Warehouse,
+    invoices: Staged,
+    quarantine: Staged | None,
+    changed: DataFrame,
+    periods: Collection[Partition],
+    run: Run,
+    expected: Mapping[str, int | None],
+) -> DataFrame | None:
+    """Replace some periods of the invoices, of any daily sales and, last, of any quarantine."""
+    expect_rows_after("silver", expected.get("silver"), warehouse.invoices, invoices, periods)
     restated_days = None
     if warehouse.daily_sales.exists():
-        lines = invoices.read()
-        resolved = lines if is_resolved else resolve_customers(lines, warehouse.dim_outlet.read())
-        restated_days = restate_days(warehouse, resolved, removed.union(added), months, run)
+        resolved = invoices.read() if quarantine else resolve_customers(invoices.read(), warehouse.dim_outlet.read())
+        sales, restated_days = _stage_restatement(warehouse, resolved, changed, periods, run)
+        publish_staged_sales(warehouse, sales, periods, expected.get("gold"))
+    warehouse.invoices.publish(invoices, periods)
+    if quarantine:
+        warehouse.quarantine.publish(quarantine, periods)
+    return restated_days
+
+
+def _apply(warehouse: Warehouse, merge: Merge, run: Run, expected: ExpectedRows) -> BillingChanges:
+    """Carry a change of the latest lines into the facts, along with any lines that can leave quarantine."""
+    staged = warehouse.billing_lines.stage(merge.rewritten, **billing.route_counts())
+    periods, quarantine = set(merge.partitions_under(INVOICE)), None
+    invoices = staged.branch(INVOICE, rows_written=staged.metrics["invoices"])
+    removed, added = (on_route(rows, INVOICE).drop(*LOAD_STAMPS) for rows in (merge.removed, merge.added))
+    changed = removed.union(added)
+
+    if warehouse.quarantine.exists():
+        released = _releasable(warehouse)
+        others = set(warehouse.quarantine.periods_of(released)) - periods
+        quarantine, invoices = stage_resolution(
+            warehouse, union_all([invoices.read(), _billed_during(warehouse, others)]), run
+        )
+        periods, changed = periods | others, union_all([changed, released])
+        removed, added = (resolve_customers(rows, warehouse.dim_outlet.read()) for rows in (removed, added))
+    restated_days = _publish_invoices(warehouse, invoices, quarantine, changed, periods, run, expected or {})
+    warehouse.credit_memos.publish(staged.branch(CREDIT_MEMO), merge.partitions_under(CREDIT_MEMO))
     warehouse.billing_lines.publish(staged, merge.partitions)
     return BillingChanges(row_changes(removed, added, LINE_KEY), restated_days)
 
 
+def merge_billing(warehouse: Warehouse, raw: DataFrame, run: Run, expected: ExpectedRows = None) -> BillingChanges:
+    """Merge new, corrected and resent billing rows into the stored facts, as if these were rebuilt from all rows.
+
+    Rows are compared with the latest lines of all routes, so a stale resend cannot revive a line that
+    is no longer a sale. If the warehouse has a quarantine, the merged invoices are resolved; if it has
+    daily sales, the affected days are restated. A missed ``expected`` count changes no table.
+    """
+    lines = warehouse.billing_lines
+    batch = lines.placed(billing.with_route(typed_lines(raw)))
+    return _apply(warehouse, plan_merge(lines.read(), batch, LINE_KEY, NEWEST_BY, lines.partition_by), run, expected)
+
+
+def restate_billing(
+    warehouse: Warehouse, touched: DataFrame, raw: DataFrame, run: Run, expected: ExpectedRows = None
+) -> BillingChanges:
+    """Work out anew, from all ``raw`` rows, the lines that the raw rows in ``touched`` name.
+
+    Unlike a merge this can take versions back, for which it has to search the keys of all raw rows.
+    """
+    lines = warehouse.billing_lines
+    keys = materialize(billing.with_line_key(touched).select(*LINE_KEY).distinct())
+    versions = join_null_safe(billing.with_line_key(raw), keys, LINE_KEY, "left_semi").drop(*LINE_KEY)
+    latest = lines.placed(billing.latest_lines(typed_lines(versions)))
+    return _apply(warehouse, plan_replacement(lines.read(), keys, latest, lines.partition_by), run, expected)
+
+
 def upsert_outlets(warehouse: Warehouse, raw: DataFrame, run: Run) -> DataFrame:
     """Apply customer rows that arrived after those behind the stored dimension; return its ``row_changes``.
 
@@ -127,16 +180,10 @@ def upsert_outlets(warehouse: Warehouse, raw: DataFrame, run: Run) -> DataFrame:
 def release_quarantine(warehouse: Warehouse, run: Run) -> DataFrame:
     """Give quarantined lines their customer back if it has become an outlet; return the released lines.
 
-    Their months are resolved again, which also checks that net value is preserved.
+    Their periods are resolved again, which also checks that net value is preserved.
     """
-    marked = mark_known(warehouse.quarantine.read(), warehouse.dim_outlet.read())
-    released = materialize(marked.filter("is_known").drop("is_known"))
-    months = partitions_of(released, BY_BILLING_MONTH)
-    if months:
-        lines = on_route(warehouse.billing_lines.read([(INVOICE, *month) for month in months]), INVOICE)
-        quarantine, invoices = stage_resolution(warehouse, lines, run)
-        warehouse.invoices.publish(invoices, months)
-        if warehouse.daily_sales.exists():
-            restate_days(warehouse, invoices.read(), released, months, run)
-        warehouse.quarantine.publish(quarantine, months)
+    released = _releasable(warehouse)
+    if periods := warehouse.quarantine.periods_of(released):
+        quarantine, invoices = stage_resolution(warehouse, _billed_during(warehouse, periods), run)
+        _publish_invoices(warehouse, invoices, quarantine, released, periods, run, {})
     return released

@@ -1,17 +1,34 @@
-"""From landed files to the published star: by rebuilding all layers, or by applying only what is new."""
+"""From landed files to the published star: by rebuilding all layers, by applying what is new, or by taking it back.
 
-from collections.abc import Mapping
+Whichever of these ran last, silver and gold are what a rebuild from bronze would give.
+"""
+
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.jobs.bronze import load_feed, run_bronze
-from salesrefine.jobs.gold import run_gold
-from salesrefine.jobs.incremental import BillingChanges, merge_billing, release_quarantine, upsert_outlets
-from salesrefine.jobs.silver import run_silver, store_customers
+from salesrefine.expectations import expect_rows_after
+from salesrefine.jobs import gold, silver
+from salesrefine.jobs.bronze import LAST_LOAD, load_feed, next_run, run_bronze
+from salesrefine.jobs.incremental import (
+    BillingChanges,
+    ExpectedRows,
+    merge_billing,
+    release_quarantine,
+    restate_billing,
+    upsert_outlets,
+)
+from salesrefine.operators.merge import in_partitions, partitions_of
+from salesrefine.operators.unions import union_all
+from salesrefine.plans.customers import clean_customers
+from salesrefine.session import materialize, run_together
 from salesrefine.sinks.lineage import Run
-from salesrefine.sources.feeds import BILLING, CUSTOMER
+from salesrefine.sinks.loaded_files import Delivery
+from salesrefine.sinks.log import Metrics, report
+from salesrefine.sources.feeds import ALL_FEEDS, BILLING, CALENDAR, CUSTOMER, MATERIAL, Feed
 from salesrefine.sources.landing import LandingSource, open_landing
 from salesrefine.sources.lines import landing_date
 from salesrefine.sources.rows import landed_rows
@@ -19,42 +36,137 @@ from salesrefine.warehouse import Warehouse
 
 
 def run_all_layers(
-    warehouse: Warehouse,
-    landing: LandingSource,
-    expected_rows: Mapping[str, int | None] | None = None,
-    strict: bool = False,
+    warehouse: Warehouse, landing: LandingSource, expected_rows: ExpectedRows = None, strict: bool = False
 ) -> DataFrame:
     """Go from landed files to the published star, and return the gold summary.
 
-    ``expected_rows`` may give a count for ``bronze``, ``silver`` and ``gold``; a layer that misses
-    its count stops the run before the next begins. After any stop, the same call finishes the work:
-    appended files are not loaded twice and every other table is replaced.
+    A layer that misses its count in ``expected_rows`` keeps its main table as it was and stops the run.
+    After any stop, the same call finishes the work: appended files are not loaded twice and every other
+    table is replaced.
     """
-    run, expected = Run(), expected_rows or {}
+    run, expected = next_run(warehouse, *ALL_FEEDS), expected_rows or {}
     run_bronze(warehouse, landing, expected.get("bronze"), run=run)
-    run_silver(warehouse, expected.get("silver"), strict, run)
-    return run_gold(warehouse, expected.get("gold"), run)
+    silver.run_silver(warehouse, expected.get("silver"), strict, run)
+    return gold.run_gold(warehouse, expected.get("gold"), run)
 
 
-def apply_landed_billing(warehouse: Warehouse, source: LandingSource, since: date) -> BillingChanges:
-    """Merge the billing files that landed on or after ``since`` into silver and gold.
+def apply_landed_billing(
+    warehouse: Warehouse,
+    source: LandingSource,
+    since: date | None = None,
+    expected_rows: ExpectedRows = None,
+    run: Run | None = None,
+) -> BillingChanges:
+    """Take the billing files that are new or have changed into all three layers, keeping all other raw rows.
 
-    The raw billing table is left to the next full run, which reads all files again.
+    The rows of a changed file take the place of its earlier ones, as they would in a full load. Finding
+    changes reads every file, so ``since`` can leave out the folders of earlier landing days.
     """
-    landing, run = open_landing(warehouse.spark, source), Run()
-    earlier = landing.sizes().select("source_file").filter(landing_date(F.col("source_file")) < since)
-    return merge_billing(warehouse, run.loaded(landed_rows(landing, BILLING, skip=earlier)), run)
+    table, run = warehouse.raw(BILLING), run or next_run(warehouse, BILLING)
+    stored, files = table.read(), open_landing(warehouse.spark, source).files(BILLING)
+    day = landing_date(F.col("source_file")).alias("ingest_date")
+    files = files.where(~(day < since).eqNullSafe(True)) if since else files
+    delivery = Delivery.compare(table, files.digests(), run)
+    days = partitions_of(delivery.fresh().select(day), table.partition_by)
+    landed = materialize(run.loaded(landed_rows(files.among(delivery.fresh()), BILLING)))
 
+    outdated = delivery.outdated()
+    kept, replaced = (table.read(days).join(outdated, outdated.columns, how) for how in ("left_anti", "left_semi"))
+    staged = table.stage(union_all([landed, kept]), rows_added=F.count_if(F.col("batch_id") == run.batch_id))
+    expect_rows_after("bronze", (expected_rows or {}).get("bronze"), table, staged, days)
+    if delivery.record.metrics["changed"]:
+        everything = union_all([staged.read(), stored.filter(~in_partitions(table.partition_by, days))])
+        changes = restate_billing(warehouse, union_all([landed, replaced]), everything, run, expected_rows)
+    else:
+        changes = merge_billing(warehouse, landed, run, expected_rows)
+    table.publish(staged, days, delivery.properties | {LAST_LOAD: run.started.isoformat()})
+    return changes
 
-def apply_landed_customers(warehouse: Warehouse, source: LandingSource) -> DataFrame:
-    """Load new customer extracts, upsert their outlets and return the lines that this releases from quarantine.
 
-    The typed customer table is replaced after the upsert, so its batch ids tell which loads are done.
-    """
-    run = Run()
+def _store_customers(warehouse: Warehouse, raw: DataFrame, run: Run) -> None:
+    if warehouse.dim_outlet_business.exists():
+        gold.publish_business_outlets(warehouse, clean_customers(raw), run)
+    silver.store_customers(warehouse, raw)
+
+
+def _take_in_customers(warehouse: Warehouse, source: LandingSource, run: Run) -> None:
+    """The typed customer table is replaced after the upsert, so its batch ids tell which loads are done."""
     load_feed(warehouse, source, CUSTOMER, run)
-    raw, done = warehouse.raw(CUSTOMER).read(), warehouse.customers.read()
-    waiting = raw.select("batch_id").distinct().exceptAll(done.select("batch_id").distinct()).collect()
-    upsert_outlets(warehouse, raw.filter(F.col("batch_id").isin([row.batch_id for row in waiting])), run)
-    store_customers(warehouse, raw)
+    raw, done = warehouse.raw(CUSTOMER).read(), warehouse.customers.read().select("batch_id").distinct()
+    waiting = materialize(raw.join(done, "batch_id", "left_anti"))
+    if not waiting.isEmpty():
+        upsert_outlets(warehouse, waiting, run)
+        _store_customers(warehouse, raw, run)
+
+
+def apply_landed_customers(warehouse: Warehouse, source: LandingSource) -> DataFrame:
+    """Load new customer extracts, upsert their outlets and return the lines that this releases from quarantine."""
+    run = next_run(warehouse, CUSTOMER)
+    _take_in_customers(warehouse, source, run)
     return release_quarantine(warehouse, run)
+
+
+def run_increment(
+    warehouse: Warehouse, landing: LandingSource, since: date | None = None, expected_rows: ExpectedRows = None
+) -> BillingChanges:
+    """Carry newly landed customers and billing through all three layers, as one batch on top of the stored rows.
+
+    Earlier lines of a customer who has now become known leave quarantine. A missed count in ``expected_rows``
+    leaves all billing tables as they were. After any stop, the same call finishes the work.
+    """
+    run = next_run(warehouse, BILLING, CUSTOMER)
+    _take_in_customers(warehouse, landing, run)
+    return apply_landed_billing(warehouse, landing, since, expected_rows, run)
+
+
+@dataclass(frozen=True)
+class Withdrawal:
+    """How many raw rows a withdrawn batch had, and what its going has changed."""
+
+    rows_removed: int
+    changes: BillingChanges
+
+
+def withdraw_billing_batch(warehouse: Warehouse, batch_id: str | None) -> Withdrawal:
+    """Remove a billing load from all three layers, bringing back the line versions that it had superseded.
+
+    An unknown or already withdrawn batch changes nothing. The batch's files still count as loaded, so an
+    increment takes them again only once they change; a full load does as long as they lie in the landing folder.
+    """
+    table, is_withdrawn = warehouse.raw(BILLING), F.col("batch_id").eqNullSafe(batch_id)
+    withdrawn = materialize(table.read().filter(is_withdrawn))
+    days = partitions_of(withdrawn, table.partition_by)
+    staged = table.stage(table.read(days).filter(~is_withdrawn), rebalance=False)
+    changes = restate_billing(warehouse, withdrawn, table.read().filter(~is_withdrawn), Run())
+    table.publish(staged, days)
+    return Withdrawal(**report(table.full_name, {"rows_removed": withdrawn.count()}), changes=changes)
+
+
+def refresh_masters(warehouse: Warehouse, landing: LandingSource) -> dict[str, Metrics]:
+    """Append the new or changed customer, material and calendar extracts, and rebuild their dimensions.
+
+    Returns ``files_loaded``, ``rows_added``, ``bronze_rows`` and ``dimension_rows`` by feed. If the warehouse
+    has a quarantine, the lines of customers who have become known leave it.
+    """
+    run = next_run(warehouse, CUSTOMER, MATERIAL, CALENDAR)
+
+    def outlets(raw: DataFrame) -> Metrics:
+        _store_customers(warehouse, raw, run)
+        return gold.publish_outlets(warehouse, warehouse.customers.read(), run)
+
+    def products(raw: DataFrame) -> Metrics:
+        silver.store_materials(warehouse, raw)
+        silver.store_products(warehouse, raw, run)
+        return gold.promote(warehouse.products, warehouse.dim_product, run)
+
+    builders = {CUSTOMER: outlets, MATERIAL: products, CALENDAR: partial(gold.publish_dates, warehouse, run=run)}
+
+    def refresh(feed: Feed) -> Metrics:
+        loaded, raw = load_feed(warehouse, landing, feed, run), warehouse.raw(feed).read()
+        sizes = {"bronze_rows": raw.count(), "dimension_rows": builders[feed](raw)["rows_written"]}
+        return {"files_loaded": loaded["files_loaded"], "rows_added": loaded["rows_written"], **sizes}
+
+    figures = run_together(warehouse.spark, *(partial(refresh, feed) for feed in builders))
+    if warehouse.quarantine.exists():
+        release_quarantine(warehouse, run)
+    return {feed.name: own for feed, own in zip(builders, figures)}

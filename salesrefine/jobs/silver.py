@@ -1,11 +1,14 @@
 """The cleaned layer: typed, deduplicated tables whose invoice lines all point at an outlet."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.expectations import ExpectationFailed, expect_no_orphans, expect_preserved, expect_row_count
+from salesrefine.expectations import ExpectationFailed, expect_resolved, expect_row_count
 from salesrefine.functions.numbers import sum_or_zero
 from salesrefine.jobs.gold import publish_outlets
+from salesrefine.operators.dedup import count_copies
 from salesrefine.operators.profiling import metric_rows
 from salesrefine.operators.sizing import fits_broadcast
 from salesrefine.operators.unions import stack
@@ -14,51 +17,58 @@ from salesrefine.plans.customers import clean_customers, is_unknown_member, with
 from salesrefine.plans.distributors import distributor_dimension, sheet_headers
 from salesrefine.plans.orders import clean_orders
 from salesrefine.plans.products import clean_materials, product_dimension
-from salesrefine.plans.sales import orphan_lines, resolve_customers
+from salesrefine.plans.sales import as_quarantined, customer_totals, orphan_lines, resolve_noting_orphans
 from salesrefine.session import run_together
+from salesrefine.sinks.findings import show
 from salesrefine.sinks.lineage import Run
-from salesrefine.sinks.log import Metrics, show
+from salesrefine.sinks.log import Metrics, report
 from salesrefine.sinks.tables import Staged
 from salesrefine.sources.feeds import BILLING, CUSTOMER, DISTRIBUTOR, MATERIAL, ORDERS
 from salesrefine.warehouse import Warehouse
 
 
-def _removed_rows() -> dict[str, Column]:
-    left = billing.funnel_counts()
-    return {
-        "rows_read": left["raw"],
-        "exact_repeats": left["raw"] - left["exact_dedup"],
-        "older_versions": left["exact_dedup"] - left["key_dedup"],
-    }
-
-
-def store_billing_lines(warehouse: Warehouse, raw: DataFrame, itemize: bool = False, strict: bool = False) -> Staged:
+def store_billing_lines(
+    warehouse: Warehouse, raw: DataFrame, strict: bool = False, expected_invoices: int | None = None
+) -> Staged:
     """Clean billing in one pass, and replace the table of latest lines and the credit memo fact.
 
-    The metrics say where the lines went. With ``itemize`` they account for every raw row, which
-    takes a second shuffle to tell exact repeats from older versions. With ``strict``, a line with
-    an unreadable date or number fails the job before anything is replaced.
+    The metrics say where the lines went. Nothing is replaced if the invoice lines are not as many as
+    expected or, with ``strict``, if a line has an unreadable date or number.
     """
-    typed = billing.typed_lines(raw)
     staged = warehouse.billing_lines.stage(
-        billing.counted_latest_lines(typed) if itemize else billing.latest_lines(typed),
-        **(_removed_rows() if itemize else {}),
+        billing.latest_lines(billing.typed_lines(raw)),
         **billing.route_counts(),
+        invoice_value=F.sum(F.when(F.col("route") == billing.INVOICE, F.col("net_value"))),
         test_rows=F.count_if(billing.is_test_row()),
         flagged_lines=F.count_if("has_data_quality_issues"),
     )
     if strict and staged.metrics["flagged_lines"]:
         raise ExpectationFailed(f"{staged.metrics['flagged_lines']} billing lines hold unreadable dates or numbers")
+    expect_row_count("silver", expected_invoices, staged.metrics["invoices"])
     warehouse.billing_lines.publish(staged)
     warehouse.credit_memos.publish(staged.branch(billing.CREDIT_MEMO, rows_written=staged.metrics["credit_memos"]))
     return staged
 
 
 def store_billing(warehouse: Warehouse, raw: DataFrame, itemize: bool = False) -> Metrics:
-    """Replace the invoice and credit memo facts, with customers as billed."""
-    staged = store_billing_lines(warehouse, raw, itemize)
-    warehouse.invoices.publish(staged.branch(billing.INVOICE, rows_written=staged.metrics["invoices"]))
-    return staged.metrics
+    """Replace the invoice and credit memo facts, with customers as billed.
+
+    With ``itemize`` the metrics account for every raw row. Exact repeats are then told from older versions
+    by a second pass, which shuffles only keys and digests.
+    """
+
+    def store() -> Metrics:
+        staged = store_billing_lines(warehouse, raw)
+        warehouse.invoices.publish(staged.branch(billing.INVOICE, rows_written=staged.metrics["invoices"]))
+        return staged.metrics
+
+    if not itemize:
+        return store()
+    digests = count_copies(billing.typed_lines(raw).select(*billing.LINE_KEY, billing.row_digest()))
+    counts = digests.agg(sum_or_zero("copies"), F.count("*"))
+    metrics, (rows, distinct) = run_together(warehouse.spark, store, counts.first)
+    removed = {"exact_repeats": rows - distinct, "older_versions": distinct - metrics["rows_written"]}
+    return metrics | report(warehouse.billing_lines.full_name, {"rows_read": rows, **removed})
 
 
 def store_customers(warehouse: Warehouse, raw: DataFrame) -> Metrics:
@@ -77,8 +87,8 @@ def store_products(warehouse: Warehouse, raw: DataFrame, run: Run) -> Metrics:
 
 
 def store_distributors(warehouse: Warehouse, grid: DataFrame, run: Run) -> Metrics:
-    """Log the sheets' headers and replace the silver distributor dimension."""
-    show("Distributor sheet headers", sheet_headers(grid))
+    """Replace the silver distributor dimension, and show the sheets' headers in ``distributor_sheet_headers``."""
+    show(warehouse.silver, "distributor_sheet_headers", sheet_headers(grid))
     return warehouse.distributors.replace(run.transformed(distributor_dimension(grid)))
 
 
@@ -97,14 +107,14 @@ def billed_invoices(warehouse: Warehouse) -> DataFrame:
     return billing.on_route(warehouse.billing_lines.read(), billing.INVOICE)
 
 
-def _stage_quarantine(warehouse: Warehouse, lines: DataFrame, run: Run) -> Staged:
-    orphans = orphan_lines(lines, warehouse.dim_outlet.read()).withColumn("quarantine_timestamp", F.lit(run.started))
-    return warehouse.quarantine.stage(billing.with_billing_month(orphans))
+def _stage_quarantine(warehouse: Warehouse, orphans: DataFrame, run: Run) -> Staged:
+    return warehouse.quarantine.stage(orphans.withColumn("quarantine_timestamp", F.lit(run.started)))
 
 
 def quarantine_orphans(warehouse: Warehouse, run: Run) -> Metrics:
     """Replace the quarantine by copies of all orphan lines. The invoice fact is not changed."""
-    return warehouse.quarantine.publish(_stage_quarantine(warehouse, billed_invoices(warehouse), run))
+    orphans = orphan_lines(billed_invoices(warehouse), warehouse.dim_outlet.read())
+    return warehouse.quarantine.publish(_stage_quarantine(warehouse, orphans, run))
 
 
 def ensure_unknown_member(warehouse: Warehouse, run: Run) -> None:
@@ -114,28 +124,32 @@ def ensure_unknown_member(warehouse: Warehouse, run: Run) -> None:
         warehouse.dim_outlet.replace(run.transformed(with_unknown_member(outlets)))
 
 
-def stage_resolution(warehouse: Warehouse, lines: DataFrame, run: Run) -> tuple[Staged, Staged]:
-    """Write the quarantine and the resolved rows of stored invoice lines, and check the latter as written."""
+def stage_resolution(
+    warehouse: Warehouse, lines: DataFrame, run: Run, cleaning: Metrics | None = None
+) -> tuple[Staged, Staged]:
+    """Write the quarantine and the resolved rows of stored invoice lines, and check the latter as written.
+
+    Lines meet the outlets once: the written files note the orphans, in a column that the fact leaves out.
+    The totals to check against come from the metrics of the ``cleaning`` that wrote the lines, if given.
+    """
     ensure_unknown_member(warehouse, run)
-    outlets = warehouse.dim_outlet.read()
-    rows = billing.with_billing_month(resolve_customers(lines, outlets))
-    quarantine, resolved = run_together(
-        warehouse.spark,
-        lambda: _stage_quarantine(warehouse, lines, run),
-        lambda: warehouse.invoices.stage(rows, rebalance=not fits_broadcast(outlets.select("outlet_id"))),
-    )
+    outlets = warehouse.dim_outlet.read().select("outlet_id")
+    resolved = warehouse.invoices.stage(resolve_noting_orphans(lines, outlets), rebalance=not fits_broadcast(outlets))
     written = resolved.read()
-    run_together(
-        warehouse.spark,
-        lambda: expect_preserved(lines, written, "net_value"),
-        lambda: expect_no_orphans(written.select("customer_id"), outlets.select("outlet_id")),
-    )
-    return quarantine, resolved
+    orphans = written.filter(F.col("orphan").isNotNull()).withColumn("customer_id", F.col("orphan.customer_id"))
+
+    def check() -> None:
+        before = cleaning or lines.selectExpr("count(*) AS invoices", "sum(net_value) AS invoice_value").first()
+        expect_resolved(customer_totals(written, outlets), before["invoices"], before["invoice_value"])
+
+    stage_orphans = partial(_stage_quarantine, warehouse, as_quarantined(orphans), run)
+    quarantine, _ = run_together(warehouse.spark, stage_orphans, check)
+    return quarantine, resolved.without("orphan")
 
 
-def resolve_invoices(warehouse: Warehouse, run: Run) -> Metrics:
+def resolve_invoices(warehouse: Warehouse, run: Run, cleaning: Metrics | None = None) -> Metrics:
     """Quarantine the orphans, then replace the invoice fact by its resolved rows. A failed check changes neither."""
-    quarantine, resolved = stage_resolution(warehouse, billed_invoices(warehouse), run)
+    quarantine, resolved = stage_resolution(warehouse, billed_invoices(warehouse), run, cleaning)
     warehouse.quarantine.publish(quarantine)
     return warehouse.invoices.publish(resolved)
 
@@ -170,7 +184,7 @@ def run_silver(
     """Build all cleaned tables from bronze and return ``silver_summary``.
 
     The outlet dimension is built here as well, because invoices are resolved against it. The run
-    fails if the invoice fact does not have ``expected_rows``.
+    fails, and all billing tables stay as they were, if the invoice fact would not have ``expected_rows``.
     """
     run = run or Run()
 
@@ -183,13 +197,13 @@ def run_silver(
         store_materials(warehouse, raw)
         store_products(warehouse, raw, run)
 
-    run_together(
+    cleaned, *_ = run_together(
         warehouse.spark,
-        lambda: store_billing_lines(warehouse, warehouse.raw(BILLING).read(), strict=strict),
+        lambda: store_billing_lines(warehouse, warehouse.raw(BILLING).read(), strict, expected_rows),
         build_outlets,
         build_products,
         lambda: store_distributors(warehouse, warehouse.raw(DISTRIBUTOR).read(), run),
         lambda: store_orders(warehouse, warehouse.raw(ORDERS).read(), run),
     )
-    expect_row_count("silver", expected_rows, resolve_invoices(warehouse, run)["rows_written"])
+    resolve_invoices(warehouse, run, cleaned.metrics)
     return silver_summary(warehouse)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,15 +16,24 @@ from salesrefine.session import materialize
 
 Partition = tuple[str, ...]
 
+# How Spark names the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_values(partition_by: Iterable[str]) -> Column:
+    """A row's partition, as an array of the texts that its path has."""
+    return F.array(*(F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in partition_by))
+
 
 def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """A filter on partition columns alone, so that the files of other partitions are never opened."""
-    return F.concat_ws("/", *partition_by).isin(["/".join(values) for values in partitions])
+    wanted = F.split(F.lit(" ".join("/".join(values) for values in partitions)), " ")
+    return F.array_contains(wanted, F.concat_ws("/", partition_values(partition_by)))
 
 
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
     """The partitions in which the rows lie."""
-    return sorted(map(tuple, rows.select(*partition_by).distinct().collect()))
+    return sorted(tuple(values) for (values,) in rows.select(partition_values(partition_by)).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,22 @@ class Merge:
     partitions: list[Partition]
     rewritten: DataFrame
 
+    @classmethod
+    def of(
+        cls,
+        stored: DataFrame,
+        added: DataFrame,
+        removed: DataFrame,
+        touched: Iterable[Sequence[str]],
+        keys: Sequence[str],
+        partition_by: Sequence[str],
+    ) -> "Merge":
+        """The merge that adds and removes these rows, which lie in the ``touched`` partitions."""
+        partitions = sorted(set(map(tuple, touched)))
+        changing = stored.filter(in_partitions(partition_by, partitions))
+        survivors = join_null_safe(changing, removed.select(*keys), keys, "left_anti")
+        return cls(added, removed, partitions, rewritten=survivors.unionByName(added))
+
     def partitions_under(self, value: str) -> list[Partition]:
         """The changed partitions whose first column is ``value``, without that column."""
         return [values[1:] for values in self.partitions if values[0] == value]
@@ -74,12 +99,7 @@ def plan_merge(
     columns = batch.columns
     stored, sums = stored.selectExpr(*columns), {name: F.sum(name) for name in summed}
     places = F.collect_set(F.array(*partition_by))
-
-    def merge(added: DataFrame, removed: DataFrame, touched: Iterable[Sequence[str]]) -> Merge:
-        partitions = sorted(set(map(tuple, touched)))
-        changing = stored.filter(in_partitions(partition_by, partitions))
-        survivors = join_null_safe(changing, removed.select(*keys), keys, "left_anti")
-        return Merge(added, removed, partitions, rewritten=survivors.unionByName(added))
+    merge = partial(Merge.of, stored, keys=keys, partition_by=partition_by)
 
     incoming, extent = _materialize_measuring(keep_latest(batch, keys, newest_by, **sums), places=places)
     nearby = stored.filter(within_spans_of(incoming, keys[0]))
@@ -99,6 +119,18 @@ def plan_merge(
     return merge(changes.selectExpr(*columns), removed, touched["gaining"] + touched["losing"])
 
 
+def plan_replacement(stored: DataFrame, keys: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> Merge:
+    """Put ``rows`` in the place of the stored rows of some ``keys``. A key that has none among them is deleted."""
+    stored, key = stored.selectExpr(*rows.columns), keys.columns
+    outgoing = join_null_safe(stored.filter(within_spans_of(keys, key[0])), keys, key, "left_semi")
+    changes = materialize(row_changes(outgoing, rows, key))
+    added, removed = (
+        changes.filter(F.col(side).isNotNull()).select(*key, f"{side}.*").selectExpr(*rows.columns)
+        for side in ("new", "old")
+    )
+    return Merge.of(stored, added, removed, partitions_of(added.union(removed), partition_by), key, partition_by)
+
+
 def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ between two tables that each have one row per key.
 

@@ -1,7 +1,7 @@
 """Choices that depend on how large the planner expects a DataFrame to be. None of them runs a job."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark reads less Parquet than this in a few tasks only, although it can hold a million rows.
 SMALL_INPUT_BYTES = 16 << 20
@@ -45,3 +45,11 @@ def even_out(unpacked: DataFrame, packed: DataFrame) -> DataFrame:
     if TINY_INPUT_BYTES < size < cores * BYTES_PER_BUSY_CORE:
         return unpacked.repartition(min(cores, 4 * size // TINY_INPUT_BYTES))
     return unpacked
+
+
+def plan_splits(spark: SparkSession, n_files: int, n_bytes: int) -> tuple[int, int]:
+    """The bytes per split and the number of tasks for reading files, chosen as Spark's own readers choose them."""
+    opening, largest = spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes()
+    cost = n_bytes + n_files * opening
+    split_bytes = min(largest, max(opening, -(-cost // spark.sparkContext.defaultParallelism), 1))
+    return split_bytes, max(min(-(-cost // split_bytes), n_files + n_bytes // split_bytes), 1)

@@ -2,6 +2,7 @@
 
 import os
 import re
+from contextlib import closing
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -35,8 +36,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(place)
 
 
-def folder_entries(spark: SparkSession, path: str) -> list[str]:
-    """The paths directly inside a folder; none if it is missing."""
-    file_system, place = _on_file_system(spark, path)
-    entries = file_system.listStatus(place) if file_system.exists(place) else []
-    return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries)
+class SmallFiles:
+    """A folder with a few entries, such as text files that the application reads and writes itself."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._file_system, self._folder = _on_file_system(spark, folder)
+
+    def _place(self, name: str):
+        return self._folder.suffix(f"/{name}")
+
+    def names(self) -> list[str]:
+        """The names of the entries; none if the folder is missing."""
+        entries = self._file_system.listStatus(self._folder) if self._file_system.exists(self._folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def exists(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._file_system.exists(self._place(name))
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        with closing(self._file_system.open(self._place(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write(self, name: str, text: str, draft: str) -> None:
+        """Add a file, which gets its name only once it is complete. An existing one is never replaced."""
+        with closing(self._file_system.create(self._place(draft), False)) as stream:
+            stream.write(text.encode())
+        if self.exists(name) or not self._file_system.rename(self._place(draft), self._place(name)):
+            raise FileExistsError(f"Another writer has created {self._place(name)} in the meantime.")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesrefine.functions.columns import FieldRules
-from salesrefine.functions.dates import month_label, parse_date
+from salesrefine.functions.dates import GRAINS, parse_date
 from salesrefine.functions.numbers import parse_money, parse_quantity, parse_rate, sum_or_zero
 from salesrefine.functions.text import empty_to_null, is_blank, upper_code, zero_padded
 from salesrefine.operators.dedup import count_copies, keep_latest
@@ -88,9 +88,9 @@ def typed_lines(raw: DataFrame, *also: str) -> DataFrame:
     return typed.withColumn("has_data_quality_issues", has_issues).selectExpr(*LINE_COLUMNS, *also)
 
 
-def with_billing_month(rows: DataFrame) -> DataFrame:
-    """Add ``billing_month``, by which the billing tables are partitioned."""
-    return rows.withColumn("billing_month", month_label(F.col("billing_date")))
+def with_line_key(raw: DataFrame) -> DataFrame:
+    """Raw rows with the typed key of their line, for finding rows before they are parsed."""
+    return raw.select("*", *(column for name, column in zip(RULES.fields, RULES.columns) if name in LINE_KEY))
 
 
 def is_test_row() -> Column:
@@ -99,7 +99,7 @@ def is_test_row() -> Column:
 
 
 def with_route(lines: DataFrame) -> DataFrame:
-    """Add each line's ``route`` and ``billing_month``. Test rows and other billing types are excluded."""
+    """Add each line's ``route``. Test rows and other billing types are excluded."""
     kind = F.col("billing_type")
     route = (
         F.when(is_test_row(), EXCLUDED)
@@ -107,7 +107,7 @@ def with_route(lines: DataFrame) -> DataFrame:
         .when(kind == CREDIT_MEMO_TYPE, CREDIT_MEMO)
         .otherwise(EXCLUDED)
     )
-    return with_billing_month(lines.withColumn("route", route))
+    return lines.withColumn("route", route)
 
 
 def columns_through(typed: DataFrame, last: str) -> DataFrame:
@@ -124,10 +124,16 @@ def latest_lines(typed: DataFrame) -> DataFrame:
     return with_route(keep_latest(typed, LINE_KEY, NEWEST_BY))
 
 
+def row_digest() -> Column:
+    """A hash that tells the different typed rows of one line apart, in place of shuffling them whole."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in LINE_COLUMNS)}) AS _digest")
+
+
 def counted_latest_lines(typed: DataFrame) -> DataFrame:
-    """``latest_lines`` with each line's number of rows and of distinct rows, for ``funnel_counts``."""
+    """The routes of the ``latest_lines``, with each line's number of rows and of distinct rows."""
+    narrow = typed.select(*columns_through(typed, "quantity").columns, row_digest())
     counts = {"copies": F.sum("copies"), "_distinct": F.count("*")}
-    latest = keep_latest(count_copies(typed), LINE_KEY, NEWEST_BY, **counts)
+    latest = keep_latest(count_copies(narrow).drop("_digest"), LINE_KEY, NEWEST_BY, **counts)
     return with_route(latest.withColumnRenamed("copies", "_copies"))
 
 
@@ -153,5 +159,5 @@ def funnel_counts() -> dict[str, Column]:
 
 
 def on_route(lines: DataFrame, *routes: str) -> DataFrame:
-    """The routed lines that take one of ``routes``, without route and month."""
-    return lines.filter(F.col("route").isin(*routes)).drop("route", "billing_month")
+    """The routed lines that take one of ``routes``, without their route and any period."""
+    return lines.filter(F.col("route").isin(*routes)).drop("route", *(f"billing_{grain}" for grain in GRAINS))

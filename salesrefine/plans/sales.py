@@ -40,15 +40,26 @@ def resolved_customer() -> Column:
     return F.when(F.col("is_known"), F.col("customer_id")).otherwise(UNKNOWN)
 
 
-def orphan_lines(lines: DataFrame, outlets: DataFrame) -> DataFrame:
-    """The lines whose customer is no outlet, each with its ``reason``."""
-    orphans = mark_known(lines, outlets).filter(~F.col("is_known"))
+def as_quarantined(orphans: DataFrame) -> DataFrame:
+    """The columns that the quarantine keeps of lines with their customers as billed, and each one's ``reason``."""
     return orphans.select(*QUARANTINE_COLUMNS, orphan_reason(F.col("customer_id")).alias("reason"))
 
 
+def orphan_lines(lines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """The lines whose customer is no outlet, as the quarantine keeps them."""
+    return as_quarantined(mark_known(lines, outlets).filter(~F.col("is_known")))
+
+
+def resolve_noting_orphans(lines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """``resolve_customers`` with a struct ``orphan``: null for a known customer, else its ``customer_id`` as billed."""
+    orphan = F.when(~F.col("is_known"), F.struct("customer_id"))
+    resolved = mark_known(lines, outlets).withColumns({"orphan": orphan, "customer_id": resolved_customer()})
+    return resolved.selectExpr(*lines.columns, "orphan")
+
+
 def resolve_customers(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """The same lines, with UNKNOWN as the customer of orphans."""
-    return mark_known(lines, outlets).withColumn("customer_id", resolved_customer()).selectExpr(*lines.columns)
+    return resolve_noting_orphans(lines, outlets).drop("orphan")
 
 
 def with_outlet(lines: DataFrame, outlets: DataFrame, *attributes: str) -> DataFrame:
@@ -81,3 +92,8 @@ def daily_sales(resolved: DataFrame) -> DataFrame:
     """Sales by day, outlet and material. A null day or material is a group of its own."""
     grain = ("billing_date", F.col("customer_id").alias("outlet_id"), "material_id")
     return resolved.groupBy(*grain).agg(*sales_totals(), distinct_documents())
+
+
+def under_billing_names(sales: DataFrame) -> DataFrame:
+    """Daily sales with the names that billing uses: ``customer_id`` and ``transaction_count``."""
+    return sales.withColumnsRenamed({"outlet_id": "customer_id", "distinct_billing_docs": "transaction_count"})

@@ -20,8 +20,8 @@ from salesrefine.plans import billing
 from salesrefine.plans.billing import LINE_KEY
 from salesrefine.plans.sales import distinct_documents, sales_totals
 from salesrefine.session import materialize
+from salesrefine.sinks.findings import show
 from salesrefine.sinks.lineage import LOAD_STAMPS
-from salesrefine.sinks.log import show
 from salesrefine.sources.feeds import BILLING
 
 FORMATTED_FIELDS = ("fkdat", "erdat", "aedat", "matnr", "fkimg", "netwr", "mwsbp", "zzunitprice", "zzdiscpct")
@@ -76,11 +76,15 @@ def billing_cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def billing_null_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Nulls in the key dates, amounts and codes of the invoice lines. Logs a few lines without a billing date."""
-    invoices = open_data(spark, source).lines(billing.INVOICE, through="currency")
+    """Nulls in the key dates, amounts and codes of the invoice lines.
+
+    A few lines without a billing date are shown in the table ``undated_invoice_lines``.
+    """
+    data = open_data(spark, source)
+    invoices = data.lines(billing.INVOICE, through="currency")
     undated = examples(F.col("billing_date").isNull(), [*LINE_KEY, "created_date", "customer_id", "net_value"])
     profile = materialize(null_profile(invoices, KEY_MEASURES, undated=undated))
-    show("Invoice lines without a billing date", profile.limit(1).select(F.inline("undated")))
+    show(data.findings, "undated_invoice_lines", profile.limit(1).select(F.inline("undated")))
     return profile.drop("undated")
 
 
@@ -108,9 +112,10 @@ def billing_most_repeated_line(spark: SparkSession, source: Source) -> DataFrame
 def billing_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The lines sent more than once, ranked by copies, with the spread of their versions.
 
-    All rows of the first one are shown in the log; ``billing_most_repeated_line`` returns them.
+    All rows of the first one are shown in the table ``most_repeated_billing_line``.
     """
-    typed = open_data(spark, source).typed_lines
+    data = open_data(spark, source)
+    typed = data.typed_lines
     repeated = (
         count_copies(typed.drop(*LOAD_STAMPS))
         .groupBy(*LINE_KEY)
@@ -123,7 +128,7 @@ def billing_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
         .filter(F.col("copies") > 1)
     )
     ranked = with_position(repeated, [F.desc("copies"), *LINE_KEY])
-    show("Rows of the most repeated billing line", _rows_of_first_line(typed, ranked))
+    show(data.findings, "most_repeated_billing_line", _rows_of_first_line(typed, ranked))
     return ranked
 
 

@@ -1,5 +1,8 @@
 """Looking at what has landed, before loading it."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ def landing_inventory(spark: SparkSession, source: LandingSource) -> DataFrame:
     folder = F.regexp_extract("source_file", "(?s)^(.*)/", 1).alias("folder")
     return (
         open_landing(spark, source)
+        .files()
         .sizes()
         .select(folder, "size")
         .groupBy("folder")
@@ -31,9 +35,13 @@ def landing_header_drift(spark: SparkSession, source: LandingSource) -> DataFram
     sent = F.coalesce(*(F.when(test, header_names(F.col("header"), feed.separator)) for test, feed in is_feed))
     expected = F.coalesce(*(F.when(test, F.lit(list(feed.fields))) for test, feed in is_feed))
     differences = {"missing_fields": ("expected", "sent"), "extra_fields": ("sent", "expected")}
+    landing = open_landing(spark, source)
+    feed_name = F.coalesce(*(F.when(landing.holds(feed), feed.name) for feed in DELIMITED_FEEDS))
     return (
-        open_landing(spark, source)
-        .headers(DELIMITED_FEEDS)
+        landing.files()
+        .where(reduce(or_, map(landing.holds, DELIMITED_FEEDS)))
+        .blocks(with_body=False)
+        .withColumn("feed", feed_name)
         .groupBy("feed", "header")
         .agg(F.count("*").alias("files"), F.min("source_file").alias("first_file"))
         .withColumns({"sent": sent, "expected": expected})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesrefine.jobs.audit import audit_landed_files
 from salesrefine.jobs.bronze import load_feed, run_bronze, store_rescued_records
 from salesrefine.sinks.lineage import Run
 from salesrefine.sources import feeds
@@ -77,3 +78,11 @@ def landing_rescued_records(spark: SparkSession, landing: LandingSource) -> Data
 def bronze_layer_run(spark: SparkSession, landing: LandingSource) -> DataFrame:
     """Load all seven feeds and summarise their tables. ``run_bronze`` does so in named schemas, with checks."""
     return run_bronze(Warehouse.scratch(spark), landing)
+
+
+def landing_file_audit(spark: SparkSession, landing: LandingSource) -> DataFrame:
+    """Load all feeds, and say for every landed file how many raw rows it gave, or why it gave none."""
+    warehouse = Warehouse.scratch(spark)
+    run_bronze(warehouse, landing)
+    audit_landed_files(warehouse, landing)
+    return warehouse.file_audit.read()

@@ -6,12 +6,12 @@ from salesrefine.datasets import Source, business_rows, open_data
 from salesrefine.jobs import gold, silver
 from salesrefine.jobs.bronze import import_history
 from salesrefine.jobs.refresh import run_all_layers
-from salesrefine.plans.billing import with_billing_month
-from salesrefine.queries.silver import warehouse_over_exports
+from salesrefine.queries.silver import attach_exports, warehouse_for
 from salesrefine.session import run_together
 from salesrefine.sinks.lineage import Run
-from salesrefine.sources.feeds import CALENDAR, CUSTOMER, DISTRIBUTOR, MATERIAL
-from salesrefine.warehouse import Warehouse
+from salesrefine.sources.feeds import BILLING, CALENDAR, CUSTOMER, DISTRIBUTOR, MATERIAL
+from salesrefine.sources.landing import open_landing
+from salesrefine.warehouse import Warehouse, grain_for
 
 
 def gold_dim_outlet(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,18 +53,19 @@ def gold_dim_date(spark: SparkSession, source: Source) -> DataFrame:
 
 def gold_fact_sales_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Publish sales by day, outlet and material, straight from raw billing."""
-    warehouse = Warehouse.scratch(spark)
-    gold.publish_daily_sales(warehouse, open_data(spark, source).resolved_invoices, Run())
+    data = open_data(spark, source)
+    warehouse = warehouse_for(data.raw(BILLING))
+    gold.publish_daily_sales(warehouse, data.resolved_invoices, Run())
     return business_rows(warehouse.daily_sales)
 
 
 def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """Store what the star needs of the silver layer, publish the star and summarise it."""
     data, run = open_data(spark, folder), Run()
-    warehouse = warehouse_over_exports(spark, folder, CALENDAR)
+    warehouse = attach_exports(warehouse_for(data.raw(BILLING)), folder, CALENDAR)
     run_together(
         spark,
-        lambda: warehouse.invoices.replace(with_billing_month(data.resolved_invoices)),
+        lambda: warehouse.invoices.replace(data.resolved_invoices),
         lambda: silver.store_customers(warehouse, data.raw(CUSTOMER)),
         lambda: silver.store_products(warehouse, data.raw(MATERIAL), run),
         lambda: silver.store_distributors(warehouse, data.raw(DISTRIBUTOR), run),
@@ -74,7 +75,7 @@ def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """Start the appending raw tables from their exports, run all layers on the landed files, and give daily sales."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark, grain_for(open_landing(spark, folder).files(BILLING).total_bytes()))
     import_history(warehouse, folder)
     run_all_layers(warehouse, folder)
     return business_rows(warehouse.daily_sales)

@@ -2,16 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrefine.datasets import Source, open_data
+from salesrefine.functions.columns import named
+from salesrefine.functions.numbers import sum_or_zero
+from salesrefine.jobs.bronze import import_history
 from salesrefine.jobs.gold import publish_daily_sales, publish_outlets
 from salesrefine.jobs.incremental import merge_billing, release_quarantine, upsert_outlets
-from salesrefine.jobs.silver import resolve_invoices, store_billing
+from salesrefine.jobs.refresh import run_increment, withdraw_billing_batch
+from salesrefine.jobs.silver import resolve_invoices, store_billing, store_customers
+from salesrefine.operators.unions import stack
 from salesrefine.plans.billing import LINE_KEY
 from salesrefine.plans.sales import resolve_customers
-from salesrefine.queries.silver import warehouse_with_invoices
+from salesrefine.queries.silver import warehouse_for, warehouse_with_invoices
+from salesrefine.session import materialize, run_together
 from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CUSTOMER
 from salesrefine.sources.landing import open_landing
@@ -25,7 +31,7 @@ NEW_SINCE = date(2025, 1, 1)
 def fact_billing_incremental_merge(spark: SparkSession, source: Source, since: date = NEW_SINCE) -> DataFrame:
     """Merge the billing that landed ``since`` into the invoice fact, and list inserted, updated and deleted lines."""
     raw, is_new = open_data(spark, source).raw(BILLING), F.col("ingest_date") >= since
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse_for(raw)
     store_billing(warehouse, raw.filter(~is_new))
     changes = merge_billing(warehouse, raw.filter(is_new), Run()).invoice_lines
     values = (f"{side}.{name} AS {side}_{name}" for name in ("changed_date", "net_value") for side in ("old", "new"))
@@ -35,14 +41,14 @@ def fact_billing_incremental_merge(spark: SparkSession, source: Source, since: d
 def daily_sales_late_restatement(spark: SparkSession, source: Source, since: date = NEW_SINCE) -> DataFrame:
     """Refresh the days of daily sales that the billing landed ``since`` affects, and list those that changed."""
     data, is_new = open_data(spark, source), F.col("ingest_date") >= since
-    warehouse = warehouse_with_invoices(spark, data, data.raw(BILLING).filter(~is_new))
+    warehouse = warehouse_with_invoices(data, data.raw(BILLING).filter(~is_new))
     publish_daily_sales(warehouse, resolve_customers(warehouse.invoices.read(), warehouse.dim_outlet.read()), Run())
     return merge_billing(warehouse, data.raw(BILLING).filter(is_new), Run()).restated_days
 
 
 def _upsert_landed_customers(warehouse: Warehouse, folder: str) -> DataFrame:
-    run = Run()
-    return upsert_outlets(warehouse, run.loaded(landed_rows(open_landing(warehouse.spark, folder), CUSTOMER)), run)
+    run, files = Run(), open_landing(warehouse.spark, folder).files(CUSTOMER)
+    return upsert_outlets(warehouse, run.loaded(landed_rows(files, CUSTOMER)), run)
 
 
 def dim_outlet_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +63,59 @@ def dim_outlet_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
     """Release the quarantined lines whose customers arrive in the landed extracts, and list them."""
     data = open_data(spark, folder)
-    warehouse = warehouse_with_invoices(spark, data, data.raw(BILLING))
+    warehouse = warehouse_with_invoices(data, data.raw(BILLING))
     resolve_invoices(warehouse, Run())
     _upsert_landed_customers(warehouse, folder)
     released = release_quarantine(warehouse, Run())
     return released.selectExpr(*LINE_KEY, "customer_id AS outlet_id", "billing_date", "material_id", "net_value")
+
+
+def _built_from_exports(spark: SparkSession, folder: str) -> Warehouse:
+    """A scratch warehouse whose billing and customer tables, in all three layers, are built from the exports."""
+    data, run = open_data(spark, folder), Run()
+    warehouse = warehouse_for(data.raw(BILLING))
+    run_together(
+        spark,
+        lambda: import_history(warehouse, folder, [BILLING, CUSTOMER]),
+        lambda: store_customers(warehouse, data.raw(CUSTOMER)),
+        lambda: resolve_invoices(warehouse_with_invoices(data, data.raw(BILLING), warehouse), run),
+    )
+    publish_daily_sales(warehouse, warehouse.invoices.read(), run)
+    return warehouse
+
+
+def _daily_totals(warehouse: Warehouse) -> DataFrame:
+    """The rows and net value of each day of each fact, as they are stored now."""
+    values = dict.fromkeys((warehouse.invoices, warehouse.credit_memos, warehouse.quarantine), "net_value")
+    values[warehouse.daily_sales] = "total_net_value AS net_value"
+    facts = {table.name: table.read().selectExpr("billing_date", value) for table, value in values.items()}
+    totals = {"rows": F.count("*"), "net_value": F.sum("net_value")}
+    return materialize(stack("table_name", facts).groupBy("table_name", "billing_date").agg(*named(totals)))
+
+
+def landing_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the landed billing and customers through all layers, and give each fact's days before and after."""
+    warehouse = _built_from_exports(spark, folder)
+    sides = {"before": _daily_totals(warehouse)}
+    run_increment(warehouse, folder)
+    sides["after"] = _daily_totals(warehouse)
+
+    def on(side: str, figure: str) -> Column:
+        return F.when(F.col("side") == side, F.col(figure))
+
+    rows = {f"rows_{side}": sum_or_zero(on(side, "rows")) for side in sides}
+    values = {f"net_value_{side}": F.sum(on(side, "net_value")).cast("decimal(35,2)") for side in sides}
+    return stack("side", sides).groupBy("table_name", "billing_date").agg(*named(rows | values))
+
+
+def billing_batch_rollback(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
+    """Withdraw a billing load, by default the largest, and list the invoice lines that go, return or change back."""
+    warehouse = _built_from_exports(spark, folder)
+    if batch_id is None:
+        loads = open_data(spark, folder).raw(BILLING).groupBy("batch_id").count()
+        batch_id = next((row.batch_id for row in loads.orderBy(F.desc("count"), "batch_id").take(1)), None)
+    changes = withdraw_billing_batch(warehouse, batch_id).changes.invoice_lines
+    renamed = changes.replace({"DELETE": "REMOVED", "INSERT": "RESTORED", "UPDATE": "REVERTED"}, subset="change_type")
+    shown = ("billing_date", "customer_id", "net_value")
+    values = (f"{side}.{name} AS {side}_{name}" for name in shown for side in ("old", "new"))
+    return renamed.selectExpr(*LINE_KEY, "change_type", *values)

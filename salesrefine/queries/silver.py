@@ -1,33 +1,43 @@
 """The jobs of the cleaned layer. Each returns the stored rows without partition columns and run stamps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from salesrefine.datasets import SalesData, Source, business_rows, open_data
 from salesrefine.jobs import silver
 from salesrefine.jobs.gold import publish_outlets
+from salesrefine.operators.sizing import estimated_bytes
 from salesrefine.session import run_together
 from salesrefine.sinks.lineage import Run
+from salesrefine.sinks.log import Metrics
 from salesrefine.sources.feeds import BILLING, CUSTOMER, DISTRIBUTOR, MATERIAL, ORDERS, Feed
-from salesrefine.warehouse import Warehouse
+from salesrefine.warehouse import Warehouse, grain_for
 
 
-def warehouse_over_exports(spark: SparkSession, folder: str, *feeds: Feed) -> Warehouse:
-    """A scratch warehouse whose raw tables of ``feeds`` are the exports in ``folder``, read where they lie."""
-    warehouse = Warehouse.scratch(spark)
+def warehouse_for(rows: DataFrame) -> Warehouse:
+    """A scratch warehouse for facts that are made from these rows, partitioned by day unless that gives tiny files."""
+    return Warehouse.scratch(rows.sparkSession, grain_for(estimated_bytes(rows)))
+
+
+def attach_exports(warehouse: Warehouse, folder: str, *feeds: Feed) -> Warehouse:
+    """The warehouse, with the exports in ``folder`` as the raw tables of ``feeds``, read where they lie."""
     for feed in feeds:
-        warehouse.bronze.attach(feed.table, StructType.fromDDL(feed.raw_schema), feed.export_path(folder))
+        warehouse.raw(feed).attach(feed.raw_schema, feed.export_path(folder))
     return warehouse
 
 
-def warehouse_with_invoices(spark: SparkSession, data: SalesData, raw_billing: DataFrame) -> Warehouse:
-    """A scratch warehouse that has the outlet dimension and the unresolved facts of ``raw_billing``."""
-    warehouse = Warehouse.scratch(spark)
-    run_together(
-        spark,
+def _store_invoices_and_outlets(warehouse: Warehouse, data: SalesData, raw_billing: DataFrame) -> Metrics:
+    cleaning, _ = run_together(
+        warehouse.spark,
         lambda: silver.store_billing(warehouse, raw_billing),
         lambda: publish_outlets(warehouse, data.customers, Run()),
     )
+    return cleaning
+
+
+def warehouse_with_invoices(data: SalesData, raw_billing: DataFrame, warehouse: Warehouse | None = None) -> Warehouse:
+    """A warehouse, by default a new one, with the outlet dimension and the unresolved facts of ``raw_billing``."""
+    warehouse = warehouse or warehouse_for(raw_billing)
+    _store_invoices_and_outlets(warehouse, data, raw_billing)
     return warehouse
 
 
@@ -38,15 +48,17 @@ def billing_typed_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def silver_fact_billing(spark: SparkSession, source: Source) -> DataFrame:
     """Build the invoice fact: the latest version of each line, if it is an invoice and no test row."""
-    warehouse = Warehouse.scratch(spark)
-    silver.store_billing(warehouse, open_data(spark, source).raw(BILLING), itemize=True)
+    raw = open_data(spark, source).raw(BILLING)
+    warehouse = warehouse_for(raw)
+    silver.store_billing(warehouse, raw, itemize=True)
     return business_rows(warehouse.invoices)
 
 
 def silver_fact_credit_memo(spark: SparkSession, source: Source) -> DataFrame:
     """Build the credit memo fact from the same latest lines as the invoices."""
-    warehouse = Warehouse.scratch(spark)
-    silver.store_billing(warehouse, open_data(spark, source).raw(BILLING))
+    raw = open_data(spark, source).raw(BILLING)
+    warehouse = warehouse_for(raw)
+    silver.store_billing(warehouse, raw)
     return business_rows(warehouse.credit_memos)
 
 
@@ -74,7 +86,7 @@ def silver_orders_clean(spark: SparkSession, source: Source) -> DataFrame:
 def silver_quarantine_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Copy the invoice lines whose customer is no outlet to quarantine, each with its reason."""
     data = open_data(spark, source)
-    warehouse = warehouse_with_invoices(spark, data, data.raw(BILLING))
+    warehouse = warehouse_with_invoices(data, data.raw(BILLING))
     silver.quarantine_orphans(warehouse, Run())
     return business_rows(warehouse.quarantine)
 
@@ -82,11 +94,12 @@ def silver_quarantine_customers(spark: SparkSession, source: Source) -> DataFram
 def silver_resolve_unknown(spark: SparkSession, source: Source) -> DataFrame:
     """Point the orphans of the stored invoice fact at the UNKNOWN outlet, keeping all totals."""
     data = open_data(spark, source)
-    warehouse = warehouse_with_invoices(spark, data, data.raw(BILLING))
-    silver.resolve_invoices(warehouse, Run())
+    warehouse = warehouse_for(data.raw(BILLING))
+    silver.resolve_invoices(warehouse, Run(), _store_invoices_and_outlets(warehouse, data, data.raw(BILLING)))
     return business_rows(warehouse.invoices)
 
 
 def silver_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build all cleaned tables and summarise them. ``run_silver`` does so in named schemas, with a row count check."""
-    return silver.run_silver(warehouse_over_exports(spark, folder, BILLING, CUSTOMER, MATERIAL, ORDERS, DISTRIBUTOR))
+    warehouse = warehouse_for(open_data(spark, folder).raw(BILLING))
+    return silver.run_silver(attach_exports(warehouse, folder, BILLING, CUSTOMER, MATERIAL, ORDERS, DISTRIBUTOR))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesrefine.datasets import business_rows, open_data
-from salesrefine.sources.exports import stream_export
+from salesrefine.queries.silver import warehouse_for
+from salesrefine.sources.exports import read_export, stream_export
 from salesrefine.sources.feeds import BILLING, ORDERS
 from salesrefine.streaming.billing import maintain_plant_sales, watch_load_quality
 from salesrefine.streaming.orders import count_hourly_orders, raise_unbilled_orders, track_order_states
@@ -12,7 +13,7 @@ from salesrefine.warehouse import Warehouse
 
 def orders_stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every order, and how often it was sent."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse_for(read_export(spark, folder, ORDERS))
     track_order_states(warehouse, stream_export(spark, folder, ORDERS))
     return warehouse.order_states.read().select(
         "orderid", "sapbillingdoc", "repid", "outlet", "paymentterms", "syncstatus",
@@ -22,21 +23,21 @@ def orders_stream_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Different orders per local hour of capture and channel."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse_for(read_export(spark, folder, ORDERS))
     count_hourly_orders(warehouse, stream_export(spark, folder, ORDERS))
     return business_rows(warehouse.hourly_orders)
 
 
 def orders_stream_unbilled(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose invoice did not land within a week."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse_for(read_export(spark, folder, BILLING))
     raise_unbilled_orders(warehouse, stream_export(spark, folder, ORDERS), stream_export(spark, folder, BILLING))
     return business_rows(warehouse.unbilled_orders)
 
 
 def billing_stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales per plant, with corrections replacing what they supersede."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse_for(read_export(spark, folder, BILLING))
     maintain_plant_sales(warehouse, stream_export(spark, folder, BILLING))
     return business_rows(warehouse.plant_sales)
 

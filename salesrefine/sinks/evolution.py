@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from salesrefine.functions.columns import computed_once, let, named
 from salesrefine.operators.unions import stack
-from salesrefine.sinks.log import Metrics
-from salesrefine.sinks.tables import LOAD_ID, AppendTable
+from salesrefine.sinks.tables import LOAD_ID, AppendTable, Staged
 
 EXTRA_FIELDS = "extra_fields"
 TOP_LEVEL = ""
-# Junk headers or ids used as keys must not widen a table without end. Beyond this many added
-# columns, fields stay in ``extra_fields`` only.
-MAX_ADDED_COLUMNS = 200
 
 # The added columns of the row (TOP_LEVEL) and of each nested array, by the array's name.
 AddedColumns = Mapping[str, Sequence[str]]
@@ -53,8 +50,16 @@ class Evolution:
     def _names(self, level: str, extras: Column) -> Column:
         return F.transform(F.map_keys(extras), lambda field: column_name(field, self._taken[level]))
 
-    def _value(self, level: str, extras: Column, column: str) -> Column:
-        return F.get(F.map_values(extras), (F.array_position(self._names(level, extras), column) - 1).cast("int"))
+    def _values(self, level: str, extras: Column, columns: Sequence[str]) -> Column:
+        """An array with the value of each column. The fields are named once, however many columns there are."""
+
+        def pick(names: Column) -> Column:
+            def value(column: Column) -> Column:
+                return F.get(F.map_values(extras), (F.array_position(names, column) - 1).cast("int"))
+
+            return F.transform(F.split(F.lit(" ".join(columns)), " "), value)
+
+        return F.when(extras.isNotNull(), let(self._names(level, extras), pick))
 
     def added_so_far(self, stored: StructType) -> AddedColumns:
         """The columns that earlier loads have added to a table."""
@@ -64,36 +69,41 @@ class Evolution:
         }
 
     def discover(self, rows: DataFrame, added: AddedColumns) -> AddedColumns:
-        """The columns that the rows need beyond those already ``added``; the most frequent fields come first."""
+        """All columns that the rows need beyond those already ``added``."""
 
-        def new_names(level: str) -> DataFrame:
+        def names(level: str) -> DataFrame:
             extras = F.col(EXTRA_FIELDS) if level == TOP_LEVEL else F.explode(F.col(level)[EXTRA_FIELDS])
-            names = rows.select(extras.alias("extras")).select(F.explode(self._names(level, F.col("extras"))))
-            return names.toDF("name").filter(~F.col("name").isin(list(added[level])))
+            return rows.select(extras.alias("extras")).select(F.explode(self._names(level, F.col("extras"))))
 
-        room = max(MAX_ADDED_COLUMNS - sum(map(len, added.values())), 0)
-        counted = stack("level", {level: new_names(level) for level in self._taken}).groupBy("level", "name").count()
+        sent = stack("level", {level: names(level) for level in self._taken}).distinct().collect()
         found: dict[str, list[str]] = {}
-        for level, name, _ in sorted(counted.orderBy(F.desc("count"), "level", "name").take(room)):
+        for level, name in sorted(set(map(tuple, sent)) - {(level, name) for level in added for name in added[level]}):
             found.setdefault(level, []).append(name)
         return found
 
     def widen(self, rows: DataFrame, columns: AddedColumns) -> DataFrame:
         """Add the columns, each filled from ``extra_fields`` and null where the field was not sent."""
+        present = _levels(rows.schema)
 
         def widen_element(level: str, element: Column) -> Column:
-            extras = element[EXTRA_FIELDS]
-            for column in columns[level]:
-                element = element.withField(column, self._value(level, extras, column))
-            return element
+            def with_values(values: Column) -> Column:
+                fields = {name: element[name] for name in present[level]}
+                return F.struct(*named(fields | {name: values[at] for at, name in enumerate(columns[level])}))
+
+            values = self._values(level, element[EXTRA_FIELDS], columns[level])
+            return F.when(element.isNotNull(), let(values, with_values))
 
-        top = {name: self._value(TOP_LEVEL, F.col(EXTRA_FIELDS), name) for name in columns.get(TOP_LEVEL, ())}
-        nested = {level: F.transform(level, partial(widen_element, level)) for level in columns if level != TOP_LEVEL}
-        return rows.withColumns(top | nested)
+        for level, names in columns.items():
+            if names and level == TOP_LEVEL:
+                rows = rows.withColumn("_added", computed_once(self._values(level, F.col(EXTRA_FIELDS), names)))
+                rows = rows.selectExpr("*", *(f"_added[{at}] AS `{name}`" for at, name in enumerate(names)))
+            elif names:
+                rows = rows.withColumn(level, F.transform(level, partial(widen_element, level)))
+        return rows.drop("_added")
 
 
-def append_evolving(table: AppendTable, rows: DataFrame, load: str, **metrics: Column) -> Metrics:
-    """Append parsed rows, with a column for every field that this load or an earlier one has met.
+def stage_evolving(table: AppendTable, rows: DataFrame, **metrics: Column) -> Staged:
+    """Write parsed rows, with a column for every field that this load or an earlier one has met.
 
     The table's definition remembers the columns between runs. Only a load that brings a new field
     is written a second time, so the values of that first load are in the new column too.
@@ -103,4 +113,4 @@ def append_evolving(table: AppendTable, rows: DataFrame, load: str, **metrics: C
     staged = table.stage(evolution.widen(rows, added), **metrics)
     if found := evolution.discover(staged.read(), added):
         staged = table.stage(evolution.widen(staged.read(), found), **metrics)
-    return table.append(staged, load)
+    return staged

@@ -1,8 +1,9 @@
 """The identity of a run, stamped on every row that it stores."""
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ class Run:
     batch_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    @classmethod
+    def after(cls, earlier: Iterable[datetime]) -> "Run":
+        """A run that starts now, or just after the latest of some instants if that is later."""
+        return cls(started=max([datetime.now(UTC), *(instant + timedelta(microseconds=1) for instant in earlier)]))
+
     def loaded(self, rows: DataFrame) -> DataFrame:
         """Add ``ingest_timestamp`` and ``batch_id``."""
         return self._stamp(rows, *LOAD_STAMPS)

@@ -3,14 +3,8 @@
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame
-
-from salesrefine.session import scratch_folder
-
 logger = logging.getLogger("salesrefine")
 
-MOST_LOGGED_ROWS = 100
-
 Metrics = dict[str, Any]
 
 
@@ -18,15 +12,3 @@ def report(subject: str, metrics: Metrics, level: int = logging.INFO) -> Metrics
     """Log a job's figures and hand them on."""
     logger.log(level, "%s: %s", subject, ", ".join(f"{name}={value}" for name, value in metrics.items()))
     return metrics
-
-
-def show(title: str, rows: DataFrame) -> None:
-    """Log the rows, if there are any. If they are too many for a log, it names a folder that has them all."""
-    first = rows.take(MOST_LOGGED_ROWS + 1)
-    lines = [str(row.asDict()) for row in first[:MOST_LOGGED_ROWS]]
-    if len(first) > MOST_LOGGED_ROWS:
-        folder = scratch_folder(rows.sparkSession, "shown")
-        rows.write.parquet(folder)
-        lines.append(f"All rows are in {folder}")
-    if lines:
-        logger.info("%s:\n  %s", title, "\n  ".join(lines))

@@ -1,8 +1,9 @@
-"""Publishing Parquet folders as catalog tables, so that a stop at any moment loses nothing.
+"""Publishing Parquet folders as tables, so that a stop at any moment loses nothing.
 
-Rows are always written to a new folder, and the catalog is pointed at it once it is complete. A
-table can therefore be rebuilt from its own rows and checked before anyone sees it. Tables are
-external: replacing or dropping one removes no file. One writer per table at a time is assumed.
+Rows are always written to a new folder. Once it is complete, the table's layout is saved, and the catalog is
+pointed at it. A table can therefore be rebuilt from its own rows and checked before anyone sees it, and a new
+process finds the last complete one from its folder alone. Tables are external: replacing or dropping one removes
+no file. One writer per table at a time is assumed.
 """
 
 import uuid
@@ -10,36 +11,32 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesrefine.functions.columns import named
-from salesrefine.operators.merge import Partition, in_partitions
+from salesrefine.functions.dates import period_label
+from salesrefine.operators.merge import Partition, in_partitions, partition_values
 from salesrefine.paths import absolute, make_folder
 from salesrefine.session import no_rows
+from salesrefine.sinks.catalog import CatalogEntry, Schema
+from salesrefine.sinks.layouts import Layout, SavedLayout
 from salesrefine.sinks.log import Metrics, report
 
 LOAD_ID = "load_id"
+# The folder in a table's home that holds its layout.
+LAYOUT_FOLDER = "layout"
+
+Properties = Mapping[str, str] | None
 
 
 class MissingTable(LookupError):
     """A table was read before the job that builds it had run."""
 
 
-def _identifier(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _assignments(values: Iterable[tuple[str, str]]) -> str:
-    return "(" + ", ".join(f"{_identifier(name)} = {_literal(value)}" for name, value in values) + ")"
-
-
 @dataclass(frozen=True)
 class Staged:
     """Rows that are completely written but not yet part of a table."""
@@ -64,42 +61,37 @@ class Staged:
             for values in self.partitions
         }
 
+    def without(self, *columns: str) -> "Staged":
+        """The same files, with some of their columns left out."""
+        return replace(self, columns=StructType([item for item in self.columns if item.name not in columns]))
+
     def branch(self, value: str, **metrics: int) -> "Staged":
         """The rows whose first partition column is ``value``, so that one write can feed several tables."""
         column, *rest = self.partition_by
         return replace(
-            self,
+            self.without(column),
             folder=f"{self.folder}/{column}={value}",
-            columns=StructType([item for item in self.columns if item.name != column]),
             partition_by=rest,
             partitions=[values[1:] for values in self.partitions if values[0] == value],
             metrics=metrics,
         )
 
 
-class Schema:
-    """A catalog schema, created on first use; at ``location`` if given, else where the catalog puts it."""
+def stage_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **metrics: Column) -> Staged:
+    """Write rows to a new folder, measuring ``rows_written`` and ``metrics`` in the same pass.
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
-        self.spark = spark
-        self.name = name
-        self._location = location and absolute(location)
-
-    def create(self) -> None:
-        """Create the schema if it is missing."""
-        place = f" LOCATION {_literal(self._location)}" if self._location else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.name)}{place}")
-
-    def attach(self, name: str, columns: StructType, path: str) -> None:
-        """Register Parquet files that lie elsewhere as a table, to be read but never written."""
-        self.create()
-        self.spark.catalog.createTable(_identifier(f"{self.name}.{name}"), absolute(path), "parquet", columns)
-
-    @cached_property
-    def folder(self) -> str:
-        """The folder that holds the schema's files. A schema that exists keeps the one it has."""
-        self.create()
-        return self.spark.catalog.getDatabase(_identifier(self.name)).locationUri
+    Columns whose names start with an underscore serve the metrics and are not stored. Partition values
+    must need no escaping in a path.
+    """
+    metrics = {"rows_written": F.count("*"), **metrics}
+    if partition_by:
+        metrics["partitions"] = F.collect_set(partition_values(partition_by))
+    observation = Observation()
+    stored = rows.observe(observation, *named(metrics)).drop(*(name for name in rows.columns if name[0] == "_"))
+    stored.write.partitionBy(*partition_by).parquet(folder)
+    measured = observation.get
+    partitions = sorted(map(tuple, measured.pop("partitions", ())))
+    return Staged(rows.sparkSession, folder, stored.schema, partition_by, partitions, measured)
 
 
 class Table:
@@ -110,159 +102,176 @@ class Table:
         self.schema = schema
         self.name = name
         self.full_name = f"{schema.name}.{name}"
-        self.partition_by = self._split_files_by = tuple(partition_by)
-        self._id = _identifier(self.full_name)
-        self._successor = _identifier(f"{self.full_name}__next")
-        self._last_published: dict[str, dict[Partition, str]] = {}
+        self.partition_by = tuple(partition_by)
+        self._entry = CatalogEntry(self.spark, self.full_name)
+        self._lock = RLock()
+
+    @property
+    def home(self) -> str:
+        """The folder under which all files of this table lie, those of earlier versions too."""
+        return f"{self.schema.folder}/{self.name}"
+
+    def new_folder(self) -> str:
+        """A path in ``home`` that does not exist yet."""
+        return f"{self.home}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
     def exists(self) -> bool:
-        """Whether the table exists. A switch that was stopped half way is completed first."""
-        return self.spark.catalog.tableExists(self._id) or self._complete_switch()
+        """Whether the table exists. One that is stored but that the catalog lacks or shows outdated is registered."""
+        return self._current() is not None or self._entry.exists()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
         if not self.exists():
             raise MissingTable(f"Table {self.full_name} does not exist; run the job that builds it first.")
-        rows = self.spark.table(self._id)
+        rows = self.spark.table(self._entry.identifier)
         return rows if partitions is None else rows.filter(in_partitions(self.partition_by, partitions))
 
     def partitions(self) -> list[Partition]:
-        """The table's partitions, from the catalog."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._id}").collect()
-        return [tuple(part.split("=", 1)[1] for part in row.partition.split("/")) for row in listed]
+        """The table's partitions."""
+        return sorted(self._layout().locations)
 
     def location(self, partition: Partition = ()) -> str:
-        """The folder that the catalog names for a partition, or for the table."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._id} {self._spec(partition) if partition else ''}")
-        return next(row.data_type for row in details.collect() if row.col_name == "Location")
+        """The folder of a partition, or that of the table's last write."""
+        return self._layout().locations[partition] if partition else self._layout().folder
 
     def folders(self) -> list[str]:
         """The folders from which the table's current rows are read."""
-        return [self.location(partition) for partition in (self.partitions() if self.partition_by else [()])]
+        layout = self._layout()
+        return list(layout.locations.values()) if layout.partition_by else [layout.folder]
 
     def describe(self) -> DataFrame:
         """The names and types of the table's columns."""
-        return self.spark.sql(f"DESCRIBE TABLE {self._id}")
+        self._current()
+        return self.spark.sql(f"DESCRIBE TABLE {self._entry.identifier}")
 
     def properties(self) -> dict[str, str]:
         """The table's properties. They last until the table is dropped."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._id}").collect())
-
-    def set_property(self, name: str, value: str) -> None:
-        """Set one property."""
-        self.spark.sql(f"ALTER TABLE {self._id} SET TBLPROPERTIES {_assignments([(name, value)])}")
+        return dict(layout.properties) if (layout := self._current()) else {}
 
-    @property
-    def home(self) -> str:
-        """The folder under which all files of this table lie, those of earlier versions too."""
-        return f"{self.schema.folder}/{self.name}"
-
-    def new_folder(self) -> str:
-        """A path in ``home`` that does not exist yet."""
-        return f"{self.home}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        """Set some properties and keep the others."""
+        self._define(replace(self._layout(), properties=properties))
 
     def create(self, columns: StructType) -> None:
-        """Create the table without rows if it is missing."""
+        """Create the table without rows if it is missing. Partition columns that are not listed are text."""
         if not self.exists():
-            self._define(self.new_folder(), columns, {}, {})
+            unlisted = [f"{name} STRING" for name in self.partition_by if name not in columns.names]
+            make_folder(self.spark, folder := self.new_folder())
+            self._define(Layout(",".join([columns.toNullable().toDDL(), *unlisted]), folder, self.partition_by))
+
+    def attach(self, columns: str, path: str) -> None:
+        """Make Parquet files that lie elsewhere the table, to be read but never written."""
+        self._define(Layout(columns, absolute(path)))
+
+    def close(self) -> None:
+        """Take the table out of the catalog, as the end of a session without a metastore does. It stays stored."""
+        self._entry.remove()
 
     def drop(self) -> None:
-        """Take the table out of the catalog. Its files stay."""
-        self._forget(self._successor)
-        self._forget(self._id)
+        """End the table, for this process and for later ones. Its files stay."""
+        self._entry.refuse_if_managed()
+        with self._lock:
+            if self._saved.latest()[1]:
+                self._saved.save(None)
+            self._entry.remove()
 
     def stage(self, rows: DataFrame, rebalance: bool = True, **metrics: Column) -> Staged:
-        """Write rows for this table without changing it yet, measuring ``metrics`` in the same pass.
+        """Write rows for this table, as ``stage_rows`` does, without changing it yet.
 
-        Columns whose names start with an underscore serve the metrics and are not stored.
-        Partition values must be non-null text that needs no escaping in a path. Rebalancing gives
-        each partition a few files of even size, however many tasks there are and however hot it is;
-        it is needless for rows that come from a table of the same layout without a shuffle.
+        Rebalancing gives each partition a few files of even size, however many tasks there are and however
+        hot it is; it is needless for rows that come partition by partition.
         """
-        partition_by = self._split_files_by
-        metrics = {"rows_written": F.count("*"), **metrics}
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by) if rebalance else rows
-            metrics["partitions"] = F.collect_set(F.array(*partition_by))
-        observation, folder = Observation(), self.new_folder()
-        stored = rows.observe(observation, *named(metrics)).drop(*(name for name in rows.columns if name[0] == "_"))
-        stored.write.partitionBy(*partition_by).parquet(folder)
-        measured = observation.get
-        partitions = sorted(map(tuple, measured.pop("partitions", ())))
-        return Staged(self.spark, folder, stored.schema, partition_by, partitions, measured)
+        rows = rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
+        return stage_rows(rows, self.new_folder(), self.partition_by, **metrics)
+
+    def rows_after(self, staged: Staged, replacing: Collection[Partition] | None = None) -> int:
+        """How many rows the table will have if ``publish`` is called with these arguments."""
+        kept = () if replacing is None else self._kept(replacing)
+        return staged.metrics["rows_written"] + (self.read(kept).count() if kept else 0)
 
     def publish(
-        self,
-        staged: Staged,
-        replacing: Collection[Partition] | None = None,
-        properties: Mapping[str, str] | None = None,
+        self, staged: Staged, replacing: Collection[Partition] | None = None, properties: Properties = None
     ) -> Metrics:
         """Make the staged rows the whole table, schema included, or put them in place of some partitions.
 
         A partition in ``replacing`` that has no staged rows disappears. ``properties`` take effect
         together with the rows.
         """
-        kept = set() if replacing is None else set(self.partitions()).difference(replacing)
-        if overlap := kept.intersection(staged.partitions):
+        kept = {} if replacing is None else self._kept(replacing)
+        if overlap := kept.keys() & staged.partitions:
             raise ValueError(f"{self.full_name} would lose the rows of partitions {sorted(overlap)}.")
-        locations = self._locations(kept) | staged.locations()
-        self._define(staged.folder, staged.columns, locations, properties or {})
-        self._last_published = {staged.folder: locations}
+        columns = staged.columns.toNullable().toDDL()
+        make_folder(self.spark, staged.folder)
+        self._define(Layout(columns, staged.folder, self.partition_by, kept | staged.locations(), properties or {}))
         return report(self.full_name, staged.metrics) if staged.metrics else {}
 
     def replace(self, rows: DataFrame, replacing: Collection[Partition] | None = None, **metrics: Column) -> Metrics:
         """Stage and publish. Returns ``rows_written`` and the given aggregates."""
         return self.publish(self.stage(rows, **metrics), replacing)
 
-    def _locations(self, partitions: Collection[Partition]) -> dict[Partition, str]:
-        """The catalog is asked partition by partition only if someone else has published the table since."""
-        known = self._last_published.get(self.location(), {}) if partitions else {}
-        return {partition: known.get(partition) or self.location(partition) for partition in partitions}
-
-    def _forget(self, table: str) -> None:
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table, so dropping it would delete its files.")
-            self.spark.sql(f"DROP TABLE {table}")
-
-    def _complete_switch(self) -> bool:
-        """A successor is built only while the table exists, so one that has outlived the table is complete."""
-        waiting = self.spark.catalog.tableExists(self._successor)
-        if waiting:
-            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self._id}")
-        return waiting
-
-    def _spec(self, partition: Partition) -> str:
-        return f"PARTITION {_assignments(zip(self.partition_by, partition))}"
-
-    def _add_partitions(self, table: str, locations: Mapping[Partition, str]) -> None:
-        clauses = (f"{self._spec(partition)} LOCATION {_literal(folder)}" for partition, folder in locations.items())
-        if locations:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
-
-    def _define(
-        self, folder: str, columns: StructType, locations: Mapping[Partition, str], properties: Mapping[str, str]
-    ) -> None:
-        """Build the whole definition under another name, unless one statement does it; then switch."""
-        if replacing := self.exists():
-            draft, properties = self._successor, {**self.properties(), **properties}
-        else:
-            draft = _identifier(f"{self.full_name}__first") if locations else self._id
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        settings = f"TBLPROPERTIES {_assignments(properties.items())}" if properties else ""
-        make_folder(self.spark, folder)
-        if draft != self._id:
-            self._forget(draft)
-        self.spark.sql(
-            f"CREATE TABLE {draft} ({columns.toNullable().toDDL()}) USING parquet "
-            f"{layout} LOCATION {_literal(folder)} {settings}"
-        )
-        self._add_partitions(draft, locations)
-        if replacing:
-            self._forget(self._id)
-            self._complete_switch()
-        elif draft != self._id:
-            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self._id}")
+    @cached_property
+    def _saved(self) -> SavedLayout:
+        return SavedLayout(self.spark, f"{self.home}/{LAYOUT_FOLDER}", root=self.schema.folder)
+
+    def _current(self) -> Layout | None:
+        with self._lock:
+            number, layout = self._saved.latest()
+            if layout:
+                self._entry.show(number, layout)
+            elif number:
+                self._entry.remove()
+            return layout
+
+    def _layout(self) -> Layout:
+        if (layout := self._current()) is None:
+            raise MissingTable(f"Table {self.full_name} has no saved layout; run the job that builds it first.")
+        return layout
+
+    def _kept(self, replacing: Collection[Partition]) -> dict[Partition, str]:
+        layout, replacing = self._layout(), set(replacing)
+        if layout.partition_by != self.partition_by:
+            raise ValueError(f"{self.full_name} is not partitioned by {', '.join(self.partition_by)}; rebuild it.")
+        return {partition: folder for partition, folder in layout.locations.items() if partition not in replacing}
+
+    def _define(self, layout: Layout) -> None:
+        self._entry.refuse_if_managed()
+        with self._lock:
+            _, earlier = self._saved.latest()
+            inherited = earlier.properties if earlier else {}
+            self._saved.save(replace(layout, properties={**inherited, **layout.properties}))
+            self._current()
+
+
+class DatedTable(Table):
+    """A table partitioned, after any columns ``within``, by the day or month of a date that its rows determine.
+
+    ``date`` is an SQL expression. Staging adds the partition column, ``<subject>_day`` or ``<subject>_month``.
+    """
+
+    def __init__(self, schema: Schema, name: str, subject: str, date: str, grain: str, within: Sequence[str] = ()):
+        self.period = f"{subject}_{grain}"
+        self._date, self._grain = date, grain
+        super().__init__(schema, name, [*within, self.period])
+
+    def label(self, day: Column | None = None) -> Column:
+        """The period of a day, by default of each row's own."""
+        return period_label(F.expr(self._date) if day is None else day, self._grain)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their period."""
+        return rows.withColumn(self.period, self.label())
+
+    def periods_of(self, rows: DataFrame, days_around: int = 0) -> list[Partition]:
+        """The periods that hold the rows' dates or a day near one. The calendar bounds their number."""
+        near = (self.label(F.date_add(F.expr(self._date), days)) for days in range(-days_around, days_around + 1))
+        return sorted(map(tuple, rows.select(F.explode(F.array(*near))).distinct().collect()))
+
+    def during(self, periods: Iterable[Partition]) -> DataFrame:
+        """The rows of some periods."""
+        return self.read().filter(in_partitions([self.period], periods))
+
+    def stage(self, rows: DataFrame, rebalance: bool = True, **metrics: Column) -> Staged:
+        return super().stage(self.placed(rows), rebalance, **metrics)
 
 
 class AppendTable(Table):
@@ -270,7 +279,6 @@ class AppendTable(Table):
 
     def __init__(self, schema: Schema, name: str):
         super().__init__(schema, name, partition_by=[LOAD_ID])
-        self._split_files_by = ()
 
     @staticmethod
     def is_load(load: str) -> Column:
@@ -281,31 +289,20 @@ class AppendTable(Table):
         """Whether a load of this name added rows."""
         return self.exists() and any(load_id.startswith(f"{load}_") for (load_id,) in self.partitions())
 
-    def location(self, partition: Partition = ()) -> str:
-        """A load's id ends in the name of its folder, which saves asking the catalog once per load."""
-        if not partition:
-            return super().location()
-        return f"{self.home}/{partition[0].rpartition('_')[2]}"
+    def stage(self, rows: DataFrame, rebalance: bool = True, **metrics: Column) -> Staged:
+        return stage_rows(rows, self.new_folder(), **metrics)
 
-    def append(self, staged: Staged, load: str) -> Metrics:
-        """Add the staged rows as the load named ``load``.
+    def append(self, staged: Staged, load: str, properties: Properties = None) -> Metrics:
+        """Add the staged rows as the load named ``load``. ``properties`` take effect together with them.
 
         New columns, nested ones too, are added to the table's definition. Older files are not
         rewritten and read as null there.
         """
         load_id = f"{load}_{staged.folder.rpartition('/')[2]}"
-        added = {(load_id,): staged.folder} if staged.metrics["rows_written"] else {}
+        locations = {(load_id,): staged.folder} if staged.metrics["rows_written"] else {}
         rows = staged.read().withColumn(LOAD_ID, F.lit(load_id))
-        if not self.exists():
-            self._define(staged.folder, rows.schema, added, {})
-        elif widened := self._widened_for(rows):
-            earlier = {partition: self.location(partition) for partition in self.partitions()}
-            self._define(staged.folder, widened, earlier | added, {})
-        else:
-            self._add_partitions(self._id, added)
+        if self.exists():
+            rows, locations = self.read().unionByName(rows, allowMissingColumns=True), self._kept(()) | locations
+        columns = rows.schema.toNullable().toDDL()
+        self._define(Layout(columns, staged.folder, self.partition_by, locations, properties or {}))
         return report(self.full_name, staged.metrics)
-
-    def _widened_for(self, rows: DataFrame) -> StructType | None:
-        stored = self.read()
-        widened = stored.unionByName(rows, allowMissingColumns=True).schema
-        return None if widened.simpleString() == stored.schema.simpleString() else widened

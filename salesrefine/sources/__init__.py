@@ -1 +1 @@
-"""Reading landed files and writing catalog tables."""
+"""Finding and reading landed files and exported raw tables."""

@@ -1,72 +1,49 @@
 """Where landed files are found: in a folder, or packed into Parquet tables of paths and bytes.
 
-A file is known by ``source_file``, its path within the landing area.
+Every file counts, whatever its name, size or content.
 """
 
 import os
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from salesrefine.operators.joins import lookup
-from salesrefine.operators.sizing import even_out
-from salesrefine.operators.unions import stack, union_all
-from salesrefine.paths import absolute, literal_path, path_exists
-from salesrefine.session import no_rows
+from salesrefine.paths import absolute, literal_path, make_folder, path_exists
+from salesrefine.session import materialize
+from salesrefine.sources import storage
 from salesrefine.sources.exports import StreamOptions, stream_parquet, stream_reader
 from salesrefine.sources.feeds import FEED_ARCHIVE, MASTER_ARCHIVE, Feed
-from salesrefine.sources.lines import cut_into_blocks, dated_lines, decode_text, without_carriage_return
+from salesrefine.sources.files import Files, ListedFiles, PackedFiles
 
-# Larger files in a folder are not read into one task; Spark splits them, or streams them if gzipped.
-WHOLE_FILE_BYTES = 128 << 20
-LINES_PER_BLOCK = 4096
-
-_FILES = "source_file string, content binary"
 _ARCHIVE = "file_path string, file_bytes binary"
-_BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
+_ENTRIES = "source_file string, size long"
 
 
 class Landing(ABC):
-    """A landing area. ``skip`` is always a DataFrame of ``source_file`` values to leave out."""
-
-    @abstractmethod
-    def sizes(self) -> DataFrame:
-        """``(source_file, size)`` for all files of all feeds."""
-
-    @abstractmethod
-    def headers(self, feeds: Sequence[Feed]) -> DataFrame:
-        """``(feed, source_file, header)``: the first line of each file, null for an empty or unreadable one."""
+    """A landing area."""
 
-    @abstractmethod
-    def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        """``(source_file, content)`` for feeds whose files are single documents."""
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
+        self.spark = spark
+        self.folder = absolute(folder)
 
-    @abstractmethod
-    def blocks(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        """``(source_file, header, body)``: each file's lines after the first, cut into small blocks."""
+    def holds(self, feed: Feed) -> Column:
+        """Whether a ``source_file`` belongs to the feed."""
+        return F.col("source_file").startswith(f"{feed.name}/")
 
     @abstractmethod
-    def lines(self, feed: Feed) -> DataFrame:
-        """``(source_file, ingest_date, line)`` for feeds without a header."""
+    def files(self, feed: Feed | None = None) -> Files:
+        """The files of a feed, or all files."""
 
     @abstractmethod
     def can_stream(self, feed: Feed) -> bool:
         """Whether the place that a stream of the feed would watch exists yet."""
 
     @abstractmethod
-    def stream_files(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
-        """``files`` as a stream."""
-
-    @abstractmethod
-    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
-        """``lines`` as a stream."""
+    def arriving(self, feed: Feed, arrivals: str, options: StreamOptions = None) -> Files:
+        """The feed's files as a stream. ``arrivals`` is a lasting folder in which the landing area may note them."""
 
 
 class LandingArchive(Landing):
@@ -75,182 +52,81 @@ class LandingArchive(Landing):
     The first folder of a file's path names its feed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
-        self.spark = spark
-        self.folder = absolute(folder)
-
     def _path(self, archive: str) -> str:
         return f"{self.folder}/{archive}.parquet"
 
-    def _packed(self, archive: str) -> DataFrame:
-        return self.spark.read.schema(_ARCHIVE).parquet(literal_path(self._path(archive)))
-
-    def _all_packed(self) -> DataFrame:
-        return self._packed(FEED_ARCHIVE).union(self._packed(MASTER_ARCHIVE))
-
-    @staticmethod
-    def _of_feeds(packed: DataFrame, *feeds: Feed) -> DataFrame:
-        wanted = reduce(or_, (F.col("file_path").startswith(f"{feed.name}/") for feed in feeds))
-        return packed.filter(wanted).toDF("source_file", "content")
-
     def exists(self) -> bool:
         """Whether the folder holds either archive."""
         return any(path_exists(self.spark, self._path(name)) for name in (FEED_ARCHIVE, MASTER_ARCHIVE))
 
-    def sizes(self) -> DataFrame:
-        size = F.octet_length("file_bytes").cast("long")
-        return self._all_packed().select(F.col("file_path").alias("source_file"), size.alias("size"))
-
-    def headers(self, feeds: Sequence[Feed]) -> DataFrame:
-        blocks = cut_into_blocks(self._of_feeds(self._all_packed(), *feeds), with_body=False)
-        return blocks.select(F.substring_index("source_file", "/", 1).alias("feed"), "source_file", "header")
-
-    def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        files = self._of_feeds(self._packed(feed.archive), feed)
-        return files if skip is None else files.join(skip, "source_file", "left_anti")
-
-    def blocks(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        return cut_into_blocks(self.files(feed, skip), with_body=True)
-
-    def lines(self, feed: Feed) -> DataFrame:
-        files = self.files(feed)
-        return even_out(dated_lines(files), files)
+    def files(self, feed: Feed | None = None) -> Files:
+        archives = [feed.archive] if feed else [FEED_ARCHIVE, MASTER_ARCHIVE]
+        packed = self.spark.read.schema(_ARCHIVE).parquet(*(literal_path(self._path(name)) for name in archives))
+        files = PackedFiles(packed.toDF("source_file", "content"))
+        return files.where(self.holds(feed)) if feed else files
 
     def can_stream(self, feed: Feed) -> bool:
         return path_exists(self.spark, self._path(feed.archive))
 
-    def stream_files(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
-        return self._of_feeds(stream_parquet(self.spark, self._path(feed.archive), _ARCHIVE, options), feed)
-
-    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
-        return dated_lines(self.stream_files(feed, options))
+    def arriving(self, feed: Feed, arrivals: str, options: StreamOptions = None) -> Files:
+        packed = stream_parquet(self.spark, self._path(feed.archive), _ARCHIVE, options)
+        return PackedFiles(packed.toDF("source_file", "content")).where(self.holds(feed))
 
 
 class LandingFolder(Landing):
-    """Landed files in a folder that Spark can read. Names that start with a dot or underscore are hidden.
+    """Landed files in a folder that Spark and its tasks can reach.
 
     A feed lies in the subfolder of its name, unless ``places`` maps that name to another subfolder or to a file.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | os.PathLike,
-        places: Mapping[str, str] | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
-        self.spark = spark
-        self.folder = absolute(folder)
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, places: Mapping[str, str] | None = None):
+        super().__init__(spark, folder)
         self.places = dict(places or {})
-        self.whole_file_bytes = whole_file_bytes
 
     def _place(self, feed: Feed) -> str:
-        return self.places.get(feed.name, feed.name)
-
-    def _path(self, relative: str) -> str:
-        return literal_path(f"{self.folder}/{relative}")
+        return self.places.get(feed.name, feed.name).strip("/")
 
-    def _source_file(self, uri: str = "_metadata.file_path") -> Column:
-        """The path within the landing folder, from the escaped URI by which Spark knows a file."""
-        authority = "^[^/]*(//[^/]*)?"
-        path = F.url_decode(F.replace(F.regexp_replace(uri, authority, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(re.sub(authority, "", self.folder)) + 2)).alias("source_file")
-
-    def _has(self, subfolder: str) -> bool:
+    def _require_folder(self) -> None:
         """A feed may be absent, but a mistyped landing folder must not pass for an empty delivery."""
         if not path_exists(self.spark, self.folder):
             raise FileNotFoundError(f"The landing folder {self.folder} does not exist.")
-        return path_exists(self.spark, f"{self.folder}/{subfolder}")
-
-    def _scan(self, subfolder: str) -> DataFrame | None:
-        if not self._has(subfolder):
-            return None
-        return self.spark.read.load(self._path(subfolder), "binaryFile", recursiveFileLookup=True)
-
-    def _listing(self, subfolder: str, skip: DataFrame | None = None) -> DataFrame:
-        """``(source_file, size)`` without reading any file. Scans leave out empty files; the index has them."""
-        scan = self._scan(subfolder)
-        if scan is None:
-            return no_rows(self.spark, "source_file string, size long")
-        index = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        filled = scan.select(self._source_file(), F.col("length").alias("size"))
-        listing = index.select(self._source_file("uri")).join(filled, "source_file", "left").fillna(0)
-        return listing if skip is None else listing.join(skip, "source_file", "left_anti")
-
-    def _paths(self, listing: DataFrame) -> list[str]:
-        """Paths to hand to a reader: a part of the listing that Spark's file index already holds."""
-        return [self._path(row.source_file) for row in listing.select("source_file").collect()]
-
-    def _whole_files(self, feed: Feed, skip: DataFrame | None, wanted: Column) -> DataFrame:
-        if skip is None:
-            scan = self._scan(self._place(feed))
-        else:
-            paths = self._paths(self._listing(self._place(feed), skip))
-            scan = self.spark.read.format("binaryFile").load(paths) if paths else None
-        if scan is None:
-            return no_rows(self.spark, _FILES)
-        return scan.filter(wanted).select(self._source_file(), "content")
-
-    def _split_files(self, paths: list[str]) -> DataFrame:
-        """Blocks of files that many tasks read at once. A block's ``place`` orders it within its file."""
-        lines = self.spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.struct(F.monotonically_increasing_id().alias("number"), "value").alias("line"),
-        )
-        place = F.struct("offset", F.expr(f"line.number div {LINES_PER_BLOCK}")).alias("place")
-        text = F.make_valid_utf8(F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n"))
-        blocks = lines.groupBy("uri", place).agg(text.alias("text"))
-        first_line = F.substring_index("text", "\n", 1)
-        starts = blocks.groupBy("uri").agg(F.min(F.struct("place", first_line.alias("line"))).alias("start"))
-        after_header = F.substr(F.col("text"), F.length("start.line") + 2)
-        return lookup(blocks, starts, "uri", spread_by=["place"]).select(
-            self._source_file("uri"),
-            without_carriage_return(decode_text(F.col("start.line"))).alias("header"),
-            F.when(F.col("place") == F.col("start.place"), after_header).otherwise(F.col("text")).alias("body"),
-        )
-
-    def _blocks(self, feed: Feed, skip: DataFrame | None, with_body: bool) -> DataFrame:
-        small = self._whole_files(feed, skip, F.col("length") <= self.whole_file_bytes)
-        large = self._paths(self._listing(self._place(feed), skip).filter(F.col("size") > self.whole_file_bytes))
-        blocks = cut_into_blocks(small, with_body)
-        return blocks.unionByName(self._split_files(large)) if large else blocks
-
-    def _text(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        lines = reader.text(self._path(self._place(feed)), lineSep="\n", recursiveFileLookup=True)
-        return dated_lines(lines.select(self._source_file(), F.col("value").alias("content")))
-
-    def sizes(self) -> DataFrame:
-        return self._listing("")
-
-    def headers(self, feeds: Sequence[Feed]) -> DataFrame:
-        def read_or_listed(feed: Feed) -> DataFrame:
-            return union_all([self._blocks(feed, None, with_body=False), self._listing(self._place(feed))])
-
-        files = stack("feed", {feed.name: read_or_listed(feed) for feed in feeds})
-        return files.groupBy("feed", "source_file").agg(F.max("header").alias("header"))
-
-    def files(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        return self._whole_files(feed, skip, F.lit(True))
-
-    def blocks(self, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        return self._blocks(feed, skip, with_body=True)
-
-    def lines(self, feed: Feed) -> DataFrame:
-        if not self._has(self._place(feed)):
-            return dated_lines(no_rows(self.spark, _FILES))
-        return self._text(self.spark.read, feed)
 
-    def can_stream(self, feed: Feed) -> bool:
-        return self._has(self._place(feed))
+    def holds(self, feed: Feed) -> Column:
+        return F.concat("source_file", F.lit("/")).startswith(f"{self._place(feed)}/")
 
-    def stream_files(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
-        reader = stream_reader(self.spark, options).schema(_BINARY_FILES)
-        files = reader.load(self._path(self._place(feed)), "binaryFile", recursiveFileLookup=True)
-        return files.select(self._source_file(), "content")
+    def files(self, feed: Feed | None = None) -> Files:
+        """One task lists the folders of days or stations, many list what is in them, and the result is stored."""
+        self._require_folder()
+        place, levels = (self._place(feed), 1) if feed else ("", 2)
+        start = self.spark.range(1, numPartitions=1).select(F.lit(place), F.lit(None).cast("long"))
+        listing = partial(storage.list_entries, location=self.folder)
+        folders = start.toDF("source_file", "size").mapInArrow(partial(listing, levels=levels), _ENTRIES)
+        spread = folders.repartition(self.spark.sparkContext.defaultParallelism)
+        return ListedFiles(materialize(spread.mapInArrow(partial(listing, levels=None), _ENTRIES)), self.folder)
 
-    def stream_lines(self, feed: Feed, options: StreamOptions = None) -> DataFrame:
-        return self._text(stream_reader(self.spark, options), feed)
+    def can_stream(self, feed: Feed) -> bool:
+        self._require_folder()
+        return path_exists(self.spark, f"{self.folder}/{self._place(feed)}")
+
+    def arriving(self, feed: Feed, arrivals: str, options: StreamOptions = None) -> Files:
+        """The files that have landed by now. New ones are added to a list in ``arrivals``, which the stream follows.
+
+        ``maxFilesPerTrigger`` and ``maxBytesPerTrigger`` give the average size of a micro-batch.
+        """
+        listed, names, options = self.files(feed).rows, "source_file string", options or {}
+        make_folder(self.spark, arrivals)
+        new = listed.join(self.spark.read.schema(names).parquet(literal_path(arrivals)), "source_file", "left_anti")
+        n_files, n_bytes = new.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        amounts = {"maxFilesPerTrigger": n_files, "maxBytesPerTrigger": n_bytes}
+        needed = [-(-amount // int(options[limit])) for limit, amount in amounts.items() if limit in options]
+        lots = max(min(max(needed, default=1), n_files), 1)
+        if n_files:
+            dealt = new.repartitionByRange(lots, "source_file") if needed else new
+            dealt.select("source_file").write.mode("append").parquet(arrivals)
+        reader = stream_reader(self.spark, {"maxFilesPerTrigger": "1"} if needed else None)
+        stream = reader.schema(names).parquet(literal_path(arrivals)).join(listed, "source_file")
+        cores = self.spark.sparkContext.defaultParallelism
+        return ListedFiles(stream, self.folder, expected=(max(n_files // lots, cores), n_bytes // lots))
 
 
 LandingSource = Landing | str | os.PathLike

@@ -1,19 +1,13 @@
 """From the bytes of text files to their lines."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesrefine.functions.dates import ISO_DATE, parse_date
 from salesrefine.functions.text import has_content
-from salesrefine.operators.sizing import even_out
-from salesrefine.sources import unpack
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_BLOCKS = "source_file string, header string, body string"
-
 
 def landing_date(source_file: Column) -> Column:
     """The day of the path's ``ingest_date=`` folder, null without a valid one."""
@@ -37,13 +31,6 @@ def explode_lines(blocks: DataFrame) -> DataFrame:
     return lines.filter(has_content(F.col("line"))).withColumn("line", without_carriage_return(F.col("line")))
 
 
-def dated_lines(texts: DataFrame) -> DataFrame:
-    """``(source_file, ingest_date, line)`` from ``(source_file, content)``."""
-    day = landing_date(F.col("source_file")).alias("ingest_date")
-    return explode_lines(texts.select("source_file", day, decode_text(F.col("content")).alias("body")))
-
-
-def cut_into_blocks(files: DataFrame, with_body: bool) -> DataFrame:
-    """``(source_file, header, body)`` from ``(source_file, content)``, gunzipping where the name says so."""
-    blocks = files.mapInArrow(partial(unpack.to_text_blocks, with_body=with_body), _BLOCKS)
-    return even_out(blocks, files) if with_body else blocks
+def dated_lines(blocks: DataFrame) -> DataFrame:
+    """``(source_file, ingest_date, line)`` from ``(source_file, body)``."""
+    return explode_lines(blocks.select("source_file", landing_date(F.col("source_file")).alias("ingest_date"), "body"))

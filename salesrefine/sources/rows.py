@@ -4,24 +4,15 @@ from pyspark.sql import DataFrame
 
 from salesrefine.sources.delimited import parse_delimited
 from salesrefine.sources.documents import parse_orders, parse_weather
-from salesrefine.sources.exports import StreamOptions
 from salesrefine.sources.feeds import ORDERS, WEATHER, Feed
-from salesrefine.sources.landing import Landing
-from salesrefine.sources.lines import cut_into_blocks
+from salesrefine.sources.files import Files
+from salesrefine.sources.lines import dated_lines
 
 
-def landed_rows(landing: Landing, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-    """The rows of all of the feed's files but those in ``skip``."""
+def landed_rows(files: Files, feed: Feed) -> DataFrame:
+    """The rows of some of the feed's files."""
     if feed is ORDERS:
-        lines = landing.lines(feed)
-        return parse_orders(lines if skip is None else lines.join(skip, "source_file", "left_anti"))
+        return parse_orders(dated_lines(files.blocks(has_header=False)))
     if feed is WEATHER:
-        return parse_weather(landing.files(feed, skip))
-    return parse_delimited(landing.blocks(feed, skip), feed)
-
-
-def arriving_rows(landing: Landing, feed: Feed, options: StreamOptions = None) -> DataFrame:
-    """The rows of the orders or of a delimited feed, as a stream."""
-    if feed is ORDERS:
-        return parse_orders(landing.stream_lines(feed, options))
-    return parse_delimited(cut_into_blocks(landing.stream_files(feed, options), with_body=True), feed)
+        return parse_weather(files.contents())
+    return parse_delimited(files.blocks(), feed)

@@ -1,5 +1,6 @@
 """The container formats that Spark SQL cannot open: gzip and xlsx. Runs inside tasks, one file at a time."""
 
+import codecs
 import gzip
 import io
 import posixpath
@@ -8,6 +9,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -17,13 +19,17 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
-ROWS_PER_BATCH = 32
+GZIP_SUFFIX = ".gz"
+NO_END = 2**62
 
-BLOCKS = pa.schema([("source_file", pa.string()), ("header", pa.string()), ("body", pa.string())])
+BLOCKS = pa.schema({"source_file": pa.string(), "header": pa.string(), "body": pa.string(), "readable": pa.bool_()})
 SHEET_ROWS = pa.schema([("source_file", pa.string()), ("row_num", pa.int32()), ("cells", pa.list_(pa.string()))])
 
-_DAMAGED_GZIP = (OSError, EOFError, zlib.error)
-_DAMAGED_WORKBOOK = (*_DAMAGED_GZIP, zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
+# Any other error in reading a file is the storage's. It fails the task, which Spark then tries again.
+_DAMAGED_GZIP = (gzip.BadGzipFile, EOFError, zlib.error)
+_DAMAGED_WORKBOOK = (
+    *_DAMAGED_GZIP, zipfile.BadZipFile, ElementTree.ParseError, OSError, LookupError, ValueError, RuntimeError,
+)
 # The size of a worksheet in the xlsx format.
 _MAX_SHEET_ROWS, _MAX_SHEET_COLUMNS = 1_048_576, 16_384
 
@@ -34,41 +40,48 @@ def _each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]
             yield name.as_py(), content.as_py()
 
 
-def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+def as_batches(rows: Iterator[tuple], schema: pa.Schema, rows_per_batch: int = 32) -> Iterator[pa.RecordBatch]:
+    """Tuples as Arrow batches, by default small enough for rows that hold a block each."""
+    while chunk := list(islice(rows, rows_per_batch)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 
 
-def _open_text(name: str, content: bytes) -> io.BufferedIOBase:
-    """The file's bytes, gunzipped as they are read. A gzip file that is damaged anywhere reads as empty."""
-    if not name.endswith(".gz"):
-        return io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content))
+def _gunzipped(stored: BinaryIO) -> BinaryIO | None:
+    """The bytes, gunzipped as they are read; None if they are damaged anywhere, which takes a first pass to tell."""
+    stream = gzip.GzipFile(fileobj=stored, mode="rb")
     try:
         while stream.read(BLOCK_BYTES):
             pass
     except _DAMAGED_GZIP:
-        return io.BytesIO()
+        return None
     stream.seek(0)
     return stream
 
 
-def text_blocks(name: str, content: bytes, with_body: bool) -> Iterator[tuple[str, str | None, str]]:
-    """A file as blocks of whole lines, each with the first line as header. Every file gives a block."""
-    stream = _open_text(name, content)
-    first = stream.readline().decode("utf-8-sig", "replace")
+def text_blocks(name: str, stored: BinaryIO, has_header: bool, start: int = 0, end: int = NO_END) -> Iterator[tuple]:
+    """The whole lines of a file that begin from byte ``start`` up to ``end``, as one or more ``BLOCKS``."""
+    if (stream := _gunzipped(stored) if name.endswith(GZIP_SUFFIX) else stored) is None:
+        yield name, None, "", False
+        return
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    first = stream.readline().decode("utf-8", "replace") if has_header else ""
     header = first.removesuffix("\n").removesuffix("\r") if first else None
+    if start > stream.tell():
+        stream.seek(start - 1)
+        stream.readline()
     while True:
-        body = stream.read(BLOCK_BYTES) + stream.readline() if with_body else b""
-        yield name, header, body.decode("utf-8", "replace")
+        room = min(BLOCK_BYTES, end - stream.tell())
+        body = stream.read(room - 1) + stream.readline() if room > 0 else b""
+        yield name, header, body.decode("utf-8", "replace"), True
         if len(body) < BLOCK_BYTES:
             return
 
 
-def to_text_blocks(batches: Iterable[pa.RecordBatch], with_body: bool) -> Iterator[pa.RecordBatch]:
+def to_text_blocks(batches: Iterable[pa.RecordBatch], has_header: bool, end: int) -> Iterator[pa.RecordBatch]:
     """``text_blocks`` over Arrow batches of files."""
-    blocks = (block for name, content in _each_file(batches) for block in text_blocks(name, content, with_body))
-    return _as_batches(blocks, BLOCKS)
+    files = ((name, io.BytesIO(content)) for name, content in _each_file(batches))
+    return as_batches((block for file in files for block in text_blocks(*file, has_header, end=end)), BLOCKS)
 
 
 def _rich_text(item: ElementTree.Element) -> str:
@@ -128,4 +141,4 @@ def _numbered_rows(name: str, content: bytes) -> list[tuple]:
 def to_sheet_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The numbered rows of every workbook. An unreadable one gives a single row without a number."""
     rows = (row for name, content in _each_file(batches) for row in _numbered_rows(name, content))
-    return _as_batches(rows, SHEET_ROWS)
+    return as_batches(rows, SHEET_ROWS)

@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from salesrefine.sources import unpack
 from salesrefine.sources.feeds import DISTRIBUTOR
+from salesrefine.sources.files import Files
 
 
-def sheet_grid(files: DataFrame) -> DataFrame:
+def workbooks_among(files: Files) -> Files:
+    """The files that are named as workbooks."""
+    return files.where(F.col("source_file").endswith(".xlsx"))
+
+
+def sheet_grid(workbooks: Files) -> DataFrame:
     """One row per workbook and sheet row, with its ``row_num`` and the cells named by position.
 
     The row number comes from the sheet itself, so it does not depend on how Spark orders rows.
     Cells beyond the named columns are kept in ``further_cells``. An unreadable workbook gives one
     row whose ``row_num`` is null.
     """
-    workbooks = files.filter(F.col("source_file").endswith(".xlsx"))
-    rows = workbooks.mapInArrow(unpack.to_sheet_rows, "source_file string, row_num int, cells array<string>")
+    rows = workbooks.contents().mapInArrow(unpack.to_sheet_rows, "source_file string, row_num int, cells array<string>")
     width = len(DISTRIBUTOR.columns)
     return rows.select(
         "source_file",

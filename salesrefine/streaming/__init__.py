@@ -1,6 +1,6 @@
 """Structured Streaming jobs that process what has arrived and then stop.
 
 Rows come weeks late and must all count, so no watermark could ever release state. What a stream has
-to remember is therefore kept in tables partitioned by month, not in the executors' state store, and a
-micro-batch rewrites only the months that it touches.
+to remember is therefore kept in tables partitioned by day, not in the executors' state store, and a
+micro-batch writes only the days that it changes.
 """

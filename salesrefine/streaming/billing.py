@@ -16,15 +16,13 @@ LATE_AFTER_DAYS = 7
 
 
 def _plant_sales(invoices: DataFrame) -> DataFrame:
-    return invoices.groupBy("billing_date", "plant", "billing_month").agg(
-        F.count("*").alias("line_count"), *sales_totals()
-    )
+    return invoices.groupBy("billing_date", "plant").agg(F.count("*").alias("line_count"), *sales_totals())
 
 
 def maintain_plant_sales(warehouse: Warehouse, billing: DataFrame) -> None:
     """Keep daily sales per plant, with corrections replacing what they supersede.
 
-    Each batch is merged into the stream's own table of latest lines, and the months that changed
+    Each batch is merged into the stream's own table of latest lines, and the days that changed
     are added up again, so a group that has lost its last line disappears.
     """
     lines, totals = warehouse.streamed_billing_lines, warehouse.plant_sales
@@ -35,7 +33,7 @@ def maintain_plant_sales(warehouse: Warehouse, billing: DataFrame) -> None:
         totals.replace(_plant_sales(staged.branch(INVOICE).read()), merge.partitions_under(INVOICE))
         lines.publish(staged, merge.partitions, progress)
 
-    stream = with_route(columns_through(typed_lines(billing), "net_value"))
+    stream = lines.placed(with_route(columns_through(typed_lines(billing), "net_value")))
     maintain(stream, {totals: _plant_sales(stream).schema, lines: stream.schema}, update)
 
 

@@ -4,36 +4,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesrefine.operators.sizing import even_out
-from salesrefine.sinks.evolution import append_evolving
+from salesrefine.session import no_rows
+from salesrefine.sinks.evolution import stage_evolving
 from salesrefine.sinks.lineage import Run
 from salesrefine.sinks.log import Metrics
-from salesrefine.sinks.tables import LOAD_ID, AppendTable
+from salesrefine.sinks.tables import AppendTable
 from salesrefine.sources.documents import parse_orders
 from salesrefine.sources.exports import StreamOptions
 from salesrefine.sources.feeds import ORDERS
 from salesrefine.sources.landing import Landing
-from salesrefine.streaming.runner import run_available
+from salesrefine.sources.lines import dated_lines
+from salesrefine.streaming.runner import Progress, arrivals_of, run_available
+
+STREAMED = "streamed"
 
 
 def ingest_orders(table: AppendTable, landing: Landing, run: Run, options: StreamOptions = None) -> Metrics:
     """Append the order files that have landed since the last run, each once, and then stop.
 
-    Every micro-batch is a load named by its number, so a repeated one is recognised. Keys that the
-    app starts to send become text columns at once, without a restart.
+    Keys that the app starts to send become text columns at once, without a restart.
     """
     totals = {"rows_written": 0, "rescued_rows": 0}
 
-    def append(lines: DataFrame, number: int) -> None:
-        load = f"batch{number}"
-        if not table.has_load(load):
-            rows = run.loaded(parse_orders(even_out(lines, lines)))
-            for name, count in append_evolving(table, rows, load, rescued_rows=F.count("rescued_data")).items():
-                totals[name] += count
+    def rows_of(blocks: DataFrame) -> DataFrame:
+        return run.loaded(parse_orders(dated_lines(blocks)))
+
+    def append(blocks: DataFrame, progress: Progress) -> None:
+        staged = stage_evolving(table, rows_of(even_out(blocks, blocks)), rescued_rows=F.count("rescued_data"))
+        for name, count in table.append(staged, STREAMED, progress).items():
+            totals[name] += count
 
     if not table.exists():
-        table.create(run.loaded(parse_orders(landing.lines(ORDERS))).schema.add(LOAD_ID, "string"))
+        table.create(rows_of(no_rows(table.spark, "source_file string, body string")).schema)
     if landing.can_stream(ORDERS):
-        run_available(landing.stream_lines(ORDERS, options), table, append)
+        run_available(landing.arriving(ORDERS, arrivals_of(table), options).blocks(has_header=False), table, append)
     return totals
 
 

@@ -1,41 +1,38 @@
 """Tables kept from the stream of order sends. None depends on arrival order or batch boundaries."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.functions.dates import hour_start, month_label, utc_date
+from salesrefine.functions.dates import hour_start
 from salesrefine.functions.text import upper_code
 from salesrefine.operators.dedup import count_rows
-from salesrefine.operators.joins import lookup
-from salesrefine.operators.merge import partitions_of, plan_merge
+from salesrefine.operators.joins import join_null_safe, lookup
+from salesrefine.operators.merge import in_partitions, plan_merge
 from salesrefine.operators.unions import union_all
 from salesrefine.plans.billing import INVOICE_TYPE
 from salesrefine.plans.orders import LOCAL_OFFSET_MINUTES, NEWEST_BY, ORDER_KEY, accepted_sends
 from salesrefine.session import materialize
-from salesrefine.sinks.tables import Staged, Table
+from salesrefine.sinks.tables import LOAD_ID, DatedTable, Staged
 from salesrefine.streaming.runner import Progress, maintain
-from salesrefine.warehouse import BY_LANDING_MONTH, Warehouse
+from salesrefine.warehouse import Warehouse
 
 # An invoice counts for an order if it lands at most this many days before or after it.
 BILLING_WINDOW_DAYS = 7
 
 
-def _with_landing_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("landing_month", month_label(F.col("ingest_date")))
-
-
-def _remember(table: Table, rows: DataFrame) -> Staged:
-    """Add to a table of distinct rows those that it lacks. Returns the partitions concerned, in full."""
-    partitions = partitions_of(rows, table.partition_by)
-    staged = table.stage(table.read(partitions).unionByName(rows).distinct())
-    table.publish(staged, partitions)
-    return staged
+def _stage_unseen(table: DatedTable, rows: DataFrame) -> Staged:
+    """Write those of some stored, distinct rows that the table lacks, as a load of their own."""
+    seen = table.during(table.periods_of(rows)).select(*rows.columns)
+    unseen = join_null_safe(rows, seen, rows.columns, "left_anti")
+    return table.stage(unseen.withColumn(LOAD_ID, F.lit(uuid.uuid4().hex)))
 
 
 def track_order_states(warehouse: Warehouse, sends: DataFrame) -> None:
     """Keep the latest accepted send of every order, with the number of its accepted ``sends``."""
     table = warehouse.order_states
-    stream = _with_landing_month(accepted_sends(sends).withColumn("sends", F.lit(1).cast("long")))
+    stream = table.placed(accepted_sends(sends).withColumn("sends", F.lit(1).cast("long")))
 
     def upsert(batch: DataFrame, progress: Progress) -> None:
         merge = plan_merge(table.read(), batch, ORDER_KEY, NEWEST_BY, table.partition_by, summed=["sends"])
@@ -52,25 +49,26 @@ def count_hourly_orders(warehouse: Warehouse, sends: DataFrame) -> None:
         accepted_sends(sends)
         .dropna(subset=["orderid", "captured_timestamp"])
         .select(hour.alias("hour_start"), upper_code(F.col("orderchannel")).alias("channel"), "orderid")
-        .withColumn("capture_month", month_label(utc_date(F.col("hour_start"))))
     )
 
     def count(orders: DataFrame) -> DataFrame:
-        return count_rows(orders, ["hour_start", "channel", "capture_month"], "orders")
+        return count_rows(orders, ["hour_start", "channel"], "orders")
 
     def recount(batch: DataFrame, progress: Progress) -> None:
-        months = _remember(seen, materialize(batch.distinct()))
-        counts.publish(counts.stage(count(months.read())), months.partitions, progress)
+        unseen = _stage_unseen(seen, materialize(batch.distinct()))
+        periods = [partition[-1:] for partition in unseen.partitions]
+        counts.replace(count(seen.during(periods).unionByName(unseen.read())), periods)
+        seen.publish(unseen, (), progress)
 
-    maintain(stream, {seen: stream.schema, counts: count(stream).schema}, recount)
+    maintain(stream, {counts: count(stream).schema, seen: stream.schema}, recount)
 
 
-def _without_invoice(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+def _mark_billed(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """A document's landing days are bounded by the calendar, so they make one row however often it is sent."""
     landings = invoices.groupBy("sapbillingdoc").agg(F.collect_set("ingest_date").alias("days"))
     billed = F.exists("days", lambda day: F.abs(F.datediff(day, "ingest_date")) <= BILLING_WINDOW_DAYS)
     matched = lookup(orders, landings, "sapbillingdoc", spread_by=["orderid", "ingest_date"])
-    return matched.filter(~billed.eqNullSafe(True)).select(*orders.columns)
+    return matched.select(*orders.columns, billed.eqNullSafe(True).alias("is_billed"))
 
 
 def raise_unbilled_orders(warehouse: Warehouse, sends: DataFrame, billing: DataFrame) -> None:
@@ -80,19 +78,21 @@ def raise_unbilled_orders(warehouse: Warehouse, sends: DataFrame, billing: DataF
     orders of the stream are judged too.
     """
     landings, unbilled = warehouse.invoice_landings, warehouse.unbilled_orders
-    orders = _with_landing_month(accepted_sends(sends).select("orderid", "sapbillingdoc", "ingest_date"))
-    invoices = _with_landing_month(
-        billing.filter(F.trim("fkart") == INVOICE_TYPE).select(F.trim("vbeln").alias("sapbillingdoc"), "ingest_date")
-    )
+    orders = accepted_sends(sends).select("orderid", "sapbillingdoc", "ingest_date")
+    invoices = billing.filter(F.trim("fkart") == INVOICE_TYPE).selectExpr("trim(vbeln) AS sapbillingdoc", "ingest_date")
     is_order = F.col("orderid").isNotNull()
 
     def match(batch: DataFrame, progress: Progress) -> None:
         batch = materialize(batch.distinct())
-        _remember(landings, batch.filter(~is_order).drop("orderid"))
-        ends = (month_label(F.date_add("ingest_date", days)) for days in (-BILLING_WINDOW_DAYS, BILLING_WINDOW_DAYS))
-        months = partitions_of(batch.select(F.explode(F.array(*ends)).alias("landing_month")), BY_LANDING_MONTH)
-        waiting = unbilled.read(months).unionByName(batch.filter(is_order)).distinct()
-        unbilled.publish(unbilled.stage(_without_invoice(waiting, landings.read(months))), months, progress)
+        unseen = _stage_unseen(landings, batch.filter(~is_order).drop("orderid"))
+        near = unbilled.periods_of(batch, days_around=BILLING_WINDOW_DAYS)
+        candidates = union_all([unbilled.read(near).withColumn("is_listed", F.lit(True)), batch.filter(is_order)])
+        waiting = candidates.groupBy(*orders.columns).agg((F.count("is_listed") > 0).alias("is_listed"))
+        judged = materialize(_mark_billed(waiting, landings.during(near).unionByName(unseen.read())))
+        changed = unbilled.periods_of(judged.filter(F.col("is_listed") == F.col("is_billed")))
+        listed = unbilled.placed(judged.filter(~F.col("is_billed")).select(*orders.columns))
+        unbilled.replace(listed.filter(in_partitions(unbilled.partition_by, changed)), changed)
+        landings.publish(unseen, (), progress)
 
     stream = union_all([orders.filter(is_order), invoices]).dropna(subset=["sapbillingdoc"])
-    maintain(stream, {landings: invoices.schema, unbilled: orders.schema}, match)
+    maintain(stream, {unbilled: orders.schema, landings: invoices.schema}, match)

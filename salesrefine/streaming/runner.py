@@ -10,16 +10,19 @@ from salesrefine.paths import make_folder, path_exists
 from salesrefine.sinks.tables import Table
 
 CHECKPOINT, LAST_BATCH = "stream_checkpoint", "stream_last_batch"
+ARRIVALS_FOLDER = "arrivals"
 
 # Table properties that mark a micro-batch as applied.
 Progress = Mapping[str, str]
 
 
-def checkpoint_of(table: Table) -> str | None:
-    """The checkpoint folder of the stream that keeps a table, if there is one.
+def arrivals_of(raw: Table) -> str:
+    """The folder in which the files of a raw table's feed are noted as they land, for all streams that read them."""
+    return f"{raw.home}/{ARRIVALS_FOLDER}"
 
-    The property holds only the folder's name, because Spark hides values that look like secrets or URLs.
-    """
+
+def checkpoint_of(table: Table) -> str | None:
+    """The checkpoint folder of the stream that keeps a table, if there is one."""
     name = table.properties().get(CHECKPOINT)
     return name and f"{table.home}/{name}"
 
@@ -32,16 +35,22 @@ def _open_checkpoint(table: Table) -> str:
         return folder
     name = f"checkpoint-{uuid.uuid4().hex}"
     make_folder(table.spark, f"{table.home}/{name}")
-    table.set_property(CHECKPOINT, name)
+    table.set_properties({CHECKPOINT: name})
     return f"{table.home}/{name}"
 
 
-def run_available(stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]) -> None:
-    """Pass each waiting micro-batch and its number to ``apply``. After a stop the last one may come again.
+def run_available(stream: DataFrame, table: Table, apply: Callable[[DataFrame, Progress], None]) -> None:
+    """Pass each waiting micro-batch to ``apply``, which must end by giving ``table`` the progress as properties.
 
-    The checkpoint belongs to ``table``, so a dropped table is filled from the start.
+    A batch that is marked in this way is never applied again. The checkpoint belongs to the table too, so
+    a dropped table is filled from the start.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", _open_checkpoint(table))
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        if number > int(table.properties().get(LAST_BATCH, -1)):
+            apply(batch, {LAST_BATCH: str(number)})
+
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", _open_checkpoint(table))
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -54,8 +63,7 @@ def maintain(
 ) -> None:
     """Keep tables, given with their columns, up to date from a stream. If one is missing, all start empty.
 
-    ``apply`` must end by publishing the last table with the progress as its properties; a batch
-    marked in this way is never applied again. Its changes to the other tables must bear repeating.
+    The last table takes the progress, as in ``run_available``. Changes to the others must bear repeating.
     """
     *_, last = tables
     if not all(table.exists() for table in tables):
@@ -63,9 +71,4 @@ def maintain(
         for table, columns in tables.items():
             table.drop()
             table.create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if number > int(last.properties().get(LAST_BATCH, -1)):
-            apply(batch, {LAST_BATCH: str(number)})
-
-    run_available(stream, last, apply_once)
+    run_available(stream, last, apply)

@@ -4,21 +4,36 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from salesrefine.functions.dates import DAY, GRAINS, MONTH
 from salesrefine.session import scratch_folder
-from salesrefine.sinks.tables import AppendTable, Schema, Table
+from salesrefine.sinks.catalog import Schema
+from salesrefine.sinks.tables import LOAD_ID, AppendTable, DatedTable, Table
 from salesrefine.sources.feeds import ALL_FEEDS, Feed
 
-BY_BILLING_MONTH = ("billing_month",)
-BY_CAPTURE_MONTH = ("capture_month",)
-BY_LANDING_MONTH = ("landing_month",)
-BY_ROUTE_AND_MONTH = ("route", "billing_month")
+LAYERS = ("bronze", "silver", "gold")
+# The dates by which tables are partitioned.
+_DATES = {
+    "billing": "billing_date",
+    "landing": "ingest_date",
+    "capture": "date_from_unix_date(int(floor(unix_seconds(hour_start) / 86400)))",
+}
+# With less input than this, daily partitions would be files of a few megabytes at most.
+DAILY_PARTITIONS_FROM_BYTES = 1 << 30
+
+
+def grain_for(input_bytes: int) -> str:
+    """The grain that suits facts which are made from so much input. It never changes their rows."""
+    return DAY if input_bytes >= DAILY_PARTITIONS_FROM_BYTES else MONTH
 
 
 class Warehouse:
     """Raw (bronze), cleaned (silver) and serving (gold) tables, in three schemas of the session's catalog.
 
-    With a ``location`` the schemas keep their files below it, otherwise where the catalog puts them.
-    Nothing is created until a job writes.
+    With a ``location`` the schemas keep their files below it, otherwise where the catalog puts them. Tables that
+    an earlier process stored there are found again, with or without a metastore.
+
+    Facts are partitioned by the ``grain``, and an update rewrites only the partitions that it changes. ``day``
+    suits real volumes and frequent updates; ``month`` spares a small warehouse many tiny files.
     """
 
     def __init__(
@@ -28,59 +43,70 @@ class Warehouse:
         silver: str = "silver",
         gold: str = "gold",
         location: str | None = None,
+        grain: str = DAY,
     ):
         names = (bronze, silver, gold)
         if len({name.lower() for name in names}) < len(names):
             raise ValueError("Each layer needs a schema of its own, because some tables share their names.")
-        self.spark = spark
+        if grain not in GRAINS:
+            raise ValueError(f"The grain must be one of: {', '.join(GRAINS)}.")
+        self.spark, self.location, self.grain = spark, location, grain
         self.schemas = [Schema(spark, name, location and f"{location.rstrip('/')}/{name}") for name in names]
         self.bronze, self.silver, self.gold = self.schemas
+        self._raw: dict[Feed, Table] = {}
+
+        def dated(schema: Schema, name: str, subject: str, *within: str) -> DatedTable:
+            return DatedTable(schema, name, subject, _DATES[subject], grain, within)
 
         # The latest version of every billing line, of any type and with the customer as billed.
         # Until customers are resolved, the two facts below share its files.
-        self.billing_lines = Table(self.silver, "billing_lines", BY_ROUTE_AND_MONTH)
-        self.invoices = Table(self.silver, "fact_billing", BY_BILLING_MONTH)
-        self.credit_memos = Table(self.silver, "fact_credit_memo", BY_BILLING_MONTH)
-        self.quarantine = Table(self.silver, "quarantine_unresolved_customer", BY_BILLING_MONTH)
+        self.billing_lines = dated(self.silver, "billing_lines", "billing", "route")
+        self.invoices = dated(self.silver, "fact_billing", "billing")
+        self.credit_memos = dated(self.silver, "fact_credit_memo", "billing")
+        self.quarantine = dated(self.silver, "quarantine_unresolved_customer", "billing")
         self.customers = Table(self.silver, "kna1_customer")
         self.materials = Table(self.silver, "mara_material")
         self.products = Table(self.silver, "dim_product")
         self.distributors = Table(self.silver, "dim_distributor")
         self.orders = Table(self.silver, "sfa_orders_clean")
         self.rescued_records = Table(self.bronze, "rescued_records")
+        self.file_audit = Table(self.bronze, "landing_file_audit")
 
         self.dim_outlet = Table(self.gold, "dim_outlet")
         self.dim_outlet_business = Table(self.gold, "dim_outlet_business")
         self.dim_product = Table(self.gold, "dim_product")
         self.dim_distributor = Table(self.gold, "dim_distributor")
         self.dim_date = Table(self.gold, "dim_date")
-        self.daily_sales = Table(self.gold, "fact_sales_daily", BY_BILLING_MONTH)
+        self.daily_sales = dated(self.gold, "fact_sales_daily", "billing")
+        self.daily_sales_by_customer = dated(self.gold, "fact_sales_daily_by_customer", "billing")
 
         # Kept by the streams: what they have to remember in silver, their results in gold.
-        self.order_states = Table(self.silver, "order_states", BY_LANDING_MONTH)
-        self.order_hours = Table(self.silver, "order_hours", BY_CAPTURE_MONTH)
-        self.invoice_landings = Table(self.silver, "invoice_landings", BY_LANDING_MONTH)
-        self.streamed_billing_lines = Table(self.silver, "streamed_billing_lines", BY_ROUTE_AND_MONTH)
-        self.hourly_orders = Table(self.gold, "hourly_orders", BY_CAPTURE_MONTH)
-        self.unbilled_orders = Table(self.gold, "unbilled_orders", BY_LANDING_MONTH)
-        self.plant_sales = Table(self.gold, "plant_sales_daily", BY_BILLING_MONTH)
+        self.order_states = dated(self.silver, "order_states", "landing")
+        self.order_hours = dated(self.silver, "order_hours", "capture", LOAD_ID)
+        self.invoice_landings = dated(self.silver, "invoice_landings", "landing", LOAD_ID)
+        self.streamed_billing_lines = dated(self.silver, "streamed_billing_lines", "billing", "route")
+        self.hourly_orders = dated(self.gold, "hourly_orders", "capture")
+        self.unbilled_orders = dated(self.gold, "unbilled_orders", "landing")
+        self.plant_sales = dated(self.gold, "plant_sales_daily", "billing")
         self.load_quality = Table(self.gold, "billing_load_quality")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, grain: str = DAY) -> "Warehouse":
         """An empty warehouse with schema names of its own, whose files go to the shared scratch folder."""
         suffix = uuid.uuid4().hex[:12]
         names = (f"scratch_{layer}_{suffix}" for layer in ("bronze", "silver", "gold"))
-        return cls(spark, *names, location=scratch_folder(spark, "warehouse"))
+        return cls(spark, *names, location=scratch_folder(spark, "warehouse"), grain=grain)
 
     def raw(self, feed: Feed) -> Table:
-        """The bronze table of a feed."""
-        return AppendTable(self.bronze, feed.table) if feed.appends else Table(self.bronze, feed.table)
+        """The bronze table of a feed: partitioned by load if it appends, else by landing day if it has one."""
+        by_day = ["ingest_date"] if feed.dated else []
+        table = AppendTable(self.bronze, feed.table) if feed.appends else Table(self.bronze, feed.table, by_day)
+        return self._raw.setdefault(feed, table)
 
     def declared_tables(self) -> list[Table]:
         """All tables, whether they exist or not."""
         return [*map(self.raw, ALL_FEEDS), *(item for item in vars(self).values() if isinstance(item, Table))]
 
     def tables(self) -> list[Table]:
-        """The tables that exist so far."""
+        """The tables that exist so far. Afterwards the catalog has them all, so SQL can read them by name."""
         return [table for table in self.declared_tables() if table.exists()]

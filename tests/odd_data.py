@@ -162,7 +162,7 @@ def files():
     cells = (
         '<row r="1"><c r="B1" t="s"><v>0</v></c></row>'
         '<row r="6"><c r="A6" t="inlineStr"><is><t> V1</t></is></c><c r="C6"><v>12.0</v></c><c t="s"><v>1</v></c>'
-        '<c r="AB6"><v>1</v></c></row><row><c><v>7</v></c></row><row r="9"><c r="A9"/></row>'
+        '<c r="AB6"><v>1</v></c></row><row><c><v>7</v></c><c r="G7"><v>8</v></c></row><row r="9"><c r="A9"/></row>'
     )
     return {
         "readme.txt": b"no feed",
@@ -172,6 +172,10 @@ def files():
         "billing/ingest_date=2025-02-30/drift.csv": b'netwr|ZZROUTE|Vbeln\n1| r |"a|b"\n\n  \n2\n3|r|N3|x\n||\n4||N4',
         "billing/cut.csv.gz": gzip.compress(billing)[:-9],
         "billing/misnamed.csv.gz": billing,
+        "billing/_late.csv": b"VBELN\nH1",
+        "billing/.x.csv": b"VBELN\nH2",
+        "billing/_resend/b.csv": b"VBELN\nH3",
+        "billing/not packed.csv.bz2": b"VBELN\nH4",
         "billing/empty.csv": b"",
         "billing/header.csv": b"VBELN",
         "customer/a.csv": (
@@ -186,7 +190,9 @@ def files():
         "orders/ingest_date=2025-07-01/a.jsonl": b'{"orderId": "O0", "syncStatus": "SYNCED"}\r\n\r\n' * 2,
         "orders/ingest_date=2025-07-09/b.jsonl": _ORDER_LINES.encode(),
         "orders/undated.jsonl": b'{"solo": 1}',
+        "orders/_resend/.c.jsonl.gz": gzip.compress(b'{"orderId": "hidden"}'),
         "orders/empty.jsonl": b"",
+        "weather/_W3/.a.json": b'{"stationId": "W3"}',
         "weather/W1/full.json": json.dumps(document, indent=2).encode(),
         "weather/W1/cut.json": json.dumps(document, indent=2).encode()[:-20],
         "weather/W2/none.json": b'{"stationId": 2, "observations": []}\n',

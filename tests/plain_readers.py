@@ -2,22 +2,43 @@
 
 import csv
 import gzip
+import html
+import io
 import json
 import re
+import zipfile
+import zlib
 from datetime import date
 
-from salesrefine.sources.feeds import OBSERVATION_TYPES, ORDERS, WEATHER
+from salesrefine.sources.feeds import DISTRIBUTOR, OBSERVATION_TYPES, ORDERS, WEATHER
+
+
+def unpacked(path, content):
+    """A file's bytes, gunzipped if it is named so; None if that fails."""
+    try:
+        return gzip.decompress(content) if path.endswith(".gz") else content
+    except (OSError, EOFError, zlib.error):
+        return None
 
 
 def file_texts(files, feed):
     """``(path, text)`` for a feed's files; an unreadable file has no text."""
     for path, content in files.items():
         if path.startswith(f"{feed.name}/"):
-            try:
-                content = gzip.decompress(content) if path.endswith(".gz") else content
-            except (OSError, EOFError):
-                content = b""
-            yield path, content.decode("utf-8-sig", "replace")
+            yield path, (unpacked(path, content) or b"").decode("utf-8-sig", "replace")
+
+
+def workbook_cells(files):
+    """``(path, row, column, text)`` for the filled cells that name their address, found by patterns in the XML."""
+    for path, content in files.items():
+        if path.startswith("distributor/") and zipfile.is_zipfile(io.BytesIO(content)):
+            book = zipfile.ZipFile(io.BytesIO(content))
+            xml = "".join(book.read(name).decode() for name in book.namelist())
+            shared = re.findall("<si>(.*?)</si>", xml, re.DOTALL)
+            for letter, row, kind, inner in re.findall(r'<c r="([A-G])(\d+)"([^>/]*)>(.*?)</c>', xml, re.DOTALL):
+                inner = shared[int(re.sub("<.*?>", "", inner))] if 't="s"' in kind else inner
+                if text := html.unescape(re.sub("<.*?>", "", inner)):
+                    yield path, int(row), DISTRIBUTOR.fields[letter], text
 
 
 def lines_of(text):

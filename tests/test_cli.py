@@ -20,6 +20,8 @@ def test_a_warehouse_is_built_updated_and_queried(spark, odd, tmp_path, capsys):
     assert run("unused-folders") == 1
     assert run("run", landing, "--expect-silver=3") == 1
     assert not spark.catalog.tableExists("cli_gold.fact_sales_daily")
+    assert run("gold") == 1
+    assert run("silver", "--expect-silver=2") == 0
     assert run("gold", "--expect-gold=2", "--business-names") == 0
 
     header = b"VBELN|POSNR|FKART|FKDAT|KUNNR|FKIMG|NETWR\n"
@@ -39,6 +41,8 @@ def test_a_warehouse_is_built_updated_and_queried(spark, odd, tmp_path, capsys):
     assert run("stream", "order-states", landing) == run("stream", "plant-sales", landing) == 0
     assert values(spark.table("cli_silver.order_states"), "orderid", "sends") == [("O0", 2), (None, 1)]
     assert values(spark.table("cli_gold.plant_sales_daily"), "line_count") == [1, 1, 2]
+    assert run("audit", landing, "--enforce") == 1
+    assert run("drop", "cli_gold.dim_date") == 0 and not spark.catalog.tableExists("cli_gold.dim_date")
     assert run("--rows=1", "tables") == 0
     assert "cli_gold.billing_load_quality" in capsys.readouterr().out
 
@@ -47,7 +51,9 @@ def test_a_warehouse_is_built_updated_and_queried(spark, odd, tmp_path, capsys):
     tables = Warehouse(spark, "cli_bronze", "cli_silver", "cli_gold").tables()
     needed = [Path(unquote(urlsplit(uri).path)) for table in tables for uri in table.read().inputFiles()]
     assert any(folder.parent.name == "dim_outlet" for folder in unused)
-    assert not any("checkpoint" in folder.name or folder in file.parents for folder in unused for file in needed)
+    assert not any(folder in file.parents for folder in unused for file in needed)
+    named = {"layout", "arrivals", *(value for table in tables for value in table.properties().values())}
+    assert any("checkpoint" in name for name in named) and not any(folder.name in named for folder in unused)
 
 
 def test_help_lists_the_queries(capsys):

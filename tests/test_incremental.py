@@ -14,6 +14,7 @@ from salesrefine.queries import incremental
 from salesrefine.queries.silver import warehouse_with_invoices
 from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CUSTOMER
+from salesrefine.warehouse import Warehouse
 from tests import odd_data, plain_readers
 from tests.support import LOADED, assert_same_rows, billing_row, raw_table, stated, stop_at, values, write_tables
 
@@ -49,7 +50,7 @@ def later(tmp_path_factory):
 
 def build(spark, folder):
     data = open_data(spark, folder)
-    warehouse = warehouse_with_invoices(spark, data, data.raw(BILLING))
+    warehouse = warehouse_with_invoices(data, data.raw(BILLING), Warehouse.scratch(spark))
     resolve_invoices(warehouse, Run())
     publish_daily_sales(warehouse, warehouse.invoices.read(), Run("start"))
     return warehouse
@@ -124,12 +125,13 @@ def test_corrections_touch_only_their_days_and_stale_resends_revive_nothing(spar
         billing_row("cancelled", fkdat="20240201", fkart="S1", aedat="20240402"),
     ]
     warehouse = build(spark, write_tables(tmp_path, {BILLING: start}))
-    january = warehouse.daily_sales.location(("2024-01",))
+    facts = (warehouse.invoices, warehouse.quarantine, warehouse.daily_sales)
+    other_day = [table.location(("2024-03-05",)) for table in facts]
     for name, batch in (("correction", corrections), ("resend", start)):
         merge_billing(warehouse, spark.createDataFrame(raw_table(BILLING, batch)), Run(name))
     days = [(str(day), run) for day, run in values(warehouse.daily_sales.read(), "billing_date", "batch_id")]
     assert days == [("2024-01-01", "start"), ("2024-03-05", "start"), ("2024-04-01", "correction")]
-    assert warehouse.daily_sales.location(("2024-01",)) == january
+    assert [table.location(("2024-03-05",)) for table in facts] == other_day
     assert values(warehouse.invoices.read(), "billing_doc") == ["moved", "other day", "other month"]
 
 

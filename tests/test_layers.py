@@ -1,7 +1,5 @@
 """Whole layers: their results, their checks, and running them again after a stop. Rows written here are made up."""
 
-import logging
-
 import pytest
 
 from salesrefine.analytics.sales import monthly_sales_by_region_brand, town_sales_with_weather
@@ -11,7 +9,7 @@ from salesrefine.jobs import silver
 from salesrefine.jobs.bronze import bronze_summary, import_history, run_bronze
 from salesrefine.jobs.gold import run_gold
 from salesrefine.jobs.refresh import run_all_layers
-from salesrefine.quality.billing import billing_duplicate_keys, billing_null_profile, billing_unreadable_values
+from salesrefine.plans.sales import resolve_noting_orphans
 from salesrefine.quality.gates import layer_row_count_gate
 from salesrefine.quality.outlets import net_value_preservation_check, orphan_outlet_suggestions, outlet_join_coverage
 from salesrefine.queries.gold import landing_to_gold_run
@@ -20,7 +18,7 @@ from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CUSTOMER, DELIMITED_FEEDS, ORDERS, WEATHER
 from salesrefine.warehouse import Warehouse
 from tests import odd_data, plain_readers
-from tests.support import assert_same_rows, billing_row, stated, stop_at, values, write_tables
+from tests.support import assert_same_rows, stated, stop_at, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -38,12 +36,12 @@ def built(spark, odd):
     warehouse = Warehouse.scratch(spark)
     for _ in range(2):
         import_history(warehouse, odd)
-    with pytest.raises(ExpectationFailed, match="bronze layer: expected 10 rows, found 9, difference -1"):
-        run_all_layers(warehouse, odd, {"bronze": 10})
-    assert not warehouse.customers.exists()
+    with pytest.raises(ExpectationFailed, match="bronze layer: expected 14 rows, found 13, difference -1"):
+        run_all_layers(warehouse, odd, {"bronze": 14})
+    assert not warehouse.customers.exists() and not warehouse.raw(BILLING).exists()
     with stop_at(warehouse.invoices):
-        silver.run_silver(warehouse)
-    run_all_layers(warehouse, odd, {"bronze": 9, "silver": 2, "gold": 2})
+        run_all_layers(warehouse, odd)
+    run_all_layers(warehouse, odd, {"bronze": 13, "silver": 2, "gold": 2})
     return warehouse
 
 
@@ -89,7 +87,7 @@ def test_missed_row_counts_fail_the_run(spark, built):
     with pytest.raises(ExpectationFailed, match=r"gold layer: expected 0 rows, found 2, difference \+2"):
         run_gold(built, expected_rows=0)
     with pytest.raises(ExpectationFailed, match="silver layer: expected 3 rows, found 2, difference -1"):
-        layer_row_count_gate(spark, built, {"bronze": 9, "silver": 3}, enforce=True)
+        layer_row_count_gate(spark, built, {"bronze": 13, "silver": 3}, enforce=True)
 
 
 def test_loading_again_changes_no_figure_and_dropping_starts_over(warehouse, odd):
@@ -128,11 +126,13 @@ def test_strict_cleaning_publishes_nothing_unreadable(spark, warehouse, odd):
 
 def test_resolving_is_checked_repeatable_and_restores_the_unknown_member(spark, odd, monkeypatch):
     data = open_data(spark, odd)
-    warehouse = warehouse_with_invoices(spark, data, data.raw(BILLING))
+    warehouse = warehouse_with_invoices(data, data.raw(BILLING))
     warehouse.dim_outlet.replace(warehouse.dim_outlet.read().filter("outlet_id IS DISTINCT FROM 'UNKNOWN'"))
-    with monkeypatch.context() as broken, pytest.raises(ExpectationFailed, match="orphans"):
-        broken.setattr(silver, "resolve_customers", lambda lines, outlets: lines)
-        silver.resolve_invoices(warehouse, Run())
+    faults = {"orphans": lambda rows: rows.replace("UNKNOWN", "?"), "row count": lambda rows: rows.union(rows)}
+    for symptom, fault in faults.items():
+        with monkeypatch.context() as broken, pytest.raises(ExpectationFailed, match=symptom):
+            broken.setattr(silver, "resolve_noting_orphans", lambda *sides: fault(resolve_noting_orphans(*sides)))
+            silver.resolve_invoices(warehouse, Run())
     assert_same_rows(business_rows(warehouse.invoices), stated("silver_fact_billing", odd))
     with pytest.raises(ExpectationFailed, match="orphans"):
         outlet_join_coverage(spark, warehouse, enforce=True)
@@ -141,14 +141,3 @@ def test_resolving_is_checked_repeatable_and_restores_the_unknown_member(spark,
     assert_same_rows(business_rows(warehouse.dim_outlet), stated("gold_dim_outlet", odd))
     assert_same_rows(business_rows(warehouse.invoices), stated("silver_resolve_unknown", odd))
     assert_same_rows(business_rows(warehouse.quarantine), stated("silver_quarantine_customers", odd))
-
-
-def test_profiles_show_the_rows_behind_their_figures(spark, tmp_path, caplog):
-    rows = [billing_row("undated", fkdat="1.3.24", mwsbp="#N/A"), *[billing_row("thrice", netwr="5-")] * 3]
-    folder = write_tables(tmp_path, {BILLING: rows})
-    with caplog.at_level(logging.INFO, "salesrefine"):
-        billing_null_profile(spark, folder)
-        billing_duplicate_keys(spark, folder)
-    assert (caplog.text.count("'undated'"), caplog.text.count("'thrice'")) == (1, 3)
-    found = values(billing_unreadable_values(spark, folder), "column_name", "shape", "row_count", "example")
-    assert found == [("billing_date", "9.9.99", 1, "1.3.24"), ("net_value", "9-", 3, "5-")]

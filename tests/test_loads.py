@@ -1,13 +1,16 @@
 """Loading landed files, from archives and from folders. File contents written here are made up for the tests."""
 
+import gzip
+import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesrefine.jobs.bronze import load_feed
 from salesrefine.quality.landing import landing_header_drift, landing_inventory
 from salesrefine.queries import bronze
-from salesrefine.sinks import evolution
 from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING, CALENDAR, CUSTOMER, DELIMITED_FEEDS, DISTRIBUTOR, MATERIAL, WEATHER, Feed
 from salesrefine.sources.landing import LandingFolder
@@ -103,32 +106,56 @@ def test_workbook_cells_keep_their_positions_and_broken_books_are_reported(wareh
     assert grid.filter("row_num = 6").first().further_cells == [None] * 20 + ["1"]
 
 
-def test_sample_workbooks_have_their_header_in_row_five(spark, sample):
+def test_sample_workbooks_give_every_cell_in_its_place(spark, sample):
     grid = bronze.bronze_distributor_load(spark, sample)
     assert values(grid.filter("row_num = 5"), "col_03") == ["Service %"] * 4
+    filled = grid.unpivot(["source_file", "row_num"], DISTRIBUTOR.columns, "column", "text").dropna()
+    assert set(map(tuple, filled.collect())) == set(plain_readers.workbook_cells(archived_files(sample)))
 
 
-def test_large_files_are_read_in_splits_with_the_same_result(spark, tmp_path):
-    lines = "".join(f"{number}|é{number}\r\n" if number % 50 else "VBELN|NETWR\r\n" for number in range(1, 12_000))
-    files = odd_data.files() | {"billing/large.csv": f"\ufeffVBELN|NETWR\r\n{lines}short".encode()}
-    files = {path: content for path, content in files.items() if not path.endswith(("cut.csv.gz", "misnamed.csv.gz"))}
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 70_000)
-    landing = LandingFolder(session, land(tmp_path, files), whole_file_bytes=10)
-    assert_same_rows(bronze.bronze_billing_load(session, landing), plain_readers.delimited_rows(files, BILLING))
-
-
-def test_a_file_of_many_blocks_loses_no_line(spark, tmp_path):
-    content = "VBELN|ZZPROMO_CODE\n" + "".join(f"{number}|{'é' * 500}\n" for number in range(3_000))
-    rows = landed_rows(LandingFolder(spark, land(tmp_path, {"billing/a.csv": content.encode()})), BILLING)
-    assert values(rows, "vbeln", "zzpromo_code") == sorted(((str(n), "é" * 500) for n in range(3_000)), key=str)
+def test_the_audit_says_of_every_file_what_became_of_it(spark, landed):
+    landing, files = landed
+    rows = [row for feed in DELIMITED_FEEDS for row in plain_readers.delimited_rows(files, feed)]
+    rows += plain_readers.order_rows(files) + plain_readers.weather_rows(files)
+    counts = Counter(row["source_file"] for row in rows)
+    rescued = Counter(row["source_file"] for row in rows if row["rescued_data"])
+    for path, row_number, *_ in plain_readers.workbook_cells(files):
+        counts[path] = max(counts[path], row_number)
+
+    def status(path):
+        if not re.match(r"(billing|customer|material|calendar|orders|weather)/|distributor/.*\.xlsx$", path):
+            return "IGNORED"
+        is_damaged = files[path] and (path.endswith(".xlsx") or plain_readers.unpacked(path, files[path]) is None)
+        return "LOADED" if counts[path] else "UNREADABLE" if is_damaged else "EMPTY"
+
+    expected = [(path, len(files[path]), counts[path], counts[path], rescued[path], status(path)) for path in files]
+    assert sorted(map(tuple, bronze.landing_file_audit(spark, landing).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize(("split_bytes", "lines"), [(70_000, 12_000), (7, 60)])
+def test_files_give_the_same_rows_however_they_are_split(spark, tmp_path, monkeypatch, split_bytes, lines):
+    monkeypatch.setattr("salesrefine.sources.files.plan_splits", lambda *_: (split_bytes, 4))
+    body = "".join(f"{number}|é{number}\r\n" if number % 50 else "VBELN|NETWR\r\n" for number in range(1, lines))
+    large = f"\ufeffVBELN|NETWR\r\n{body}short".encode()
+    packed = {"billing/large.csv.gz": gzip.compress(large), "billing/large cut.csv.gz": gzip.compress(large * 30)[:-3]}
+    files = odd_data.files() | packed | {"billing/large.csv": large}
+    loaded = bronze.bronze_billing_load(spark, land(tmp_path, files))
+    assert_same_rows(loaded, plain_readers.delimited_rows(files, BILLING))
+
+
+def test_a_file_of_many_blocks_is_shared_among_tasks_and_loses_no_line(spark, tmp_path):
+    content = "VBELN|ZZPROMO_CODE\n" + "".join(f"{number}|{'é' * 500}\n" for number in range(9_000))
+    landing = LandingFolder(spark, land(tmp_path, {"billing/a.csv": content.encode()}))
+    rows = landed_rows(landing.files(BILLING), BILLING)
+    assert values(rows, "vbeln", "zzpromo_code") == sorted(((str(n), "é" * 500) for n in range(9_000)), key=str)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_billing_is_replaced_and_keeps_unexpected_fields(warehouse, tmp_path):
     load_feed(warehouse, land(tmp_path / "one", {"billing/a.csv": b"VBELN\nold"}), BILLING, Run())
     run = Run()
     metrics = load_feed(warehouse, land(tmp_path / "two", {"billing/b.csv": b"ZZROUTE|VBELN\nR1|new"}), BILLING, run)
-    assert metrics == {"rows_written": 1, "rescued_rows": 0}
+    assert metrics == {"rows_written": 1, "rescued_rows": 0, "files_loaded": 1}
     (row,) = dicts(warehouse.raw(BILLING).read())
     assert (row["vbeln"], row["extra_fields"]) == ("new", [("zzroute", "R1")])
     assert (row["batch_id"], row["ingest_timestamp"]) == (run.batch_id, run.started)
@@ -169,12 +196,23 @@ def test_weather_gains_columns_at_both_levels(warehouse, tmp_path):
     ]
 
 
-def test_fields_beyond_the_column_limit_stay_in_the_map(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_ADDED_COLUMNS", 1)
-    load_feed(warehouse, land(tmp_path, {"customer/a.csv": b"a,b,b\n1,2,3"}), CUSTOMER, Run())
-    row = warehouse.raw(CUSTOMER).read().first()
-    assert "b" not in row.asDict()
-    assert (row.a, sorted(row.extra_fields.values())) == ("1", ["1", "2", "3"])
+def test_hundreds_of_junk_fields_crowd_out_no_other(warehouse, tmp_path):
+    junk = ",".join(f"a{number}" for number in range(300))
+    deliveries = {"calendar/a.csv": f"{junk}\n{junk}".encode(), "calendar/b.csv": b"cal_date,bank_holiday\n1,Y"}
+    for path, content in deliveries.items():
+        load_feed(warehouse, land(tmp_path, {path: content}), CALENDAR, Run())
+    rows = warehouse.raw(CALENDAR).read()
+    assert values(rows, "bank_holiday", *junk.split(",")) == [("Y", *[None] * 300), (None, *junk.split(","))]
+
+
+def test_changed_content_under_an_old_name_is_appended_and_the_same_content_is_not(warehouse, tmp_path):
+    written = []
+    for customers in (b"C1", b"C1", b"C2", b"C2", b"C1\nC3"):
+        landing = land(tmp_path, {"customer/KNA1.csv": b"KUNNR\n" + customers})
+        os.utime(tmp_path / "customer/KNA1.csv", (0, 0))
+        written.append(load_feed(warehouse, landing, CUSTOMER, Run())["rows_written"])
+    assert written == [1, 0, 1, 0, 2]
+    assert values(warehouse.raw(CUSTOMER).read(), "kunnr") == ["C1", "C1", "C2", "C3"]
 
 
 def test_feeds_may_lie_in_other_folders_or_in_single_files(spark, tmp_path):

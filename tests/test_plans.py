@@ -6,9 +6,11 @@ import pytest
 
 from salesrefine.datasets import open_data
 from salesrefine.directory import all_queries
+from salesrefine.jobs.bronze import load_feed
 from salesrefine.jobs.silver import store_billing
 from salesrefine.operators.dedup import keep_latest
 from salesrefine.plans.billing import INVOICE, LINE_KEY, NEWEST_BY, typed_lines, with_route
+from salesrefine.sinks.lineage import Run
 from salesrefine.sources.feeds import BILLING
 
 REPORTS = {name: query for name, query in all_queries().items() if ".queries." not in query.__module__}
@@ -49,7 +51,13 @@ def test_the_longest_stage_generates_no_method_too_large_to_compile(spark, sampl
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(batch, "codegen")))) < LARGEST_COMPILED_METHOD
 
 
-def test_reading_some_months_prunes_partitions(spark, warehouse, odd, plan):
+def test_reading_some_days_prunes_partitions(spark, warehouse, odd, plan):
     store_billing(warehouse, open_data(spark, odd).raw(BILLING))
-    found = plan(warehouse.billing_lines.read([(INVOICE, "2024-03")]))
-    assert re.search(r"Location: InMemoryFileIndex \[[^,\]]*route=invoice/billing_month=2024-03\]", found)
+    found = plan(warehouse.billing_lines.read([(INVOICE, "2024-03-01")]))
+    assert re.search(r"Location: InMemoryFileIndex \[[^,\]]*route=invoice/billing_day=2024-03-01\]", found)
+
+
+def test_reading_a_landing_day_of_raw_billing_prunes_partitions(warehouse, odd, plan):
+    load_feed(warehouse, odd, BILLING, Run())
+    found = plan(warehouse.raw(BILLING).read().filter("ingest_date = '2025-07-02'"))
+    assert re.search(r"Location: InMemoryFileIndex \[[^,\]]*ingest_date=2025-07-02\]", found)

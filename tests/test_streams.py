@@ -1,5 +1,6 @@
 """Streams must end at the batch result, however rows arrive and wherever the stream is stopped."""
 
+import json
 import os
 import random
 import time
@@ -24,13 +25,13 @@ from salesrefine.streaming.runner import CHECKPOINT, checkpoint_of
 from tests import odd_data
 from tests.support import Stopped, assert_same_rows, billing_row, land, raw_table, stated, stop_at, values
 
-# Each result: its job, its feeds, its table and the table that the job publishes first.
+# Each result: its job, its feeds and its table, which the job publishes first.
 STREAMS = {
-    "orders_stream_latest_state": (track_order_states, [ORDERS], "order_states", "order_states"),
-    "orders_stream_hourly_counts": (count_hourly_orders, [ORDERS], "hourly_orders", "order_hours"),
-    "orders_stream_unbilled": (raise_unbilled_orders, [ORDERS, BILLING], "unbilled_orders", "invoice_landings"),
-    "billing_stream_daily_sales": (maintain_plant_sales, [BILLING], "plant_sales", "plant_sales"),
-    "billing_stream_load_quality": (watch_load_quality, [BILLING], "load_quality", "load_quality"),
+    "orders_stream_latest_state": (track_order_states, [ORDERS], "order_states"),
+    "orders_stream_hourly_counts": (count_hourly_orders, [ORDERS], "hourly_orders"),
+    "orders_stream_unbilled": (raise_unbilled_orders, [ORDERS, BILLING], "unbilled_orders"),
+    "billing_stream_daily_sales": (maintain_plant_sales, [BILLING], "plant_sales"),
+    "billing_stream_load_quality": (watch_load_quality, [BILLING], "load_quality"),
 }
 
 
@@ -41,7 +42,7 @@ def deliver(folder, feed, name, rows):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_shuffled_batches_and_a_stop(spark, warehouse, odd, tmp_path, name):
-    job, feeds, result, published_first = STREAMS[name]
+    job, feeds, result = STREAMS[name]
     warehouse.dim_outlet.replace(open_data(spark, odd).outlets)
     shuffled = {feed: random.Random(0).sample(rows, len(rows)) for feed, rows in odd_data.tables().items()}
 
@@ -52,7 +53,7 @@ def test_a_stream_survives_shuffled_batches_and_a_stop(spark, warehouse, odd, tm
         job(warehouse, *(stream_export(spark, tmp_path, feed, {"maxFilesPerTrigger": "1"}) for feed in feeds))
 
     run_with(0)
-    with stop_at(getattr(warehouse, published_first), after=True):
+    with stop_at(getattr(warehouse, result), after=True):
         run_with(1)
     run_with(2)
     run_with()
@@ -62,6 +63,31 @@ def test_a_stream_survives_shuffled_batches_and_a_stop(spark, warehouse, odd, tm
     assert_same_rows(business_rows(getattr(warehouse, result)).select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize("name", list(STREAMS)[1:4])
+def test_a_batch_writes_only_the_days_that_it_changes(spark, warehouse, tmp_path, name):
+    job, feeds, _ = STREAMS[name]
+    home = Path(urlsplit(warehouse.location).path)
+
+    def rows_written_for(lot, *days):
+        for feed in feeds:
+            deliver(tmp_path, feed, lot, [one_row(feed, day) for day in days])
+        earlier = set(home.rglob("*.parquet"))
+        job(warehouse, *(stream_export(spark, tmp_path, feed) for feed in feeds))
+        written = set(home.rglob("*.parquet")) - earlier
+        return {(file.parent.name.partition("=")[2], pq.read_metadata(file).num_rows) for file in written}
+
+    def one_row(feed, day):
+        landed = date(2024, 3, day)
+        if feed is BILLING:
+            return billing_row(f"D{day}", fkdat=str(landed), ingest_date=landed)
+        sent = {"syncstatus": "SYNCED", "capturedat": f"{landed}T12:00:00Z", "ingest_date": landed}
+        return {"orderid": f"O{day}", "sapbillingdoc": "unknown", **sent}
+
+    rows_written_for("start", 1, 2)
+    assert rows_written_for("one new day", 2, 3) == {("2024-03-03", 1)}
+    assert rows_written_for("nothing new", 1, 3) == set()
+
+
 def test_an_invoice_clears_an_order_within_seven_days_across_months(spark, warehouse, tmp_path):
     landed = {"early": date(2024, 2, 22), "first day": date(2024, 2, 23), "last day": date(2024, 3, 8)}
     landed["late"] = date(2024, 3, 9)
@@ -85,7 +111,7 @@ def test_a_dropped_table_is_filled_again_from_the_start(spark, warehouse, tmp_pa
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, warehouse, tmp_path):
     deliver(tmp_path, ORDERS, "all", [{"orderid": "O1", "syncstatus": "SYNCED"}])
     track_order_states(warehouse, stream_export(spark, tmp_path, ORDERS))
-    warehouse.order_states.set_property(CHECKPOINT, "lost")
+    warehouse.order_states.set_properties({CHECKPOINT: "lost"})
     with pytest.raises(FileNotFoundError, match="is gone"):
         track_order_states(warehouse, stream_export(spark, tmp_path, ORDERS))
 
@@ -123,3 +149,16 @@ def test_order_files_are_loaded_once_and_new_keys_become_columns(spark, warehous
         ("orderid", False, 3, date(2025, 7, 1)),
         ("visit", True, 1, date(2025, 7, 2)),
     ]
+
+
+@pytest.mark.parametrize("runs", [[["wide", "narrow"]], [["wide"], ["narrow"]]])
+def test_every_reported_key_is_a_stored_column_however_files_are_split_across_runs(spark, warehouse, tmp_path, runs):
+    lines = {"wide": {f"a{number}": number or None for number in range(250)}, "narrow": {"batteryPct": 80, "a7": 1}}
+    table = warehouse.raw(ORDERS)
+    for names in runs:
+        landing = land(tmp_path, {f"orders/{name}.jsonl": json.dumps(lines[name]).encode() for name in names})
+        ingest_orders(table, LandingFolder(spark, landing), Run(), {"maxFilesPerTrigger": str(len(names))})
+    reported = dict(values(sent_key_report(table.read()), "column_name", "non_null_rows"))
+    stored = table.read().collect()
+    assert reported == {key: sum(row[key] is not None for row in stored) for key in reported}
+    assert (len(reported), reported["batterypct"], reported["a7"], reported["a0"]) == (251, 1, 2, 0)

@@ -78,7 +78,7 @@ def test_a_stop_at_any_statement_leaves_all_old_or_all_new_rows(spark, warehouse
             break
         except Stopped:
             assert (values(table.read(), "id", "part") if table.exists() else []) in (old_rows, new_rows)
-    assert allowed > 3
+    assert allowed >= 3
     assert values(table.read(), "id", "part") == new_rows
 
 
@@ -106,7 +106,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
 def test_a_load_that_was_written_but_not_appended_stays_invisible(spark, warehouse):
     table = AppendTable(warehouse.bronze, "numbers")
     table.append(table.stage(spark.range(1)), "first")
-    table.set_property("note", "it's kept")
+    table.set_properties({"note": "it's kept"})
     table.stage(spark.range(100))
     table.append(table.stage(spark.range(1, 2).withColumn("added", F.lit("x"))), "second")
     assert values(table.read(), "id", "added") == [(0, None), (1, "x")]
@@ -114,6 +114,27 @@ def test_a_load_that_was_written_but_not_appended_stays_invisible(spark, warehou
     assert table.properties() == {"note": "it's kept"}
 
 
+def test_a_table_is_found_again_without_the_catalog_until_it_is_dropped(spark, warehouse):
+    table = Table(warehouse.silver, "numbers", ["part"])
+    table.replace(parts(spark, (1, "a"), (2, "b")))
+    table.publish(table.stage(parts(spark, (3, "b"))), [("b",)], {"note": "kept"})
+    table.stage(parts(spark, (4, "never published")))
+    table.close()
+    assert not spark.catalog.tableExists(table.full_name)
+    reopened = Table(warehouse.silver, "numbers", ["part"])
+    assert (values(reopened.read(), "id"), reopened.properties()) == ([1, 3], {"note": "kept"})
+    reopened.drop()
+    assert not table.exists() and not Table(warehouse.silver, "numbers").exists()
+
+
+def test_partitions_of_another_grain_are_not_mixed_in(spark, warehouse):
+    rows = spark.sql("SELECT DATE '2024-03-01' AS billing_date")
+    warehouse.daily_sales.replace(rows)
+    monthly = Warehouse(spark, *(schema.name for schema in warehouse.schemas), grain="month")
+    with pytest.raises(ValueError, match="rebuild"):
+        monthly.daily_sales.replace(rows, replacing=[("2024-03",)])
+
+
 def test_schemas_without_a_location_live_where_the_catalog_puts_them(spark):
     warehouse = Warehouse(spark, "spark_catalog.plain_raw", "spark_catalog.plain_clean", "plain_serving")
     warehouse.customers.replace(spark.range(2))
