@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrefine.functions.columns import computed_once, named
+from salesrefine.functions.columns import computed_once, let, named
 from salesrefine.llm.documents import boxed, unboxed_with_text, whole_text
 from salesrefine.llm.words import WORD
 
@@ -50,11 +50,6 @@ class QualityRules:
     notices: Sequence[str] = NOTICES
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Otherwise an array function may recompute it for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
@@ -72,7 +67,7 @@ def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return _let(F.sort_array(items), with_equal_neighbour)
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -117,7 +112,7 @@ def judged_lines(text: Column, rules: QualityRules = QualityRules()) -> Column:
         def with_verdict(n_words: Column) -> Column:
             return F.struct(*named({"line": line, "n_words": n_words, "failed": _failed_rule(line, n_words, rules)}))
 
-        return _let(_count(line, WORD), with_verdict)
+        return let(_count(line, WORD), with_verdict)
 
     return F.transform(F.split(text, "\n"), judge)
 
@@ -147,8 +142,8 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     text = F.col("text")
     measured = (
         docs.select(boxed(), whole_text())
-        .withColumn("words", computed_once(_let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_measures)))
-        .withColumn("lines", computed_once(_let(judged_lines(text, rules), _line_measures)))
+        .withColumn("words", computed_once(let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_measures)))
+        .withColumn("lines", computed_once(let(judged_lines(text, rules), _line_measures)))
     )
     n_words, n_repeats = F.col("words.n_words"), F.col("words.n_repeat_words")
     base_failed = (n_words < rules.min_words) | (100 * n_repeats > rules.max_repeat_percent * n_words)
