@@ -2,8 +2,8 @@
 
 There is a window for every word, so windows travel packed: a task hashes a chunk of documents, settles the
 repeats within it, and sends one block of the remaining windows to each bucket of the hash space. A passage that
-fills the corpus thus reaches its buckets once per chunk. Buckets count their windows and report all but the first
-of each kind, and these merge into maximal intervals of words.
+fills the corpus thus reaches its buckets once per chunk. Buckets count their windows and send all but the first
+of each kind, packed again, to the shards of their documents, where they merge into maximal intervals of words.
 
 A window is known by two independent hashes: one picks the bucket and the other is its 64-bit key there. Buckets
 keep their size as the corpus grows, so about one window in 10**13 is mistaken for a repeat, at any scale.
@@ -16,21 +16,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesrefine.llm.documents import IDENTITY, boxed, chunks, identity, rank, unboxed_with_text, whole_text
-from salesrefine.llm.words import OTHER_BASE, Words, as_lists, rolling_hashes, scramble, window_starts
+from salesrefine.llm.words import OTHER_BASE, Words, as_lists, offsets_of, rolling_hashes, scramble, window_starts
 
 WINDOW_WORDS = 20
-# The corpus gets one bucket for this much text.
+# The corpus gets one bucket of windows, and one shard of documents, for this much text.
 BUCKET_TEXT_BYTES = 4 << 20
 # Larger chunks give fuller blocks and settle more repeats before the shuffle.
 HASHING_CHUNK_BYTES = 4 << 20
 # A bucket settles what it has received whenever this many more windows have come in.
 WINDOWS_PER_FOLD = 1 << 20
 
-_BLOCKS = pa.schema([("bucket", pa.int64()), ("keys", pa.binary()), ("size", pa.int64()), ("places", pa.binary())])
-_CUT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
+_BLOCKS = pa.schema({"to": pa.int64(), "keys": pa.binary(), "size": pa.int64(), "places": pa.binary()})
+_REMOVED = "removed array<struct<start: long, end: long>>"
+_CUT = f"n_words long, n_removed long, {_REMOVED}, kept_text string"
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -63,63 +65,100 @@ def _firsts_and_repeats(keys: np.ndarray, places: np.ndarray, *more_keys: np.nda
     return np.flatnonzero(is_first), np.sort(shared[(places[:, shared] != places[:, earliest]).any(axis=0)])
 
 
+def _blocks(addresses: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row for each address, with the windows that go there."""
+    order = np.argsort(addresses, kind="stable")
+    parts = list(filter(len, np.split(order, np.flatnonzero(np.diff(addresses[order])) + 1)))
+    columns = {
+        "to": [int(addresses[part[0]]) for part in parts],
+        "keys": [None if keys is None else keys[part].tobytes() for part in parts],
+        "size": list(map(len, parts)),
+        "places": [_pack(places[:, part]) for part in parts],
+    }
+    return pa.record_batch(columns, schema=_BLOCKS)
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
+    """The keys and places in each of the ``_blocks``."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        yield block["keys"] and np.frombuffer(block["keys"], np.uint64), _unpack(block["places"], block["size"])
+
+
+def _addresses(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Numbers below ``count``, in the narrowest type, which sorts fastest."""
+    return (scramble(hashes) % np.uint64(count)).astype(np.min_scalar_type(count))
+
+
+def _by_document(places: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    return _blocks(_addresses((places[0] ^ places[1]).view(np.uint64), n_shards), places)
+
+
 def _window_blocks(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Blocks of windows by bucket. A block without keys holds windows that are known to be repeats already."""
     for chunk in chunks(batches, HASHING_CHUNK_BYTES):
         words = Words(chunk["text"])
         tokens, starts = words.hashes(), window_starts(words.owners, width)
-        keys = rolling_hashes(tokens, width)[starts]
-        buckets = scramble(rolling_hashes(scramble(tokens), width, OTHER_BASE)[starts]) % np.uint64(n_buckets)
-        buckets, owners = buckets.astype(np.min_scalar_type(n_buckets)), words.owners[starts]
+        keys, owners = rolling_hashes(tokens, width)[starts], words.owners[starts]
+        buckets = _addresses(rolling_hashes(scramble(tokens), width, OTHER_BASE)[starts], n_buckets)
         places = np.stack([*(chunk[name].to_numpy()[owners] for name in IDENTITY), starts - words.offsets[owners]])
-
         firsts, repeats = _firsts_and_repeats(keys, places, buckets)
-        firsts = firsts[np.argsort(buckets[firsts], kind="stable")]
-        parts = filter(len, np.split(firsts, np.flatnonzero(np.diff(buckets[firsts])) + 1))
-        blocks = [(int(buckets[part[0]]), keys[part].tobytes(), len(part), _pack(places[:, part])) for part in parts]
-        if len(repeats):
-            anywhere = hash((len(repeats), *places[:, repeats[0]].tolist())) % n_buckets
-            blocks.append((anywhere, None, len(repeats), _pack(places[:, repeats])))
-        if blocks:
-            yield pa.record_batch(list(map(list, zip(*blocks))), schema=_BLOCKS)
-
-
-def _by_document(places: np.ndarray) -> pa.RecordBatch:
-    places = places[:, np.lexsort(places[::-1])]
-    opens = np.ones(places.shape[1], bool)
-    opens[1:] = (places[:2, 1:] != places[:2, :-1]).any(axis=0)
-    starts = as_lists(places[2].astype(np.int32), np.append(np.flatnonzero(opens), len(opens)))
-    return pa.record_batch([places[0, opens], places[1, opens], starts], [*IDENTITY, "starts"])
-
-
-def _repeats_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The starts of a bucket's repeated windows, by document. Memory holds little more than its distinct windows."""
+        yield _blocks(buckets[firsts], places[:, firsts], keys[firsts])
+        yield _by_document(places[:, repeats], n_buckets)
+
+
+def _repeats_in_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The places of a bucket's repeated windows. Memory holds little more than its distinct windows."""
     held, unsettled = [(np.empty(0, np.uint64), np.empty((3, 0), np.int64))], 0
 
-    def settle() -> pa.RecordBatch:
+    def settle() -> np.ndarray:
         keys, places = map(np.hstack, zip(*held))
         firsts, repeats = _firsts_and_repeats(keys, places)
         held[:] = [(keys[firsts], places[:, firsts])]
-        return _by_document(places[:, repeats])
+        return places[:, repeats]
 
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        block_places = _unpack(block["places"], block["size"])
-        if block["keys"] is None:
-            yield _by_document(block_places)
+    for block_keys, block_places in _opened(batches):
+        if block_keys is None:
+            yield block_places
             continue
-        held.append((np.frombuffer(block["keys"], np.uint64), block_places))
-        unsettled += block["size"]
+        held.append((block_keys, block_places))
+        unsettled += len(block_keys)
         if unsettled >= WINDOWS_PER_FOLD:
             unsettled = 0
             yield settle()
     yield settle()
 
 
-def _maximal_intervals(starts: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge sorted windows that overlap or touch within a text. Returns each interval's first word and its end."""
-    opens = np.ones(len(starts), bool)
-    opens[1:] = (np.diff(starts) > width) | (np.diff(owners[starts]) != 0)
-    return starts[opens], starts[np.roll(opens, -1)] + width
+def _maximal_intervals(places: np.ndarray, width: int) -> pa.RecordBatch:
+    """For each document among the places, the intervals in which its windows overlap or touch."""
+    ranks, digests, starts = places[:, np.lexsort(places[::-1])]
+    opens_document = np.append(True, (ranks[1:] != ranks[:-1]) | (digests[1:] != digests[:-1]))
+    opens = opens_document | np.append(True, np.diff(starts) > width)
+    spans = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + width], ["start", "end"])
+    removed = as_lists(spans, np.append(np.flatnonzero(opens_document[opens]), len(spans)))
+    return pa.record_batch([ranks[opens_document], digests[opens_document], removed], [*IDENTITY, "removed"])
+
+
+def _removal_intervals(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
+    """``(rank, digest, removed)`` for the documents that have a repeated window."""
+
+    def find_repeats(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_by_document(places, n_buckets) for places in _repeats_in_bucket(bucket))
+
+    def merge_repeats(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Repeated rows send equal places, however many they are, so these are dropped as they pile up.
+        held, size = [], 0
+        for _, places in _opened(shard):
+            held.append(places)
+            if (size := size + places.shape[1]) >= WINDOWS_PER_FOLD:
+                held, size = [np.unique(np.hstack(held), axis=1)], 0
+        yield _maximal_intervals(np.hstack(held), width)
+
+    blocks = from_arrow_schema(_BLOCKS)
+    # Sorted rows give the same chunks, and so the same blocks, when a task has to be run again.
+    ordered = texts.sortWithinPartitions(*IDENTITY)
+    windows = ordered.mapInArrow(partial(_window_blocks, width=width, n_buckets=n_buckets), blocks)
+    repeats = windows.groupBy("to").applyInArrow(find_repeats, blocks)
+    return repeats.groupBy("to").applyInArrow(merge_repeats, f"rank long, digest long, {_REMOVED}")
 
 
 def _without_words(texts: pa.Array, words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -134,18 +173,16 @@ def _without_words(texts: pa.Array, words: Words, firsts: np.ndarray, ends: np.n
     return pa.array(kept, pa.binary()).cast(pa.string())
 
 
-def _cut(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words, repeats = Words(chunk["text"]), chunk["starts"]
-        text_starts = np.repeat(words.offsets[:-1], repeats.value_lengths().fill_null(0).to_numpy())
-        firsts, ends = _maximal_intervals(np.sort(text_starts + repeats.flatten().to_numpy()), words.owners, width)
-        owners = words.owners[firsts]
-        spans = pa.StructArray.from_arrays([edge - words.offsets[owners] for edge in (firsts, ends)], ["start", "end"])
+        words, spans = Words(chunk["text"]), chunk["removed"].flatten()
+        n_spans = chunk["removed"].value_lengths().fill_null(0).to_numpy()
+        firsts, ends = (np.repeat(words.offsets[:-1], n_spans) + edge.to_numpy() for edge in spans.flatten())
         columns = {
             "row": chunk["row"],
             "n_words": words.counts,
-            "n_removed": np.bincount(owners, ends - firsts, len(chunk)).astype(np.int64),
-            "removed": as_lists(spans, np.searchsorted(firsts, words.offsets)),
+            "n_removed": np.bincount(words.owners[firsts], ends - firsts, len(chunk)).astype(np.int64),
+            "removed": as_lists(spans, offsets_of(n_spans)),
             "kept_text": _without_words(chunk["text"], words, firsts, ends),
         }
         yield pa.record_batch(columns)
@@ -164,13 +201,9 @@ def _deduplicated(docs: DataFrame, width: int) -> DataFrame:
     keys = [rank(), F.lit(0).cast("long").alias("digest")] if unique_ids else identity()
     blanked = boxed().withField("text", F.left(F.col("text").cast("string"), F.lit(0))).alias("row")
     rows = docs.select(blanked, *keys, whole_text())
-    hashing = partial(_window_blocks, width=width, n_buckets=n_buckets)
-    blocks = rows.drop("row").mapInArrow(hashing, "bucket long, keys binary, size long, places binary")
-    found = blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, "rank long, digest long, starts array<int>")
-    on = IDENTITY[:1] if unique_ids else IDENTITY
-    repeats = found.groupBy(*on).agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    marked = rows.join(repeats, on, "left").select("row", "text", "starts")
-    return marked.mapInArrow(partial(_cut, width=width), StructType([rows.schema["row"], *StructType.fromDDL(_CUT)]))
+    marked = rows.join(_removal_intervals(rows.drop("row"), width, n_buckets), IDENTITY, "left")
+    columns = StructType([rows.schema["row"], *StructType.fromDDL(_CUT)])
+    return marked.select("row", "text", "removed").mapInArrow(_cut, columns)
 
 
 def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
