@@ -4,7 +4,8 @@ A record is its ``header``, the text from the version line to the last field, an
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,6 +21,8 @@ BATCH_BYTES = 4 << 20
 # Spark cuts files where a record seems to begin. Lengths decide whether one really does.
 _SEAM = b"\nWARC/1."
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?:\r|\Z)", re.IGNORECASE)
+# Spark holds no longer value, so a greater length must be wrong and is not waited for.
+_LONGEST_VALUE = 2**31 - 1
 _RECORDS = pa.schema({"source_file": pa.string(), "header": pa.string(), "block": pa.binary(), "problem": pa.string()})
 
 
@@ -50,7 +53,12 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 def _records(pieces: Iterator[bytes], at_file_start: bool) -> Iterator[tuple[str | None, bytes, str | None]]:
     """``(header, block, problem)`` from the consecutive pieces of a file, rejoining blocks that contain a seam."""
-    for piece in pieces:
+    put_back: deque[bytes] = deque()
+
+    def next_piece() -> bytes | None:
+        return put_back.popleft() if put_back else next(pieces, None)
+
+    while (piece := next_piece()) is not None:
         record, at_file_start = piece if at_file_start else _SEAM[1:] + piece, False
         head, _, rest = record.partition(BLANK_LINE)
         if not (head.startswith(b"WARC/") and (stated := _LENGTH.search(head))):
@@ -58,7 +66,7 @@ def _records(pieces: Iterator[bytes], at_file_start: bool) -> Iterator[tuple[str
                 yield None, record, "no record header"
             continue
         length, parts, size = int(stated[1]), [rest], len(rest)
-        while size < length and (more := next(pieces, None)) is not None:
+        while size < length <= _LONGEST_VALUE and (more := next_piece()) is not None:
             parts.append(more)
             size += len(_SEAM) + len(more)
         rest, header = _SEAM.join(parts), head.decode("utf-8", "replace")
@@ -66,7 +74,7 @@ def _records(pieces: Iterator[bytes], at_file_start: bool) -> Iterator[tuple[str
             yield header, rest[:length], None
         else:
             yield header, parts[0], "wrong length"
-            yield from _records(iter(parts[1:]), at_file_start=False)
+            put_back.extendleft(reversed(parts[1:]))
 
 
 def _read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +98,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return located.mapInArrow(_read_splits, from_arrow_schema(_RECORDS))
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the rows that have a ``header``, with their ``block``, as one WARC file per partition in a new folder."""
+def write_warc(records: DataFrame, path: str, compression: str = "gzip", partition_by: Sequence[str] = ()) -> None:
+    """Write the rows that have a ``header``, with their ``block``, as one WARC file per task in a new folder.
+
+    Partitioning derivatives by ``warc_type`` gives a folder of WAT files and one of WET files in a single pass.
+    """
     block = F.coalesce(F.col("block").cast("binary"), F.lit(b""))
-    record = F.concat(F.col("header").cast("binary"), F.lit(BLANK_LINE), block).cast("string")
-    records.filter(F.col("header").isNotNull()).select(record).write.text(path, compression, BLANK_LINE.decode())
+    record = F.concat(F.col("header").cast("binary"), F.lit(BLANK_LINE), block).cast("string").alias("record")
+    writer = records.filter(F.col("header").isNotNull()).select(record, *partition_by).write
+    writer.partitionBy(*partition_by).text(path, compression, BLANK_LINE.decode())

@@ -107,6 +107,20 @@ def test_records_survive_being_written_and_read_in_splits(spark, tmp_path, compr
     assert set(values(found, header_field("warc-date"), header_field("Date"))) == {("2024-05-01T10:00:00Z", None)}
 
 
+def test_derivatives_are_written_as_separate_archives_that_read_back(spark, tmp_path):
+    records = build_derivatives(spark.createDataFrame([response("page", HTML.encode())], RECORD))
+    write_warc(records, str(tmp_path / "a"), partition_by=["warc_type"])
+    texts = read_warc(spark, str(tmp_path / "a/warc_type=conversion"))
+    assert values(texts, header_field("WARC-Refers-To"), "block") == [("<urn:test:page>", TEXT.encode())]
+    assert values(read_warc(spark, str(tmp_path / "a")), header_field("WARC-Type")) == ["conversion", "metadata"]
+
+
+def test_any_number_of_wrong_lengths_is_reported(spark, tmp_path):
+    wrong = (record(number, b"x", **{"Content-Length": 10**6 if number % 9 else 10**12}) for number in range(1_500))
+    (tmp_path / "a.warc").write_bytes(b"".join(serialized(*item) for item in [*wrong, record("last", b"x")]))
+    assert values(read_warc(spark, str(tmp_path)), "problem") == [None, *["wrong length"] * 1_500]
+
+
 def test_embedded_records_stay_whole_and_damage_spoils_no_neighbour(spark, tmp_path):
     nested = response("nested", serialized(*record("inner", b"a")) * 2)
     too_long = record("long", b"abc", **{"Content-Length": 150})
