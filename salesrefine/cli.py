@@ -149,7 +149,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
         job(warehouse, *(stream_export(warehouse.spark, args.landing, feed, options) for feed in feeds))
     else:
         run, landing = Run(), _landing(warehouse, args)
-        files = {feed: landing.arriving(feed, arrivals_of(warehouse.raw(feed)), options) for feed in feeds}
+        files = {feed: landing.arriving(feed, arrivals_of(warehouse.raw(feed), args.name), options) for feed in feeds}
         job(warehouse, *(run.loaded(landed_rows(files[feed], feed)) for feed in feeds))
 
 

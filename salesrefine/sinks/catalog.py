@@ -58,6 +58,10 @@ class CatalogEntry:
         """Whether the catalog has a table of this name."""
         return self.spark.catalog.tableExists(self.identifier)
 
+    def layout_number(self) -> int:
+        """The number of the layout that the catalog shows; zero for a table that someone else has defined."""
+        return int(dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect()).get(LAYOUT_NUMBER, 0))
+
     def refuse_if_managed(self) -> None:
         """Fail if the name is taken by a table whose files Spark would delete with it."""
         self._is_external(self.identifier)
@@ -71,7 +75,7 @@ class CatalogEntry:
         last_number, last = self._shown or (None, None)
         if not self.exists():
             self._define(number, layout)
-        elif number != last_number and number != (current := self._current_number()):
+        elif number != last_number and number != (current := self.layout_number()):
             if last and current == last_number and self._only_adds(last, layout):
                 self._add_partitions(self.identifier, layout, dict(layout.locations.items() - last.locations.items()))
                 self.spark.sql(f"ALTER TABLE {self.identifier} SET {self._marked(number)}")
@@ -88,9 +92,6 @@ class CatalogEntry:
     def _marked(number: int) -> str:
         return f"TBLPROPERTIES {_assignments([(LAYOUT_NUMBER, str(number))])}"
 
-    def _current_number(self) -> int:
-        return int(dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect()).get(LAYOUT_NUMBER, 0))
-
     def _is_external(self, table: str) -> bool:
         found = self.spark.catalog.tableExists(table)
         if found and self.spark.catalog.getTable(table).tableType != "EXTERNAL":

@@ -218,7 +218,7 @@ class Table:
             number, layout = self._saved.latest()
             if layout:
                 self._entry.show(number, layout)
-            elif number:
+            elif number and self._entry.exists() and self._entry.layout_number():
                 self._entry.remove()
             return layout
 

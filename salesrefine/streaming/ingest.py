@@ -37,7 +37,8 @@ def ingest_orders(table: AppendTable, landing: Landing, run: Run, options: Strea
     if not table.exists():
         table.create(rows_of(no_rows(table.spark, "source_file string, body string")).schema)
     if landing.can_stream(ORDERS):
-        run_available(landing.arriving(ORDERS, arrivals_of(table), options).blocks(has_header=False), table, append)
+        files = landing.arriving(ORDERS, arrivals_of(table, "load"), options)
+        run_available(files.blocks(has_header=False), table, append)
     return totals
 
 

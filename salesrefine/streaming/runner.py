@@ -16,9 +16,9 @@ ARRIVALS_FOLDER = "arrivals"
 Progress = Mapping[str, str]
 
 
-def arrivals_of(raw: Table) -> str:
-    """The folder in which the files of a raw table's feed are noted as they land, for all streams that read them."""
-    return f"{raw.home}/{ARRIVALS_FOLDER}"
+def arrivals_of(raw: Table, stream: str) -> str:
+    """The folder in which a stream notes the landed files of a raw table's feed. Streams may run side by side."""
+    return f"{raw.home}/{ARRIVALS_FOLDER}/{stream}"
 
 
 def checkpoint_of(table: Table) -> str | None:
