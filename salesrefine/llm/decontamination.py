@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesrefine.functions.columns import computed_once
 from salesrefine.llm.documents import IDENTITY, boxed, chunks, identity, whole_text
-from salesrefine.llm.templates import MIN_LITERALS, readings
+from salesrefine.llm.templates import MIN_LITERALS, MIN_LITERALS_ALONE, readings
 from salesrefine.operators.joins import lookup
 from salesrefine.session import materialize
 
@@ -43,23 +43,23 @@ class LeakRules:
     window: int = 8
     min_words: int = 13
     max_gap: int = 4
-    min_consistency: float = 0.8
+    min_consistency: float = 1.0
 
     def __post_init__(self):
-        if not MIN_LITERALS <= self.window <= self.min_words:
-            raise ValueError(f"The window must have from {MIN_LITERALS} to min_words tokens.")
+        if not MIN_LITERALS_ALONE <= self.window <= self.min_words:
+            raise ValueError(f"The window must have from {MIN_LITERALS_ALONE} to min_words tokens.")
 
 
 def _item_windows(batches: Iterable[pa.RecordBatch], window: int, min_words: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         for reading in readings(chunk["text"]):
             sizes = np.bincount(reading.owners, minlength=len(chunk))
-            widths = np.where(sizes < min_words, sizes, window)
-            for width in np.unique(widths[widths > 0]).tolist():
-                windows = reading.windows(width)
-                windows = windows.where(widths[reading.owners[windows.starts]] == width)
+            widths, is_whole = np.where(sizes < min_words, sizes, window), sizes < min_words
+            for width, whole in set(zip(widths[sizes > 0].tolist(), is_whole[sizes > 0].tolist())):
+                windows = reading.windows(width, MIN_LITERALS_ALONE if whole else MIN_LITERALS)
+                windows = windows.where(((widths == width) & (is_whole == whole))[reading.owners[windows.starts]])
                 items = reading.owners[windows.starts]
-                about = {"item": chunk["item"].take(items), "width": widths[items], "whole": sizes[items] == width}
+                about = {"item": chunk["item"].take(items), "width": widths[items], "whole": is_whole[items]}
                 yield pa.record_batch(about | reading.describe(windows))
 
 

@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from salesrefine.llm.words import Words, as_lists, hash_strings, offsets_of, rolling_hashes, scramble, window_starts
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
-# A window with fewer literal words than this would fit any table of figures or list of names.
-MIN_LITERALS = 4
+# A window with fewer literal words would fit any table of figures or list of names. One that is evidence on its
+# own, because it is a whole item, needs more.
+MIN_LITERALS, MIN_LITERALS_ALONE = 2, 4
 
 # Ignored at both ends of a word.
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—€£¥°。，、！？"
@@ -30,11 +31,13 @@ COUNTED_UNITS = """
 """.split()
 OTHER_UNITS = "mm cm km inch inches foot feet ft mg kg oz lb lbs ml sec min hr mph kph usd eur yen percent".split()
 UNITS = [*COUNTED_UNITS, *(f"{unit}s" for unit in COUNTED_UNITS), *OTHER_UNITS]
+# These change along with a name, so they all count as one word.
+PRONOUNS = "he she they him her them his hers their theirs himself herself themselves".split()
 # Words that are capitalised because they open a sentence or a question. Any other capitalised word is a name.
 OPENERS = """
-    a after an and are as at before but by calculate can compute did do does each every find for from given he her
-    his how i if in is it its let of on she so solve suppose that the their then there these they this to was we
-    what when where which while who why with you
+    a after an and are as at before but by calculate can compute did do does each every find for from given how i
+    if in is it its let of on so solve suppose that the then there these this to was we what when where which while
+    who why with you
 """.split()
 
 
@@ -60,10 +63,10 @@ class Reading:
         self._symbols = np.where(kinds == LITERAL, values, placeholders[kinds])
         self._literals_before = offsets_of(kinds == LITERAL)
 
-    def windows(self, width: int) -> Windows:
-        """All windows within one text that have enough literal words to be told from ordinary prose."""
+    def windows(self, width: int, min_literals: int = MIN_LITERALS) -> Windows:
+        """All windows that lie within one text and have enough literal words."""
         starts = window_starts(self.owners, width)
-        starts = starts[(self._literals_before[width:] - self._literals_before[:-width] >= MIN_LITERALS)[starts]]
+        starts = starts[(self._literals_before[width:] - self._literals_before[:-width] >= min_literals)[starts]]
         return Windows(width, starts, scramble(rolling_hashes(self._symbols, width)[starts]))
 
     def describe(self, windows: Windows) -> dict[str, np.ndarray | pa.Array]:
@@ -80,39 +83,45 @@ class Reading:
         }
 
 
-def _classify(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: its kind, the hash of its canonical spelling, and whether it is more than punctuation."""
-    bare = pc.utf8_trim(words, PUNCTUATION)
+def _classify(words: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each word: its kind, the hash of its canonical spelling, if it has any, and if punctuation follows it."""
+    unmarked = pc.utf8_rtrim(words, PUNCTUATION)
+    bare = pc.utf8_ltrim(unmarked, PUNCTUATION)
     folded = pc.utf8_lower(bare)
 
-    def listed(known: list[str]) -> pa.Array:
-        return pc.is_in(folded, pa.array(known, folded.type))
+    def holds(test: pa.Array) -> np.ndarray:
+        return test.to_numpy(zero_copy_only=False)
+
+    def listed(known: list[str]) -> np.ndarray:
+        return holds(pc.is_in(folded, pa.array(known, folded.type)))
 
     tests = {
-        NUMBER: pc.or_(pc.match_substring_regex(folded, NUMERAL), listed(NUMBER_WORDS)),
+        NUMBER: holds(pc.match_substring_regex(folded, NUMERAL)) | listed(NUMBER_WORDS),
         UNIT: listed(UNITS),
-        NAME: pc.and_not(pc.utf8_is_title(pc.utf8_slice_codeunits(bare, 0, 2)), listed(OPENERS)),
+        NAME: holds(pc.utf8_is_title(pc.utf8_slice_codeunits(bare, 0, 2))) & ~listed(OPENERS + PRONOUNS),
     }
-    kinds = np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests), LITERAL)
-    return kinds.astype(np.uint8), hash_strings(folded), pc.binary_length(bare).to_numpy() > 0
+    kinds = np.select(list(tests.values()), list(tests), LITERAL).astype(np.uint8)
+    values = np.where(listed(PRONOUNS), hash_strings(pa.array(PRONOUNS[:1])), hash_strings(folded))
+    return kinds, values, holds(pc.not_equal(bare, "")), holds(pc.not_equal(unmarked, words))
 
 
 def readings(texts: pa.Array) -> Iterator[Reading]:
     """The texts as templates, first with open slots and then with every slot bound to its value.
 
-    An open slot takes a whole run of words of its kind, such as a first and a last name. The bound reading
-    catches what the open one cannot: copies in another case, and passages that are nearly all slots.
+    An open slot takes an unpunctuated run of words of its kind, such as a first and a last name, and has the
+    value of the last. The bound reading catches what the open one cannot: copies in another case or with
+    other punctuation, and passages that are nearly all slots.
     """
     words = Words(texts)
     distinct, codes = words.distinct()
-    kinds, values, has_content = _classify(distinct)
+    kinds, values, has_content, is_marked = _classify(distinct)
     kept = np.flatnonzero(has_content[codes])
-    kinds, values, owners = kinds[codes[kept]], values[codes[kept]], words.owners[kept]
-    positions = kept - words.offsets[owners]
-
-    opens = np.ones(len(kept), bool)
-    opens[1:] = (kinds[1:] == LITERAL) | (kinds[1:] != kinds[:-1]) | (owners[1:] != owners[:-1])
-    firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    run_values = np.diff(np.cumsum(values)[lasts], prepend=np.uint64(0))
-    yield Reading(kinds[firsts], run_values, owners[firsts], positions[firsts], positions[lasts] + 1)
+    codes, owners = codes[kept], words.owners[kept]
+    kinds, values, positions = kinds[codes], values[codes], kept - words.offsets[owners]
+
+    closes = (kinds == LITERAL) | is_marked[codes]
+    closes[:-1] |= (kinds[1:] != kinds[:-1]) | (owners[1:] != owners[:-1])
+    closes[-1:] = True
+    firsts, lasts = np.flatnonzero(np.roll(closes, 1)), np.flatnonzero(closes)
+    yield Reading(kinds[lasts], values[lasts], owners[lasts], positions[firsts], positions[lasts] + 1)
     yield Reading(np.full_like(kinds, LITERAL), values, owners, positions, positions + 1)

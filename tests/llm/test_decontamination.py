@@ -17,6 +17,7 @@ ITEMS = [
     "Which gas makes fizzy drinks bubble?",
     "2 3 5 7 11 13 17 19 23 29 31 37 41 43 47",
     "Yes or no",
+    "Tom has 5 kg and Ann has 3 kg, how many kg does he need?",
     "",
     None,
 ]
@@ -26,6 +27,9 @@ PASSAGES = {
     "other case and spacing": (ITEMS[0].upper().replace(" ", " \n- "), 0),
     "other values": (QUESTION.format("Mei Lin", "Omar", "1,500.5", "nine", "km", "Mei Lin", "Omar"), 0),
     "one word changed": (QUESTION.format("Ann", "Raj", 3, 4, "yards", "Ann", "Raj").replace("river", "lake"), 0),
+    "after a heading": (f"Exercise\n{QUESTION.format('Ann', 'Raj', 3, 4, 'km', 'Ann', 'Raj')} Answer: 1", 0),
+    "mostly slots": ("Eva has 9 lbs and Li has 2 lbs, how many lbs does she need?", 4),
+    "one inconsistent name": (QUESTION.format("Ann", "Raj", 3, 4, "yards", "Ann", "Lou"), None),
     "second half": (ITEMS[0].partition(". ")[2], 0),
     "inconsistent names": (QUESTION.format("Ann", "Raj", 3, 4, "yards", "Kim", "Lou"), None),
     "one name for two people": (QUESTION.format("Ann", "Ann", 3, 3, "yards", "Ann", "Ann"), None),
