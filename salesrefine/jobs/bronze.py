@@ -15,7 +15,7 @@ from salesrefine.operators.unions import stack, with_every_label
 from salesrefine.session import run_together
 from salesrefine.sinks.evolution import stage_evolving
 from salesrefine.sinks.lineage import Run
-from salesrefine.sinks.loaded_files import Delivery, loaded_files
+from salesrefine.sinks.loaded_files import LAST_LOAD, Delivery, loaded_files
 from salesrefine.sinks.log import Metrics, report
 from salesrefine.sinks.tables import Staged, Table
 from salesrefine.sources.exports import read_export
@@ -28,8 +28,6 @@ from salesrefine.streaming.ingest import ingest_orders
 from salesrefine.warehouse import Warehouse
 
 LANDED, HISTORY = "landed", "history"
-# The table property that holds the latest ``ingest_timestamp`` of a raw table.
-LAST_LOAD = "last_load"
 APPENDING_FEEDS = tuple(feed for feed in ALL_FEEDS if feed.appends)
 TEXT_FEEDS = tuple(feed for feed in ALL_FEEDS if feed is not DISTRIBUTOR)
 
@@ -50,29 +48,29 @@ def _load_workbooks(table: Table, files: Files, run: Run) -> Metrics:
     return metrics | damage.get
 
 
-def _load_text(table: Table, files: Files, feed: Feed, run: Run, expected_rows: int | None) -> Metrics:
-    def compare() -> Delivery:
-        return Delivery.compare(table, files.digests(), run, forget_others=not feed.appends)
+def _stage_fresh(table: Table, files: Files, feed: Feed, run: Run) -> tuple[Delivery, Staged]:
+    """Write the rows of the files that are new or have changed. A first load need not wait for their digests."""
+    compare = partial(Delivery.compare, table, files.digests(), run)
 
-    def stage(rows: DataFrame) -> Staged:
-        rescued = {"rescued_rows": F.count("rescued_data")}
-        return stage_evolving(table, rows, **rescued) if feed.appends else table.stage(rows, **rescued)
+    def stage(wanted: Files) -> Staged:
+        return stage_evolving(table, run.loaded(landed_rows(wanted, feed)), rescued_rows=F.count("rescued_data"))
 
     if loaded_files(table) is None:
-        delivery, staged = run_together(table.spark, compare, lambda: stage(run.loaded(landed_rows(files, feed))))
-    elif feed.appends:
-        delivery = compare()
-        staged = stage(run.loaded(landed_rows(files.among(delivery.fresh()), feed)))
-    else:
-        delivery, rows = compare(), run.loaded(landed_rows(files, feed))
-        first_loads = delivery.record.read().select("source_file", "ingest_timestamp")
-        dated = lookup(rows.drop("ingest_timestamp"), first_loads, "source_file", spread_by=feed.columns)
-        staged = stage(dated.selectExpr(*rows.columns))
-
-    properties = delivery.properties | {LAST_LOAD: run.started.isoformat()}
-    staged.metrics["files_loaded"] = delivery.record.metrics["fresh" if feed.appends else "rows_written"]
-    expect_rows_after("bronze", expected_rows, table, staged, () if feed.appends and table.exists() else None)
-    return table.append(staged, LANDED, properties) if feed.appends else table.publish(staged, properties=properties)
+        return tuple(run_together(table.spark, compare, partial(stage, files)))
+    delivery = compare()
+    return delivery, stage(files.among(delivery.fresh()))
+
+
+def _stage_all(table: Table, files: Files, feed: Feed, run: Run) -> tuple[Delivery, Staged]:
+    """Write the rows of all files, each with the time at which its content was first loaded."""
+    compare = partial(Delivery.compare, table, files.digests(), run, forget_others=True)
+    stage = partial(table.stage, rebalance=False, rescued_rows=F.count("rescued_data"))
+    rows = run.loaded(landed_rows(files, feed))
+    if loaded_files(table) is None:
+        return tuple(run_together(table.spark, compare, partial(stage, rows)))
+    delivery = compare()
+    dated = lookup(rows.drop("ingest_timestamp"), delivery.first_loads(), "source_file", spread_by=feed.columns)
+    return delivery, stage(dated.selectExpr(*rows.columns))
 
 
 def load_feed(
@@ -80,17 +78,22 @@ def load_feed(
 ) -> Metrics:
     """Load one feed into its raw table and report ``rows_written``.
 
-    Billing and the workbooks replace their tables. A billing file that was loaded before, and has not
-    changed, keeps its ``ingest_timestamp``, so that loading everything again overturns no merged correction.
-    Orders are streamed. The other feeds append the files whose path is new or whose content has changed.
-    A table of delimited or weather files that would not have ``expected_rows`` stays as it was.
+    The workbooks replace their table, and so does billing unless it would not have ``expected_rows``. A
+    billing file that was loaded before, and has not changed, keeps its ``ingest_timestamp``, so that loading
+    everything again overturns no merged correction. Orders are streamed. The other feeds append the files
+    whose path is new or whose content has changed.
     """
     landing, table = open_landing(warehouse.spark, source), warehouse.raw(feed)
     if feed is ORDERS:
         return ingest_orders(table, landing, run)
     if feed is DISTRIBUTOR:
         return _load_workbooks(table, landing.files(feed), run)
-    return _load_text(table, landing.files(feed), feed, run, expected_rows)
+    if feed.appends:
+        delivery, staged = _stage_fresh(table, landing.files(feed), feed, run)
+        return table.append(staged, LANDED, delivery.properties) | {"files_loaded": delivery.record.metrics["fresh"]}
+    delivery, staged = _stage_all(table, landing.files(feed), feed, run)
+    expect_rows_after("bronze", expected_rows, table, staged)
+    return table.publish(staged, properties=delivery.properties)
 
 
 def import_history(warehouse: Warehouse, exports: str, feeds: Collection[Feed] = APPENDING_FEEDS) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesrefine.expectations import expect_rows_after
 from salesrefine.jobs import gold, silver
-from salesrefine.jobs.bronze import LAST_LOAD, load_feed, next_run, run_bronze
+from salesrefine.jobs.bronze import load_feed, next_run, run_bronze
 from salesrefine.jobs.incremental import (
     BillingChanges,
     ExpectedRows,
@@ -79,7 +79,7 @@ def apply_landed_billing(
         changes = restate_billing(warehouse, union_all([landed, replaced]), everything, run, expected_rows)
     else:
         changes = merge_billing(warehouse, landed, run, expected_rows)
-    table.publish(staged, days, delivery.properties | {LAST_LOAD: run.started.isoformat()})
+    table.publish(staged, days, delivery.properties)
     return changes
 
 

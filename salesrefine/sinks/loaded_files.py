@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from salesrefine.sinks.lineage import Run
 from salesrefine.sinks.tables import Staged, Table, stage_rows
 
-LOADED_FILES = "loaded_files"
+# Properties of a raw table: the folder of its record, and its latest ``ingest_timestamp``.
+LOADED_FILES, LAST_LOAD = "loaded_files", "last_load"
 
 
 def loaded_files(table: Table) -> DataFrame | None:
@@ -26,6 +27,7 @@ class Delivery:
     """The record of loaded files as it will be once a load has taken in what has landed."""
 
     record: Staged
+    run: Run
 
     @classmethod
     def compare(cls, table: Table, digests: DataFrame, run: Run, forget_others: bool = False) -> "Delivery":
@@ -46,17 +48,22 @@ class Delivery:
             is_fresh.alias("is_fresh"),
             F.when(is_fresh, F.col("loaded")).alias("outdates"),
         )
-        return cls(stage_rows(record, table.new_folder(), fresh=F.count_if("is_fresh"), changed=F.count("outdates")))
+        counts = {"fresh": F.count_if("is_fresh"), "changed": F.count("outdates")}
+        return cls(stage_rows(record, table.new_folder(), **counts), run)
 
     @property
     def properties(self) -> dict[str, str]:
         """The table properties that put this record into effect."""
-        return {LOADED_FILES: self.record.folder.rpartition("/")[2]}
+        return {LOADED_FILES: self.record.folder.rpartition("/")[2], LAST_LOAD: self.run.started.isoformat()}
 
     def fresh(self) -> DataFrame:
         """The ``source_file`` of each fresh file. The record's metrics count them."""
         return self.record.read().filter("is_fresh").select("source_file")
 
+    def first_loads(self) -> DataFrame:
+        """``(source_file, ingest_timestamp)``: when each file's present content was first loaded."""
+        return self.record.read().select("source_file", "ingest_timestamp")
+
     def outdated(self) -> DataFrame:
         """``(source_file, ingest_timestamp)`` of the earlier loads of the files that have changed."""
         return self.record.read().selectExpr("source_file", "outdates AS ingest_timestamp").dropna()
