@@ -83,6 +83,12 @@ def test_one_row_of_each_group_stays_even_without_usable_ids(spark):
     ]
 
 
+def test_a_group_may_hold_a_third_of_all_rows(shuffling_spark):
+    docs = shuffling_spark.range(36_000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'same', md5(string(id))) AS text")
+    grouped = simhash.near_duplicates(docs).filter("component_size > 1")
+    assert values(grouped.groupBy("component_id", "component_size").count(), "component_id", "count") == [(1, 12_000)]
+
+
 def test_shingles_may_have_another_length(spark):
     found = by_id(simhash.fingerprints(documents(spark, ["a b c", "c b a"]), shingle_words=1))
     assert found[0].fingerprint == found[1].fingerprint

@@ -52,6 +52,12 @@ def test_intervals_are_maximal_however_the_work_is_cut(shuffling_spark, monkeypa
         assert words_of(row.kept_text) == [word for place, word in enumerate(words_of(text)) if place not in removed]
 
 
+def test_a_passage_may_fill_a_third_of_all_rows(spark):
+    text = f"concat(id, ' ', if(id % 3 = 1, '{prose(0, 50)}', ''), ' ', -id) AS text"
+    found = substrings.repeated_passages(spark.range(9_000).selectExpr("id AS doc_id", text))
+    assert values(found.groupBy("n_removed").min("doc_id"), "n_removed", "min(doc_id)") == [(0, 0), (50, 4)]
+
+
 def test_cutting_keeps_the_layout_and_drops_emptied_documents(spark):
     passage, clean = prose(0, 25), f"  {prose(1)}\n\n"
     texts = [passage, f"First line.\n{passage} Second\trow.\n{passage}", passage, clean, None, ""]
