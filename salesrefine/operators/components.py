@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesrefine.operators.joins import lookup
-from salesrefine.session import scratch_folder
+from salesrefine.session import intermediate_folder
 
 
 def _with_parent(edges: DataFrame, end: str) -> DataFrame:
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     oriented = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     # Each step writes over the result of the step before last, so two copies of the edges are all that is kept.
-    folders = cycle([scratch_folder(links.sparkSession, "edges") for _ in range(2)])
+    folders = cycle([intermediate_folder(links.sparkSession) for _ in range(2)])
 
     def stored(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder := next(folders), mode="overwrite")

@@ -36,6 +36,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(place)
 
 
+def make_passing_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. One that exists is refused: it is not ours."""
+    file_system, place = _on_file_system(spark, path)
+    if file_system.exists(place):
+        raise FileExistsError(f"{path} exists already.")
+    file_system.mkdirs(place)
+    file_system.deleteOnExit(place)
+
+
 class SmallFiles:
     """A folder with a few entries, such as text files that the application reads and writes itself."""
 

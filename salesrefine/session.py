@@ -4,16 +4,23 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesrefine.paths import make_passing_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+# The folder that each application has made for itself in each shared folder.
+_intermediate_folders: dict[tuple[str, str], str] = {}
+_folders_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Sizes, the catalog and the shared folder are left to the cluster's settings."""
@@ -45,13 +52,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that does not exist yet, and whose files go when the application ends."""
+    shared = scratch_folder(spark, "intermediate")
+    key = spark.sparkContext.applicationId, shared.rpartition("/")[0]
+    with _folders_lock:
+        if key not in _intermediate_folders:
+            make_passing_folder(spark, shared)
+            _intermediate_folders[key] = shared
+    return f"{_intermediate_folders[key]}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The result survives the loss of any executor, and the planner knows its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = intermediate_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -5,9 +5,8 @@ import pytest
 from salesrefine.analytics.sales import monthly_sales_by_region_brand, town_sales_with_weather
 from salesrefine.datasets import business_rows, open_data
 from salesrefine.expectations import ExpectationFailed
-from salesrefine.jobs import silver
+from salesrefine.jobs import gold, silver
 from salesrefine.jobs.bronze import bronze_summary, import_history, run_bronze
-from salesrefine.jobs.gold import run_gold
 from salesrefine.jobs.refresh import run_all_layers
 from salesrefine.plans.sales import resolve_noting_orphans
 from salesrefine.quality.gates import layer_row_count_gate
@@ -85,7 +84,7 @@ def test_reports_also_read_a_warehouse(spark, built, after_landing, report):
 
 def test_missed_row_counts_fail_the_run(spark, built):
     with pytest.raises(ExpectationFailed, match=r"gold layer: expected 0 rows, found 2, difference \+2"):
-        run_gold(built, expected_rows=0)
+        gold.run_gold(built, expected_rows=0)
     with pytest.raises(ExpectationFailed, match="silver layer: expected 3 rows, found 2, difference -1"):
         layer_row_count_gate(spark, built, {"bronze": 13, "silver": 3}, enforce=True)
 
@@ -141,3 +140,10 @@ def test_resolving_is_checked_repeatable_and_restores_the_unknown_member(spark,
     assert_same_rows(business_rows(warehouse.dim_outlet), stated("gold_dim_outlet", odd))
     assert_same_rows(business_rows(warehouse.invoices), stated("silver_resolve_unknown", odd))
     assert_same_rows(business_rows(warehouse.quarantine), stated("silver_quarantine_customers", odd))
+
+
+def test_distinct_outlets_count_null_once_and_reveal_repeated_keys(spark, warehouse, tmp_path, monkeypatch):
+    customers = open_data(spark, write_tables(tmp_path, {CUSTOMER: [{"kunnr": "C1"}, {"kunnr": None}] * 2})).customers
+    assert gold.publish_outlets(warehouse, customers, Run()) == {"rows_written": 3, "distinct_outlets": 3}
+    monkeypatch.setattr(gold, "outlet_dimension", lambda rows: rows.selectExpr("customer_id AS outlet_id"))
+    assert gold.publish_outlets(warehouse, customers, Run()) == {"rows_written": 4, "distinct_outlets": 2}

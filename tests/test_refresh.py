@@ -160,12 +160,14 @@ def test_another_process_resumes_the_order_stream_and_builds_silver(spark, origi
     options = ["--bronze=raw", "--silver=clean", "--gold=sales", f"--location={warehouse.location}"]
     commands = [[*options, "load", "orders", str(landing)], [*options, "silver"]]
     program = f"from salesrefine.cli import main; raise SystemExit(any(map(main, {commands})))"
-    settings = "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    shared = Path(land(tmp_path / "shared", {"of someone else.txt": b"stays"}))
+    settings = f"--master local[2] -c spark.sql.shuffle.partitions=2 -c spark.checkpoint.dir={shared} pyspark-shell"
     environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1]), "PYSPARK_SUBMIT_ARGS": settings}
     assert values(business_rows(warehouse.orders), "orderid") == ["1"]
     subprocess.run([sys.executable, "-c", program], check=True, cwd=tmp_path, env=environment, timeout=900)
     assert values(warehouse.raw(ORDERS).read(), "orderid", "batterypct") == [("1", "80"), ("2", None)]
     assert values(business_rows(warehouse.orders), "orderid") == ["1", "2"]
+    assert [path.name for path in shared.rglob("*") if path.is_file()] == ["of someone else.txt"]
 
 
 def test_the_incremental_run_reports_every_day_before_and_after(spark, tmp_path):
