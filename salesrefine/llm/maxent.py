@@ -109,7 +109,10 @@ class Maxent:
         parents = self._parents[classes]
         mixed = (contexts[:, :, None] + parents.astype(np.uint64) * np.uint64(OTHER_BASE)) * np.uint64(BASE)
         rows = (mixed >> np.uint64(64 - self.shape.table_bits)).view(np.int64).reshape(len(contexts), -1)
-        odds = np.exp(self.weights.take(rows, axis=0).sum(axis=0).clip(-30, 30))
+        odds = self.weights.take(rows[0], axis=0)
+        for own_rows in rows[1:]:
+            odds += self.weights.take(own_rows, axis=0)
+        np.exp(odds.clip(-30, 30, out=odds), out=odds)
         odds *= self._priors.take(parents.ravel(), axis=0)
         odds /= np.einsum("ij->i", odds)[:, None]
         return rows, odds, np.arange(0, odds.size, CHOICES) + self._choices[classes].ravel()
@@ -127,16 +130,20 @@ class Maxent:
         A row's step shrinks with its past uses, and with its uses in the batch so that they cannot overshoot.
         """
         # Scattering is paid by the element, so two weights at a time are added as one complex number.
-        pairs, within_row = self.weights.view(np.complex64).ravel(), np.arange(CHOICES // 2)
+        pairs, per_row = self.weights.view(np.complex64).ravel(), CHOICES // 2
+        within_row = np.tile(np.arange(per_row), BATCH_TOKENS * self.shape.levels)
+        # An array that has been pickled needs its plain type back, or np.add.at takes a far slower path.
+        uses = self.uses.view(np.float64)
         for contexts, classes in self._batches(tokens, interleaved=True):
             rows, gradient, truths = self._predict(contexts, classes)
             gradient.ravel()[truths] -= 1
-            before = self.uses[rows]
-            np.add.at(self.uses, rows.ravel(), 1.0)
-            after = self.uses[rows]
+            before = uses.take(rows)
+            np.add.at(uses, rows.ravel(), 1.0)
+            after = uses.take(rows)
             steps = (-1 / (np.sqrt(after) / self.shape.learning_rate + after - before)).astype(np.float32)
-            changes = (steps[:, :, None] * gradient).view(np.complex64)
-            np.add.at(pairs, (rows[:, :, None] * len(within_row) + within_row).ravel(), changes.ravel())
+            for own_rows, own_steps in zip(rows, steps):
+                targets = np.repeat(own_rows * per_row, per_row) + within_row[: gradient.size // 2]
+                np.add.at(pairs, targets, np.einsum("i,ij->ij", own_steps, gradient).view(np.complex64).ravel())
 
     def log10_per_count(self, tokens: Tokens) -> np.ndarray:
         """For each token, the log of its probability divided by its smoothed count, which the caller has to supply."""
