@@ -19,7 +19,6 @@ from salesrefine.operators.unions import stack
 from salesrefine.plans import billing
 from salesrefine.plans.billing import LINE_KEY
 from salesrefine.plans.sales import distinct_documents, sales_totals
-from salesrefine.session import materialize
 from salesrefine.sinks.findings import show
 from salesrefine.sinks.lineage import LOAD_STAMPS
 from salesrefine.sources.feeds import BILLING
@@ -83,7 +82,8 @@ def billing_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     data = open_data(spark, source)
     invoices = data.lines(billing.INVOICE, through="currency")
     undated = examples(F.col("billing_date").isNull(), [*LINE_KEY, "created_date", "customer_id", "net_value"])
-    profile = materialize(null_profile(invoices, KEY_MEASURES, undated=undated))
+    # One row per measure, which is computed once and used twice.
+    profile = spark.createDataFrame(null_profile(invoices, KEY_MEASURES, undated=undated).toArrow())
     show(data.findings, "undated_invoice_lines", profile.limit(1).select(F.inline("undated")))
     return profile.drop("undated")
 

@@ -75,7 +75,7 @@ def gold_layer_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """Start the appending raw tables from their exports, run all layers on the landed files, and give daily sales."""
-    warehouse = Warehouse.scratch(spark, grain_for(open_landing(spark, folder).files(BILLING).total_bytes()))
+    warehouse = Warehouse.scratch(spark, grain_for(open_landing(spark, folder).files(BILLING).estimated_bytes()))
     import_history(warehouse, folder)
     run_all_layers(warehouse, folder)
     return business_rows(warehouse.daily_sales)

@@ -30,6 +30,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
+            # Jobs run many short queries over the same expressions, so generated code is worth keeping and sharing.
+            "spark.sql.codegen.cache.maxEntries": "3000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

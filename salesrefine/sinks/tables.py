@@ -201,7 +201,8 @@ class Table:
         if overlap := kept.keys() & staged.partitions:
             raise ValueError(f"{self.full_name} would lose the rows of partitions {sorted(overlap)}.")
         columns = staged.columns.toNullable().toDDL()
-        make_folder(self.spark, staged.folder)
+        if staged.partition_by and not staged.partitions:
+            make_folder(self.spark, staged.folder)
         self._define(Layout(columns, staged.folder, self.partition_by, kept | staged.locations(), properties or {}))
         return report(self.full_name, staged.metrics) if staged.metrics else {}
 

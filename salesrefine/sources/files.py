@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from salesrefine.operators.sizing import even_out, plan_splits
+from salesrefine.operators.sizing import estimated_bytes, even_out, plan_splits
 from salesrefine.sources import storage, unpack
 from salesrefine.sources.lines import decode_text, without_carriage_return
 
@@ -37,9 +37,9 @@ class Files(ABC):
         """The files whose ``source_file`` is listed."""
         return replace(self, rows=self.rows.join(names, "source_file", "left_semi"))
 
-    def total_bytes(self) -> int:
-        """The stored size of all the files."""
-        return self.sizes().agg(F.sum("size")).first()[0] or 0
+    @abstractmethod
+    def estimated_bytes(self) -> int:
+        """About how large the files are together, without reading them."""
 
     @abstractmethod
     def sizes(self) -> DataFrame:
@@ -65,6 +65,9 @@ class Files(ABC):
 class PackedFiles(Files):
     """Files whose rows hold their ``content``."""
 
+    def estimated_bytes(self) -> int:
+        return estimated_bytes(self.rows)
+
     def sizes(self) -> DataFrame:
         return self.rows.select("source_file", F.octet_length("content").cast("long").alias("size"))
 
@@ -98,10 +101,12 @@ class ListedFiles(Files):
     folder: str
     expected: tuple[int, int] | None = None
 
+    def _extent(self) -> tuple[int, int]:
+        return self.expected or self.rows.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+
     def _splits(self, splittable: Column, split_bytes: int | None = None, end: int = unpack.NO_END) -> DataFrame:
         """``(source_file, start, end)``, dealt out to tasks. Each file's last split has the given ``end``."""
-        n_files, n_bytes = self.expected or self.rows.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-        usual_bytes, tasks = plan_splits(self.rows.sparkSession, n_files, n_bytes)
+        usual_bytes, tasks = plan_splits(self.rows.sparkSession, *self._extent())
         step = F.lit(split_bytes or usual_bytes)
         last_byte = F.when(splittable, F.greatest(F.col("size") - 1, F.lit(0))).otherwise(0)
         starts = self.rows.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, step)))
@@ -111,6 +116,9 @@ class ListedFiles(Files):
     def _read(self, splits: DataFrame, reader: Callable, schema: pa.Schema) -> DataFrame:
         return splits.mapInArrow(partial(reader, location=self.folder), from_arrow_schema(schema))
 
+    def estimated_bytes(self) -> int:
+        return self._extent()[1]
+
     def sizes(self) -> DataFrame:
         return self.rows
 

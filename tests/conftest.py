@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.codegen.cache.maxEntries": "3000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
