@@ -29,7 +29,7 @@ from salesrefine.session import materialize
 FREQUENT_TOKENS, FREQUENT_TOKEN_BYTES = 1 << 19, 32
 # A shard should be worth the copy of the weights that it sends back. Beyond the most shards, they grow longer.
 TOKENS_PER_SHARD, MAX_SHARDS = 5_000_000, 16_384
-ROWS_PER_BLOCK = 1024
+ROWS_PER_BLOCK = 2048
 COUNTING_CHUNK_BYTES = 8 << 20
 
 

@@ -4,9 +4,9 @@ Mikolov et al., "Strategies for Training Large Scale Neural Network Language Mod
 "Classes for Fast Maximum Entropy Training" (ICASSP 2001).
 
 Every possible word belongs to a class, which is a stretch of the alphabet that starts at a frequent word. Classes
-are nested 16 to a parent, so a word's probability is a product of small softmaxes, one for each level, and of its
-share of its class. Each context feature and parent hash to one row of 16 weights. With all weights zero the model
-is the unigram model.
+are nested eight to a parent, so a word's probability is a product of small softmaxes, one for each level, and of its
+share of its class. Each context feature and parent hash to one row of eight weights. With all weights zero the
+model is the unigram model.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,21 +20,21 @@ from salesrefine.llm.words import BASE, OTHER_BASE, Words, hash_strings, offsets
 
 # The token that ends every text. No word is empty.
 END = ""
-CHOICES = 16
+CHOICES = 8
 # Small enough for a batch's weights to stay in the processor's cache.
 BATCH_TOKENS = 1024
 
 
 @dataclass(frozen=True)
 class MaxentShape:
-    """The size and features of a model. It has ``16 ** levels`` classes and ``2 ** table_bits`` rows of weights.
+    """The size and features of a model. It has ``8 ** levels`` classes and ``2 ** table_bits`` rows of weights.
 
     A feature is given by how far back its tokens lie: (1,) is a bigram, (1, 2) a trigram and (2,) skips a
     word. ``word_features`` look at the words there, and ``class_features`` at their classes.
     """
 
     levels: int = 3
-    table_bits: int = 18
+    table_bits: int = 19
     word_features: Sequence[Sequence[int]] = ((1, 2),)
     class_features: Sequence[Sequence[int]] = ((1,), (2,))
     learning_rate: float = 0.5

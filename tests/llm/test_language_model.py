@@ -10,7 +10,7 @@ import pytest
 
 from salesrefine.llm import language_model
 from salesrefine.llm.language_model import score_documents, train_language_model
-from salesrefine.llm.maxent import Maxent, MaxentShape, Tokens, class_starts
+from salesrefine.llm.maxent import CHOICES, Maxent, MaxentShape, Tokens, class_starts
 from salesrefine.llm.queries import language_model_scores
 from tests.llm.support import by_id, documents, stated_for
 
@@ -45,7 +45,7 @@ def test_counts_are_the_same_when_they_all_come_from_the_join(shuffling_spark):
 
 def test_the_probabilities_of_all_classes_add_up_to_one():
     chance, words = random.Random(0), [f"w{number:02}" for number in range(40)]
-    starts = class_starts(pa.array(words), 256)
+    starts = class_starts(pa.array(words), CHOICES**SMALL.levels)
     model = Maxent(SMALL, starts, np.arange(1.0, len(starts) + 1))
     model.learn(Tokens(pa.array([" ".join(sorted(chance.sample(words, 9))) for _ in range(500)])))
     tokens = Tokens(pa.array([f"w03 w07 {word}" for word in ["", "before-all", *words]]))
