@@ -22,7 +22,7 @@ from salesrefine.llm.words import BASE, OTHER_BASE, Words, hash_strings, offsets
 END = ""
 CHOICES = 8
 # Small enough for a batch's weights to stay in the processor's cache.
-BATCH_TOKENS = 1024
+BATCH_TOKENS = 2048
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class Maxent:
         leaves = np.pad(masses, (0, CHOICES**shape.levels - len(masses)))
         children = np.vstack([leaves.reshape(CHOICES**level, CHOICES, -1).sum(axis=2) for level in range(shape.levels)])
         self._priors = (children / np.maximum(children.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-        level, every = np.arange(shape.levels), np.arange(len(masses))[:, None]
+        level, every = np.arange(shape.levels)[:, None], np.arange(len(masses))
         self._parents = (CHOICES**level - 1) // (CHOICES - 1) + every // CHOICES ** (shape.levels - level)
         self._choices = every // CHOICES ** (shape.levels - 1 - level) % CHOICES
 
@@ -104,18 +104,21 @@ class Maxent:
                 contexts[number] = scramble(contexts[number] * np.uint64(BASE) + earlier)
         return contexts
 
-    def _predict(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token and level: the weight rows by feature, the softmax, and where in it the true choice is."""
-        parents = self._parents[classes]
-        mixed = (contexts[:, :, None] + parents.astype(np.uint64) * np.uint64(OTHER_BASE)) * np.uint64(BASE)
+    def _predict(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each level and token: the weight rows by feature, the choices' odds, their sum, and the true choice.
+
+        The true choices are given as positions in the flattened odds.
+        """
+        parents = self._parents.take(classes, axis=1)
+        mixed = (contexts[:, None, :] + parents.view(np.uint64) * np.uint64(OTHER_BASE)) * np.uint64(BASE)
         rows = (mixed >> np.uint64(64 - self.shape.table_bits)).view(np.int64).reshape(len(contexts), -1)
         odds = self.weights.take(rows[0], axis=0)
         for own_rows in rows[1:]:
             odds += self.weights.take(own_rows, axis=0)
         np.exp(odds.clip(-30, 30, out=odds), out=odds)
         odds *= self._priors.take(parents.ravel(), axis=0)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return rows, odds, np.arange(0, odds.size, CHOICES) + self._choices[classes].ravel()
+        truths = np.arange(0, odds.size, CHOICES) + self._choices.take(classes, axis=1).ravel()
+        return rows, odds, np.einsum("ij->i", odds), truths
 
     def _batches(self, tokens: Tokens, interleaved: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         classes = classes_of(tokens.distinct, self.starts)[tokens.codes]
@@ -130,26 +133,26 @@ class Maxent:
         A row's step shrinks with its past uses, and with its uses in the batch so that they cannot overshoot.
         """
         # Scattering is paid by the element, so two weights at a time are added as one complex number.
-        pairs, per_row = self.weights.view(np.complex64).ravel(), CHOICES // 2
-        within_row = np.tile(np.arange(per_row), BATCH_TOKENS * self.shape.levels)
+        pairs = self.weights.view(np.complex64).T
         # An array that has been pickled needs its plain type back, or np.add.at takes a far slower path.
         uses = self.uses.view(np.float64)
         for contexts, classes in self._batches(tokens, interleaved=True):
-            rows, gradient, truths = self._predict(contexts, classes)
-            gradient.ravel()[truths] -= 1
+            rows, odds, totals, truths = self._predict(contexts, classes)
+            odds.ravel()[truths] -= totals
+            gradient = odds.view(np.complex64).T.copy() * (1 / totals)
             before = uses.take(rows)
             np.add.at(uses, rows.ravel(), 1.0)
             after = uses.take(rows)
-            steps = (-1 / (np.sqrt(after) / self.shape.learning_rate + after - before)).astype(np.float32)
-            for own_rows, own_steps in zip(rows, steps):
-                targets = np.repeat(own_rows * per_row, per_row) + within_row[: gradient.size // 2]
-                np.add.at(pairs, targets, np.einsum("i,ij->ij", own_steps, gradient).view(np.complex64).ravel())
+            damping = np.sqrt(after.astype(np.float32)) / self.shape.learning_rate + (after - before).astype(np.float32)
+            steps = (-1 / damping).astype(np.complex64)
+            for pair, slopes in zip(pairs, gradient):
+                np.add.at(pair, rows.ravel(), (steps * slopes).ravel())
 
     def log10_per_count(self, tokens: Tokens) -> np.ndarray:
         """For each token, the log of its probability divided by its smoothed count, which the caller has to supply."""
         logs = []
         for contexts, classes in self._batches(tokens, interleaved=False):
-            _, softmax, truths = self._predict(contexts, classes)
-            by_level = np.log10(softmax.ravel()[truths], dtype=np.float64).reshape(len(classes), -1)
-            logs.append(np.einsum("ij->i", by_level) - np.log10(self.masses[classes]))
+            _, odds, totals, truths = self._predict(contexts, classes)
+            of_class = (odds.take(truths) / totals).reshape(-1, len(classes)).prod(axis=0, dtype=np.float64)
+            logs.append(np.log10(of_class / self.masses.take(classes)))
         return np.concatenate(logs)
