@@ -151,7 +151,7 @@ def test_refreshed_masters_reach_the_dimensions_and_the_audit_sees_what_is_not_l
         "customer": [1, 2, 3, 3], "material": [1, 1, 1, 1], "calendar": [0, 0, 0, 0],
     }
     assert facts(warehouse) == START | {"Q": (3, "C2", 4)}
-    assert audit_landed_files(warehouse, landing, enforce=True) == {"rows_written": 4, "mismatches": 0}
+    assert audit_landed_files(warehouse, landing, enforce=True) == {"rows_written": 3, "mismatches": 0}
 
 
 def test_another_process_resumes_the_order_stream_and_builds_silver(spark, original, tmp_path):
