@@ -72,6 +72,22 @@ def test_items_of_one_template_do_not_multiply_matches_or_hide_each_other(spark)
     assert found[0].item_ids == [0, len(variants) - 1] and len(variants) in found[1].item_ids
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_an_item_is_not_hidden_by_one_that_ties_the_same_slots_otherwise(spark, order):
+    items = [ITEMS[0], QUESTION.format("Alice", "Bob", 12, 12, "miles", "Carol", "Dave")][::order]
+    two_people = QUESTION.format("Ann", "Raj", 3, 4, "km", "Ann", "Raj")
+    four_people = QUESTION.format("Ann", "Raj", 3, 3, "km", "Kim", "Lou")
+    found = find_leaks(documents(spark, [two_people, four_people, prose(0)]), benchmark(spark, items))
+    n_words = len(ITEMS[0].split())
+    assert values(found, "doc_id", "n_leaked_words") == [(0, n_words), (1, n_words), (2, 0)]
+
+
+def test_items_that_differ_only_in_their_values_still_demand_consistency(spark):
+    variants = [QUESTION.format("Alice", name, 12, 7, "miles", "Alice", name) for name in ("Bob", "Eve", "Max")]
+    docs = documents(spark, [PASSAGES[name][0] for name in ("other values", "inconsistent names")])
+    assert values(find_leaks(docs, benchmark(spark, variants)), "doc_id", "contaminated") == [(0, True), (1, False)]
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_ids(spark):
     clean = [(1, prose(0)), (1, prose(0)), (None, None), (None, prose(1))]
     docs = documents(spark, [*clean, (1, ITEMS[0]), (None, ITEMS[0]), (None, ITEMS[0])])
