@@ -2,7 +2,9 @@
 
 Items and documents are read as templates and cut into windows, which meet in a hash join. Windows that line up
 with one item form an alignment. It counts only if its slots are filled consistently: what is one value in the
-item must be one value in the document, and the other way round.
+item must be one value in the document, and the other way round. A window that items of different shapes share
+cannot tell which of them a document follows, so its slots are checked on their own, against each way in which an
+item ties them. No item can thus hide another, and no document is paired with every item of a family.
 
 A Bloom filter of bounded size keeps nearly all of the corpus out of the join. It never drops a match, so a
 benchmark of any size gives whole results.
@@ -55,21 +57,26 @@ def _item_windows(batches: Iterable[pa.RecordBatch], window: int, min_words: int
         for reading in readings(chunk["text"]):
             sizes = np.bincount(reading.owners, minlength=len(chunk))
             widths, is_whole = np.where(sizes < min_words, sizes, window), sizes < min_words
+            shapes = reading.shapes(len(chunk))
             for width, whole in set(zip(widths[sizes > 0].tolist(), is_whole[sizes > 0].tolist())):
                 windows = reading.windows(width, MIN_LITERALS_ALONE if whole else MIN_LITERALS)
                 windows = windows.where(((widths == width) & (is_whole == whole))[reading.owners[windows.starts]])
                 items = reading.owners[windows.starts]
                 about = {"item": chunk["item"].take(items), "width": widths[items], "whole": is_whole[items]}
-                yield pa.record_batch(about | reading.describe(windows))
+                yield pa.record_batch(about | {"shape": shapes[items]} | reading.describe(windows))
 
 
 def _benchmark_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """One row per distinct window, so that a phrase common to many items cannot multiply the matches."""
+    """One row per distinct window, with one of its ``sources`` for each way in which items tie its few slots."""
     items = benchmark.select(F.struct("item_id", F.xxhash64(whole_text()).alias("digest")).alias("item"), whole_text())
-    columns = f"item {items.schema['item'].dataType.simpleString()}, width long, whole boolean, {_WINDOW}"
+    columns = f"item {items.schema['item'].dataType.simpleString()}, width long, whole boolean, shape long, {_WINDOW}"
     windows = items.mapInArrow(partial(_item_windows, window=rules.window, min_words=rules.min_words), columns)
     source = F.struct((~F.col("whole")).alias("partial"), "item", "position", "slots", "width")
-    return materialize(windows.groupBy("key").agg(F.min(source).alias("source")))
+    ties = F.transform("slots", lambda value: F.array_position("slots", value)).alias("ties")
+    origin = F.struct("shape", "position")
+    is_shared = (F.min(origin) != F.max(origin)) & (F.max(F.size("slots")) > 0)
+    firsts = windows.groupBy("key", ties).agg(F.min(source).withField("shared", is_shared).alias("source"))
+    return materialize(firsts.groupBy("key").agg(F.collect_list("source").alias("sources")))
 
 
 def _bloom_filter(index: DataFrame, n_windows: int) -> np.ndarray:
@@ -109,7 +116,8 @@ def _union(arrays: Column | str) -> Column:
 
 def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
     shift = (F.col("position") - F.col("source.position")).alias("shift")
-    alignments = matches.groupBy(*IDENTITY, "reading", F.col("source.item").alias("item"), shift).agg(
+    alone = F.when(F.col("source.shared"), F.col("position")).alias("alone")
+    alignments = matches.groupBy(*IDENTITY, "reading", F.col("source.item").alias("item"), shift, alone).agg(
         _union(F.sequence("first_word", F.col("end_word") - 1)).alias("words"),
         _union(F.arrays_zip(F.col("source.slots").alias("old"), F.col("slots").alias("new"))).alias("fillings"),
         F.bool_or(~F.col("source.partial")).alias("whole"),
@@ -121,11 +129,11 @@ def _consistent_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each contaminated document, by its identity."""
     index = _benchmark_index(benchmark, rules)
-    n_windows, widths = index.agg(F.count("*"), F.collect_set("source.width")).first()
+    n_windows, widths = index.agg(F.count("*"), F.collect_set(F.col("sources")[0]["width"])).first()
     scan = partial(_suspect_windows, widths=widths, cells=_bloom_filter(index, n_windows))
     texts = docs.select(*identity(), whole_text())
     suspects = materialize(texts.mapInArrow(scan, f"rank long, digest long, reading long, {_WINDOW}"))
-    matches = lookup(suspects, index, "key", spread_by=IDENTITY).filter(F.col("source").isNotNull())
+    matches = lookup(suspects, index, "key", spread_by=IDENTITY).withColumn("source", F.explode("sources"))
 
     changed = F.size(F.filter("fillings", lambda filling: filling["old"] != filling["new"])).cast("long")
     found = _consistent_alignments(matches, rules).groupBy(*IDENTITY).agg(
@@ -148,7 +156,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     ``benchmark`` has ``item_id`` and ``text``. Case, spacing and punctuation around words are ignored.
     ``n_changed_slots`` is zero for a verbatim copy. A window that several items share is credited to the
-    first of them. Null and empty texts match nothing, on either side, and repeated items count once.
+    first that it fits. Null and empty texts match nothing, on either side, and repeated items count once.
     """
     leaks = _leaks(docs, benchmark, rules)
     return docs.select("doc_id", *identity()).join(leaks, IDENTITY, "left").select(

@@ -69,6 +69,16 @@ class Reading:
         starts = starts[(self._literals_before[width:] - self._literals_before[:-width] >= min_literals)[starts]]
         return Windows(width, starts, scramble(rolling_hashes(self._symbols, width)[starts]))
 
+    def shapes(self, n_texts: int) -> np.ndarray:
+        """For each text, a hash of its template and of which of its slots hold equal values."""
+        positions = (np.arange(len(self.owners)) - np.searchsorted(self.owners, self.owners)).astype(np.uint64)
+        owned = np.column_stack([self.owners.astype(np.uint64), self.values])
+        _, firsts, equals = np.unique(owned, axis=0, return_index=True, return_inverse=True)
+        shapes = np.zeros(n_texts, np.uint64)
+        tied = scramble(self._symbols + positions[firsts[equals.ravel()]])
+        np.add.at(shapes, self.owners, scramble(tied + positions))
+        return shapes.view(np.int64)
+
     def describe(self, windows: Windows) -> dict[str, np.ndarray | pa.Array]:
         """Columns for the windows: key, token position and word range in the text, and the values in the slots."""
         starts = windows.starts
