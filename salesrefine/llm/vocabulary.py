@@ -5,6 +5,7 @@ A sequence of tokens is the BPE encoding of its bytes exactly if each two neighb
 can follow the last token of what precedes it, and no merge has to be replayed.
 """
 
+import base64
 import json
 import os
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = sorted(set(range(256)).difference(_VISIBLE_BYTES))
 _TO_BYTES = {256 + at: byte for at, byte in enumerate(_HIDDEN_BYTES)}
 
+Merge = tuple[bytes, bytes]
+
 
 def _unsupported(spec: dict) -> list[str]:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
@@ -54,9 +57,12 @@ def _unsupported(spec: dict) -> list[str]:
 
 
 class Vocabulary:
-    """The tokens and merges of a tokenizer. ``spellings[id]`` is a token's bytes, and ``lengths[id]`` their number."""
+    """The tokens and merges of a tokenizer. ``spellings[id]`` is a token's bytes, and ``lengths[id]`` their number.
+
+    Without ``merges``, the ids are taken for ranks: tokens are made in their order.
+    """
 
-    def __init__(self, tokens: dict[bytes, int], merges: Iterable[tuple[bytes, bytes]], specials: dict[str, int]):
+    def __init__(self, tokens: dict[bytes, int], merges: Iterable[Merge] | None, specials: dict[str, int]):
         self.specials = specials
         by_id = {token: spelling for spelling, token in tokens.items()}
         by_id |= {token: text.encode() for text, token in specials.items()}
@@ -69,7 +75,7 @@ class Vocabulary:
         self._buildable = {bytes([byte]): tokens[bytes([byte])] for byte in range(256)}
         self._merge_ranks: dict[tuple[int, int], int] = {}
         self._origins = [(-1, -1, -1)] * len(self.spellings)
-        for order, (left, right) in enumerate(merges):
+        for order, (left, right) in enumerate(self._merges_by_rank(tokens) if merges is None else merges):
             if left not in self._buildable or right not in self._buildable or left + right in self._buildable:
                 raise ValueError("Each merge must make a new token out of tokens that earlier merges have made.")
             pair = tokens[left], tokens[right]
@@ -87,10 +93,17 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | os.PathLike | None = None) -> "Vocabulary":
-        """Read a ``tokenizer.json`` file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+        """Read a ``tokenizer.json`` file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+
+        A ``.tiktoken`` file of ranks is read too. It names neither special tokens nor a way to split texts, so
+        it must have been trained on the pieces of ``PIECE``.
+        """
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
         if path.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large to send to every task.")
+        if path.suffix == ".tiktoken":
+            entries = filter(None, map(bytes.split, path.read_bytes().splitlines()))
+            return cls({base64.b64decode(token): int(rank) for token, rank in entries}, None, {})
         spec = json.loads(path.read_bytes())
         if features := _unsupported(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer: it has {', '.join(features)}.")
@@ -113,6 +126,17 @@ class Vocabulary:
             return self._pieces.findall(text)
         return [text[slice(*found.span())] for found in self._pieces.finditer(_LATE_CHARACTERS.sub("?", text))]
 
+    def _merges_by_rank(self, ranks: dict[bytes, int]) -> Iterator[Merge]:
+        """For each token, the two that its bytes encode as so far. A merge must be added before the next is drawn."""
+        made = self._buildable
+        for token in sorted((token for token in ranks if len(token) > 1), key=ranks.get):
+            for left, right in ((token[:at], token[at:]) for at in range(1, len(token))):
+                if left in made and right in made and self._stay_apart(made[left], made[right]):
+                    yield left, right
+                    break
+            else:
+                raise ValueError(f"No two tokens of lower rank merge into {token!r}.")
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the bytes of two tokens encode as just these two.
 

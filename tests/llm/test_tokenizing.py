@@ -1,5 +1,6 @@
 """BPE encoding, decoding and prefix counts, against the tokenizers library."""
 
+import base64
 import hashlib
 import json
 import os
@@ -9,13 +10,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesrefine.llm import bpe, token_counts
 from salesrefine.llm.queries import bpe_round_trip, context_token_counts
-from salesrefine.llm.vocabulary import DEFAULT_FILE, Vocabulary
+from salesrefine.llm.vocabulary import DEFAULT_FILE, PIECE, Vocabulary
 from tests.llm.support import by_id, documents
 from tests.support import values
 
@@ -90,6 +92,23 @@ def test_decoding_undoes_encoding_and_accepts_any_ids(spark, vocabulary, library
     assert values(rows, bpe.decode("ids", vocabulary)) == sorted([*map(library.decode, lists), "", "a"])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_files_of_ranks_encode_and_count_like_tiktoken(spark, corpus_texts, name):
+    path = Path(os.environ["TOKENIZER_DIR"], name)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    encoding = tiktoken.Encoding(name, pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
+    texts = [*(text or "" for text in corpus_texts.values()), *map("".join, product(FRAGMENTS, repeat=2))]
+    expected, vocabulary = list(map(encoding.encode_ordinary, texts)), Vocabulary.load(path)
+    assert bpe.encode_texts(pa.array(texts), vocabulary).to_pylist() == expected
+    counted = by_id(token_counts.token_budget(documents(spark, texts), vocabulary, limit=10))
+    assert [counted[at].n_tokens for at in range(len(texts))] == list(map(len, expected))
+
+
+def test_ranks_that_no_merges_can_explain_are_refused():
+    with pytest.raises(ValueError, match="lower rank"):
+        Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"abc": 256}, None, {})
+
+
 def test_other_kinds_of_tokenizers_are_refused(tmp_path):
     folder = Path(os.environ["TOKENIZER_DIR"])
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
