@@ -1,7 +1,7 @@
 """Removing passages that the corpus has already had, found by Rabin-Karp hashes of word windows.
 
 There is a window for every word, so windows travel packed: a task hashes a chunk of documents, settles the
-repeats within it, and sends one block of the remaining windows to each bucket of the hash space. A passage that
+repeats within it, and sends the remaining windows in blocks to their buckets of the hash space. A passage that
 fills the corpus thus reaches its buckets once per chunk. Buckets count their windows and send all but the first
 of each kind, packed again, to the shards of their documents, where they merge into maximal intervals of words.
 
@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesrefine.llm.documents import IDENTITY, boxed, chunks, identity, rank, unboxed_with_text, whole_text
+from salesrefine.llm.window_blocks import BLOCK_COLUMNS, Route, opened
 from salesrefine.llm.words import OTHER_BASE, Words, as_lists, offsets_of, rolling_hashes, scramble, window_starts
 
 WINDOW_WORDS = 20
@@ -30,23 +30,10 @@ HASHING_CHUNK_BYTES = 4 << 20
 # A bucket settles what it has received whenever this many more windows have come in.
 WINDOWS_PER_FOLD = 1 << 20
 
-_BLOCKS = pa.schema({"to": pa.int64(), "keys": pa.binary(), "size": pa.int64(), "places": pa.binary()})
 _REMOVED = "removed array<struct<start: long, end: long>>"
 _CUT = f"n_words long, n_removed long, {_REMOVED}, kept_text string"
 
 
-def _pack(places: np.ndarray) -> bytes:
-    """Compress a matrix whose columns are (rank, digest, start). Neighbours differ in their low bytes only."""
-    changes = places.copy(order="C")
-    changes[:, 1:] ^= places[:, :-1]
-    return pa.compress(changes.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 3 * 8 * size, "zstd"), np.uint8).reshape(8, -1)
-    return np.bitwise_xor.accumulate(planes.T.copy().view(np.int64).reshape(3, size), axis=1)
-
-
 def _firsts_and_repeats(keys: np.ndarray, places: np.ndarray, *more_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows are the earliest of their kind, and which start later than that one.
 
@@ -65,45 +52,32 @@ def _firsts_and_repeats(keys: np.ndarray, places: np.ndarray, *more_keys: np.nda
     return np.flatnonzero(is_first), np.sort(shared[(places[:, shared] != places[:, earliest]).any(axis=0)])
 
 
-def _blocks(addresses: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row for each address, with the windows that go there."""
-    order = np.argsort(addresses, kind="stable")
-    parts = list(filter(len, np.split(order, np.flatnonzero(np.diff(addresses[order])) + 1)))
-    columns = {
-        "to": [int(addresses[part[0]]) for part in parts],
-        "keys": [None if keys is None else keys[part].tobytes() for part in parts],
-        "size": list(map(len, parts)),
-        "places": [_pack(places[:, part]) for part in parts],
-    }
-    return pa.record_batch(columns, schema=_BLOCKS)
-
-
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray | None, np.ndarray]]:
-    """The keys and places in each of the ``_blocks``."""
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        yield block["keys"] and np.frombuffer(block["keys"], np.uint64), _unpack(block["places"], block["size"])
+def _shards(identities: np.ndarray, route: Route) -> np.ndarray:
+    """The shard of each column of a matrix whose first rows are rank and digest."""
+    return route.addresses((identities[0] ^ identities[1]).view(np.uint64))
 
 
-def _addresses(hashes: np.ndarray, count: int) -> np.ndarray:
-    """Numbers below ``count``, in the narrowest type, which sorts fastest."""
-    return (scramble(hashes) % np.uint64(count)).astype(np.min_scalar_type(count))
+def _identities(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch[name].to_numpy() for name in IDENTITY])
 
 
-def _by_document(places: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    return _blocks(_addresses((places[0] ^ places[1]).view(np.uint64), n_shards), places)
+def _once_each(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorted rows without their repeats, which would all send the same places to the same shard."""
+    return batch.filter(np.append(True, np.diff(_identities(batch)).any(axis=0)))
 
 
-def _window_blocks(batches: Iterable[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _window_blocks(batches: Iterable[pa.RecordBatch], width: int, route: Route) -> Iterator[pa.RecordBatch]:
     """Blocks of windows by bucket. A block without keys holds windows that are known to be repeats already."""
-    for chunk in chunks(batches, HASHING_CHUNK_BYTES):
-        words = Words(chunk["text"])
+    for chunk in chunks(map(_once_each, filter(len, batches)), HASHING_CHUNK_BYTES):
+        words, identities = Words(chunk["text"]), _identities(chunk)
         tokens, starts = words.hashes(), window_starts(words.owners, width)
         keys, owners = rolling_hashes(tokens, width)[starts], words.owners[starts]
-        buckets = _addresses(rolling_hashes(scramble(tokens), width, OTHER_BASE)[starts], n_buckets)
-        places = np.stack([*(chunk[name].to_numpy()[owners] for name in IDENTITY), starts - words.offsets[owners]])
+        buckets = route.addresses(rolling_hashes(scramble(tokens), width, OTHER_BASE)[starts])
+        places = np.stack([*(values[owners] for values in identities), starts - words.offsets[owners]])
         firsts, repeats = _firsts_and_repeats(keys, places, buckets)
-        yield _blocks(buckets[firsts], places[:, firsts], keys[firsts])
-        yield _by_document(places[:, repeats], n_buckets)
+        sender = int(_shards(identities, route)[0])
+        yield route.send(sender, buckets[firsts], places[:, firsts], keys[firsts])
+        yield route.send(sender, _shards(places[:, repeats], route), places[:, repeats])
 
 
 def _repeats_in_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -116,12 +90,12 @@ def _repeats_in_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray
         held[:] = [(keys[firsts], places[:, firsts])]
         return places[:, repeats]
 
-    for block_keys, block_places in _opened(batches):
-        if block_keys is None:
-            yield block_places
+    for block in opened(batches):
+        if block.keys is None:
+            yield block.places
             continue
-        held.append((block_keys, block_places))
-        unsettled += len(block_keys)
+        held.append((block.keys, block.places))
+        unsettled += len(block.keys)
         if unsettled >= WINDOWS_PER_FOLD:
             unsettled = 0
             yield settle()
@@ -138,27 +112,27 @@ def _maximal_intervals(places: np.ndarray, width: int) -> pa.RecordBatch:
     return pa.record_batch([ranks[opens_document], digests[opens_document], removed], [*IDENTITY, "removed"])
 
 
-def _removal_intervals(texts: DataFrame, width: int, n_buckets: int) -> DataFrame:
+def _removal_intervals(texts: DataFrame, width: int, route: Route) -> DataFrame:
     """``(rank, digest, removed)`` for the documents that have a repeated window."""
 
-    def find_repeats(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (_by_document(places, n_buckets) for places in _repeats_in_bucket(bucket))
+    def find_repeats(number: tuple[pa.Scalar, ...], bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places in _repeats_in_bucket(bucket):
+            yield route.send(number[0].as_py(), _shards(places, route), places)
 
     def merge_repeats(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Repeated rows send equal places, however many they are, so these are dropped as they pile up.
         held, size = [], 0
-        for _, places in _opened(shard):
-            held.append(places)
-            if (size := size + places.shape[1]) >= WINDOWS_PER_FOLD:
+        for block in opened(shard):
+            held.append(block.places)
+            if (size := size + block.places.shape[1]) >= WINDOWS_PER_FOLD:
                 held, size = [np.unique(np.hstack(held), axis=1)], 0
         yield _maximal_intervals(np.hstack(held), width)
 
-    blocks = from_arrow_schema(_BLOCKS)
     # Sorted rows give the same chunks, and so the same blocks, when a task has to be run again.
     ordered = texts.sortWithinPartitions(*IDENTITY)
-    windows = ordered.mapInArrow(partial(_window_blocks, width=width, n_buckets=n_buckets), blocks)
-    repeats = windows.groupBy("to").applyInArrow(find_repeats, blocks)
-    return repeats.groupBy("to").applyInArrow(merge_repeats, f"rank long, digest long, {_REMOVED}")
+    windows = ordered.mapInArrow(partial(_window_blocks, width=width, route=route), BLOCK_COLUMNS)
+    repeats = route.deliver(windows).applyInArrow(find_repeats, BLOCK_COLUMNS)
+    return route.deliver(repeats).applyInArrow(merge_repeats, f"rank long, digest long, {_REMOVED}")
 
 
 def _without_words(texts: pa.Array, words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -195,13 +169,13 @@ def _deduplicated(docs: DataFrame, width: int) -> DataFrame:
     ids_suffice = F.count("*") == F.count_distinct("doc_id")
     n_bytes, unique_ids = docs.agg(F.sum(F.octet_length(whole_text())), ids_suffice).first()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(2 * partitions, (n_bytes or 0) // BUCKET_TEXT_BYTES)
+    route = Route(max(2 * partitions, (n_bytes or 0) // BUCKET_TEXT_BYTES))
 
     # Where ids tell the rows apart, a constant digest does as well and packs into nothing.
     keys = [rank(), F.lit(0).cast("long").alias("digest")] if unique_ids else identity()
     blanked = boxed().withField("text", F.left(F.col("text").cast("string"), F.lit(0))).alias("row")
     rows = docs.select(blanked, *keys, whole_text())
-    marked = rows.join(_removal_intervals(rows.drop("row"), width, n_buckets), IDENTITY, "left")
+    marked = rows.join(_removal_intervals(rows.drop("row"), width, route), IDENTITY, "left")
     columns = StructType([rows.schema["row"], *StructType.fromDDL(_CUT)])
     return marked.select("row", "text", "removed").mapInArrow(_cut, columns)
 

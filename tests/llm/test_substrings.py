@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from salesrefine.llm import substrings
+from salesrefine.llm import substrings, window_blocks
 from salesrefine.llm.queries import substring_removals
 from salesrefine.llm.words import BASE, rolling_hashes
 from tests.llm.support import by_id, documents, prose, stated_for, words_of
@@ -37,8 +37,20 @@ def test_rolling_hashes_are_the_polynomials_of_their_windows(count):
     assert rolling_hashes(np.array(tokens, np.uint64), 3).tolist() == expected
 
 
-@pytest.mark.parametrize("width", [1, 6])
-def test_intervals_are_maximal_however_the_work_is_cut(shuffling_spark, monkeypatch, width):
+@pytest.mark.parametrize("n_addresses, shuffles", [(1, 1), (8192, 1), (8193, 2), (25_000_000, 2), (10**9, 3)])
+def test_blocks_stay_full_however_many_addresses_there_are(n_addresses, shuffles):
+    route, keys = window_blocks.Route(n_addresses), np.arange(100_000, dtype=np.uint64)
+    sent = route.send(7, route.addresses(keys), np.stack([keys.view(np.int64)] * 3), keys)
+    assert len(route.spans) == shuffles and len(sent) <= window_blocks.FAN_OUT
+    blocks = list(window_blocks.opened([sent]))
+    assert np.array_equal(np.sort(np.hstack([block.keys for block in blocks])), keys)
+    assert all((block.places == block.keys).all() for block in blocks)
+
+
+@pytest.mark.parametrize("width, fan_out", [(1, window_blocks.FAN_OUT), (6, window_blocks.FAN_OUT), (1, 4), (6, 3)])
+def test_intervals_are_maximal_however_the_work_is_cut(shuffling_spark, monkeypatch, width, fan_out):
+    monkeypatch.setattr(window_blocks, "FAN_OUT", fan_out)
+    monkeypatch.setattr(window_blocks, "WINDOWS_PER_REGROUPING", 20)
     monkeypatch.setattr(substrings, "HASHING_CHUNK_BYTES", 300)
     monkeypatch.setattr(substrings, "WINDOWS_PER_FOLD", 10)
     chance = random.Random(width)
