@@ -36,6 +36,7 @@ DEFAULT_PATTERNS = dict.fromkeys(BLOCKED_PATTERNS, BLOCK)
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_UP_TO_A_LABEL = r"(?:[^/?]*?\.)??"
 # Every URL has this token, so a rule without a whole literal token is filed under it and tried on all.
 _ANY_TOKEN = ""
 
@@ -64,23 +65,25 @@ def _escaped(text: Column, but: str = "") -> Column:
     return F.regexp_replace(text, rf"[\p{{Punct}}&&[^_{but}]]", r"\\$0")
 
 
+def _pattern_regex(rule: Column) -> Column:
+    """Each stretch between wildcards is taken where it first fits and never tried again, so long URLs stay cheap."""
+    body = _escaped(F.regexp_replace(rule, r"\A\|\||\|\z", ""), but="*^")
+    body = F.regexp_replace(body, r"\^", r"(?:\\A|[^a-z0-9]|\\z)")
+    start, end = F.when(rule.startswith("||"), _UP_TO_A_LABEL).otherwise(".*?"), F.when(rule.endswith("|"), r"\z")
+    return F.concat_ws("", F.lit(r"(?is)\A(?>"), start, F.regexp_replace(body, r"\*+", ")(?>.*?"), end, F.lit(")"))
+
+
 def _compiled(rules: DataFrame) -> DataFrame:
     """Each usable rule with its ``regex`` and the ``tokens`` that every URL it fits must have."""
     rule, is_site = F.col("rule"), F.col("kind") == SITE
     host, path = _fold(F.substring_index(rule, "/", 1)), F.regexp_extract(rule, "(?s)/.*", 0)
-    at_label = r"\A(?:[^/?]*\.)?"
-    site = F.concat(F.lit(at_label), _escaped(host), F.lit(r"(?![^/?])"), _escaped(path))
-
-    body = _escaped(F.regexp_replace(rule, r"\A\|\||\|\z", ""), but="*^")
-    body = F.regexp_replace(body, r"\^", r"(?:[^a-z0-9]|\\A|\\z)")
-    start, end = F.when(rule.startswith("||"), at_label), F.when(rule.endswith("|"), r"\z")
-    pattern = F.concat_ws("", F.lit("(?is)"), start, F.regexp_replace(body, r"\*+", ".*"), end)
+    site = F.concat(F.lit(rf"\A{_UP_TO_A_LABEL}"), _escaped(host), F.lit(r"(?![^/?])"), _escaped(path))
 
     # A token beside a wildcard or an open end of a pattern may be part of a longer token of the URL.
     literal = F.when(is_site, F.concat(F.lit("."), host, F.lit("/"), path)).otherwise(rule)
     tokens = F.regexp_extract_all(_fold(literal), F.lit("(?<=[^a-z0-9*])[a-z0-9]++(?=[^*])"), 0)
     usable = rules.filter(F.col("kind").isin(SITE, PATTERN) & F.col("action").isin(ALLOW, BLOCK) & (rule != ""))
-    regex = F.when(is_site, site).otherwise(pattern).alias("regex")
+    regex = F.when(is_site, site).otherwise(_pattern_regex(rule)).alias("regex")
     return usable.select("kind", "rule", "action", regex, F.array_append(tokens, _ANY_TOKEN).alias("tokens"))
 
 

@@ -1,6 +1,8 @@
 """URL rules, against trying every rule on every URL. The URLs are made up for the tests."""
 
+import random
 import re
+import time
 
 import pytest
 
@@ -61,6 +63,34 @@ def test_patterns_fit_as_their_marks_say(spark):
     assert dict(zip(expected, ((row.pattern, row.verdict) for row in found))) == expected
 
 
+def plain_fits(pattern, address):
+    marks = {"*": ".*", "^": r"(?:[^a-z0-9]|\A|\Z)"}
+    body = "".join(marks.get(mark) or re.escape(mark) for mark in pattern.strip("|"))
+    return re.search(r"\A(?:[^/?]*\.)?" * pattern.startswith("||") + body + r"\Z" * pattern.endswith("|"), address)
+
+
+def test_the_index_finds_what_trying_every_pattern_finds(spark):
+    chance = random.Random(0)
+
+    def text(alphabet, longest):
+        return "".join(chance.choices(alphabet, k=chance.randint(2, longest)))
+
+    patterns = {chance.choice(["", "||"]) + text("aabb./*^", 7) + chance.choice(["", "|"]) for _ in range(150)}
+    addresses = [text("aabb./", 12) for _ in range(400)]
+    rules = rule_table(spark, patterns=dict.fromkeys(patterns, "block"))
+    found = judge_urls(pages(spark, [f"http://{address}" for address in addresses]), rules).orderBy("page_id")
+    for row, address in zip(found.collect(), addresses, strict=True):
+        fitting = [(len(pattern), pattern) for pattern in patterns if plain_fits(pattern, address)]
+        assert row.pattern == max(fitting, default=(0, None))[1]
+
+
+def test_wildcards_do_not_backtrack_on_a_long_url(spark):
+    urls, started = pages(spark, ["http://a.org" + "/x" * 50_000 + end for end in ("", "/z")]), time.monotonic()
+    found = judge_urls(urls, rule_table(spark, patterns={"/x/*/x/*/x/*z": "block"}))
+    assert values(found, "page_id", "verdict") == [(0, "allow"), (1, "block")]
+    assert time.monotonic() - started < 60
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     urls = [*(f"http://www.shop.com/cart/{number}" for number in range(5)), "http://rare.shop.com/"]
     rules = rule_table(spark, {"rare.shop.com/unfinish": "block"}, {"/cart/*unseen/4^": "block", "loose": "block"})
