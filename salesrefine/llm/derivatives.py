@@ -11,6 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from salesrefine.llm.warc import each_row, in_batches
 # A compressed payload that unpacks to more than this is reported instead of converted.
 MAX_UNPACKED_BYTES = 256 << 20
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+# The content encodings that Arrow undoes, by its names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 _TEXT_COLUMNS = "warc_type record_id refers_to target_uri warc_date block_digest source_payload_digest problem header"
 _DERIVED = pa.schema({**dict.fromkeys(_TEXT_COLUMNS.split(), pa.string()), "block": pa.binary()})
@@ -82,6 +85,13 @@ def _body(http: _Head, payload: bytes) -> bytes:
                 continue
             if stream.eof:
                 return unpacked
+    if encoding in _ARROW_CODECS:
+        with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(body), _ARROW_CODECS[encoding]) as stream:
+            unpacked = bytearray()
+            while len(unpacked) <= MAX_UNPACKED_BYTES:
+                if not (more := stream.read(1 << 16)):
+                    return bytes(unpacked)
+                unpacked += more
     raise ValueError("undecodable payload")
 
 

@@ -6,8 +6,10 @@ import hashlib
 import json
 import time
 
+import pyarrow as pa
 import pytest
 
+from salesrefine.llm import derivatives
 from salesrefine.llm.derivatives import build_derivatives
 from salesrefine.llm.markup import read_page
 from salesrefine.llm.warc import header_field, read_warc, write_warc
@@ -72,6 +74,16 @@ def test_derivatives_are_linked_and_keep_the_headers_and_digests_of_their_source
     assert derived(spark, [source, source]) == (found, 4)
 
 
+@pytest.mark.parametrize("encoding, codec", [("gzip", "gzip"), ("br", "brotli"), ("zstd", "zstd")])
+def test_a_compressed_payload_is_converted_only_if_it_is_whole(spark, monkeypatch, encoding, codec):
+    monkeypatch.setattr(derivatives, "MAX_UNPACKED_BYTES", 100_000)
+    packed, huge = (pa.compress(HTML.encode() * times, codec, asbytes=True) for times in (1, 1_000))
+    payloads = {"whole": packed, "cut": packed[:-9], "huge": huge, "junk": b"\xff" * 9}
+    found, count = derived(spark, [response(*entry, f"Content-Encoding: {encoding}") for entry in payloads.items()])
+    assert found["whole", "conversion"].block.decode() == TEXT and count == len(payloads) + 1
+    assert [found[name, "metadata"].problem for name in payloads] == [None, *["undecodable payload"] * 3]
+
+
 def test_encodings_are_undone_and_damage_is_reported(spark):
     packed = gzip.compress("<p>Grüße".encode())
     chunked = b"5\r\n" + packed[:5] + b"\r\n%x\r\n" % len(packed[5:]) + packed[5:] + b"\r\n0\r\n\r\n"
