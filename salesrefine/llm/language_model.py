@@ -25,8 +25,8 @@ from salesrefine.llm.maxent import CHOICES, Maxent, MaxentShape, Tokens, class_s
 from salesrefine.llm.words import as_lists, offsets_of
 from salesrefine.session import materialize
 
-# At most so many tokens, of at most so many bytes each, have their counts sent to the tasks.
-FREQUENT_TOKENS, FREQUENT_TOKEN_BYTES = 1 << 19, 32
+# At most so many tokens have their counts sent to the tasks, with at most so many bytes each and in all.
+FREQUENT_TOKENS, FREQUENT_TOKEN_BYTES, FREQUENT_BYTES = 1 << 19, 1 << 16, 16 << 20
 # A shard should be worth the copy of the weights that it sends back. Beyond the most shards, they grow longer.
 TOKENS_PER_SHARD, MAX_SHARDS = 5_000_000, 16_384
 ROWS_PER_BLOCK = 2048
@@ -55,13 +55,16 @@ def _summarise(counts: DataFrame, most_frequent: int) -> tuple[pa.Table, int, in
 
     The least count to qualify comes from a logarithmic histogram, which has a few hundred rows at most.
     """
-    bands = counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"), F.sum("count"))
-    qualifies, n_distinct, n_tokens = F.lit(False), 0, 0
-    for _, least, distinct, tokens in sorted(bands.collect(), reverse=True):
-        n_distinct, n_tokens = n_distinct + distinct, n_tokens + tokens
-        if n_distinct <= most_frequent:
+    size = F.octet_length("token")
+    can_travel = size <= FREQUENT_TOKEN_BYTES
+    measures = F.min("count"), F.count("*"), F.sum("count"), F.sum(F.when(can_travel, size).otherwise(0))
+    bands = counts.groupBy(F.floor(8 * F.log2("count"))).agg(*measures)
+    qualifies, n_distinct, n_tokens, n_bytes = F.lit(False), 0, 0, 0
+    for _, least, distinct, tokens, spelled in sorted(bands.collect(), reverse=True):
+        n_distinct, n_tokens, n_bytes = n_distinct + distinct, n_tokens + tokens, n_bytes + spelled
+        if n_distinct <= most_frequent and n_bytes <= FREQUENT_BYTES:
             qualifies = F.col("count") >= least
-    frequent = counts.filter(qualifies & (F.octet_length("token") <= FREQUENT_TOKEN_BYTES)).toArrow()
+    frequent = counts.filter(qualifies & can_travel).toArrow()
     return frequent.sort_by([("count", "descending"), ("token", "ascending")]), n_tokens, n_distinct
 
 

@@ -43,6 +43,12 @@ def test_counts_are_the_same_when_they_all_come_from_the_join(shuffling_spark):
     assert_counts_as_stated(by_id(scores), docs, training.select("doc_id"))
 
 
+def test_a_long_frequent_token_stays_out_of_the_join_within_the_bound_on_bytes(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_BYTES", 100)
+    docs = documents(spark, [f"{'=' * 80} rare{number}" for number in range(30)])
+    assert train_language_model(docs, SMALL).frequent["token"].to_pylist() == ["", "=" * 80]
+
+
 def test_the_probabilities_of_all_classes_add_up_to_one():
     chance, words = random.Random(0), [f"w{number:02}" for number in range(40)]
     starts = class_starts(pa.array(words), CHOICES**SMALL.levels)
