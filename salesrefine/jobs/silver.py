@@ -36,7 +36,7 @@ def store_billing_lines(
     expected or, with ``strict``, if a line has an unreadable date or number.
     """
     staged = warehouse.billing_lines.stage(
-        billing.latest_lines(billing.typed_lines(raw)),
+        billing.latest_lines(*billing.split_typed_lines(raw)),
         **billing.route_counts(),
         invoice_value=F.sum(F.when(F.col("route") == billing.INVOICE, F.col("net_value"))),
         test_rows=F.count_if(billing.is_test_row()),

@@ -14,7 +14,9 @@ from salesrefine.functions.dates import GRAINS, parse_date
 from salesrefine.functions.numbers import parse_money, parse_quantity, parse_rate, sum_or_zero
 from salesrefine.functions.text import empty_to_null, is_blank, upper_code, zero_padded
 from salesrefine.operators.dedup import count_copies, keep_latest
+from salesrefine.operators.screening import split_repeats, worth_screening
 from salesrefine.operators.sizing import spread_small_input
+from salesrefine.operators.unions import union_all
 from salesrefine.sinks.lineage import LOAD_STAMPS
 
 LINE_KEY = ("billing_doc", "line_item")
@@ -93,6 +95,13 @@ def with_line_key(raw: DataFrame) -> DataFrame:
     return raw.select("*", *(column for name, column in zip(RULES.fields, RULES.columns) if name in LINE_KEY))
 
 
+def split_typed_lines(raw: DataFrame) -> tuple[DataFrame, ...]:
+    """The ``typed_lines`` in the parts that ``split_repeats`` gives. Rows are split first, so each is parsed once."""
+    if not worth_screening(raw):
+        return (typed_lines(raw),)
+    return tuple(typed_lines(part.drop(*LINE_KEY)) for part in split_repeats(with_line_key(raw), LINE_KEY))
+
+
 def is_test_row() -> Column:
     """A line is a test row unless its customer or its quantity shows that it is not; nulls show nothing."""
     return ~((F.col("customer_id") != TEST_CUSTOMER) | (F.col("quantity") != TEST_QUANTITY)).eqNullSafe(True)
@@ -119,9 +128,12 @@ def columns_through(typed: DataFrame, last: str) -> DataFrame:
     return typed.selectExpr(*dict.fromkeys([*LINE_COLUMNS[: LINE_COLUMNS.index(last) + 1], *NEWEST_BY]))
 
 
-def latest_lines(typed: DataFrame) -> DataFrame:
-    """The latest version of every line, with its route. Exact repeats fall away in the same shuffle."""
-    return with_route(keep_latest(typed, LINE_KEY, NEWEST_BY))
+def latest_lines(typed: DataFrame, *single: DataFrame) -> DataFrame:
+    """The latest version of every line, with its route. Exact repeats fall away in the same shuffle.
+
+    ``single`` are further typed rows, each the only one of its line. They are neither sorted nor shuffled.
+    """
+    return with_route(union_all([keep_latest(typed, LINE_KEY, NEWEST_BY), *single]))
 
 
 def row_digest() -> Column:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from salesrefine.operators import screening
 from salesrefine.session import build_session
 from salesrefine.warehouse import Warehouse
 from tests import odd_data
@@ -30,6 +31,12 @@ def shuffling_spark(spark):
     return session
 
 
+@pytest.fixture
+def screened(monkeypatch):
+    """Treat every input as large enough for a screen of its keys."""
+    monkeypatch.setattr(screening, "SCREENED_FROM_BYTES", 0)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
