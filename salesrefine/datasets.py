@@ -42,9 +42,19 @@ class SalesData:
         """All billing rows, typed, repeats included."""
         return billing.typed_lines(self.raw(BILLING))
 
-    def lines(self, *routes: str, through: str = "net_value") -> DataFrame:
-        """The latest billing lines that take one of ``routes``, with at least the columns up to ``through``."""
-        return billing.on_route(billing.latest_lines(billing.columns_through(self.typed_lines, through)), *routes)
+    @cached_property
+    def typed_parts(self) -> tuple[DataFrame, ...]:
+        """The same rows as ``split_typed_lines`` gives them. On a large input this runs a job over the line keys."""
+        return billing.split_typed_lines(self.raw(BILLING))
+
+    def lines(self, *routes: str, through: str = "net_value", screened: bool = False) -> DataFrame:
+        """The latest billing lines that take one of ``routes``, with at least the columns up to ``through``.
+
+        If ``screened`` they come from ``typed_parts``, which pays for a report that reads many columns.
+        """
+        parts = self.typed_parts if screened else [self.typed_lines]
+        latest = billing.latest_lines(*(billing.columns_through(typed, through) for typed in parts))
+        return billing.on_route(latest, *routes)
 
     @cached_property
     def invoices(self) -> DataFrame:
@@ -108,7 +118,7 @@ class StoredSalesData(SalesData):
         super().__init__(lambda feed: warehouse.raw(feed).read(), warehouse.silver)
         self.warehouse = warehouse
 
-    def lines(self, *routes: str, through: str = "net_value") -> DataFrame:
+    def lines(self, *routes: str, through: str = "net_value", screened: bool = False) -> DataFrame:
         return billing.on_route(self.warehouse.billing_lines.read(), *routes)
 
     resolved_invoices = _stored("invoices")

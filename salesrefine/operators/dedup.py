@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesrefine.functions.columns import named
 from salesrefine.functions.numbers import sum_or_zero
 from salesrefine.operators.joins import lookup
+from salesrefine.operators.unions import union_all
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], **totals: Column) -> DataFrame:
@@ -35,10 +36,14 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return count_rows(rows, rows.columns, "copies")
 
 
-def duplicate_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that counts exact repeats and repeated keys."""
+def duplicate_summary(rows: DataFrame, keys: Sequence[str], *single: DataFrame) -> DataFrame:
+    """One row that counts exact repeats and repeated keys.
+
+    ``single`` are further rows, each the only one of its key, as ``split_repeats`` finds them. They are only counted.
+    """
     per_key = count_copies(rows).groupBy(*keys).agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
-    return per_key.agg(
+    ones = (part.selectExpr("1L AS copies", "1L AS versions") for part in single)
+    return union_all([per_key.select("copies", "versions"), *ones]).agg(
         sum_or_zero("copies").alias("total_rows"),
         sum_or_zero("versions").alias("unique_rows"),
         sum_or_zero(F.col("copies") - F.col("versions")).alias("exact_duplicates"),

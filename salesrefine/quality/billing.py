@@ -15,6 +15,7 @@ from salesrefine.functions.text import is_blank
 from salesrefine.operators.dedup import count_copies, duplicate_summary
 from salesrefine.operators.profiling import examples, group_size_histogram, null_profile, shape_profile
 from salesrefine.operators.ranking import with_position
+from salesrefine.operators.screening import split_repeats
 from salesrefine.operators.unions import stack
 from salesrefine.plans import billing
 from salesrefine.plans.billing import LINE_KEY
@@ -91,8 +92,10 @@ def billing_null_profile(spark: SparkSession, source: Source) -> DataFrame:
 def billing_duplicate_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Exact repeats and repeated line keys among the typed rows, and again among the invoice lines."""
     data = open_data(spark, source)
-    stages = {"typed": data.typed_lines, "invoices": data.invoices}
-    return stack("stage", {stage: duplicate_summary(rows, LINE_KEY) for stage, rows in stages.items()})
+    invoices = data.lines(billing.INVOICE, screened=True)
+    stages = {"typed": data.typed_parts, "invoices": split_repeats(invoices, LINE_KEY)}
+    summaries = {stage: duplicate_summary(rows, LINE_KEY, *single) for stage, (rows, *single) in stages.items()}
+    return stack("stage", summaries)
 
 
 def _rows_of_first_line(typed: DataFrame, repeated: DataFrame) -> DataFrame:

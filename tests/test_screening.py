@@ -8,6 +8,7 @@ from salesrefine.datasets import business_rows, open_data
 from salesrefine.jobs.silver import store_billing
 from salesrefine.operators import dedup, screening
 from salesrefine.plans import billing
+from salesrefine.quality.billing import billing_duplicate_summary
 from salesrefine.sources.feeds import BILLING
 from tests.support import assert_same_rows, billing_row, stated, values, write_tables
 
@@ -37,3 +38,10 @@ def test_cleaning_ranks_only_the_rows_of_repeated_lines(spark, warehouse, few_re
     assert ranked.call_args.args[0].count() == 7
     assert_same_rows(business_rows(warehouse.invoices), stated("silver_fact_billing", few_repeats))
     assert_same_rows(business_rows(warehouse.credit_memos), stated("silver_fact_credit_memo", few_repeats))
+
+
+def test_the_duplicate_summary_compares_only_the_rows_of_repeated_lines(spark, few_repeats):
+    with mock.patch.object(dedup, "count_copies", wraps=dedup.count_copies) as compared:
+        summary = billing_duplicate_summary(spark, few_repeats)
+    assert [call.args[0].count() for call in compared.call_args_list] == [7, 0]
+    assert values(summary, *summary.columns) == [("invoices", 52, 52, 0, 0), ("typed", 57, 55, 2, 3)]
