@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Lock
 from typing import TypeVar
 
@@ -20,6 +22,9 @@ Result = TypeVar("Result")
 # The folder that each application has made for itself in each shared folder.
 _intermediate_folders: dict[tuple[str, str], str] = {}
 _folders_lock = Lock()
+# How many threads are within ``default_setting``, by session and setting.
+_setting_users: Counter[tuple[str, str]] = Counter()
+_settings_lock = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,6 +45,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value until the last thread has left the block, unless the session has its own."""
+    key = spark._jsparkSession.sessionUUID(), name
+    with _settings_lock:
+        if applies := key in _setting_users or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _setting_users[key] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _settings_lock:
+                _setting_users[key] -= 1
+                if not _setting_users[key]:
+                    del _setting_users[key]
+                    spark.conf.unset(name)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, inside the shared folder named by ``spark.checkpoint.dir``.
 

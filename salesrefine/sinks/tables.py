@@ -21,7 +21,7 @@ from salesrefine.functions.columns import named
 from salesrefine.functions.dates import period_label
 from salesrefine.operators.merge import Partition, in_partitions, partition_values
 from salesrefine.paths import absolute, make_folder
-from salesrefine.session import no_rows
+from salesrefine.session import default_setting, no_rows
 from salesrefine.sinks.catalog import CatalogEntry, Schema
 from salesrefine.sinks.layouts import Layout, SavedLayout
 from salesrefine.sinks.log import Metrics, report
@@ -29,6 +29,9 @@ from salesrefine.sinks.log import Metrics, report
 LOAD_ID = "load_id"
 # The folder in a table's home that holds its layout.
 LAYOUT_FOLDER = "layout"
+# A task writes to this many partitions side by side, and sorts its remaining rows only if it meets more.
+# By default Spark packs at most 32 files into the input of one task.
+OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 40
 
 Properties = Mapping[str, str] | None
 
@@ -81,14 +84,16 @@ def stage_rows(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *
     """Write rows to a new folder, measuring ``rows_written`` and ``metrics`` in the same pass.
 
     Columns whose names start with an underscore serve the metrics and are not stored. Partition values
-    must need no escaping in a path.
+    must need no escaping in a path. Rows go straight to their files: by default Spark would first hold all rows
+    of a task in memory to sort them by partition, even those that come partition by partition.
     """
     metrics = {"rows_written": F.count("*"), **metrics}
     if partition_by:
         metrics["partitions"] = F.collect_set(partition_values(partition_by))
     observation = Observation()
     stored = rows.observe(observation, *named(metrics)).drop(*(name for name in rows.columns if name[0] == "_"))
-    stored.write.partitionBy(*partition_by).parquet(folder)
+    with default_setting(rows.sparkSession, OPEN_FILES_SETTING, str(OPEN_FILES)):
+        stored.write.partitionBy(*partition_by).parquet(folder)
     measured = observation.get
     partitions = sorted(map(tuple, measured.pop("partitions", ())))
     return Staged(rows.sparkSession, folder, stored.schema, partition_by, partitions, measured)
