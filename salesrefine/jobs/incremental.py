@@ -44,19 +44,18 @@ class BillingChanges:
 
 
 def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The totals of the days whose sales differ. Rows are compared one by one only on days whose checksums agree."""
     sides = {"before": before.drop(*TRANSFORM_STAMPS), "after": after.drop(*TRANSFORM_STAMPS)}
-    is_in = {side: F.bool_or(F.col("side") == side) for side in sides}
-    rows = {f"rows_{side}": F.count_if(side) for side in sides}
-    values = {f"net_value_{side}": F.sum(F.when(F.col(side), F.col("total_net_value"))) for side in sides}
-    return (
-        stack("side", sides)
-        .groupBy(*sides["after"].columns)
-        .agg(*named(is_in))
-        .groupBy("billing_date")
-        .agg(*named(rows | values), F.bool_or(F.col("before") != F.col("after")).alias("differs"))
-        .filter("differs")
-        .drop("differs")
-    )
+    both, columns, day = stack("side", sides), sides["after"].columns, ["billing_date"]
+    is_in = {side: F.col("side") == side for side in sides}
+    rows = {f"rows_{side}": F.count_if(is_in[side]) for side in sides}
+    values = {f"net_value_{side}": F.sum(F.when(is_in[side], F.col("total_net_value"))) for side in sides}
+    differs = (F.bit_xor(F.xxhash64(*columns)) != 0).alias("differs")
+    totals = materialize(both.groupBy(*day).agg(*named(rows | values), differs))
+    doubtful = totals.filter(~F.col("differs"))
+    compared = join_null_safe(both, F.broadcast(doubtful.select(*day)), day, "left_semi")
+    unpaired = compared.groupBy(*columns).count().filter(F.col("count") == 1).select(*day).distinct()
+    return totals.filter("differs").union(join_null_safe(doubtful, unpaired, day, "left_semi")).drop("differs")
 
 
 def _stage_restatement(
@@ -113,7 +112,7 @@ def _publish_invoices(
 
 def _apply(warehouse: Warehouse, merge: Merge, run: Run, expected: ExpectedRows) -> BillingChanges:
     """Carry a change of the latest lines into the facts, along with any lines that can leave quarantine."""
-    staged = warehouse.billing_lines.stage(merge.rewritten, **billing.route_counts())
+    staged = warehouse.billing_lines.stage(merge.rewritten, rebalance=False, **billing.route_counts())
     periods, quarantine = set(merge.partitions_under(INVOICE)), None
     invoices = staged.branch(INVOICE, rows_written=staged.metrics["invoices"])
     removed, added = (on_route(rows, INVOICE).drop(*LOAD_STAMPS) for rows in (merge.removed, merge.added))
@@ -141,8 +140,9 @@ def merge_billing(warehouse: Warehouse, raw: DataFrame, run: Run, expected: Expe
     daily sales, the affected days are restated. A missed ``expected`` count changes no table.
     """
     lines = warehouse.billing_lines
-    batch = lines.placed(billing.with_route(typed_lines(raw)))
-    return _apply(warehouse, plan_merge(lines.read(), batch, LINE_KEY, NEWEST_BY, lines.partition_by), run, expected)
+    batch = lines.placed(billing.latest_lines(*billing.split_typed_lines(raw)))
+    merge = plan_merge(lines.read(), batch, LINE_KEY, NEWEST_BY, lines.partition_by, one_per_key=True)
+    return _apply(warehouse, merge, run, expected)
 
 
 def restate_billing(

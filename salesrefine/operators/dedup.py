@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesrefine.functions.columns import named
 from salesrefine.functions.numbers import sum_or_zero
 from salesrefine.operators.joins import lookup
+from salesrefine.operators.screening import split_repeats
 from salesrefine.operators.unions import union_all
 
 
@@ -26,6 +27,15 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str],
     return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in columns), *totals)
 
 
+def keep_latest_screened(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], **totals: Column) -> DataFrame:
+    """``keep_latest`` for wide rows: after a job over the keys, a row that has no rival is not sorted or shuffled.
+
+    The input is read three times. Each of the ``totals``, taken over a single row, must give that row's own value.
+    """
+    repeated, *single = split_repeats(rows, keys)
+    return union_all([keep_latest(repeated, keys, newest_by, **totals), *single])
+
+
 def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per key, null included, with its number of rows in column ``name``."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

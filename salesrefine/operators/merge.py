@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesrefine.functions.columns import named
-from salesrefine.operators.dedup import keep_latest
+from salesrefine.operators.dedup import keep_latest, keep_latest_screened
 from salesrefine.operators.joins import join_null_safe
+from salesrefine.operators.screening import split_by_keys, worth_screening
 from salesrefine.operators.unions import union_all
 from salesrefine.session import materialize
 
@@ -38,7 +39,10 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partitio
 
 @dataclass(frozen=True)
 class Merge:
-    """The rows that a batch adds to and removes from a table, and all rows of the partitions that change."""
+    """The rows that a batch adds to and removes from a table, and all rows of the partitions that change.
+
+    The ``rewritten`` rows come partition by partition, so they can be written without rebalancing.
+    """
 
     added: DataFrame
     removed: DataFrame
@@ -57,9 +61,11 @@ class Merge:
     ) -> "Merge":
         """The merge that adds and removes these rows, which lie in the ``touched`` partitions."""
         partitions = sorted(set(map(tuple, touched)))
-        changing = stored.filter(in_partitions(partition_by, partitions))
-        survivors = join_null_safe(changing, removed.select(*keys), keys, "left_anti")
-        return cls(added, removed, partitions, rewritten=survivors.unionByName(added))
+        changing, leaving = stored.filter(in_partitions(partition_by, partitions)), removed.select(*keys)
+        doubtful, *untouched = split_by_keys(changing, leaving)
+        survivors = join_null_safe(doubtful, leaving, keys, "left_anti")
+        gathered = survivors.unionByName(added).hint("rebalance", *partition_by)
+        return cls(added, removed, partitions, rewritten=union_all([gathered, *untouched]))
 
     def partitions_under(self, value: str) -> list[Partition]:
         """The changed partitions whose first column is ``value``, without that column."""
@@ -88,30 +94,38 @@ def plan_merge(
     newest_by: Sequence[str],
     partition_by: Sequence[str],
     summed: Sequence[str] = (),
+    one_per_key: bool = False,
 ) -> Merge:
     """Compare a batch with the stored rows of its keys, ranking versions as ``keep_latest`` does.
 
     ``summed`` columns add up over all versions; without them a stale or repeated version changes
     nothing. A new version may lie in another partition than the old one, so the old one is looked
     for in the key columns of all row groups that overlap the batch's spans of keys. Whole rows are
-    read only from partitions with a hit.
+    read only from partitions with a hit, and are shuffled by key only if they may have a rival.
+    ``one_per_key`` promises that the batch already holds only its latest version of each key.
     """
     columns = batch.columns
     stored, sums = stored.selectExpr(*columns), {name: F.sum(name) for name in summed}
     places = F.collect_set(F.array(*partition_by))
     merge = partial(Merge.of, stored, keys=keys, partition_by=partition_by)
 
-    incoming, extent = _materialize_measuring(keep_latest(batch, keys, newest_by, **sums), places=places)
-    nearby = stored.filter(within_spans_of(incoming, keys[0]))
+    latest = batch if one_per_key else keep_latest(batch, keys, newest_by, **sums)
+    incoming, extent = _materialize_measuring(latest, places=places)
+    nearby, is_large = stored.filter(within_spans_of(incoming, keys[0])), worth_screening(incoming)
+    if is_large:
+        nearby, *_ = split_by_keys(nearby, incoming.select(*keys))
     rivals = join_null_safe(nearby, incoming.select(*keys), keys, "left_semi")
     holding = partitions_of(rivals, partition_by)
     if not holding:
         return merge(incoming, incoming.limit(0), extent["places"])
 
     row, old = F.struct(*columns), F.col("_old")
-    contest = union_all([rivals.filter(in_partitions(partition_by, holding)).withColumn("_old", row), incoming])
+    held, choose = rivals.filter(in_partitions(partition_by, holding)), keep_latest
+    if is_large:
+        held, choose = materialize(held), keep_latest_screened
+    contest = union_all([held.withColumn("_old", row), incoming])
     changes, touched = _materialize_measuring(
-        keep_latest(contest, keys, newest_by, _old=F.max(old), **sums).filter(~row.eqNullSafe(old)),
+        choose(contest, keys, newest_by, _old=F.max(old), **sums).filter(~row.eqNullSafe(old)),
         gaining=places,
         losing=F.collect_set(F.when(old.isNotNull(), F.array(*(old[name] for name in partition_by)))),
     )
