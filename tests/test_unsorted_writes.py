@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from salesrefine.queries import silver
+from salesrefine.queries import incremental, silver
 from salesrefine.session import default_setting
 from salesrefine.sinks.tables import OPEN_FILES, OPEN_FILES_SETTING, Table
 from salesrefine.sources.feeds import BILLING
 from tests.support import billing_row, values, write_tables
 
 JOBS = [
+    incremental.billing_batch_rollback,
     silver.silver_resolve_unknown,
 ]
 
