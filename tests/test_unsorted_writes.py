@@ -12,6 +12,7 @@ from tests.support import billing_row, values, write_tables
 JOBS = [
     incremental.billing_batch_rollback,
     incremental.quarantine_release,
+    silver.silver_layer_run,
     silver.silver_resolve_unknown,
 ]
 
