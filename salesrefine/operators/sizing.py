@@ -1,8 +1,10 @@
-"""Choices that depend on how large the planner expects a DataFrame to be. None of them runs a job."""
+"""Choices that depend on how large a DataFrame is expected to be. None of them reads a row."""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from salesrefine.paths import total_size
+
 # Spark reads less Parquet than this in a few tasks only, although it can hold a million rows.
 SMALL_INPUT_BYTES = 16 << 20
 # Less than this is parsed faster than it is shuffled.
@@ -10,6 +12,12 @@ TINY_INPUT_BYTES = 1 << 20
 MOST_SMALL_PARTS = 32
 # With this much input per core, no single file or split can hold up a stage for long.
 BYTES_PER_BUSY_CORE = 256 << 20
+# Rows that are each a group of their own take some twenty times their size in Parquet when in a hash table.
+BYTES_PER_GROUPING_TASK = 2 << 20
+# More tasks than this make shuffled blocks tiny. A session that has more shuffle partitions gets that many.
+MOST_GROUPING_TASKS = 10_000
+# Each file's size is one request to the storage, so the mean of this many stands for any further ones.
+MOST_FILES_ASKED = 100
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,6 +25,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """About the size of the files behind the rows. Unlike the estimate, it holds for joins and partitioned tables."""
+    if not (files := sorted(rows.inputFiles())):
+        return 0
+    asked = files[:: -(-len(files) // MOST_FILES_ASKED)]
+    return total_size(rows.sparkSession, asked) * len(files) // len(asked)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check, ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -37,6 +53,21 @@ def spread_small_input(rows: DataFrame) -> DataFrame:
         return rows.repartition(parts)
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a large input out by key, to more tasks the larger it is, ahead of a grouping that has few rows per key.
+
+    Spark would first group each whole split in memory, although that hardly shrinks it. This shuffle takes the
+    place of the grouping's own. A small input is left alone.
+    """
+    if rows.isStreaming:
+        return rows
+    spark, parts = rows.sparkSession, input_bytes(rows) // BYTES_PER_GROUPING_TASK
+    if parts <= min(spark.sparkContext.defaultParallelism, MOST_SMALL_PARTS):
+        return rows
+    most = max(MOST_GROUPING_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(min(parts, most), *keys)
+
+
 def even_out(unpacked: DataFrame, packed: DataFrame) -> DataFrame:
     """Share what was unpacked from files among the cores, unless there is so much that uneven files average out."""
     if packed.isStreaming:

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from urllib.parse import urlsplit
 
@@ -30,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(place)
 
 
+def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The bytes of some files, which are named as ``DataFrame.inputFiles`` names them."""
+    path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings, places = spark._jsparkSession.sessionState().newHadoopConf(), (path(uri(name)) for name in uris)
+    return sum(place.getFileSystem(settings).getFileStatus(place).getLen() for place in places)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder if it is missing."""
     file_system, place = _on_file_system(spark, path)

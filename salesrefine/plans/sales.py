@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesrefine.operators.joins import lookup, mark_members
+from salesrefine.operators.sizing import spread_groups
 from salesrefine.plans.billing import LINE_KEY
 from salesrefine.plans.customers import UNKNOWN, UNKNOWN_OUTLET
 
@@ -89,9 +90,13 @@ def distinct_documents() -> Column:
 
 
 def daily_sales(resolved: DataFrame) -> DataFrame:
-    """Sales by day, outlet and material. A null day or material is a group of its own."""
+    """Sales by day, outlet and material. A null day or material is a group of its own.
+
+    Lines are dealt out by their document as well, so a hot group is added up in many tasks.
+    """
+    lines = spread_groups(resolved, "billing_date", "customer_id", "material_id", "billing_doc")
     grain = ("billing_date", F.col("customer_id").alias("outlet_id"), "material_id")
-    return resolved.groupBy(*grain).agg(*sales_totals(), distinct_documents())
+    return lines.groupBy(*grain).agg(*sales_totals(), distinct_documents())
 
 
 def under_billing_names(sales: DataFrame) -> DataFrame:
