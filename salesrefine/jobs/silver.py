@@ -9,8 +9,8 @@ from salesrefine.expectations import ExpectationFailed, expect_resolved, expect_
 from salesrefine.functions.numbers import sum_or_zero
 from salesrefine.jobs.gold import publish_outlets
 from salesrefine.operators.dedup import count_copies
+from salesrefine.operators.joins import marking_shuffles
 from salesrefine.operators.profiling import metric_rows
-from salesrefine.operators.sizing import fits_broadcast
 from salesrefine.operators.unions import stack
 from salesrefine.plans import billing
 from salesrefine.plans.customers import clean_customers, is_unknown_member, with_unknown_member
@@ -134,7 +134,7 @@ def stage_resolution(
     """
     ensure_unknown_member(warehouse, run)
     outlets = warehouse.dim_outlet.read().select("outlet_id")
-    resolved = warehouse.invoices.stage(resolve_noting_orphans(lines, outlets), rebalance=not fits_broadcast(outlets))
+    resolved = warehouse.invoices.stage(resolve_noting_orphans(lines, outlets), rebalance=marking_shuffles(outlets))
     written = resolved.read()
     orphans = written.filter(F.col("orphan").isNotNull()).withColumn("customer_id", F.col("orphan.customer_id"))
 

@@ -47,12 +47,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[
     return _salted_join(rows, dimension, key, spread_by)
 
 
+def _marks(members: DataFrame, key: str, flag: str) -> DataFrame:
+    return members.toDF(key).distinct().withColumn(flag, F.lit(True))
+
+
+def marking_shuffles(members: DataFrame) -> bool:
+    """Whether ``mark_members`` has to shuffle its rows to meet these members."""
+    return not fits_broadcast(_marks(members, "key", "flag"))
+
+
 def mark_members(
     rows: DataFrame, members: DataFrame, key: str, flag: str, spread_by: Sequence[Column | str]
 ) -> DataFrame:
     """Add a boolean ``flag`` that says whether ``key`` occurs in the one column of ``members``."""
-    marks = members.toDF(key).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, marks, key, spread_by).withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, _marks(members, key, flag), key, spread_by).withColumn(flag, F.col(flag).isNotNull())
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
