@@ -15,7 +15,7 @@ from salesrefine.operators.unions import stack
 from salesrefine.plans import billing
 from salesrefine.plans.customers import clean_customers, is_unknown_member, with_unknown_member
 from salesrefine.plans.distributors import distributor_dimension, sheet_headers
-from salesrefine.plans.orders import clean_orders
+from salesrefine.plans.orders import counted_clean_orders
 from salesrefine.plans.products import clean_materials, product_dimension
 from salesrefine.plans.sales import as_quarantined, customer_totals, orphan_lines, resolve_noting_orphans
 from salesrefine.session import run_together
@@ -95,7 +95,7 @@ def store_distributors(warehouse: Warehouse, grid: DataFrame, run: Run) -> Metri
 def store_orders(warehouse: Warehouse, raw: DataFrame, run: Run) -> Metrics:
     """Replace the clean orders, reporting the rows left after each step and the time zones assumed."""
     return warehouse.orders.replace(
-        run.transformed(clean_orders(raw, _sends=F.count("*"))),
+        run.transformed(counted_clean_orders(raw)),
         rows_read=F.lit(raw.count()),
         rows_not_pending=sum_or_zero("_sends"),
         zones_assumed=F.count_if("tz_was_assumed"),

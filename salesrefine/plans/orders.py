@@ -7,7 +7,7 @@ from salesrefine.functions.columns import computed_once, named
 from salesrefine.functions.dates import names_zone, parse_instant
 from salesrefine.functions.records import parse_whole_json
 from salesrefine.functions.text import zero_padded
-from salesrefine.operators.dedup import keep_latest
+from salesrefine.operators.dedup import keep_latest, keep_latest_screened
 
 ORDER_KEY = ("orderid",)
 NEWEST_BY = ("synced_timestamp", "ingest_timestamp")
@@ -40,6 +40,15 @@ def clean_orders(raw: DataFrame, **totals: Column) -> DataFrame:
     return keep_latest(accepted_sends(raw), ORDER_KEY, NEWEST_BY, **totals)
 
 
+def counted_clean_orders(raw: DataFrame) -> DataFrame:
+    """The ``clean_orders``, each with its number of accepted sends in ``_sends``.
+
+    On a large input this runs a job over the order ids, so that orders with one send are not sorted or shuffled.
+    """
+    sends = accepted_sends(raw).withColumn("_sends", F.lit(1).cast("long"))
+    return keep_latest_screened(sends, ORDER_KEY, NEWEST_BY, _sends=F.sum("_sends"))
+
+
 def order_items(orders: DataFrame, *columns: str) -> DataFrame:
     """The given columns with the ``material_id`` and ``quantity`` of each element of ``orderlines``.
 
