@@ -5,8 +5,9 @@ ones from which it works out what to do. After a stop it therefore finds the sam
 finished part changes nothing.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +31,24 @@ from salesrefine.warehouse import Warehouse
 
 # The rows that the main table of a layer (``bronze``, ``silver`` or ``gold``) must have after a job.
 ExpectedRows = Mapping[str, int | None] | None
+# Runs the jobs that find the days whose sales an update has changed.
+DayComparison = Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class BillingChanges:
-    """What an update changed: invoice lines as ``row_changes`` gives them, and the days whose sales differ.
-
-    The latter have their rows and net value before and after; a warehouse without daily sales has none.
-    """
+    """What an update changed: invoice lines as ``row_changes`` gives them, and the days whose sales differ."""
 
     invoice_lines: DataFrame
-    restated_days: DataFrame | None
+    compare_days: DayComparison | None
+
+    @cached_property
+    def restated_days(self) -> DataFrame | None:
+        """The days that differ, with their rows and net value before and after; none without daily sales.
+
+        Finding them reads the old and the new sales of every restated day, so it waits until they are asked for.
+        """
+        return self.compare_days() if self.compare_days else None
 
 
 def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -60,10 +68,10 @@ def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _stage_restatement(
     warehouse: Warehouse, resolved: DataFrame, changed: DataFrame, periods: Collection[Partition], run: Run
-) -> tuple[Staged, DataFrame]:
+) -> tuple[Staged, DayComparison]:
     """Add up again the days on which ``changed`` lines lie, given all ``resolved`` lines of their ``periods``.
 
-    Other days keep their rows and stamps. Also returns the days that differ.
+    Other days keep their rows and stamps. The comparison gives the same days however late it is run.
     """
     day = ["billing_date"]
     # At most 31 dates for each of the periods.
@@ -72,10 +80,10 @@ def _stage_restatement(
     def on_days(rows: DataFrame) -> DataFrame:
         return join_null_safe(rows, days, day, "left_semi")
 
-    stored = warehouse.daily_sales.read(periods)
+    stored = warehouse.daily_sales.placed(warehouse.daily_sales.snapshot(periods))
     restated = run.transformed(daily_sales(on_days(resolved)))
     staged = warehouse.daily_sales.stage(union_all([join_null_safe(stored, days, day, "left_anti"), restated]))
-    return staged, materialize(_changed_days(on_days(stored), on_days(staged.read())))
+    return staged, lambda: materialize(_changed_days(on_days(stored), on_days(staged.read())))
 
 
 def _releasable(warehouse: Warehouse) -> DataFrame:
@@ -96,18 +104,18 @@ def _publish_invoices(
     periods: Collection[Partition],
     run: Run,
     expected: Mapping[str, int | None],
-) -> DataFrame | None:
+) -> DayComparison | None:
     """Replace some periods of the invoices, of any daily sales and, last, of any quarantine."""
     expect_rows_after("silver", expected.get("silver"), warehouse.invoices, invoices, periods)
-    restated_days = None
+    compare_days = None
     if warehouse.daily_sales.exists():
         resolved = invoices.read() if quarantine else resolve_customers(invoices.read(), warehouse.dim_outlet.read())
-        sales, restated_days = _stage_restatement(warehouse, resolved, changed, periods, run)
+        sales, compare_days = _stage_restatement(warehouse, resolved, changed, periods, run)
         publish_staged_sales(warehouse, sales, periods, expected.get("gold"))
     warehouse.invoices.publish(invoices, periods)
     if quarantine:
         warehouse.quarantine.publish(quarantine, periods)
-    return restated_days
+    return compare_days
 
 
 def _apply(warehouse: Warehouse, merge: Merge, run: Run, expected: ExpectedRows) -> BillingChanges:
@@ -126,10 +134,10 @@ def _apply(warehouse: Warehouse, merge: Merge, run: Run, expected: ExpectedRows)
         )
         periods, changed = periods | others, union_all([changed, released])
         removed, added = (resolve_customers(rows, warehouse.dim_outlet.read()) for rows in (removed, added))
-    restated_days = _publish_invoices(warehouse, invoices, quarantine, changed, periods, run, expected or {})
+    compare_days = _publish_invoices(warehouse, invoices, quarantine, changed, periods, run, expected or {})
     warehouse.credit_memos.publish(staged.branch(CREDIT_MEMO), merge.partitions_under(CREDIT_MEMO))
     warehouse.billing_lines.publish(staged, merge.partitions)
-    return BillingChanges(row_changes(removed, added, LINE_KEY), restated_days)
+    return BillingChanges(row_changes(removed, added, LINE_KEY), compare_days)
 
 
 def merge_billing(warehouse: Warehouse, raw: DataFrame, run: Run, expected: ExpectedRows = None) -> BillingChanges:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from salesrefine.functions.columns import named
 from salesrefine.functions.dates import period_label
 from salesrefine.operators.merge import Partition, in_partitions, partition_values
-from salesrefine.paths import absolute, make_folder
+from salesrefine.paths import absolute, literal_path, make_folder
 from salesrefine.session import default_setting, no_rows
 from salesrefine.sinks.catalog import CatalogEntry, Schema
 from salesrefine.sinks.layouts import Layout, SavedLayout
@@ -131,6 +131,12 @@ class Table:
         rows = self.spark.table(self._entry.identifier)
         return rows if partitions is None else rows.filter(in_partitions(self.partition_by, partitions))
 
+    def snapshot(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The present rows of some partitions, without the partition columns. Unlike ``read`` it outlasts a switch."""
+        locations, columns = self._layout().locations, self.read().drop(*self.partition_by).schema
+        folders = [literal_path(locations[partition]) for partition in sorted(locations.keys() & partitions)]
+        return self.spark.read.schema(columns).parquet(*folders) if folders else no_rows(self.spark, columns)
+
     def partitions(self) -> list[Partition]:
         """The table's partitions."""
         return sorted(self._layout().locations)
