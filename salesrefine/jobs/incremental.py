@@ -120,7 +120,9 @@ def _publish_invoices(
 
 def _apply(warehouse: Warehouse, merge: Merge, run: Run, expected: ExpectedRows) -> BillingChanges:
     """Carry a change of the latest lines into the facts, along with any lines that can leave quarantine."""
-    staged = warehouse.billing_lines.stage(merge.rewritten, rebalance=False, **billing.route_counts())
+    staged = warehouse.billing_lines.stage(
+        merge.rewritten, rebalance=False, **billing.route_counts(), invoice_value=billing.invoice_value()
+    )
     periods, quarantine = set(merge.partitions_under(INVOICE)), None
     invoices = staged.branch(INVOICE, rows_written=staged.metrics["invoices"])
     removed, added = (on_route(rows, INVOICE).drop(*LOAD_STAMPS) for rows in (merge.removed, merge.added))
@@ -129,9 +131,8 @@ def _apply(warehouse: Warehouse, merge: Merge, run: Run, expected: ExpectedRows)
     if warehouse.quarantine.exists():
         released = _releasable(warehouse)
         others = set(warehouse.quarantine.periods_of(released)) - periods
-        quarantine, invoices = stage_resolution(
-            warehouse, union_all([invoices.read(), _billed_during(warehouse, others)]), run
-        )
+        billed = union_all([invoices.read(), _billed_during(warehouse, others)])
+        quarantine, invoices = stage_resolution(warehouse, billed, run, None if others else staged.metrics)
         periods, changed = periods | others, union_all([changed, released])
         removed, added = (resolve_customers(rows, warehouse.dim_outlet.read()) for rows in (removed, added))
     compare_days = _publish_invoices(warehouse, invoices, quarantine, changed, periods, run, expected or {})

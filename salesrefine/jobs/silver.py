@@ -17,12 +17,12 @@ from salesrefine.plans.customers import clean_customers, is_unknown_member, with
 from salesrefine.plans.distributors import distributor_dimension, sheet_headers
 from salesrefine.plans.orders import counted_clean_orders
 from salesrefine.plans.products import clean_materials, product_dimension
-from salesrefine.plans.sales import as_quarantined, customer_totals, orphan_lines, resolve_noting_orphans
-from salesrefine.session import run_together
+from salesrefine.plans.sales import as_quarantined, billed_totals, customer_totals, orphan_lines, resolve_noting_orphans
+from salesrefine.session import intermediate_folder, run_together
 from salesrefine.sinks.findings import show
 from salesrefine.sinks.lineage import Run
 from salesrefine.sinks.log import Metrics, report
-from salesrefine.sinks.tables import Staged
+from salesrefine.sinks.tables import Staged, stage_rows
 from salesrefine.sources.feeds import BILLING, CUSTOMER, DISTRIBUTOR, MATERIAL, ORDERS
 from salesrefine.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def store_billing_lines(
     staged = warehouse.billing_lines.stage(
         billing.latest_lines(*billing.split_typed_lines(raw)),
         **billing.route_counts(),
-        invoice_value=F.sum(F.when(F.col("route") == billing.INVOICE, F.col("net_value"))),
+        invoice_value=billing.invoice_value(),
         test_rows=F.count_if(billing.is_test_row()),
         flagged_lines=F.count_if("has_data_quality_issues"),
     )
@@ -124,6 +124,13 @@ def ensure_unknown_member(warehouse: Warehouse, run: Run) -> None:
         warehouse.dim_outlet.replace(run.transformed(with_unknown_member(outlets)))
 
 
+def _count_by_customer(lines: DataFrame) -> tuple[DataFrame, Metrics]:
+    """Each customer's number of invoice lines and, from the same pass, the number and net value of them all."""
+    overall = {"invoices": sum_or_zero("line_count"), "invoice_value": F.sum("net_value")}
+    totals = stage_rows(billed_totals(lines), intermediate_folder(lines.sparkSession), **overall)
+    return totals.read().select("customer_id", "line_count"), totals.metrics
+
+
 def stage_resolution(
     warehouse: Warehouse, lines: DataFrame, run: Run, cleaning: Metrics | None = None
 ) -> tuple[Staged, Staged]:
@@ -131,15 +138,18 @@ def stage_resolution(
 
     Lines meet the outlets once: the written files note the orphans, in a column that the fact leaves out.
     The totals to check against come from the metrics of the ``cleaning`` that wrote the lines, if given.
+    Otherwise, if the join has to look for hot customers, one pass over the lines serves both.
     """
     ensure_unknown_member(warehouse, run)
     outlets = warehouse.dim_outlet.read().select("outlet_id")
-    resolved = warehouse.invoices.stage(resolve_noting_orphans(lines, outlets), rebalance=marking_shuffles(outlets))
+    shuffles = marking_shuffles(outlets)
+    counts, totals = _count_by_customer(lines) if shuffles and not cleaning else (None, cleaning)
+    resolved = warehouse.invoices.stage(resolve_noting_orphans(lines, outlets, counts), rebalance=shuffles)
     written = resolved.read()
     orphans = written.filter(F.col("orphan").isNotNull()).withColumn("customer_id", F.col("orphan.customer_id"))
 
     def check() -> None:
-        before = cleaning or lines.selectExpr("count(*) AS invoices", "sum(net_value) AS invoice_value").first()
+        before = totals or lines.selectExpr("count(*) AS invoices", "sum(net_value) AS invoice_value").first()
         expect_resolved(customer_totals(written, outlets), before["invoices"], before["invoice_value"])
 
     stage_orphans = partial(_stage_quarantine, warehouse, as_quarantined(orphans), run)

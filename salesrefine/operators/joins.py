@@ -13,17 +13,19 @@ ROWS_PER_SPLIT = 10_000
 MAX_HOT_KEYS = 1_000
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys, each with the number of parts to split it into."""
-    most_splits = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.col(key).alias("_hot_key")).agg(F.count("*").alias("_rows"))
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` of the counted keys, each with the number of parts to split it into."""
+    most_splits = 4 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = counts.toDF("_hot_key", "_rows")
     top = counts.filter(F.col("_rows") > ROWS_PER_SPLIT).orderBy(F.desc("_rows"), "_hot_key").limit(MAX_HOT_KEYS)
     splits = F.least(F.ceil(F.col("_rows") / ROWS_PER_SPLIT), F.lit(most_splits))
     return top.select("_hot_key", splits.alias("_splits"))
 
 
-def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[Column | str]) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, key))
+def _salted_join(
+    rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[Column | str], counts: DataFrame
+) -> DataFrame:
+    hot = F.broadcast(_hot_keys(counts))
     splits = F.coalesce(F.col("_splits"), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -35,16 +37,19 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Seq
     return spread.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[Column | str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[Column | str], counts: DataFrame | None = None
+) -> DataFrame:
     """Left join ``rows`` to a ``dimension`` that has one row per ``key``. A null key matches nothing.
 
     A dimension within the session's broadcast limit is joined without shuffling ``rows``. A larger
     one is joined by shuffle: the rows of each hot key, null included, are spread by the hash of
-    ``spread_by``, and only the dimension rows of those keys are copied to meet them.
+    ``spread_by``, and only the dimension rows of those keys are copied to meet them. Finding the
+    hot keys takes a pass over ``rows``, unless ``counts`` gives each key and its number of rows.
     """
     if fits_broadcast(dimension):
         return rows.join(dimension, key, "left")
-    return _salted_join(rows, dimension, key, spread_by)
+    return _salted_join(rows, dimension, key, spread_by, rows.groupBy(key).count() if counts is None else counts)
 
 
 def _marks(members: DataFrame, key: str, flag: str) -> DataFrame:
@@ -57,10 +62,15 @@ def marking_shuffles(members: DataFrame) -> bool:
 
 
 def mark_members(
-    rows: DataFrame, members: DataFrame, key: str, flag: str, spread_by: Sequence[Column | str]
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    flag: str,
+    spread_by: Sequence[Column | str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add a boolean ``flag`` that says whether ``key`` occurs in the one column of ``members``."""
-    return lookup(rows, _marks(members, key, flag), key, spread_by).withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, _marks(members, key, flag), key, spread_by, counts).withColumn(flag, F.col(flag).isNotNull())
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

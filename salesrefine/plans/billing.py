@@ -159,6 +159,11 @@ def route_counts() -> dict[str, Column]:
     }
 
 
+def invoice_value() -> Column:
+    """An aggregate over routed lines: the net value of the invoices."""
+    return F.sum(F.when(F.col("route") == INVOICE, F.col("net_value")))
+
+
 def funnel_counts() -> dict[str, Column]:
     """Aggregates over ``counted_latest_lines``: the rows left after each cleaning step, and where they go."""
     return {

@@ -31,9 +31,13 @@ def orphan_reason(customer: Column) -> Column:
     )
 
 
-def mark_known(lines: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Add ``is_known``: whether the line's ``customer_id`` is exactly the id of an outlet."""
-    return mark_members(lines, outlets.select("outlet_id"), "customer_id", "is_known", spread_by=LINE_KEY)
+def mark_known(lines: DataFrame, outlets: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Add ``is_known``: whether the line's ``customer_id`` is exactly the id of an outlet.
+
+    ``counts`` are the lines per customer, if these are known already, as ``lookup`` takes them.
+    """
+    ids = outlets.select("outlet_id")
+    return mark_members(lines, ids, "customer_id", "is_known", spread_by=LINE_KEY, counts=counts)
 
 
 def resolved_customer() -> Column:
@@ -51,10 +55,10 @@ def orphan_lines(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     return as_quarantined(mark_known(lines, outlets).filter(~F.col("is_known")))
 
 
-def resolve_noting_orphans(lines: DataFrame, outlets: DataFrame) -> DataFrame:
+def resolve_noting_orphans(lines: DataFrame, outlets: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """``resolve_customers`` with a struct ``orphan``: null for a known customer, else its ``customer_id`` as billed."""
     orphan = F.when(~F.col("is_known"), F.struct("customer_id"))
-    resolved = mark_known(lines, outlets).withColumns({"orphan": orphan, "customer_id": resolved_customer()})
+    resolved = mark_known(lines, outlets, counts).withColumns({"orphan": orphan, "customer_id": resolved_customer()})
     return resolved.selectExpr(*lines.columns, "orphan")
 
 
@@ -71,9 +75,14 @@ def with_outlet(lines: DataFrame, outlets: DataFrame, *attributes: str) -> DataF
     return joined.withColumns({"customer_id": resolved_customer(), **values}).drop("is_known")
 
 
+def billed_totals(lines: DataFrame) -> DataFrame:
+    """Per ``customer_id``, null included: ``line_count`` and ``net_value``."""
+    return lines.groupBy("customer_id").agg(F.count("*").alias("line_count"), F.sum("net_value").alias("net_value"))
+
+
 def customer_totals(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """Per billed ``customer_id``: ``line_count``, ``net_value`` and ``is_known``. Only these totals are joined."""
-    totals = lines.groupBy("customer_id").agg(F.count("*").alias("line_count"), F.sum("net_value").alias("net_value"))
+    totals = billed_totals(lines)
     ids = outlets.select("outlet_id").distinct()
     joined = totals.join(ids, F.col("customer_id") == F.col("outlet_id"), "left")
     return joined.withColumn("is_known", F.col("outlet_id").isNotNull()).drop("outlet_id")
