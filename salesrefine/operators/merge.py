billing_stream_daily_sales: shuffle a line without rivals only once

Symptom: The stream shuffled 331 MB for 0.03 GB of billing.
Evidence: All lines were shuffled by key to be ranked (101 MB) and then gathered by partition twice in a row (193 MB). Their keys were shuffled to search a table that was still empty (37 MB).
Fix: In a large batch, plan_merge ranks only the rows whose key may repeat, found with the bounded key screen, and it does not search an empty table. The stream writes the merged rows as they are already gathered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1003 -> 905 s, shuffle 3.42 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.80 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 4432 -> 3666 s, shuffle 21.85 -> 6.42 GB, spill 3.52 -> 0.00 GB, read 5.75 -> 4.93 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1012 -> 798 s, shuffle 3.39 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.81 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesrefine.functions.columns import named
 from salesrefine.operators.dedup import keep_latest, keep_latest_screened
 from salesrefine.operators.joins import join_null_safe
-from salesrefine.operators.screening import split_by_keys, worth_screening
+from salesrefine.operators.screening import split_by_keys, split_repeats, worth_screening
 from salesrefine.operators.unions import union_all
 from salesrefine.session import materialize
 
@@ -87,6 +87,12 @@ def within_spans_of(rows: DataFrame, key: str) -> Column:
     return reduce(or_, (F.col(key).between(low, high) for _, low, high in spans), F.col(key).isNull())
 
 
+def _rank_repeats(batch: DataFrame, keys: Sequence[str], newest_by: Sequence[str], **totals: Column) -> DataFrame:
+    """``keep_latest`` of a batch that is computed once and stored. A row that is alone with its key is not shuffled."""
+    repeated, *single = split_repeats(materialize(batch), keys)
+    return union_all([materialize(keep_latest(repeated, keys, newest_by, **totals)), *single])
+
+
 def plan_merge(
     stored: DataFrame,
     batch: DataFrame,
@@ -109,15 +115,24 @@ def plan_merge(
     places = F.collect_set(F.array(*partition_by))
     merge = partial(Merge.of, stored, keys=keys, partition_by=partition_by)
 
-    latest = batch if one_per_key else keep_latest(batch, keys, newest_by, **sums)
-    incoming, extent = _materialize_measuring(latest, places=places)
+    if one_per_key or not worth_screening(batch):
+        latest = batch if one_per_key else keep_latest(batch, keys, newest_by, **sums)
+        incoming, extent = _materialize_measuring(latest, places=places)
+    else:
+        incoming, extent = _rank_repeats(batch, keys, newest_by, **sums), None
+
+    def add_all() -> Merge:
+        return merge(incoming, incoming.limit(0), extent["places"] if extent else partitions_of(incoming, partition_by))
+
+    if not stored.select(*keys).take(1):
+        return add_all()
     nearby, is_large = stored.filter(within_spans_of(incoming, keys[0])), worth_screening(incoming)
     if is_large:
         nearby, *_ = split_by_keys(nearby, incoming.select(*keys))
     rivals = join_null_safe(nearby, incoming.select(*keys), keys, "left_semi")
     holding = partitions_of(rivals, partition_by)
     if not holding:
-        return merge(incoming, incoming.limit(0), extent["places"])
+        return add_all()
 
     row, old = F.struct(*columns), F.col("_old")
     held, choose = rivals.filter(in_partitions(partition_by, holding)), keep_latest

@@ -29,7 +29,7 @@ def maintain_plant_sales(warehouse: Warehouse, billing: DataFrame) -> None:
 
     def update(batch: DataFrame, progress: Progress) -> None:
         merge = plan_merge(lines.read(), batch, LINE_KEY, NEWEST_BY, lines.partition_by)
-        staged = lines.stage(merge.rewritten)
+        staged = lines.stage(merge.rewritten, rebalance=False)
         totals.replace(_plant_sales(staged.branch(INVOICE).read()), merge.partitions_under(INVOICE))
         lines.publish(staged, merge.partitions, progress)
 
